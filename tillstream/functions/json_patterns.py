@@ -1,0 +1,35 @@
+"""Java regular expressions for strict JSON of a known shape.
+
+Unbounded repetitions are possessive, so matching takes linear time and no stack however long the text is.
+"""
+
+from collections.abc import Mapping
+
+_SPACE = r"[ \t\r\n]*+"
+
+STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+
+# Numbers below a billion, without exponent and without a negative zero.
+SMALL_INTEGER = r"(?:0|-?[1-9]\d{0,8}+)"
+SMALL_DECIMAL = rf"{SMALL_INTEGER}(?:\.\d{{1,20}}+)?"
+
+
+def whole_text(value: str) -> str:
+    return rf"\A{_SPACE}{value}{_SPACE}\z"
+
+
+def filled_array(element: str) -> str:
+    """An array of one or more ``element``."""
+    return _sequence(r"\[", element, r"\]")
+
+
+def flat_object(values: Mapping[str, str]) -> str:
+    """An object whose keys, in any order and number, hold their pattern in ``values`` or, if unknown, a scalar."""
+    members = {**values, rf'(?!(?:{"|".join(values)})")\w++': f"(?:{STRING}|{NUMBER}|true|false|null)"}
+    return _sequence(r"\{", "|".join(f'"{key}"{_SPACE}:{_SPACE}{value}' for key, value in members.items()), r"\}")
+
+
+def _sequence(opening: str, entry: str, closing: str) -> str:
+    separator = f"(?:,(?!{_SPACE}{closing})|(?={closing}))"
+    return f"{opening}(?:{_SPACE}(?:{entry}){_SPACE}{separator})++{closing}"

@@ -1,29 +1,38 @@
 """Check raw sale submissions, name all their faults, and conform the good ones to the record contract.
 
 A submission is *malformed* if it does not have the shape of a sale, *rejected* if it has the shape but a
-number does not fit the contract's 32 bits, and *accepted* otherwise. Everything runs as JVM expressions.
+number does not fit the contract's 32 bits, and *accepted* otherwise.
+
+Everything runs as JVM expressions, in one pass. Most bodies are *plain*: a pattern shows that each value is
+spelled in a way that cannot be at fault, and ``from_json`` reads them. Only the others are taken apart as
+variants, which costs several times as much but tells every JSON type from every other.
 """
 
 from collections.abc import Callable
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream import schemas
-from tillstream.functions import strict_json
+from tillstream.functions import json_patterns, strict_json
 from tillstream.functions.columns import is_finite, once
 
 ACCEPTED, MALFORMED, REJECTED = "accepted", "malformed", "rejected"
 STATUS_CODES = {ACCEPTED: 200, MALFORMED: 422, REJECTED: 500}
 FAULTS = "faults array<struct<path:string,error:string>>"
 
-_JSON_NUMBER = r"\A-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?\z"
-
 
 class Rule(NamedTuple):
-    """``read`` gives a field's value, or null for a wrong type. A value that fails ``fits`` is a ``misfit``."""
+    """What a field must hold.
 
+    ``read`` turns a variant into a value of ``spark_type``, or into null if its JSON type is wrong. A value
+    that fails ``fits`` has the error ``misfit``. ``plain`` matches only spellings that pass both.
+    """
+
+    spark_type: str
+    plain: str
     read: Callable[[Column], Column]
     fits: Callable[[Column], Column] | None = None
     misfit: str = "range"
@@ -31,7 +40,7 @@ class Rule(NamedTuple):
 
 def _numeric(value: Column) -> Column:
     """Tills may send a number as such, as a string that holds exactly one, or as a boolean."""
-    usable = ~strict_json.is_string(value) | value.try_cast("string").rlike(_JSON_NUMBER)
+    usable = ~strict_json.is_string(value) | value.try_cast("string").rlike(rf"\A{json_patterns.NUMBER}\z")
     return F.when(usable, value.try_cast("double"))
 
 
@@ -40,32 +49,53 @@ def _whole(value: Column) -> Column:
     return F.when(F.rint(number) == number, _numeric(value))
 
 
-_TEXT = Rule(strict_json.string)
-_MONEY = Rule(_numeric, lambda amount: is_finite(amount.cast("float")))
-_QUANTITY = Rule(_whole, lambda quantity: quantity.between(-(2**31), 2**31 - 1))
-_BASKET = Rule(strict_json.elements, lambda items: F.size(items) > 0, "too_short")
+def _struct_type(rules: dict[str, Rule]) -> str:
+    return "struct<" + ",".join(f"{key}:{rule.spark_type}" for key, rule in rules.items()) + ">"
+
 
-# The keys that a submission must have. Others are ignored.
+def _plain_object(rules: dict[str, Rule]) -> str:
+    return json_patterns.flat_object({key: rule.plain for key, rule in rules.items()})
+
+
+_TEXT = Rule("string", json_patterns.STRING, strict_json.string)
+_MONEY = Rule("double", json_patterns.SMALL_DECIMAL, _numeric, lambda amount: is_finite(amount.cast("float")))
+_QUANTITY = Rule("double", json_patterns.SMALL_INTEGER, _whole, lambda count: count.between(-(2**31), 2**31 - 1))
+
+# The keys that a submission and each of its items must have. Others are ignored.
+ITEM_RULES = {"item_id": _TEXT, "name": _TEXT, "price": _MONEY, "quantity": _QUANTITY}
 SALE_RULES = {
     "user_id": _TEXT,
     "transaction_id": _TEXT,
     "timestamp": _TEXT,
     "store_id": _TEXT,
     "total_amount": _MONEY,
-    "items": _BASKET,
+    "items": Rule(
+        spark_type=f"array<{_struct_type(ITEM_RULES)}>",
+        plain=json_patterns.filled_array(_plain_object(ITEM_RULES)),
+        read=strict_json.elements,
+        fits=lambda items: F.size(items) > 0,
+        misfit="too_short",
+    ),
 }
-ITEM_RULES = {"item_id": _TEXT, "name": _TEXT, "price": _MONEY, "quantity": _QUANTITY}
 
 
 def check_requests(requests: DataFrame) -> DataFrame:
     """Judge the JSON text in ``body``, in a batch or a stream. Adds:
 
     - ``faults``: every faulty path with its error, which is not_json, missing, type, too_short or range;
-    - ``outcome`` and ``status_code``: the answer to the sender;
-    - ``submitted``: the values that were read, numbers still in 64 bits; null unless accepted.
+    - ``submitted``: the values that were read, numbers still in 64 bits; null unless accepted;
+    - ``outcome`` and ``status_code``: the answer to the sender.
     """
-    sent, sale, lines, faults = (F.col(name) for name in ("_sent", "_sale", "_lines", "faults"))
-    sent_lines = F.col("_sent_lines")
+    body, plain, faults = F.col("body"), F.col("_plain"), F.col("faults")
+    plain_body = F.when(body.rlike(json_patterns.whole_text(_plain_object(SALE_RULES))), body)
+    is_complete = _is_filled(plain, SALE_RULES) & F.forall(plain["items"], lambda item: _is_filled(item, ITEM_RULES))
+    sorted_out = requests.withColumn("_plain", once(F.from_json(plain_body, _struct_type(SALE_RULES))))
+    examined = _examine(sorted_out.withColumn("_is_plain", is_complete), F.when(~F.col("_is_plain"), body))
+
+    verdict = F.struct(
+        F.when(F.col("_is_plain"), F.array()).otherwise(F.col("_faults")).alias("faults"),
+        F.when(F.col("_is_plain"), plain).otherwise(F.col("_values")).alias("submitted"),
+    )
     outcome = (
         F.when(F.size(faults) == 0, ACCEPTED)
         .when(F.array_distinct(faults["error"]) == F.array(F.lit("range")), REJECTED)
@@ -73,20 +103,11 @@ def check_requests(requests: DataFrame) -> DataFrame:
     )
     status_codes = F.create_map(*(F.lit(part) for pair in STATUS_CODES.items() for part in pair))
     return (
-        requests.withColumn("_json", once(strict_json.parse(F.col("body"))))
-        .withColumn("_sent", strict_json.fields(F.col("_json"), SALE_RULES))
-        .withColumn("_sale", _read(sent, SALE_RULES))
-        .withColumn("_sent_lines", F.transform(sale["items"], lambda item: strict_json.fields(item, ITEM_RULES)))
-        .withColumn("_lines", F.transform(sent_lines, lambda item: _read(item, ITEM_RULES)))
-        .withColumn("faults", _body_faults(F.col("_json"), sent, sale, sent_lines, lines))
-        .withColumn("outcome", once(outcome))
-        .select(
-            *requests.columns,
-            "faults",
-            "outcome",
-            status_codes[F.col("outcome")].alias("status_code"),
-            F.when(is_accepted(), sale.withField("items", lines)).alias("submitted"),
-        )
+        examined.select(*requests.columns, once(verdict).alias("_verdict"))
+        .select(*requests.columns, "_verdict.*")
+        .withColumn("outcome", outcome)
+        .withColumn("status_code", status_codes[F.col("outcome")])
+        .withColumn("submitted", F.when(is_accepted(), F.col("submitted")))
     )
 
 
@@ -126,6 +147,31 @@ def item_path(place: Column, key: str = "") -> Column:
     return F.concat(F.lit("items["), place.cast("string"), F.lit(f"].{key}" if key else "]"))
 
 
+def _is_filled(values: Column, rules: dict[str, Rule]) -> Column:
+    return reduce(lambda all_filled, key: all_filled & values[key].isNotNull(), rules, F.lit(True))
+
+
+def _examine(requests: DataFrame, text: Column) -> DataFrame:
+    """Add the ``_faults`` and the ``_values`` of any text. Each step is a column, so that none is repeated."""
+    json, sent, sale, sent_lines, lines = map(F.col, ["_json", "_sent", "_sale", "_sent_lines", "_lines"])
+
+    def line_faults(line: Column, place: Column) -> Column:
+        return _object_faults(sent_lines[place], line, ITEM_RULES, lambda key: item_path(place, key))
+
+    in_sale = _object_faults(sent, sale, SALE_RULES, lambda key: key or "$")
+    in_lines = F.coalesce(F.flatten(F.transform(lines, line_faults)), F.array())
+    not_json = F.array(_fault("$", "not_json"))
+    return (
+        requests.withColumn("_json", once(strict_json.parse(text)))
+        .withColumn("_sent", strict_json.fields(json, SALE_RULES))
+        .withColumn("_sale", _read(sent, SALE_RULES))
+        .withColumn("_sent_lines", F.transform(sale["items"], lambda item: strict_json.fields(item, ITEM_RULES)))
+        .withColumn("_lines", F.transform(sent_lines, lambda item: _read(item, ITEM_RULES)))
+        .withColumn("_faults", F.when(json.isNull(), not_json).otherwise(F.array_compact(F.concat(in_sale, in_lines))))
+        .withColumn("_values", sale.withField("items", lines))
+    )
+
+
 def _read(sent: Column, rules: dict[str, Rule]) -> Column:
     return F.struct(*(rule.read(sent[key]).alias(key) for key, rule in rules.items()))
 
@@ -146,13 +192,3 @@ def _object_faults(
 
     by_field = F.array(*(field_fault(key, rule) for key, rule in rules.items()))
     return F.when(sent.isNull(), F.array(_fault(path_of(""), "type"))).otherwise(by_field)
-
-
-def _body_faults(json: Column, sent: Column, sale: Column, sent_lines: Column, lines: Column) -> Column:
-    def line_faults(line: Column, place: Column) -> Column:
-        return _object_faults(sent_lines[place], line, ITEM_RULES, lambda key: item_path(place, key))
-
-    in_sale = _object_faults(sent, sale, SALE_RULES, lambda key: key or "$")
-    in_lines = F.coalesce(F.flatten(F.transform(lines, line_faults)), F.array())
-    not_json = F.array(_fault("$", "not_json"))
-    return F.when(json.isNull(), not_json).otherwise(F.array_compact(F.concat(in_sale, in_lines)))

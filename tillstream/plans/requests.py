@@ -20,8 +20,7 @@ HALF_A_CENT = 0.005
 
 def request_validation_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fault of every submission by field path, so that senders can fix their payloads."""
-    faults = _checked(spark, data_dir).select("request_id", once(F.col("faults")).alias("faults"))
-    return faults.select("request_id", F.inline("faults"))
+    return _checked(spark, data_dir).select("request_id", F.inline("faults"))
 
 
 def intake_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
