@@ -271,7 +271,6 @@ def uppercase_relay(data_dir):
     return [(*position(row), line) for row, line in _relayed_lines(data_dir)]
 
 
-@answer
 def relay_start_latest(data_dir):
     for row, line in _relayed_lines(data_dir):
         if row["appended_at"] >= datetime(2025, 3, 10):

@@ -52,8 +52,7 @@ JOBS = {
         intake.sale_publish,
         intake.request_conform,
         relay.uppercase_relay,
-        relay.relay_start_latest,
-        restart.store_revenue_restart,
+        restart.store_revenue_next_run,
         revenue.store_revenue_stream,
         sessions.user_purchase_sessions,
         store_metrics.store_revenue_deduplicated,

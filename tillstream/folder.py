@@ -24,6 +24,9 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def is_file(self) -> bool:
+        return self._file_system.isFile(self._hadoop_path)
+
     def create(self) -> Folder:
         self._file_system.mkdirs(self._hadoop_path)
         return self
@@ -48,9 +51,9 @@ class Folder:
     @contextmanager
     def scratch(self) -> Iterator[Folder]:
         """A new folder for the length of the block. This is the only thing that the library ever deletes."""
-        made = self.hidden_child("scratch").create()
+        made = self.hidden_child("scratch")
         try:
-            yield made
+            yield (made / "rows").create()
         finally:
             self._file_system.delete(made._hadoop_path, True)
 

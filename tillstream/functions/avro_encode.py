@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillstream.functions.avro_schema import AvroType, spark_type
+from tillstream.functions.columns import let
 
 # Per floating-point type: the JVM method that gives its bits, and the integer class and type that hold them.
 _FLOAT_BITS = {
@@ -36,18 +37,18 @@ def encode(value: Column, value_type: T.DataType, schema: AvroType) -> Column:
             return F.when(value.isNull(), absent).otherwise(filled)
         case "string" | "bytes":
             content = value.cast("string").cast("binary")
-            return F.concat(_varint(F.length(content), 32), content)
+            return F.concat(_varint(F.length(content)), content)
         case "int":
-            return _varint(value.try_cast("int"), 32)
+            return _varint(value.try_cast("int"))
         case "long":
-            return _varint(value.try_cast("bigint"), 64)
+            return _varint(value.try_cast("bigint"))
         case "float" | "double":
             return _little_endian(value.try_cast(schema.kind), *_FLOAT_BITS[schema.kind])
         case "boolean":
             return big_endian(value.cast("int"), 1)
         case "enum":
             place = F.array_position(F.lit(list(schema.symbols)), value)
-            return _varint(F.nullif(place, F.lit(0)) - 1, 32)
+            return _varint(F.nullif(place, F.lit(0)) - 1)
         case _:
             return F.when(F.length(value) == schema.size, value)
 
@@ -69,28 +70,29 @@ def _field(record: Column, record_type: T.StructType, schema: AvroType, name: st
 
 def _block(values: Column, value_type: T.DataType, schema: AvroType) -> Column:
     """All values as one counted block, then the end marker."""
-    encoded = F.aggregate(
-        values,
-        _varint(F.size(values), 32),
-        lambda done, each: F.concat(done, encode(each, value_type, schema)),
-    )
-    return F.concat(F.when(F.size(values) == 0, F.lit(b"")).otherwise(encoded), F.lit(b"\x00"))
 
+    def counted(encoded: Column) -> Column:
+        # Joining works on strings only, but leaves their bytes alone.
+        joined = F.array_join(encoded.cast("array<string>"), "").cast("binary")
+        block = F.when(F.forall(encoded, F.isnotnull), F.concat(_varint(F.array_size(encoded)), joined))
+        return F.when(F.array_size(encoded) == 0, F.lit(b"")).otherwise(block)
 
-def _varint(number: Column, bits: int) -> Column:
+    each_encoded = F.transform(values, lambda each: encode(each, value_type, schema))
+    return F.concat(let(each_encoded, counted), F.lit(b"\x00"))
+
+
+def _varint(number: Column) -> Column:
     """Zigzag encoding in groups of seven bits, lowest first; the high bit says that more follow."""
     number = number.cast("bigint")
     zigzag = F.shiftleft(number, 1).bitwiseXOR(F.shiftright(number, 63))
 
-    def from_bit(shift: int) -> Column:
-        rest = F.shiftrightunsigned(zigzag, shift)
-        last = F.unhex(F.hex(rest))
-        if shift + 7 >= bits:
-            return last
-        continued = F.concat(F.unhex(F.hex(rest.bitwiseAND(127) + 128)), from_bit(shift + 7))
-        return F.when(rest.bitwiseAND(-128) == 0, last).otherwise(continued)
+    def group(shift: Column) -> Column:
+        rest = F.call_function("shiftrightunsigned", zigzag, shift)
+        byte = F.when(rest.between(1, 127), rest).when(rest != 0, rest.bitwiseAND(127) + 128)
+        return F.lpad(F.hex(byte), 2, "0")
 
-    return from_bit(0)
+    groups = F.array_join(F.transform(F.expr("sequence(0, 63, 7)"), group), "")
+    return F.unhex(F.when(zigzag.bitwiseAND(-128) != 0, groups).otherwise(F.hex(zigzag)))
 
 
 def _little_endian(number: Column, owner: str, to_bits: str, bits_owner: str, bits_type: str, size: int) -> Column:

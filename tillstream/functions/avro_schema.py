@@ -31,12 +31,19 @@ class AvroType:
     null_branch: int = 0
 
 
-def parse_schema(text: str) -> AvroType:
-    """Read a schema file's JSON. Logical types count as their base types.
+def parse_record_schema(text: str) -> AvroType:
+    """Read the JSON of a record's schema file. Logical types count as their base types.
 
-    Recursive records and unions of several non-null types have no Spark type, and raise ``ValueError``.
+    Raises ``ValueError`` for other texts, and for recursive records and unions of several non-null types,
+    which have no Spark type.
     """
-    return _node(json.loads(text), {})
+    try:
+        schema = _node(json.loads(text), {})
+    except (AttributeError, KeyError, TypeError) as error:
+        raise ValueError(f"not an Avro schema: {error!r}") from error
+    if schema.kind != "record":
+        raise ValueError(f"expected the schema of a record, not of a {schema.kind}")
+    return schema
 
 
 def spark_type(schema: AvroType) -> T.DataType:
@@ -68,7 +75,7 @@ def _node(spec: str | list | dict, named: dict[str, AvroType]) -> AvroType:
         case {"type": "map", "values": values}:
             entry = AvroType("record", fields={"key": AvroType("string"), "value": _node(values, named)})
             return AvroType("map", entry)
-        case {"type": "record", "name": name, "fields": fields}:
+        case {"type": "record", "name": name, "fields": fields} if fields:
             types = {each["name"]: _node(each["type"], named) for each in fields}
             defaults = {each["name"]: each["default"] for each in fields if "default" in each}
             node = AvroType("record", fields=types, defaults=defaults)

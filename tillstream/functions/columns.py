@@ -1,5 +1,7 @@
 """Small general-purpose column expressions."""
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,16 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def look_up(key: Column, values: Mapping) -> Column:
+    """The entry for ``key`` in a small mapping of constants; null if it has none."""
+    return F.try_element_at(F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values()))), key)
+
+
 def is_finite(number: Column) -> Column:
     """False for NaN, which Spark orders above infinity, and for both infinities; null for null."""
     return F.abs(number) < float("inf")

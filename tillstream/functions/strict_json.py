@@ -1,6 +1,9 @@
 """Strict JSON on Spark's variant type, which remembers whether a value was a string, a number or null.
 
 In everything returned here, SQL null means absent or unusable, while a JSON null is a variant like any other.
+
+Spark's parsers stop after the first value and ignore what follows. So a text is *sealed* before it is parsed:
+its own hash is put at its very end, where the parser finds it only if all of the text was one value.
 """
 
 from collections.abc import Iterable
@@ -8,6 +11,10 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillstream.functions.columns import let, look_up
+
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+
 # JSON types by the first three letters of the type name that Spark gives a variant.
 _JSON_TYPES = {
     "STR": "string",
@@ -20,27 +27,53 @@ _JSON_TYPES = {
     "OBJ": "object",
 }
 
+_STRICT_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_corrupt",
+}
 
-def parse(text: Column) -> Column:
-    """The variant of a text that is exactly one JSON value, else null.
 
-    Spark's parser stops after the first value and ignores what follows. So the text is parsed inside an
-    array that ends with the text's own hash: the hash comes second only if all of the text was one value.
-    """
+def parse(text: Column) -> Column:
+    """The variant of a text that is exactly one JSON value, else null."""
     seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
 
     def unseal(array: Column) -> Column:
         intact = F.try_variant_get(array, "$[1]", "bigint") == seal
         return F.when(intact, F.try_variant_get(array, "$[0]", "variant"))
 
-    return F.transform(F.array(sealed), unseal)[0]
+    return let(F.try_parse_json(sealed), unseal)
+
+
+def parse_typed(text: Column, schema: str) -> Column:
+    """A shortcut past the variant: the struct of a text that is exactly one object with values of these types.
+
+    Null otherwise, and also if white space follows the object. A string field takes any JSON value, spelled
+    as JSON, so it is known to have been a string only if it ``spells_no_other_type``.
+    """
+    seal = F.xxhash64(text)
+    reopened = F.when(text.endswith("}"), F.substring(text, 1, F.length(text) - 1))
+    sealed = F.concat(reopened, F.lit(',"_seal":'), seal.cast("string"), F.lit("}"))
+
+    def unseal(struct: Column) -> Column:
+        intact = (struct["_seal"] == seal) & struct["_corrupt"].isNull()
+        return F.when(intact, struct.dropFields("_seal", "_corrupt"))
+
+    return let(F.from_json(sealed, f"{schema}, _seal bigint, _corrupt string", _STRICT_OPTIONS), unseal)
+
+
+def spells_no_other_type(text: Column) -> Column:
+    return ~text.rlike(rf'\A(?:[\[{{"]|(?:{_NUMBER}|true|false)\z)')
+
+
+def spells_number(text: Column) -> Column:
+    return text.rlike(rf"\A{_NUMBER}\z")
 
 
 def type_of(value: Column) -> Column:
     """'string', 'number', 'boolean', 'null', 'array' or 'object'."""
-    types = F.create_map(*(F.lit(word) for pair in _JSON_TYPES.items() for word in pair))
-    return types[F.left(F.schema_of_variant(value), F.lit(3))]
+    return look_up(F.substring(F.schema_of_variant(value), 1, 3), _JSON_TYPES)
 
 
 def fields(value: Column, names: Iterable[str]) -> Column:

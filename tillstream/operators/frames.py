@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from tillstream import schemas
 from tillstream.functions.avro_decode import decode
 from tillstream.functions.avro_encode import encode
-from tillstream.functions.columns import once
+from tillstream.functions.columns import look_up, once
 from tillstream.operators.joins import salted_join
 from tillstream.sources.registry import Subject, Version
 
@@ -36,14 +36,11 @@ def decode_frames(frames: DataFrame, subject: Subject, shape: StructType) -> Dat
     unreadable. Only the fields in ``shape`` come back from the decoder, but the whole record is checked.
     """
     frame, schema_id = F.col("msg_value"), F.col("schema_id")
-    writers = {version.schema_id: version.schema for version in subject.versions}
-    version_numbers = F.map_from_arrays(
-        F.lit(list(writers)).cast("array<bigint>"), F.lit([version.version_no for version in subject.versions])
-    )
-    sale = decode(F.substring(frame, HEADER_BYTES + 1, F.length(frame)), schema_id, writers, shape)
+    version_numbers = {version.schema_id: version.version_no for version in subject.versions}
+    sale = decode(F.substring(frame, HEADER_BYTES + 1, F.length(frame)), schema_id, subject.writers, shape)
     return (
         frames.withColumn("schema_id", header_schema_id(frame))
-        .withColumn("version_no", version_numbers[schema_id])
+        .withColumn("version_no", look_up(schema_id, version_numbers).cast("int"))
         .withColumn("sale", once(sale))
     )
 
@@ -64,6 +61,6 @@ def unreadable(decoded: DataFrame, subject: Subject) -> DataFrame:
         .when(F.col("version_no").isNull(), "wrong_subject")
         .otherwise("bad_body")
     )
-    subjects = subject.registry.select("schema_id", "subject")
+    subjects = subject.table.select("schema_id", "subject")
     dead = salted_join(decoded.where(F.col("sale").isNull()), subjects, ["schema_id"], F.col("offset_no"))
     return dead.select(*schemas.ARRIVAL_ORDER, reason.alias("reason"), "schema_id", "msg_value")

@@ -3,21 +3,22 @@
 A submission is *malformed* if it does not have the shape of a sale, *rejected* if it has the shape but a
 number does not fit the contract's 32 bits, and *accepted* otherwise.
 
-Everything runs as JVM expressions, in one pass. Most bodies are *plain*: a pattern shows that each value is
-spelled in a way that cannot be at fault, and ``from_json`` reads them. Only the others are taken apart as
-variants, which costs several times as much but tells every JSON type from every other.
+Everything runs as JVM expressions, in one pass. Most bodies are *plain*: they parse straight into the types
+of a sale, with values that cannot be at fault. Only the others are taken apart as variants, which costs
+several times as much but tells every JSON type from every other.
 """
 
+import operator
 from collections.abc import Callable
-from functools import reduce
+from functools import cache, partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream import schemas
-from tillstream.functions import json_patterns, strict_json
-from tillstream.functions.columns import is_finite, once
+from tillstream.functions import strict_json
+from tillstream.functions.columns import is_finite, let, look_up, once
 
 ACCEPTED, MALFORMED, REJECTED = "accepted", "malformed", "rejected"
 STATUS_CODES = {ACCEPTED: 200, MALFORMED: 422, REJECTED: 500}
@@ -27,39 +28,44 @@ FAULTS = "faults array<struct<path:string,error:string>>"
 class Rule(NamedTuple):
     """What a field must hold.
 
-    ``read`` turns a variant into a value of ``spark_type``, or into null if its JSON type is wrong. A value
-    that fails ``fits`` has the error ``misfit``. ``plain`` matches only spellings that pass both.
+    ``read`` turns a variant into a value, or into null if its JSON type is wrong. ``is_plain`` tells that a
+    value parsed straight into ``spark_type`` had a right type. One that fails ``fits`` has the error ``misfit``.
     """
 
     spark_type: str
-    plain: str
     read: Callable[[Column], Column]
+    is_plain: Callable[[Column], Column]
     fits: Callable[[Column], Column] | None = None
     misfit: str = "range"
 
 
 def _numeric(value: Column) -> Column:
     """Tills may send a number as such, as a string that holds exactly one, or as a boolean."""
-    usable = ~strict_json.is_string(value) | value.try_cast("string").rlike(rf"\A{json_patterns.NUMBER}\z")
+    usable = ~strict_json.is_string(value) | strict_json.spells_number(value.try_cast("string"))
     return F.when(usable, value.try_cast("double"))
 
 
-def _whole(value: Column) -> Column:
-    number = value.try_cast("double")
-    return F.when(F.rint(number) == number, _numeric(value))
+def _is_whole(number: Column) -> Column:
+    return F.rint(number) == number
 
 
-def _struct_type(rules: dict[str, Rule]) -> str:
-    return "struct<" + ",".join(f"{key}:{rule.spark_type}" for key, rule in rules.items()) + ">"
+def _schema(rules: dict[str, Rule]) -> str:
+    return ", ".join(f"{key} {rule.spark_type}" for key, rule in rules.items())
 
 
-def _plain_object(rules: dict[str, Rule]) -> str:
-    return json_patterns.flat_object({key: rule.plain for key, rule in rules.items()})
+def _is_plain(values: Column, rules: dict[str, Rule]) -> Column:
+    tests = (test(values[key]) for key, rule in rules.items() for test in (rule.is_plain, rule.fits) if test)
+    return reduce(operator.and_, tests)
 
 
-_TEXT = Rule("string", json_patterns.STRING, strict_json.string)
-_MONEY = Rule("double", json_patterns.SMALL_DECIMAL, _numeric, lambda amount: is_finite(amount.cast("float")))
-_QUANTITY = Rule("double", json_patterns.SMALL_INTEGER, _whole, lambda count: count.between(-(2**31), 2**31 - 1))
+_TEXT = Rule("string", read=strict_json.string, is_plain=strict_json.spells_no_other_type)
+_MONEY = Rule("double", read=_numeric, is_plain=F.isnotnull, fits=lambda amount: is_finite(amount.cast("float")))
+_QUANTITY = Rule(
+    "double",
+    read=lambda value: F.when(_is_whole(value.try_cast("double")), _numeric(value)),
+    is_plain=_is_whole,
+    fits=lambda count: count.between(-(2**31), 2**31 - 1),
+)
 
 # The keys that a submission and each of its items must have. Others are ignored.
 ITEM_RULES = {"item_id": _TEXT, "name": _TEXT, "price": _MONEY, "quantity": _QUANTITY}
@@ -70,10 +76,10 @@ SALE_RULES = {
     "store_id": _TEXT,
     "total_amount": _MONEY,
     "items": Rule(
-        spark_type=f"array<{_struct_type(ITEM_RULES)}>",
-        plain=json_patterns.filled_array(_plain_object(ITEM_RULES)),
+        f"array<struct<{_schema(ITEM_RULES)}>>",
         read=strict_json.elements,
-        fits=lambda items: F.size(items) > 0,
+        is_plain=lambda items: F.forall(items, lambda item: _is_plain(item, ITEM_RULES)),
+        fits=lambda items: F.array_size(items) > 0,
         misfit="too_short",
     ),
 }
@@ -86,28 +92,18 @@ def check_requests(requests: DataFrame) -> DataFrame:
     - ``submitted``: the values that were read, numbers still in 64 bits; null unless accepted;
     - ``outcome`` and ``status_code``: the answer to the sender.
     """
-    body, plain, faults = F.col("body"), F.col("_plain"), F.col("faults")
-    plain_body = F.when(body.rlike(json_patterns.whole_text(_plain_object(SALE_RULES))), body)
-    is_complete = _is_filled(plain, SALE_RULES) & F.forall(plain["items"], lambda item: _is_filled(item, ITEM_RULES))
-    sorted_out = requests.withColumn("_plain", once(F.from_json(plain_body, _struct_type(SALE_RULES))))
-    examined = _examine(sorted_out.withColumn("_is_plain", is_complete), F.when(~F.col("_is_plain"), body))
-
-    verdict = F.struct(
-        F.when(F.col("_is_plain"), F.array()).otherwise(F.col("_faults")).alias("faults"),
-        F.when(F.col("_is_plain"), plain).otherwise(F.col("_values")).alias("submitted"),
-    )
+    faults = F.col("_verdict.faults")
     outcome = (
         F.when(F.size(faults) == 0, ACCEPTED)
         .when(F.array_distinct(faults["error"]) == F.array(F.lit("range")), REJECTED)
         .otherwise(MALFORMED)
     )
-    status_codes = F.create_map(*(F.lit(part) for pair in STATUS_CODES.items() for part in pair))
-    return (
-        examined.select(*requests.columns, once(verdict).alias("_verdict"))
-        .select(*requests.columns, "_verdict.*")
-        .withColumn("outcome", outcome)
-        .withColumn("status_code", status_codes[F.col("outcome")])
-        .withColumn("submitted", F.when(is_accepted(), F.col("submitted")))
+    return requests.withColumn("_verdict", once(_verdict_on_body())).select(
+        *requests.columns,
+        faults,
+        F.when(F.size(faults) == 0, F.col("_verdict.values")).alias("submitted"),
+        outcome.alias("outcome"),
+        look_up(outcome, STATUS_CODES).alias("status_code"),
     )
 
 
@@ -147,48 +143,62 @@ def item_path(place: Column, key: str = "") -> Column:
     return F.concat(F.lit("items["), place.cast("string"), F.lit(f"].{key}" if key else "]"))
 
 
-def _is_filled(values: Column, rules: dict[str, Rule]) -> Column:
-    return reduce(lambda all_filled, key: all_filled & values[key].isNotNull(), rules, F.lit(True))
+@cache
+def _verdict_on_body() -> Column:
+    """A struct of the ``faults`` and the ``values`` of ``body``. The expression is large, so it is built once."""
+    body = F.col("body")
 
+    def judge(typed: Column) -> Column:
+        return F.when(_is_plain(typed, SALE_RULES), _verdict(F.array(), typed)).otherwise(_examine(body))
 
-def _examine(requests: DataFrame, text: Column) -> DataFrame:
-    """Add the ``_faults`` and the ``_values`` of any text. Each step is a column, so that none is repeated."""
-    json, sent, sale, sent_lines, lines = map(F.col, ["_json", "_sent", "_sale", "_sent_lines", "_lines"])
+    return let(strict_json.parse_typed(body, _schema(SALE_RULES)), judge)
 
-    def line_faults(line: Column, place: Column) -> Column:
-        return _object_faults(sent_lines[place], line, ITEM_RULES, lambda key: item_path(place, key))
 
-    in_sale = _object_faults(sent, sale, SALE_RULES, lambda key: key or "$")
-    in_lines = F.coalesce(F.flatten(F.transform(lines, line_faults)), F.array())
-    not_json = F.array(_fault("$", "not_json"))
-    return (
-        requests.withColumn("_json", once(strict_json.parse(text)))
-        .withColumn("_sent", strict_json.fields(json, SALE_RULES))
-        .withColumn("_sale", _read(sent, SALE_RULES))
-        .withColumn("_sent_lines", F.transform(sale["items"], lambda item: strict_json.fields(item, ITEM_RULES)))
-        .withColumn("_lines", F.transform(sent_lines, lambda item: _read(item, ITEM_RULES)))
-        .withColumn("_faults", F.when(json.isNull(), not_json).otherwise(F.array_compact(F.concat(in_sale, in_lines))))
-        .withColumn("_values", sale.withField("items", lines))
-    )
+def _examine(text: Column) -> Column:
+    """The verdict on any text: first on the sale's own keys, then on each of its items."""
 
+    def own_keys(json: Column) -> Column:
+        no_object = F.when(json.isNull(), "not_json").otherwise("type")
+        return _examine_object(json, SALE_RULES, lambda key: key or "$", no_object)
 
-def _read(sent: Column, rules: dict[str, Rule]) -> Column:
-    return F.struct(*(rule.read(sent[key]).alias(key) for key, rule in rules.items()))
+    def with_items(sale: Column) -> Column:
+        def merge(items: Column) -> Column:
+            faults = F.concat(sale["faults"], F.coalesce(F.flatten(items["faults"]), F.array()))
+            return _verdict(F.array_compact(faults), sale["values"].withField("items", items["values"]))
 
+        def examine_item(item: Column, place: Column) -> Column:
+            return _examine_object(item, ITEM_RULES, partial(item_path, place), "type")
 
-def _fault(path: Column | str, error: Column | str) -> Column:
-    return F.struct(F.lit(path).alias("path"), F.lit(error).alias("error"))
+        return let(F.transform(sale["values"]["items"], examine_item), merge)
 
+    return let(let(strict_json.parse(text), own_keys), with_items)
 
-def _object_faults(
-    sent: Column, values: Column, rules: dict[str, Rule], path_of: Callable[[str], Column | str]
+
+def _examine_object(
+    json: Column, rules: dict[str, Rule], path_of: Callable[[str], Column | str], no_object: Column | str
 ) -> Column:
-    """The faults of one object, with a null for each sound field."""
+    """The verdict on one object, whose faults hold a null for each sound field."""
+
+    def judge(sent: Column, values: Column) -> Column:
+        by_field = (_field_fault(path_of(key), sent[key], values[key], rule) for key, rule in rules.items())
+        faults = F.when(sent.isNull(), F.array(_fault(path_of(""), no_object))).otherwise(F.array(*by_field))
+        return _verdict(faults, values)
+
+    def read(sent: Column) -> Column:
+        values = F.struct(*(rule.read(sent[key]).alias(key) for key, rule in rules.items()))
+        return let(values, partial(judge, sent))
 
-    def field_fault(key: str, rule: Rule) -> Column:
-        unreadable = F.when(sent[key].isNull(), "missing").otherwise("type")
-        fault = F.when(values[key].isNull(), _fault(path_of(key), unreadable))
-        return fault.when(~rule.fits(values[key]), _fault(path_of(key), rule.misfit)) if rule.fits else fault
+    return let(strict_json.fields(json, rules), read)
 
-    by_field = F.array(*(field_fault(key, rule) for key, rule in rules.items()))
-    return F.when(sent.isNull(), F.array(_fault(path_of(""), "type"))).otherwise(by_field)
+
+def _field_fault(path: Column | str, sent: Column, value: Column, rule: Rule) -> Column:
+    fault = F.when(value.isNull(), _fault(path, F.when(sent.isNull(), "missing").otherwise("type")))
+    return fault.when(~rule.fits(value), _fault(path, rule.misfit)) if rule.fits else fault
+
+
+def _verdict(faults: Column, values: Column) -> Column:
+    return F.struct(faults.alias("faults"), values.alias("values"))
+
+
+def _fault(path: Column | str, error: Column | str) -> Column:
+    return F.struct(F.lit(path).alias("path"), F.lit(error).alias("error"))

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream import schemas
+from tillstream import names, schemas
+from tillstream.functions.columns import look_up
 from tillstream.functions.text import is_broken_utf8
 
-WAREHOUSE_ROW = f"topic string, {schemas.LOG_POSITION}, record_key string, record_content string"
+WAREHOUSE_ROW = f"target_table string, topic string, {schemas.LOG_POSITION}, record_key string, record_content string"
 
 
 def failed_stage() -> Column:
@@ -21,6 +22,7 @@ def error_message(stage: Column) -> Column:
 def warehouse_rows(records: DataFrame) -> DataFrame:
     """The records that convert, as ``WAREHOUSE_ROW``. Content stays unparsed."""
     return records.where(failed_stage().isNull()).select(
+        look_up(F.col("topic"), names.WAREHOUSE_TABLES).alias("target_table"),
         "topic",
         *schemas.ARRIVAL_ORDER,
         F.col("msg_key").cast("string").alias("record_key"),

@@ -23,7 +23,7 @@ def bad_message_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     anything is shuffled, and never compared with each other.
     """
     topics = F.col("topic").isin(names.MALFORMED_TEXT_TOPIC, names.REJECTED_TEXT_TOPIC)
-    shaped = with_pattern(read_table(spark, data_dir, "text_messages").where(topics))
+    shaped = with_pattern(read_table(spark, data_dir, "text_messages", spread=True).where(topics))
     shape = ["topic", "kind", "pattern"]
     return (
         shaped.select(*shape, *schemas.ARRIVAL_ORDER, "msg_key")

@@ -2,70 +2,63 @@
 
 A day's new files are moved in before its old ones are moved out. So a stop at any point leaves every record
 readable, at worst twice until the next run, and files that arrive meanwhile are left alone. Nothing is
-deleted: the old files wait in a hidden ``_replaced`` folder until the archive's owner expires them.
+deleted: the old files stay in the archive's hidden ``_replaced`` folder, from which a day can be restored.
 """
 
 import hashlib
 import math
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
-from typing import NamedTuple
 
-import pandas as pd
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillstream.folder import Folder
 from tillstream.sinks.daily import DAY, DailyTable
+from tillstream.workspace import Workspace
 
 TARGET_FILE_BYTES = 256 << 20
-REPORT = "archive_date date, rows_before bigint, rows_after bigint, files_before bigint, files_after bigint"
 
 
-class DayReport(NamedTuple):
-    archive_date: date
-    rows_before: int
-    rows_after: int
-    files_before: int
-    files_after: int
-
-
-def compact(archive: DailyTable, target_file_bytes: int = TARGET_FILE_BYTES, days_at_once: int = 8) -> DataFrame:
-    """Compact each day that changed since it was last compacted, and return a ``REPORT`` row for every day.
+def compact(
+    archive: DailyTable, work: Workspace, target_file_bytes: int = TARGET_FILE_BYTES, days_at_once: int = 8
+) -> DataFrame:
+    """Compact each day that changed since it was last compacted. Returns each day's rows and files before and after.
 
     Each day is a Spark job of its own, with one shuffle, so finished days stay finished if a later one fails.
     """
-    spark = archive.folder.spark
 
-    @inheritable_thread_target(spark)
-    def compact_day(name: str) -> DayReport:
-        return _compact_day(archive, name, target_file_bytes)
+    @inheritable_thread_target(work.spark)
+    def compact_day(name: str) -> None:
+        _compact_day(archive, name, target_file_bytes)
 
+    before = work.save("inventory_before", _inventory(archive, "before"))
     with ThreadPoolExecutor(days_at_once) as pool:
-        reports = list(pool.map(compact_day, archive.folder.names()))
-    return spark.createDataFrame(pd.DataFrame(reports, columns=DayReport._fields), REPORT)
+        list(pool.map(compact_day, archive.folder.names()))
+    report = before.join(_inventory(archive, "after"), "archive_date")
+    columns = ["archive_date", "rows_before", "rows_after", "files_before", "files_after"]
+    return work.save("compaction_report", report.select(*columns))
+
+
+def _inventory(archive: DailyTable, when: str) -> DataFrame:
+    """Rows and files per day. No column is read for this."""
+    files = archive.read().groupBy(F.col(DAY).alias("archive_date"), "_metadata.file_name").count()
+    return files.groupBy("archive_date").agg(F.sum("count").alias(f"rows_{when}"), F.count("*").alias(f"files_{when}"))
 
 
-def _compact_day(archive: DailyTable, name: str, target_file_bytes: int) -> DayReport:
+def _compact_day(archive: DailyTable, name: str, target_file_bytes: int) -> None:
     day = archive.folder / name
     old_files = day.names()
-    rows = _read(archive, day)
-    rows_before = rows.count()
-    if old_files and not _marker(day, old_files).exists():
-        file_count = max(1, math.ceil(day.size() / target_file_bytes))
-        with archive.folder.scratch() as staged:
-            compacted = rows.dropDuplicates(archive.keys).coalesce(file_count)
-            compacted.sortWithinPartitions(archive.time_column).write.mode("append").parquet(staged.path)
-            new_files = staged.names()
-            _move(new_files, staged, day)
-        _move(old_files, day, (archive.folder / "_replaced" / name).create())
-        _marker(day, new_files).create()
-    archive_date = date.fromisoformat(name.removeprefix(f"{DAY}="))
-    return DayReport(archive_date, rows_before, _read(archive, day).count(), len(old_files), len(day.names()))
-
-
-def _read(archive: DailyTable, day: Folder) -> DataFrame:
-    return day.spark.read.schema(archive.schema).parquet(day.path)
+    if not old_files or _marker(day, old_files).exists():
+        return
+    records = archive.without_copies(day.spark.read.schema(archive.schema).parquet(day.path))
+    files = records.coalesce(math.ceil(day.size() / target_file_bytes)).sortWithinPartitions(archive.time_column)
+    with archive.folder.scratch() as staged:
+        files.write.mode("append").parquet(staged.path)
+        new_files = staged.names()
+        _move(new_files, staged, day)
+    _move(old_files, day, (archive.folder / "_replaced" / name).create())
+    _marker(day, new_files).create()
 
 
 def _marker(day: Folder, files: list[str]) -> Folder:

@@ -1,14 +1,13 @@
 """Register submitted schemas in the version table, each only if its subject does not have it yet."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream import schemas
 from tillstream.functions import strict_json
 from tillstream.functions.columns import once
 from tillstream.operators.joins import hot_keys, salted_join
 from tillstream.operators.ordered import by_time, with_preceding_count
-from tillstream.sinks.files import Table
+from tillstream.sources.registry import Registry
 from tillstream.sources.tables import read_table
 from tillstream.workspace import Workspace
 
@@ -23,24 +22,26 @@ def schema_deploy(spark: SparkSession, data_dir: str, work: Workspace | None = N
     every schema exists and leaves the table as it is.
     """
     work = work or Workspace.fresh(spark, "schema_deploy")
-    table = version_table(work)
-    registry = table.read() if table.version() else read_table(spark, data_dir, "schema_registry")
-    return deploy(read_table(spark, data_dir, "schema_deployments"), registry, work)
+    return deploy(read_table(spark, data_dir, "schema_deployments", spread=True), work.registry(data_dir), work)
 
 
-def version_table(work: Workspace) -> Table:
-    return work.table("schema_registry", schemas.SCHEMA_VERSION)
+def deploy_text(subject: str, schema_text: str, registry: Registry, work: Workspace) -> Row:
+    """Deploy one schema file's text, and return its row of the report."""
+    submitted = {"submitted_at": F.current_timestamp(), "subject": F.lit(subject), "schema_text": F.lit(schema_text)}
+    deployment = work.spark.range(1, numPartitions=1).toDF("deployment_id").withColumns(submitted)
+    return deploy(deployment, registry, work).first()
 
 
-def deploy(deployments: DataFrame, registry: DataFrame, work: Workspace) -> DataFrame:
-    """Write ``registry`` with the new versions to ``version_table``, and report on every deployment.
+def deploy(deployments: DataFrame, registry: Registry, work: Workspace) -> DataFrame:
+    """Add the new versions to ``registry``, and report on every deployment.
 
     The outcome is that of applying the deployments one by one in order of submission, but only the first
     submission of each schema can change anything, so they are all handled at once. ``action`` is 'failed'
     for a text that is no JSON object, else 'registered' or 'exists'. Compatibility is not checked.
     """
+    before = registry.read()
     submitted = work.save("submitted_schemas", with_fingerprint(deployments).drop("schema_text"))
-    registered = with_fingerprint(registry).groupBy(*_SCHEMA_KEY).agg(F.min("version_no").alias("version_no"))
+    registered = with_fingerprint(before).groupBy(*_SCHEMA_KEY).agg(F.min("version_no").alias("version_no"))
     first_submissions = (
         submitted.groupBy(*_SCHEMA_KEY)
         .agg(F.min(F.struct(*_ORDER)).alias("first"), F.count("*").alias("submissions"))
@@ -50,15 +51,14 @@ def deploy(deployments: DataFrame, registry: DataFrame, work: Workspace) -> Data
 
     unknown = distinct.where(F.col("fingerprint").isNotNull() & F.col("version_no").isNull())
     texts = deployments.select("deployment_id", "schema_text")
-    added = work.save("added_versions", _number(unknown, registry).join(texts, "deployment_id"))
-    table = version_table(work)
-    if not table.version() or not added.isEmpty():
-        table.replace(registry.unionByName(added.select(*registry.columns)))
+    added = work.save("added_versions", _number(unknown, before).join(texts, "deployment_id"))
+    if not registry.deployed.version() or not added.isEmpty():
+        registry.deployed.replace(before.unionByName(added.select(*before.columns)))
 
     versions = distinct.where(F.col("version_no").isNotNull()).select(*_SCHEMA_KEY, "version_no").unionByName(
         added.select(*_SCHEMA_KEY, "version_no", F.col("deployment_id").alias("added_by")), allowMissingColumns=True
     )
-    outcomes = versions.join(_latest_versions(table.read()), "subject")
+    outcomes = versions.join(_latest_versions(registry.read()), "subject")
     often_submitted = hot_keys(distinct, _SCHEMA_KEY, "submissions")
     action = (
         F.when(F.col("fingerprint").isNull(), "failed")
@@ -75,11 +75,12 @@ def deploy(deployments: DataFrame, registry: DataFrame, work: Workspace) -> Data
 def with_fingerprint(texts: DataFrame) -> DataFrame:
     """Add a ``fingerprint`` that is equal for texts that are equal as JSON objects, and null for other texts.
 
-    A variant sorts its keys and forgets white space and escapes. Writing and reading it once more also makes
-    ``1``, ``1.0`` and ``1e0`` alike.
+    A variant sorts its keys and forgets white space, escapes and trailing zeros. Writing and reading it once
+    more also makes ``1e0`` the same as ``1``.
     """
-    json = F.col("_json")
-    canonical = F.to_json(F.parse_json(F.to_json(json)))
+    json, may_have_exponent = F.col("_json"), F.col("schema_text").rlike(r"\d[eE]")
+    reread = F.when(may_have_exponent, F.try_parse_json(F.to_json(json)))
+    canonical = F.to_json(F.coalesce(reread, json))
     fingerprint = F.when(strict_json.members(json).isNotNull(), F.unhex(F.sha2(canonical, 256)))
     parsed = texts.withColumn("_json", once(strict_json.parse(F.col("schema_text"))))
     return parsed.select(*texts.columns, fingerprint.alias("fingerprint"))

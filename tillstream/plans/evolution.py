@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tillstream import schemas
 from tillstream.operators.frames import HEADER_BYTES, decode_frames, header_schema_id, readable
-from tillstream.sources.registry import Subject
 from tillstream.sources.tables import read_table
 from tillstream.workspace import Workspace
 
@@ -27,7 +26,7 @@ def frame_schema_census(spark: SparkSession, data_dir: str) -> DataFrame:
 def frame_decode_evolved(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
     """Decode frames of all versions into one table in the newest shape, with defaults for older records."""
     work = work or Workspace.fresh(spark, "frame_decode_evolved")
-    subject = Subject.fetch(read_table(spark, data_dir, "schema_registry"))
-    decoded = decode_frames(read_table(spark, data_dir, "sale_frames"), subject, subject.shape())
+    subject = work.registry(data_dir).subject()
+    decoded = decode_frames(read_table(spark, data_dir, "sale_frames", spread=True), subject, subject.shape())
     sales = work.save("decoded_sales", readable(decoded))
     return sales.select(*schemas.RECORD_KEY, "version_no", *schemas.SALE_FIELDS, "till_no", "channel")

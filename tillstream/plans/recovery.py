@@ -39,10 +39,11 @@ def undelivered_sales_replay(spark: SparkSession, data_dir: str, work: Workspace
     work = work or Workspace.fresh(spark, "undelivered_sales_replay")
     queue = work.log("replay_queue", f"{schemas.REQUEST_ENVELOPE}, {schemas.SALE}")
     request = F.struct(*queue.schema.names).dropFields("transaction_id")
+    first = F.min_by(request, F.struct("received_at", "request_id"))
     first_requests = (
-        accepted_sales(read_table(spark, data_dir, "sale_requests"))
+        accepted_sales(read_table(spark, data_dir, "sale_requests", spread=True))
         .groupBy("transaction_id")
-        .agg(F.min_by(request, F.struct("received_at", "request_id")).alias("first"), F.count("*").alias("request_count"))
+        .agg(first.alias("first"), F.count("*").alias("request_count"))
         .select("transaction_id", "first.*", "request_count")
     )
     delivered = read_table(spark, data_dir, "purchase_events").select("transaction_id").distinct()

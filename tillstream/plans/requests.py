@@ -60,7 +60,7 @@ def request_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     level = F.when(F.col("place") == 0, "sale").otherwise("item")
     is_known = F.when(F.col("level") == "sale", name.isin(*SALE_RULES)).otherwise(name.isin(*ITEM_RULES))
     return (
-        read_table(spark, data_dir, "sale_requests")
+        read_table(spark, data_dir, "sale_requests", spread=True)
         .select("received_at", once(strict_json.parse(F.col("body"))).alias("json"))
         .select("received_at", F.posexplode(F.concat(F.array(body), items)).alias("place", "object"))
         .select("received_at", level.alias("level"), F.inline(strict_json.members(F.col("object"))))
@@ -76,4 +76,4 @@ def _sightings() -> list[Column]:
 
 
 def _checked(spark: SparkSession, data_dir: str) -> DataFrame:
-    return check_requests(read_table(spark, data_dir, "sale_requests"))
+    return check_requests(read_table(spark, data_dir, "sale_requests", spread=True))

@@ -11,7 +11,7 @@ from tillstream.operators.flush import with_flush_batch
 from tillstream.operators.joins import salted_join
 from tillstream.operators.warehouse import error_message, failed_stage, warehouse_rows
 from tillstream.sources.tables import read_table
-from tillstream.streaming.warehouse import folder_tables, loaded_rows
+from tillstream.streaming.warehouse import folder_tables
 from tillstream.workspace import Workspace
 
 _PARTITION = ["topic", "partition_no"]
@@ -36,14 +36,12 @@ def warehouse_fail_fast(spark: SparkSession, data_dir: str, work: Workspace | No
     halts = errors.select(*_PARTITION, "failed_offset")
 
     completes = F.col("failed_offset").isNull()
-    loadable = salted_join(records, halts, _PARTITION, F.col("offset_no")).where(
-        completes | (F.col("offset_no") < F.col("failed_offset"))
-    )
-    for topic, table in folder_tables(work).items():
-        table.append(warehouse_rows(loadable.where(F.col("topic") == topic)))
+    tables = folder_tables(work)
+    placed = salted_join(tables.unseen(records), halts, _PARTITION, F.col("offset_no"))
+    tables.insert(warehouse_rows(placed.where(completes | (F.col("offset_no") < F.col("failed_offset")))))
 
     totals = records.groupBy(*_PARTITION).agg(F.count_distinct("offset_no").alias("total"))
-    loaded = loaded_rows(work).groupBy(*_PARTITION).agg(F.count("*").alias("loaded"))
+    loaded = tables.read().groupBy(*_PARTITION).agg(F.count("*").alias("loaded"))
     return (
         totals.join(loaded, _PARTITION, "left")
         .join(halts, _PARTITION, "left")
@@ -90,7 +88,7 @@ def warehouse_content_extract(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("text")
     )
     return (
-        _warehouse_records(spark, data_dir)
+        _warehouse_records(spark, data_dir, spread=True)
         .withColumn("json", once(strict_json.parse(strict_text(value))))
         .withColumn("sale", strict_json.fields(json, ["transaction_id", "store_id", "total_amount", "items"]))
         .select(
@@ -105,5 +103,5 @@ def warehouse_content_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _warehouse_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "text_messages").where(F.col("topic").isin(*names.WAREHOUSE_TABLES))
+def _warehouse_records(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+    return read_table(spark, data_dir, "text_messages", spread).where(F.col("topic").isin(*names.WAREHOUSE_TABLES))

@@ -2,17 +2,12 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillstream import names
-
-
-class Sink(Protocol):
-    """What a streaming job needs of an output. Logs, daily tables, topics and connectors all provide it."""
-
-    def append(self, rows: DataFrame, batch_id: int, /) -> None: ...
+from tillstream.sinks import Sink
 
 
 @dataclass(frozen=True)
@@ -26,6 +21,18 @@ class ConnectorSink:
         rows.write.format(self.connector).options(**self.options).mode("append").save()
 
 
+@dataclass(frozen=True)
+class SplitSink:
+    """Sends each row to the sink that its ``column`` names."""
+
+    column: str
+    sinks: Mapping[str, Sink]
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        for name, sink in self.sinks.items():
+            sink.append(rows.where(F.col(self.column) == name).drop(self.column), batch_id)
+
+
 def mongodb_collection(
     uri: str, database: str = names.DOCUMENT_DATABASE, collection: str = names.DOCUMENT_COLLECTION
 ) -> ConnectorSink:
@@ -34,12 +41,11 @@ def mongodb_collection(
     return ConnectorSink("mongodb", {**location, "idFieldList": "partition_no,offset_no", "operationType": "replace"})
 
 
-def snowflake_tables(connection: Mapping[str, str]) -> dict[str, ConnectorSink]:
-    """The table of each warehouse topic, given the connector's ``sfURL``, ``sfDatabase`` and like options.
+def snowflake_tables(connection: Mapping[str, str]) -> SplitSink:
+    """The warehouse tables, given the connector's ``sfURL``, ``sfDatabase`` and like options.
 
     Delivery is at least once; topic, partition and offset identify the copies.
     """
-    return {
-        topic: ConnectorSink("snowflake", {**connection, "dbtable": table})
-        for topic, table in names.WAREHOUSE_TABLES.items()
-    }
+    tables = names.WAREHOUSE_TABLES.values()
+    sinks = {table: ConnectorSink("snowflake", {**connection, "dbtable": table}) for table in tables}
+    return SplitSink("target_table", sinks)

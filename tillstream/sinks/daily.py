@@ -1,14 +1,16 @@
 """An insert-only table with one folder per day, which turns at-least-once input into exactly-once output."""
 
 import random
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
+from tillstream import schemas
 from tillstream.folder import Folder
+from tillstream.functions.times import seconds
 from tillstream.sinks.files import ParquetOutput
-from tillstream.sources.tables import parquet_stream
 
 DAY = "day"
 
@@ -18,24 +20,43 @@ class DailyTable(ParquetOutput):
 
     The table is its own memory of what was seen: a batch is compared with the stored keys of its own days and
     time span. Unlike deduplication under a watermark, that neither drops a late row nor forgets an old one.
+
+    With ``split_by``, each value of that column gets a folder of days that can be read as a table by itself.
+    All of them are filled by one shuffle and one write.
     """
 
-    def __init__(self, folder: Folder, schema: str, keys: list[str], time_column: str):
+    def __init__(
+        self,
+        folder: Folder,
+        schema: str | StructType,
+        keys: Sequence[str] = tuple(schemas.RECORD_KEY),
+        time_column: str = "appended_at",
+        split_by: str | None = None,
+    ):
         super().__init__(folder, schema)
-        self.keys = keys
+        self.keys = list(keys)
         self.time_column = time_column
+        self.levels = [split_by, DAY] if split_by else [DAY]
+
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add the unseen rows. A replay adds only what a stopped write left out, so the id is not needed."""
+        self.insert(self.unseen(rows.select(*self.schema.names)))
 
     def unseen(self, rows: DataFrame) -> DataFrame:
-        """One row for each key that is not stored yet. Copies collapse before the shuffle."""
-        distinct = rows.dropDuplicates(self.keys)
+        """One row for each key that is not stored yet."""
+        distinct = self.without_copies(rows)
         if not self.folder.names():
             return distinct
-        return distinct.join(self._stored_near(rows).select(*self.keys), self.keys, "left_anti")
+        return distinct.join(self.near(rows).select(*self.keys), self.keys, "left_anti")
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add the unseen rows. A replay adds only what a stopped write left out, so the id is not needed."""
-        fresh = self.unseen(rows.select(*self.schema.names)).withColumn(DAY, F.to_date(self.time_column))
-        writer = fresh.write.mode("append").partitionBy(DAY)
+    def without_copies(self, rows: DataFrame) -> DataFrame:
+        """Copies collapse before the shuffle. The keys are sorted on, which is fastest with the finest first."""
+        return rows.dropDuplicates(self.keys[::-1])
+
+    def insert(self, unseen: DataFrame) -> None:
+        """Add rows that came from ``unseen``."""
+        dated = unseen.select(*self.schema.names).withColumn(DAY, F.to_date(self.time_column))
+        writer = dated.write.mode("append").partitionBy(*self.levels)
         # Under the default attempt id, this commit would also pick up task output that a crashed write left.
         writer.option("mapreduce.job.application.attempt.id", random.SystemRandom().randrange(1, 2**31))
         writer.parquet(self.folder.path)
@@ -43,15 +64,15 @@ class DailyTable(ParquetOutput):
     def read(self) -> DataFrame:
         """All rows, with their folder's date as ``day``."""
         schema = StructType([*self.schema, StructField(DAY, DateType())])
-        return self.folder.spark.read.schema(schema).parquet(self.folder.path)
+        return self.folder.spark.read.schema(schema).parquet(self.folder.path).select(*schema.names)
 
-    def stream(self, whole_backlog: bool = False) -> DataFrame:
-        return parquet_stream(self.folder.spark, self.folder.path, self.schema, whole_backlog)
-
-    def _stored_near(self, rows: DataFrame) -> DataFrame:
+    def near(self, rows: DataFrame, margin_seconds: int = 0) -> DataFrame:
+        """The stored rows in the days and the time span of ``rows``, widened by a margin of under a day."""
+        if not self.folder.names():
+            return self.read().limit(0)
         time = F.col(self.time_column)
-        days, first, last = rows.agg(
-            F.collect_set(F.to_date(time)), F.min(time).cast("string"), F.max(time).cast("string")
-        ).first()
-        span = (F.lit(bound).cast("timestamp") for bound in (first, last))
+        earlier, later = time - seconds(margin_seconds), time + seconds(margin_seconds)
+        days = F.array_distinct(F.concat(*(F.collect_set(F.to_date(each)) for each in (earlier, time, later))))
+        days, first, last = rows.agg(days, F.unix_micros(F.min(earlier)), F.unix_micros(F.max(later))).first()
+        span = (F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in (first, last))
         return self.read().where(F.col(DAY).isin(days) & time.between(*span))

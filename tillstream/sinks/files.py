@@ -20,9 +20,12 @@ class ParquetOutput:
 
     def _commit(self, rows: DataFrame, name: str) -> None:
         staged = self.folder.hidden_child("staged")
-        rows.select(*self.schema.names).write.parquet(staged.path)
+        self._stored_columns(rows).write.parquet(staged.path)
         staged.rename_to(self.folder / name)
 
+    def _stored_columns(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.names)
+
     def _scan(self, names: list[str] | None = None) -> DataFrame:
         paths = [(self.folder / name).path for name in names] if names else [self.folder.path]
         return self.folder.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
@@ -52,6 +55,17 @@ class Log(ParquetOutput):
         return parquet_stream(self.folder.spark, self.folder.path, self.schema, whole_backlog)
 
 
+class Collection(Log):
+    """A log of documents. Its schema lists the fields that all of them have, and a batch may bring more."""
+
+    def read_all_fields(self) -> DataFrame:
+        """The documents with every field that any of them has, which takes a look at each file's footer."""
+        return self.folder.spark.read.parquet(self.folder.path, recursiveFileLookup=True, mergeSchema=True)
+
+    def _stored_columns(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+
 class Table(ParquetOutput):
     """An output that is replaced as a whole. Readers get the newest version; older ones stay for rollback."""
 

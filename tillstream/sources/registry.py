@@ -1,54 +1,91 @@
-"""The registered versions of a subject, fetched from the version table when a job starts."""
+"""The table of registered schema versions, and the versions of one subject."""
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tillstream import names
-from tillstream.functions.avro_schema import AvroType, parse_schema, spark_type
+from tillstream import names, schemas
+from tillstream.functions.avro_schema import AvroType, parse_record_schema, spark_type
+from tillstream.sinks.files import Table
+from tillstream.sources.tables import read_table, table_folder
+
+logger = logging.getLogger(__name__)
 
 # A subject's schemas are sent to every task, so their number is checked.
 MAX_VERSIONS = 10_000
 
 
+@dataclass(frozen=True)
+class Registry:
+    """The version table: the one recorded in ``data_dir`` until a deployment has written ``deployed``.
+
+    Every call reads the table anew, so a running job learns of new versions.
+    """
+
+    data_dir: str
+    deployed: Table
+
+    def read(self) -> DataFrame:
+        recorded = self.deployed.folder.spark, self.data_dir, "schema_registry"
+        if self.deployed.version() or not table_folder(*recorded).exists():
+            return self.deployed.read()
+        return read_table(*recorded)
+
+    def subject(self, name: str = names.SALE_SUBJECT) -> Subject:
+        table = self.read()
+        newest_first = table.where(F.col("subject") == name).orderBy(F.desc("version_no"), F.desc("schema_id"))
+        rows = newest_first.take(MAX_VERSIONS + 1)
+        if len(rows) > MAX_VERSIONS:
+            raise ValueError(f"subject {name!r} has more than {MAX_VERSIONS} versions")
+        return Subject(name, tuple(Version(row.schema_id, row.version_no, row.schema_text) for row in rows), table)
+
+
 @dataclass(frozen=True)
 class Version:
     schema_id: int
     version_no: int
-    schema: AvroType
+    schema_text: str
+
+    @cached_property
+    def schema(self) -> AvroType:
+        return parse_record_schema(self.schema_text)
 
 
 @dataclass(frozen=True)
 class Subject:
-    """The versions of one subject, newest first, and the table that they came from."""
+    """The versions of one subject, newest first, and the state of the version table that they came from."""
 
-    registry: DataFrame
+    name: str
     versions: tuple[Version, ...]
+    table: DataFrame
 
-    @classmethod
-    def fetch(cls, registry: DataFrame, name: str = names.SALE_SUBJECT) -> Subject:
-        """Raises ``LookupError`` if nothing is registered under ``name``."""
-        newest_first = registry.where(F.col("subject") == name).orderBy(F.desc("version_no"), F.desc("schema_id"))
-        rows = newest_first.take(MAX_VERSIONS + 1)
-        if not rows:
-            raise LookupError(f"no schema is registered for subject {name!r}")
-        if len(rows) > MAX_VERSIONS:
-            raise ValueError(f"subject {name!r} has more than {MAX_VERSIONS} versions")
-        versions = (Version(row.schema_id, row.version_no, parse_schema(row.schema_text)) for row in rows)
-        return cls(registry, tuple(versions))
-
-    @property
     def latest(self) -> Version:
+        """The version that writers use. Raises ``LookupError`` if there is none."""
+        if not self.versions:
+            raise LookupError(f"no schema is registered for subject {self.name!r}")
         return self.versions[0]
 
+    @cached_property
+    def writers(self) -> dict[int, AvroType]:
+        """The schemas by id. Deployments are unchecked, and a faulty one must not stop the readers of the others."""
+        usable = {}
+        for version in self.versions:
+            try:
+                usable[version.schema_id] = version.schema
+            except ValueError as error:
+                logger.warning("frames of %s version %d will be set aside: %s", self.name, version.version_no, error)
+        return usable
+
     def shape(self, fill_defaults: bool = True) -> StructType:
-        """Every field of any version, each as the newest version that has it declares it."""
+        """The sale fields and every other field of any version, each as the newest version declares it."""
         fields: dict[str, StructField] = {}
-        for version in self.versions:
-            for field in spark_type(version.schema):
+        for record in [*map(spark_type, self.writers.values()), StructType.fromDDL(schemas.SALE)]:
+            for field in record:
                 fields.setdefault(field.name, field if fill_defaults else StructField(field.name, field.dataType))
         return StructType(list(fields.values()))

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tillstream import names, schemas
+from tillstream.folder import Folder
 from tillstream.session import prepare
 
 TABLES = {
@@ -22,20 +23,33 @@ TABLES = {
 # Input bytes per core in one micro-batch: enough to keep the cluster busy, little enough to cache.
 BATCH_BYTES_PER_CORE = 256 << 20
 
+# The usual size of a Parquet row group, and the fewest stored bytes whose parsing is worth a task.
+_ROW_GROUP_BYTES = 128 << 20
+_PARSE_TASK_BYTES = 256 << 10
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return prepare(spark).read.schema(TABLES[table]).parquet(f"{data_dir}/{table}.parquet")
 
+def table_folder(spark: SparkSession, data_dir: str, table: str) -> Folder:
+    return Folder(spark, data_dir) / f"{table}.parquet"
 
-def stream_table(spark: SparkSession, data_dir: str, table: str, whole_backlog: bool = False) -> DataFrame:
+
+def read_table(spark: SparkSession, data_dir: str, table: str, spread: bool = False) -> DataFrame:
+    """The table as it is now. Jobs that parse every row ask to ``spread`` a file too small to split."""
+    folder = table_folder(prepare(spark), data_dir, table)
+    rows = spark.read.schema(TABLES[table]).parquet(folder.path, recursiveFileLookup=True)
+    return _spread(rows, folder) if spread else rows
+
+
+def stream_table(
+    spark: SparkSession, data_dir: str, table: str, whole_backlog: bool = False, spread: bool = False
+) -> DataFrame:
     """The table from its start, and then every file that is added to it."""
+    folder = table_folder(prepare(spark), data_dir, table)
     # A file stream refuses the path of a single file, but takes a pattern that matches only that path.
-    return parquet_stream(prepare(spark), f"{data_dir}/{table}.parque[t]", TABLES[table], whole_backlog)
+    rows = parquet_stream(spark, f"{folder.path[:-1]}[t]", TABLES[table], whole_backlog)
+    return _spread(rows, folder) if spread else rows
 
 
-def parquet_stream(
-    spark: SparkSession, path: str, schema: str | StructType, whole_backlog: bool = False
-) -> DataFrame:
+def parquet_stream(spark: SparkSession, path: str, schema: str | StructType, whole_backlog: bool = False) -> DataFrame:
     """Follow Parquet files in micro-batches of bounded size.
 
     Jobs with a watermark ask for the ``whole_backlog`` in one batch instead: files are in no time order, so
@@ -71,3 +85,12 @@ def _file_stream(spark: SparkSession, whole_backlog: bool) -> DataStreamReader:
     if whole_backlog:
         return reader
     return reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+
+
+def _spread(rows: DataFrame, source: Folder) -> DataFrame:
+    """A row group is read by one task, so a file with fewer groups than there are cores leaves some idle."""
+    if not source.is_file():
+        return rows
+    cores, size = source.spark.sparkContext.defaultParallelism, source.size()
+    tasks = min(cores, size // _PARSE_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else rows

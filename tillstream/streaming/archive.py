@@ -28,5 +28,5 @@ def object_store_archive(spark: SparkSession, data_dir: str, work: Workspace | N
 def archive_sales(records: DataFrame, work: Workspace) -> DailyTable:
     """Store a stream of sale records unchanged, however dirty, without their redeliveries."""
     archive = work.daily_table("archive", schemas.SALE_RECORD)
-    work.fan_out("archive", records, archive.append)
+    work.for_each_batch("archive", records, archive.append)
     return archive

@@ -9,7 +9,6 @@ from tillstream.functions.times import seconds
 from tillstream.operators.contract import null_fields
 from tillstream.operators.sales import sale_fingerprint, with_event_time
 from tillstream.operators.windows import DELAY_SECONDS
-from tillstream.sinks.connectors import Sink
 from tillstream.sources.tables import stream_table
 from tillstream.workspace import Workspace
 
@@ -17,12 +16,9 @@ from tillstream.workspace import Workspace
 def contract_enforce(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
     """Set aside the sales with a null at any depth, which the record contract forbids, and list them."""
     work = work or Workspace.fresh(spark, "contract_enforce")
-    conforming = work.daily_table("conforming_sales", schemas.SALE_RECORD)
-    quarantine = work.daily_table("contract_violations", f"{schemas.SALE_RECORD}, violations string")
     violations = F.nullif(null_fields(StructType.fromDDL(schemas.SALE)), F.lit(""))
     checked = stream_table(spark, data_dir, "purchase_events").withColumn("violations", violations)
-    _screen("contract", checked, "violations", conforming, quarantine, work)
-    return quarantine.read().select(*schemas.RECORD_KEY, "violations")
+    return _screen("contract_checked", checked, "violations", work).select(*schemas.RECORD_KEY, "violations")
 
 
 def event_time_quarantine(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
@@ -32,16 +28,14 @@ def event_time_quarantine(spark: SparkSession, data_dir: str, work: Workspace |
     delay would drag the watermark along and close other stores' windows early.
     """
     work = work or Workspace.fresh(spark, "event_time_quarantine")
-    passing = work.daily_table("timed_sales", f"{schemas.SALE_RECORD}, event_time timestamp")
-    quarantine = work.daily_table("mistimed_sales", f"{schemas.SALE_RECORD}, reason string")
     reason = (
         F.when(F.col("timestamp").isNull(), "missing")
         .when(F.col("event_time").isNull(), "unreadable")
         .when(F.col("event_time") > F.col("appended_at") + seconds(DELAY_SECONDS), "ahead")
     )
     checked = with_event_time(stream_table(spark, data_dir, "purchase_events")).withColumn("reason", reason)
-    _screen("event_times", checked, "reason", passing, quarantine, work)
-    return quarantine.read().select(*schemas.RECORD_KEY, "transaction_id", "store_id", "timestamp", "reason")
+    quarantined = _screen("time_checked", checked, "reason", work)
+    return quarantined.select(*schemas.RECORD_KEY, "transaction_id", "store_id", "timestamp", "reason")
 
 
 def sale_dedup_stream(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
@@ -51,18 +45,21 @@ def sale_dedup_stream(spark: SparkSession, data_dir: str, work: Workspace | None
     """
     work = work or Workspace.fresh(spark, "sale_dedup_stream")
     clean_sale = f"{schemas.SALE}, event_time timestamp, fingerprint binary"
-    clean = work.daily_table("clean_sales", clean_sale, ["fingerprint"], "event_time")
-    quarantine = work.log("untimed_sales", f"{schemas.SALE_RECORD}, reason string")
-    checked = with_event_time(stream_table(spark, data_dir, "purchase_events")).withColumns(
-        {"reason": F.when(F.col("event_time").isNull(), "bad_event_time"), "fingerprint": sale_fingerprint()}
-    )
-    _screen("deduplication", checked, "reason", clean, quarantine, work)
-    return clean.read().select(*schemas.SALE_FIELDS)
+    clean = work.daily_table("clean_sales", clean_sale, keys=["fingerprint"], time_column="event_time")
+    quarantine = work.log("untimed_sales", schemas.SALE_RECORD)
+    is_timed = F.col("event_time").isNotNull()
 
+    def split(sales: DataFrame, batch_id: int) -> None:
+        clean.append(sales.where(is_timed).withColumn("fingerprint", sale_fingerprint()), batch_id)
+        quarantine.append(sales.where(~is_timed), batch_id)
+
+    work.for_each_batch("clean_sales", with_event_time(stream_table(spark, data_dir, "purchase_events")), split)
+    return clean.read().select(*schemas.SALE_FIELDS)
 
-def _screen(name: str, checked: DataFrame, fault_column: str, passing: Sink, quarantine: Sink, work: Workspace) -> None:
-    def split(batch: DataFrame, batch_id: int) -> None:
-        passing.append(batch.where(F.col(fault_column).isNull()), batch_id)
-        quarantine.append(batch.where(F.col(fault_column).isNotNull()), batch_id)
 
-    work.fan_out(name, checked, split)
+def _screen(name: str, checked: DataFrame, fault_column: str, work: Workspace) -> DataFrame:
+    """Write each record once and whole, to ``verdict=passed`` or ``verdict=quarantined``. Returns the latter."""
+    judged = checked.withColumn("verdict", F.when(F.col(fault_column).isNull(), "passed").otherwise("quarantined"))
+    tables = work.daily_table(name, judged.schema, split_by="verdict")
+    work.for_each_batch(name, judged, tables.append)
+    return tables.read().where(F.col("verdict") == "quarantined")

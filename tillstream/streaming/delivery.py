@@ -1,49 +1,84 @@
-"""Confirm that accepted submissions reach the sale log, by joining the two streams."""
+"""Confirm that accepted submissions reach the sale log, by joining the two streams.
 
-from pyspark.sql import DataFrame, SparkSession
+What either stream has brought so far is kept in a table by day, and each batch is joined with the few minutes
+of it that can match. Spark's own stream-stream join would instead put every row through the state store, send
+all rows of one key to one task, and drop what arrives behind its watermark.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream import schemas
 from tillstream.functions.columns import floor_div
-from tillstream.functions.times import millis_between, seconds
+from tillstream.functions.times import micros_between, millis_between
 from tillstream.operators.sales import has_transaction
 from tillstream.operators.validation import accepted_sales
+from tillstream.sinks.files import Log
 from tillstream.sources.tables import stream_table
-from tillstream.workspace import Workspace
+from tillstream.workspace import Workspace, cached
+
+DELIVERY = "request_id bigint, partition_no bigint, offset_no bigint, transaction_id string, latency_ms bigint"
+
+# Requests are kept beside the sale records as one more partition, with their ids as offsets.
+_REQUEST_PARTITION = -1
 
 
 def request_delivery_match(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
     """Match accepted submissions with the records that they became, and measure how long publishing took."""
     work = work or Workspace.fresh(spark, "request_delivery_match")
-    logged = work.daily_table("logged_transactions", f"{schemas.LOG_POSITION}, transaction_id string")
-    records = stream_table(spark, data_dir, "purchase_events").where(has_transaction())
-    work.fan_out("logged_transactions", records.select(*logged.schema.names), logged.append)
+    requests = accepted_sales(stream_table(spark, data_dir, "sale_requests", spread=True))
+    return confirm_deliveries(requests, stream_table(spark, data_dir, "purchase_events"), work).read()
 
-    requests = accepted_sales(stream_table(spark, data_dir, "sale_requests", whole_backlog=True))
-    return work.write_stream("deliveries", match_deliveries(requests, logged.stream(whole_backlog=True))).read()
 
+def confirm_deliveries(requests: DataFrame, records: DataFrame, work: Workspace, within_seconds: int = 300) -> Log:
+    """Log each request with each record of its transaction that was appended at most ``within_seconds`` later.
 
-def match_deliveries(
-    requests: DataFrame, records: DataFrame, within_seconds: int = 300, disorder: str = "1 hour"
-) -> DataFrame:
-    """One row per request and record of its transaction that was appended at most ``within_seconds`` later.
+    A pair is logged once, in the batch that brings the second of the two, whichever that is and however late.
+    """
+    deliveries = work.log("deliveries", DELIVERY)
+    seen = work.daily_table("seen_transactions", f"{schemas.LOG_POSITION}, transaction_id string")
+
+    def confirm(batch: DataFrame, batch_id: int) -> None:
+        with cached(seen.unseen(batch)) as new:
+            known = seen.near(new, within_seconds).select(*new.columns).withColumn("is_new", F.lit(False))
+            sightings = new.withColumn("is_new", F.lit(True)).unionByName(known)
+            deliveries.append(_new_pairs(sightings, within_seconds), batch_id)
+            # Last, so that a batch replayed after a stop still finds its rows new.
+            seen.insert(new)
+
+    as_records = requests.select(
+        F.lit(_REQUEST_PARTITION).cast("bigint").alias("partition_no"),
+        F.col("request_id").alias("offset_no"),
+        F.col("received_at").alias("appended_at"),
+        "transaction_id",
+    )
+    both = as_records.unionByName(records.select(*as_records.columns))
+    work.fan_out("deliveries", both.where(has_transaction()), confirm)
+    return deliveries
+
+
+def _new_pairs(sightings: DataFrame, within_seconds: int) -> DataFrame:
+    """The ``DELIVERY`` rows of which at least one side ``is_new``.
 
     A match lies in the request's time slot or the next. Joining on the slot too spreads an id that a faulty
-    till keeps reusing over many tasks, and compares its rows only with their neighbours in time. Rows leave
-    the join's state once they are ``disorder`` too old to match.
+    till keeps reusing over many tasks, and compares its rows only with their neighbours in time.
     """
-    received_at, appended_at = F.col("received_at"), F.col("appended_at")
-    first_slot = floor_div(F.unix_seconds(received_at), within_seconds)
-    sent = (
-        requests.where(has_transaction())
-        .select("request_id", "transaction_id", "received_at")
-        .withWatermark("received_at", disorder)
-        .withColumn("slot", F.explode(F.array(first_slot, first_slot + 1)))
+
+    def slot(time: str) -> Column:
+        return floor_div(F.unix_seconds(time), within_seconds)
+
+    is_request = F.col("partition_no") == _REQUEST_PARTITION
+    requests = (
+        sightings.where(is_request)
+        .drop("partition_no")
+        .withColumnsRenamed({"offset_no": "request_id", "appended_at": "received_at", "is_new": "is_new_request"})
+        .withColumn("slot", F.explode(F.array(slot("received_at"), slot("received_at") + 1)))
     )
-    logged = records.withWatermark("appended_at", disorder).withColumn(
-        "slot", floor_div(F.unix_seconds(appended_at), within_seconds)
+    records = sightings.where(~is_request).withColumn("slot", slot("appended_at"))
+    times = F.col("received_at"), F.col("appended_at")
+    return (
+        requests.join(records, ["transaction_id", "slot"])
+        .where(F.col("is_new") | F.col("is_new_request"))
+        .where(micros_between(*times).between(0, within_seconds * 1_000_000))
+        .withColumn("latency_ms", millis_between(*times))
     )
-    in_time = (appended_at >= received_at) & (appended_at <= received_at + seconds(within_seconds))
-    matches = sent.join(logged, [sent[key] == logged[key] for key in ("transaction_id", "slot")] + [in_time])
-    latency = millis_between(received_at, appended_at).alias("latency_ms")
-    return matches.select("request_id", *schemas.RECORD_KEY, sent["transaction_id"], latency)

@@ -1,4 +1,8 @@
-"""Readers of the framed sale topic that keep whole records: the document collection and the dead letters."""
+"""Readers of the framed sale topic that keep whole records: the document collection and the dead letters.
+
+Like the revenue job, they look up the subject's versions for every batch. Writers can therefore move on to a
+new schema while the readers keep running.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,52 +10,56 @@ from pyspark.sql.types import StructType
 
 from tillstream import names, schemas
 from tillstream.operators.frames import DEAD_FRAME, decode_frames, readable, unreadable
-from tillstream.sinks.connectors import Sink
-from tillstream.sinks.files import Log
-from tillstream.sources.registry import Subject
-from tillstream.sources.tables import read_table
-from tillstream.workspace import Workspace
+from tillstream.sinks import Sink
+from tillstream.sinks.files import Collection
+from tillstream.sources.registry import Registry
+from tillstream.workspace import Workspace, cached
 
 
 def document_sink(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
     """Copy the sale topic into a collection of nested documents, one per record, and return them."""
     work = work or Workspace.fresh(spark, "document_sink")
-    subject = Subject.fetch(read_table(spark, data_dir, "schema_registry"))
-    collection = folder_collection(subject, work)
-    copy_documents(work.subscribe(data_dir, "sale_frames", names.SALE_TOPIC), subject, collection, work)
+    collection = folder_collection(work)
+    frames = work.subscribe(data_dir, "sale_frames", names.SALE_TOPIC, spread=True)
+    copy_documents(frames, work.registry(data_dir), collection, work)
     return collection.read().select(*schemas.RECORD_KEY, *schemas.SALE_FIELDS)
 
 
 def frame_dead_letters(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
     """Isolate the records of the sale topic that no reader can decode, with their reasons and bytes."""
     work = work or Workspace.fresh(spark, "frame_dead_letters")
-    subject = Subject.fetch(read_table(spark, data_dir, "schema_registry"))
-    frames = work.subscribe(data_dir, "sale_frames", names.SALE_TOPIC)
-    # Only whether a frame decodes matters here, so the decoder returns its narrowest field.
-    decoded = decode_frames(frames, subject, StructType.fromDDL("total_amount float"))
-    letters = work.write_stream("dead_frames", unreadable(decoded, subject)).read()
-    return letters.select(*schemas.RECORD_KEY, "reason", "schema_id", F.hex("msg_value").alias("value_hex"))
+    registry, letters = work.registry(data_dir), work.log("dead_frames", DEAD_FRAME)
+
+    def isolate(frames: DataFrame, batch_id: int) -> None:
+        subject = registry.subject()
+        # Only whether a frame decodes matters here, so the decoder returns its narrowest field.
+        decoded = decode_frames(frames, subject, StructType.fromDDL("total_amount float"))
+        letters.append(unreadable(decoded, subject), batch_id)
+
+    work.for_each_batch("dead_frames", work.subscribe(data_dir, "sale_frames", names.SALE_TOPIC), isolate)
+    return letters.read().select(*schemas.RECORD_KEY, "reason", "schema_id", F.hex("msg_value").alias("value_hex"))
 
 
-def copy_documents(frames: DataFrame, subject: Subject, collection: Sink, work: Workspace) -> None:
+def copy_documents(frames: DataFrame, registry: Registry, collection: Sink, work: Workspace) -> None:
     """Write each readable frame of a stream as a document, and quarantine the others.
 
     A document holds its log position, its ``version_no`` and all fields of that version. Fields that only
     other versions have are null.
     """
     quarantine = work.log("unreadable_frames", DEAD_FRAME)
+    bytes_if_unreadable = F.when(F.col("sale").isNull(), F.col("msg_value"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        collection.append(readable(batch), batch_id)
-        quarantine.append(unreadable(batch, subject), batch_id)
+        subject = registry.subject()
+        decoded = decode_frames(batch, subject, subject.shape(fill_defaults=False))
+        with cached(decoded.withColumn("msg_value", bytes_if_unreadable)) as decoded:
+            collection.append(readable(decoded), batch_id)
+            quarantine.append(unreadable(decoded, subject), batch_id)
 
-    decoded = decode_frames(frames, subject, subject.shape(fill_defaults=False))
-    bytes_if_unreadable = F.when(F.col("sale").isNull(), F.col("msg_value"))
-    work.fan_out("documents", decoded.withColumn("msg_value", bytes_if_unreadable), store)
+    work.for_each_batch("documents", frames, store)
 
 
-def folder_collection(subject: Subject, work: Workspace) -> Log:
+def folder_collection(work: Workspace) -> Collection:
     """Nested Parquet files that stand for the collection. See ``mongodb_collection`` for a real one."""
-    source = StructType.fromDDL(f"{schemas.LOG_POSITION}, version_no int")
-    document = StructType([*source, *subject.shape(fill_defaults=False)])
-    return work.log(f"{names.DOCUMENT_DATABASE}/{names.DOCUMENT_COLLECTION}", document)
+    folder = work.folder / names.DOCUMENT_DATABASE / names.DOCUMENT_COLLECTION
+    return Collection(folder, f"{schemas.SALE_RECORD}, version_no int")

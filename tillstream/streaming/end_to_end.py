@@ -4,11 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream import names
-from tillstream.sources.registry import Subject
-from tillstream.sources.tables import read_table, stream_table
 from tillstream.streaming.dashboard import deliver_alerts
 from tillstream.streaming.documents import copy_documents, folder_collection
-from tillstream.streaming.intake import publish_sales
+from tillstream.streaming.intake import publish_sales, request_stream
 from tillstream.streaming.revenue import publish_revenue
 from tillstream.workspace import Workspace
 
@@ -20,12 +18,13 @@ def sales_end_to_end(spark: SparkSession, data_dir: str, work: Workspace | None
     in the same workspace keeps what exists and handles only new submissions.
     """
     work = work or Workspace.fresh(spark, "sales_end_to_end")
-    subject = Subject.fetch(read_table(spark, data_dir, "schema_registry"))
+    registry = work.registry(data_dir)
+    version = registry.subject().latest()
     sale_topic, revenue_topic = work.topic(names.SALE_TOPIC), work.topic(names.REVENUE_TOPIC)
 
-    publish_sales(stream_table(spark, data_dir, "sale_requests"), subject, work)
-    copy_documents(sale_topic.stream(), subject, folder_collection(subject, work), work)
-    publish_revenue(sale_topic.stream(), subject, work)
+    publish_sales(request_stream(spark, data_dir), version, work)
+    copy_documents(sale_topic.stream(), registry, folder_collection(work), work)
+    publish_revenue(sale_topic.stream(), registry, work)
     dashboard = deliver_alerts(revenue_topic.stream(), work)
 
     # A message spells its 32-bit total with the fewest digits that identify it; the cast restores it exactly.

@@ -14,10 +14,10 @@ from tillstream.operators.validation import (
     is_accepted,
     reject,
 )
-from tillstream.sinks.connectors import Sink
+from tillstream.sinks import Sink
 from tillstream.sinks.files import Log
-from tillstream.sources.registry import Subject
-from tillstream.sources.tables import read_table, stream_table
+from tillstream.sources.registry import Version
+from tillstream.sources.tables import stream_table
 from tillstream.sources.topics import Topic
 from tillstream.workspace import Workspace
 
@@ -29,7 +29,7 @@ def sale_intake(spark: SparkSession, data_dir: str, work: Workspace | None = Non
     """Route every submission to the accepted, malformed or rejected log, and return the answer to each."""
     work = work or Workspace.fresh(spark, "sale_intake")
     accepted = work.log("accepted_requests", ACCEPTED_REQUEST)
-    route_requests(conform(check_requests(stream_table(spark, data_dir, "sale_requests"))), accepted, work)
+    route_requests(conform(check_requests(request_stream(spark, data_dir))), accepted, work)
     answers = accepted.read()
     for refused in quarantine_logs(work).values():
         answers = answers.unionByName(refused.read(), allowMissingColumns=True)
@@ -40,15 +40,15 @@ def request_conform(spark: SparkSession, data_dir: str, work: Workspace | None =
     """Turn accepted submissions into a typed, nested table with exactly the fields of the record contract."""
     work = work or Workspace.fresh(spark, "request_conform")
     conformed = work.log("conformed_sales", f"request_id bigint, {schemas.SALE}")
-    route_requests(conform(check_requests(stream_table(spark, data_dir, "sale_requests"))), conformed, work)
+    route_requests(conform(check_requests(request_stream(spark, data_dir))), conformed, work)
     return conformed.read()
 
 
 def sale_publish(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
     """Publish every accepted sale as a framed Avro record under the latest schema, and return the frames."""
     work = work or Workspace.fresh(spark, "sale_publish")
-    subject = Subject.fetch(read_table(spark, data_dir, "schema_registry"))
-    topic = publish_sales(stream_table(spark, data_dir, "sale_requests"), subject, work)
+    version = work.registry(data_dir).subject().latest()
+    topic = publish_sales(request_stream(spark, data_dir), version, work)
     return topic.read().select(
         F.col("headers")["request_id"].cast("bigint").alias("request_id"),
         header_schema_id(F.col("msg_value")).alias("schema_id"),
@@ -56,15 +56,19 @@ def sale_publish(spark: SparkSession, data_dir: str, work: Workspace | None = No
     )
 
 
-def publish_sales(requests: DataFrame, subject: Subject, work: Workspace) -> Topic:
+def request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_table(spark, data_dir, "sale_requests", spread=True)
+
+
+def publish_sales(requests: DataFrame, version: Version, work: Workspace) -> Topic:
     """Validate, encode and publish a request stream, without message keys. Returns the sale topic.
 
-    A valid sale that the latest schema cannot hold is rejected with the error 'encoding'. Each message names
-    its request in a header, so that it can be traced back.
+    A valid sale that ``version`` cannot hold is rejected with the error 'encoding'. Each message names its
+    request in a header, so that it can be traced back.
     """
     topic = work.topic(names.SALE_TOPIC)
     message = {
-        "msg_value": F.when(is_accepted(), sale_frame(subject.latest)),
+        "msg_value": F.when(is_accepted(), sale_frame(version)),
         "headers": F.create_map(F.lit("request_id"), F.col("request_id").cast("string")),
     }
     encoded = conform(check_requests(requests)).withColumns(message).drop(*schemas.SALE_FIELDS)

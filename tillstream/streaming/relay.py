@@ -16,7 +16,7 @@ from pyspark.sql.types import DataType
 from tillstream import names, schemas
 from tillstream.functions.text import lenient_text, upper_case
 from tillstream.sinks.files import Log
-from tillstream.sources.tables import read_table, stream_table, text_stream
+from tillstream.sources.tables import stream_table, text_stream
 from tillstream.sources.topics import KafkaTopic, Topic
 from tillstream.workspace import Workspace
 
@@ -80,31 +80,8 @@ def uppercase_relay(
         start = "latest" if settings.skips_history else "earliest"
         records = KafkaTopic(spark, work.brokers, settings.source_topic, start, settings.group).stream()
     else:
-        records = stream_table(spark, data_dir, "text_messages")
-    return _relayed(relay(records, work, settings))
-
-
-def relay_start_latest(
-    spark: SparkSession,
-    data_dir: str,
-    work: Workspace | None = None,
-    start_at: str = "2025-03-10 00:00:00",
-    stop_at: str = "2025-03-12 00:00:00",
-) -> DataFrame:
-    """Rehearse a start at the end of the topic on recorded lines: history is skipped, downtime loses nothing.
-
-    The relay first starts at ``start_at``, is stopped at ``stop_at``, and starts again with the same setting
-    after all other lines have arrived. Returns each relayed line with the number of its run.
-    """
-    work = replace(work or Workspace.fresh(spark, "relay_start_latest"), interval_ms=None)
-    settings = RelaySettings(start="LATEST")
-    lines = read_table(spark, data_dir, "text_messages").where(F.col("topic") == settings.source_topic)
-    started, stopped = (F.col("appended_at") >= F.lit(time).cast("timestamp") for time in (start_at, stop_at))
-    arrivals = work.log("arrivals", schemas.TOPIC_RECORD)
-    for part, (has_arrived, run_no) in enumerate([(~started, 1), (started & ~stopped, 1), (stopped, 2)]):
-        arrivals.append(lines.where(has_arrived), part)
-        output = relay(arrivals.stream(), work, settings, labels={"run_no": str(run_no)})
-    return _relayed(output, F.col("headers")["run_no"].cast("int").alias("run_no"))
+        records = stream_table(spark, data_dir, "text_messages", spread=True)
+    return relayed_lines(relay(records, work, settings))
 
 
 def relay(
@@ -140,9 +117,7 @@ def relay(
     return output
 
 
-def relay_lines(
-    folder: str, function: Callable[[str], object], result_type: DataType | str, work: Workspace
-) -> Log:
+def relay_lines(folder: str, function: Callable[[str], object], result_type: DataType | str, work: Workspace) -> Log:
     """Pass each line of the text files in ``folder`` through a Python function of the caller's.
 
     Returns a log of ``line`` and ``message``, the function's result as ``result_type``. Lines cross to Python
@@ -153,7 +128,8 @@ def relay_lines(
     return work.write_stream("relayed_lines", lines.select("line", apply("line").alias("message")))
 
 
-def _relayed(output: Topic, *labels: Column) -> DataFrame:
+def relayed_lines(output: Topic, *labels: Column) -> DataFrame:
+    """Each ``message`` of the relay's output with its source position, and any columns made from its headers."""
     headers = F.col("headers")
     return output.read().select(
         headers["source_partition"].cast("bigint").alias("partition_no"),

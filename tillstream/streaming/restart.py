@@ -11,15 +11,11 @@ from tillstream.functions.times import minute_end
 from tillstream.operators.sales import timed_sales
 from tillstream.operators.windows import saved_watermark, tumbling_revenue, with_watermark
 from tillstream.sinks.files import Log
-from tillstream.sources.tables import read_table
-from tillstream.streaming.revenue import READER_SHAPE
+from tillstream.sources.tables import stream_table
 from tillstream.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
-# The peak of the March promotion: many windows are open and many sales delayed, the hardest time to stop.
-PROMOTION_PEAK = "2025-03-10 12:30:03"
-
 
 @dataclass(frozen=True)
 class RunReport:
@@ -28,21 +24,13 @@ class RunReport:
     late_rows: int
 
 
-def store_revenue_restart(
-    spark: SparkSession, data_dir: str, work: Workspace | None = None, stop_at: str = PROMOTION_PEAK
-) -> DataFrame:
-    """Rehearse a restart on recorded sales: open windows survive it, closed ones stay final.
+def store_revenue_next_run(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
+    """One more run of the minute revenue: open windows survive between runs, and closed ones stay final.
 
-    The first run gets the sales appended before ``stop_at``, and the second the rest. Returns every closed
-    window with the number of the run that closed it.
+    Returns every closed window with the number of the run that closed it.
     """
-    work = work or Workspace.fresh(spark, "store_revenue_restart")
-    history = read_table(spark, data_dir, "purchase_events")
-    arrivals = work.log("arrivals", READER_SHAPE)
-    before_stop = F.col("appended_at") < F.lit(stop_at).cast("timestamp")
-    for part, has_arrived in enumerate([before_stop, ~before_stop]):
-        arrivals.append(history.where(has_arrived), part)
-        run_minute_revenue(arrivals.stream(whole_backlog=True), work)
+    work = work or Workspace.fresh(spark, "store_revenue_next_run")
+    run_minute_revenue(stream_table(spark, data_dir, "purchase_events", whole_backlog=True), work)
     return closed_windows(work).read()
 
 

@@ -10,26 +10,30 @@ from tillstream.operators.frames import DEAD_FRAME, decode_frames, unreadable
 from tillstream.operators.revenue_messages import from_own_messages, to_messages
 from tillstream.operators.windows import DELAY_SECONDS, tumbling_revenue, with_watermark
 from tillstream.sinks.files import Log
-from tillstream.sources.registry import Subject
-from tillstream.sources.tables import read_table
+from tillstream.sources.registry import Registry
 from tillstream.sources.topics import Topic
-from tillstream.workspace import Workspace
+from tillstream.workspace import Workspace, cached
 
 # The three of a sale's fields that revenue needs.
 READER_SHAPE = "store_id string, total_amount float, timestamp string"
 
 
-def store_revenue_stream(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
+def store_revenue_stream(
+    spark: SparkSession,
+    data_dir: str,
+    work: Workspace | None = None,
+    length: str = "1 minute",
+    delay_seconds: int = DELAY_SECONDS,
+) -> DataFrame:
     """Publish each store's revenue once per closed minute as JSON, and return what was published."""
     work = work or Workspace.fresh(spark, "store_revenue_stream")
-    subject = Subject.fetch(read_table(spark, data_dir, "schema_registry"))
-    frames = work.subscribe(data_dir, "sale_frames", names.SALE_TOPIC)
-    return from_own_messages(publish_revenue(frames, subject, work).read())
+    frames = work.subscribe(data_dir, "sale_frames", names.SALE_TOPIC, spread=True)
+    return from_own_messages(publish_revenue(frames, work.registry(data_dir), work, length, delay_seconds).read())
 
 
 def publish_revenue(
     frames: DataFrame,
-    subject: Subject,
+    registry: Registry,
     work: Workspace,
     length: str = "1 minute",
     delay_seconds: int = DELAY_SECONDS,
@@ -40,26 +44,28 @@ def publish_revenue(
     once and sets aside what cannot count; the second windows the three narrow columns that are left.
     """
     topic = work.topic(names.REVENUE_TOPIC)
-    amounts = _decode_amounts(frames, subject, work).stream(whole_backlog=True)
+    amounts = _decode_amounts(frames, registry, work).stream(whole_backlog=True)
     revenue = tumbling_revenue(with_watermark(amounts, delay_seconds), length)
     work.for_each_batch("revenue_windows", to_messages(revenue), topic.append)
     return topic
 
 
-def _decode_amounts(frames: DataFrame, subject: Subject, work: Workspace) -> Log:
+def _decode_amounts(frames: DataFrame, registry: Registry, work: Workspace) -> Log:
     amounts = work.log("sale_amounts", "store_id string, total_amount float, event_time timestamp")
     quarantine = work.log("uncounted_frames", DEAD_FRAME)
     counts = F.col("event_time").isNotNull()
 
     def split(batch: DataFrame, batch_id: int) -> None:
-        amounts.append(batch.where(counts).select("sale.*", "event_time"), batch_id)
-        untimed = batch.where(F.col("sale").isNotNull() & ~counts).withColumn("reason", F.lit("bad_event_time"))
-        quarantine.append(unreadable(batch, subject).unionByName(untimed, allowMissingColumns=True), batch_id)
+        subject = registry.subject()
+        decoded = (
+            decode_frames(batch, subject, StructType.fromDDL(READER_SHAPE))
+            .withColumn("event_time", strict_time(F.col("sale.timestamp")))
+            .withColumn("msg_value", F.when(~counts, F.col("msg_value")))
+        )
+        with cached(decoded):
+            amounts.append(decoded.where(counts).select("sale.*", "event_time"), batch_id)
+            untimed = decoded.where(F.col("sale").isNotNull() & ~counts).withColumn("reason", F.lit("bad_event_time"))
+            quarantine.append(unreadable(decoded, subject).unionByName(untimed, allowMissingColumns=True), batch_id)
 
-    decoded = (
-        decode_frames(frames, subject, StructType.fromDDL(READER_SHAPE))
-        .withColumn("event_time", strict_time(F.col("sale.timestamp")))
-        .withColumn("msg_value", F.when(~counts, F.col("msg_value")))
-    )
-    work.fan_out("revenue_decoding", decoded, split)
+    work.for_each_batch("revenue_decoding", frames, split)
     return amounts

@@ -1,24 +1,28 @@
 """Load the raw, malformed and rejected text topics into the warehouse, going on after bad records."""
 
-from collections.abc import Mapping
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream import names, schemas
 from tillstream.operators.warehouse import WAREHOUSE_ROW, dead_letters, warehouse_rows
-from tillstream.sinks.connectors import Sink
-from tillstream.sinks.daily import DailyTable
+from tillstream.sinks import Sink
+from tillstream.sinks.daily import DAY, DailyTable
 from tillstream.sources.topics import MESSAGE
 from tillstream.workspace import Workspace
 
 
-def warehouse_sink(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
+class BadRecordError(ValueError):
+    """A record could not be converted, and no error is tolerated."""
+
+
+def warehouse_sink(
+    spark: SparkSession, data_dir: str, work: Workspace | None = None, tolerate_errors: bool = True
+) -> DataFrame:
     """Load each of the three topics into its own table, every record once, and return the loaded rows."""
     work = work or Workspace.fresh(spark, "warehouse_sink")
-    load_warehouse(_subscribe(data_dir, work), folder_tables(work), work)
-    return loaded_rows(work)
+    tables = folder_tables(work)
+    load_warehouse(_subscribe(data_dir, work), tables, work, tolerate_errors)
+    return tables.read().drop(DAY)
 
 
 def warehouse_dead_letters(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
@@ -35,36 +39,32 @@ def warehouse_dead_letters(spark: SparkSession, data_dir: str, work: Workspace |
     )
 
 
-def load_warehouse(records: DataFrame, tables: Mapping[str, Sink], work: Workspace) -> None:
-    """Send each record of a stream to the table of its topic, or to the dead-letter log."""
+def load_warehouse(records: DataFrame, tables: Sink, work: Workspace, tolerate_errors: bool = True) -> None:
+    """Send each record of a stream to its ``target_table``, or to the dead-letter log.
+
+    Without ``tolerate_errors``, the stream fails before it loads a batch with a bad record, and fails there
+    again when it is restarted.
+    """
     log = dead_letter_log(work)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        for topic, table in tables.items():
-            table.append(warehouse_rows(batch.where(F.col("topic") == topic)), batch_id)
-        log.append(dead_letters(batch), batch_id)
+        letters = dead_letters(batch)
+        if tolerate_errors:
+            log.append(letters, batch_id)
+        elif first := letters.orderBy(*schemas.TOPIC_RECORD_KEY).first():
+            raise BadRecordError(", ".join(f"{name}: {value}" for name, value in sorted(first.headers.items())))
+        tables.append(warehouse_rows(batch), batch_id)
 
     work.fan_out("warehouse", records, load)
 
 
-def folder_tables(work: Workspace) -> dict[str, DailyTable]:
-    """Parquet tables that stand for the warehouse, by topic. See ``snowflake_tables`` for real ones."""
-    return {
-        topic: work.daily_table(f"warehouse/{table}", WAREHOUSE_ROW) for topic, table in names.WAREHOUSE_TABLES.items()
-    }
-
-
-def loaded_rows(work: Workspace) -> DataFrame:
-    """The rows of all ``folder_tables``, each with its ``target_table``."""
-    parts = [
-        table.read().select(F.lit(names.WAREHOUSE_TABLES[topic]).alias("target_table"), *table.schema.names)
-        for topic, table in folder_tables(work).items()
-    ]
-    return reduce(lambda rows, more: rows.unionByName(more), parts)
+def folder_tables(work: Workspace) -> DailyTable:
+    """Parquet tables that stand for the warehouse, one folder each. See ``snowflake_tables`` for real ones."""
+    return work.daily_table("warehouse", WAREHOUSE_ROW, keys=schemas.TOPIC_RECORD_KEY, split_by="target_table")
 
 
 def dead_letter_log(work: Workspace) -> DailyTable:
-    return work.daily_table("warehouse_dead_letters", MESSAGE, schemas.TOPIC_RECORD_KEY)
+    return work.daily_table("warehouse_dead_letters", MESSAGE, keys=schemas.TOPIC_RECORD_KEY)
 
 
 def _subscribe(data_dir: str, work: Workspace) -> DataFrame:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,25 +17,37 @@ from tillstream.session import prepare, shared_folder
 from tillstream.sinks.daily import DailyTable
 from tillstream.sinks.files import Log, Table
 from tillstream.sinks.keyed import KeyedTable
+from tillstream.sources.registry import Registry
 from tillstream.sources.tables import stream_table
 from tillstream.sources.topics import FolderTopic, KafkaTopic, Topic
 
 BatchHandler = Callable[[DataFrame, int], None]
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows``, computed only once within the block. What a lost executor held is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 @dataclass(frozen=True)
 class Workspace:
     """A folder on shared storage. A job that is run again in the same workspace goes on where it stopped.
 
     Without ``interval_ms``, starting a stream blocks until its backlog is done, so the stages of a job run
     one after the other. With it, streams keep running side by side and look for input at that interval.
-    With ``brokers``, topics are on Kafka instead of in the folder.
+    With ``brokers``, topics are on Kafka instead of in the folder. Each job needs a workspace of its own;
+    those with the same ``registry_path`` share their deployed schemas.
     """
 
     spark: SparkSession
     path: str
     interval_ms: int | None = None
     brokers: str | None = None
+    registry_path: str | None = None
 
     def __post_init__(self) -> None:
         prepare(self.spark)
@@ -65,25 +78,27 @@ class Workspace:
         """Replace a table with ``rows`` and read it back, which also cuts their lineage durably."""
         return self.table(name, rows.schema).replace(rows)
 
-    def daily_table(
-        self, name: str, schema: str, keys: list[str] = schemas.RECORD_KEY, time_column: str = "appended_at"
-    ) -> DailyTable:
-        return DailyTable(self.folder / name, schema, keys, time_column)
+    def daily_table(self, name: str, schema: str | StructType, **layout) -> DailyTable:
+        return DailyTable(self.folder / name, schema, **layout)
 
     def keyed_table(self, name: str, schema: str, merge: Callable[[DataFrame], DataFrame]) -> KeyedTable:
         return KeyedTable(self.folder / name, schema, merge)
 
+    def registry(self, data_dir: str) -> Registry:
+        folder = Folder(self.spark, self.registry_path) if self.registry_path else self.folder / "schema_registry"
+        return Registry(data_dir, Table(folder, schemas.SCHEMA_VERSION))
+
     def topic(self, name: str) -> Topic:
         """The topic of that name. A folder topic is created if it is missing."""
         if self.brokers:
             return KafkaTopic(self.spark, self.brokers, name)
         return FolderTopic(self.folder / "topics" / name, name)
 
-    def subscribe(self, data_dir: str, table: str, *topics: str) -> DataFrame:
+    def subscribe(self, data_dir: str, table: str, *topics: str, spread: bool = False) -> DataFrame:
         """Follow ``topics`` from their start: on the brokers, or else in the table that recorded them."""
         if self.brokers:
             return self.topic(",".join(topics)).stream()
-        records = stream_table(self.spark, data_dir, table)
+        records = stream_table(self.spark, data_dir, table, spread=spread)
         return records.where(records["topic"].isin(*topics)) if "topic" in records.columns else records
 
     def write_stream(self, name: str, stream: DataFrame) -> Log:
@@ -100,10 +115,8 @@ class Workspace:
         """Like ``for_each_batch``, for a handler with several outputs: each batch is computed only once."""
 
         def handle_cached(batch: DataFrame, batch_id: int) -> None:
-            try:
-                handle(batch.persist(), batch_id)
-            finally:
-                batch.unpersist()
+            with cached(batch):
+                handle(batch, batch_id)
 
         return self.for_each_batch(name, stream, handle_cached)
 
