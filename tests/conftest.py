@@ -10,7 +10,7 @@ from tests.support import odd_tables
 from tests.support.inputs import Inputs
 from tillstream import Workspace, prepare
 
-pytest.register_assert_rewrite("tests.support.compare")
+pytest.register_assert_rewrite("tests.support.compare", "tests.support.expected")
 
 
 def pytest_addoption(parser):
@@ -66,5 +66,22 @@ def inputs(tmp_path) -> Inputs:
 
 
 @pytest.fixture
-def work(spark, tmp_path) -> Workspace:
-    return Workspace(spark, str(tmp_path / "work"))
+def work(spark, tmp_path):
+    workspace = Workspace(spark, str(tmp_path / "work"))
+    yield workspace
+    workspace.stop_streams()
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that changes session settings for the length of the test."""
+    before = {}
+
+    def change(values: dict[str, str]) -> None:
+        for key, value in values.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)

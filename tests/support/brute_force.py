@@ -15,7 +15,8 @@ from tillstream import names
 
 ANSWERS = {}
 
-_SALE_KEYS = {"user_id": str, "transaction_id": str, "store_id": str, "timestamp": str, "total_amount": float, "items": list}
+_SALE_TEXTS = dict.fromkeys(["user_id", "transaction_id", "store_id", "timestamp"], str)
+_SALE_KEYS = {**_SALE_TEXTS, "total_amount": float, "items": list}
 _ITEM_KEYS = {"item_id": str, "name": str, "price": float, "quantity": int}
 _JSON_TYPES = {str: "string", float: "number", bool: "boolean", type(None): "null", list: "array", dict: "object"}
 _NOT_JSON = object()
@@ -126,8 +127,8 @@ def _closed_minutes(sales) -> list[tuple]:
     totals = defaultdict(float)
     for sale, time in timed:
         totals[sale["store_id"], time.replace(second=0) + timedelta(minutes=1)] += sale["total_amount"]
-    newest = max((time for _, time in timed), default=None)
-    return [(store, end, narrow(total)) for (store, end), total in totals.items() if end <= newest - timedelta(seconds=5)]
+    watermark = max((time - timedelta(seconds=5) for _, time in timed), default=None)
+    return [(store, end, narrow(total)) for (store, end), total in totals.items() if end <= watermark]
 
 
 def _typed(message: dict, **kinds: type) -> tuple:
@@ -142,7 +143,7 @@ def _revenue_messages(data_dir: str):
         yield row, _typed(message, store_id=str, window_end=str, total_revenue=float) if is_object else None
 
 
-def _relayed_lines(data_dir: str):
+def relayed_lines(data_dir: str):
     for row in load(data_dir, "text_messages"):
         if row["topic"] == names.RAW_TEXT_TOPIC and row["msg_value"] is not None:
             yield row, row["msg_value"].decode(errors="replace").upper()
@@ -238,7 +239,8 @@ def request_delivery_match(data_dir):
         for row in logged[sale["transaction_id"]] if sale["transaction_id"] else []:
             latency = row["appended_at"] - request["received_at"]
             if timedelta(0) <= latency <= timedelta(minutes=5):
-                yield request["request_id"], *position(row), sale["transaction_id"], latency // timedelta(milliseconds=1)
+                milliseconds = latency // timedelta(milliseconds=1)
+                yield request["request_id"], *position(row), sale["transaction_id"], milliseconds
 
 
 @answer
@@ -268,13 +270,7 @@ def frame_dead_letters(data_dir):
 
 @answer
 def uppercase_relay(data_dir):
-    return [(*position(row), line) for row, line in _relayed_lines(data_dir)]
-
-
-def relay_start_latest(data_dir):
-    for row, line in _relayed_lines(data_dir):
-        if row["appended_at"] >= datetime(2025, 3, 10):
-            yield *position(row), 1 if row["appended_at"] < datetime(2025, 3, 12) else 2, line
+    return [(*position(row), line) for row, line in relayed_lines(data_dir)]
 
 
 @answer

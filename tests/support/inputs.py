@@ -55,10 +55,7 @@ class Inputs:
         hidden.rename(file)
 
     def register_sale_schemas(self) -> None:
-        versions = (
-            {"schema_id": schema_id, "subject": names.SALE_SUBJECT, "version_no": number, "schema_text": json.dumps(schema)}
-            for number, (schema_id, schema) in enumerate(avro.SALE_SCHEMAS.items(), 1)
-        )
+        versions = (sale_version(number, *version) for number, version in enumerate(avro.SALE_SCHEMAS.items(), 1))
         other = {"schema_id": 20, "subject": "refunds-value", "version_no": 1, "schema_text": '{"type": "string"}'}
         self.add("schema_registry", *versions, other)
 
@@ -70,6 +67,12 @@ def load(data_dir: str, table: str) -> list[dict]:
     return rows.cast(pa.schema(naive)).to_pylist()
 
 
+def sale_version(version_no: int, schema_id: int, schema: dict) -> dict:
+    """A row of the version table."""
+    text = json.dumps(schema)
+    return {"schema_id": schema_id, "subject": names.SALE_SUBJECT, "version_no": version_no, "schema_text": text}
+
+
 def at(seconds: float) -> datetime:
     """The time that many seconds after noon."""
     return NOON + timedelta(seconds=seconds)

@@ -7,6 +7,7 @@ window boundaries, and offsets have gaps and cross the boundaries of the chunks
 import json
 import math
 import random
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from tests.support import avro
@@ -14,8 +15,9 @@ from tests.support.inputs import Inputs
 from tillstream import names
 
 _START = datetime(2025, 3, 3)
-_BURSTS = [timedelta(days=day, hours=12, minutes=28) for day in (0, 1, 6, 7, 7, 9, 13)] + [timedelta(days=7, minutes=-2)]
+_BURSTS = [timedelta(day, hours=12, minutes=28) for day in (0, 1, 6, 7, 7, 9, 13)] + [timedelta(7, minutes=-2)]
 _ODD_IDS = [None, "", " store_1", "STORE_1", "störe", "sto\u0308re", "\uff5e", "\U0001f9fe", "a\0b", 'say "hi"']
+_ODD_AMOUNTS = [None, math.nan, math.inf, -math.inf, 0.0, -9.5]
 ODD_TIMES = [
     *(None, "", "clock not set", "2025-03-10", "2025-3-10 12:00:00", "2025-02-30 12:00:00", "2025-03-10 24:00:00"),
     *("2025-03-10 12:00:60", "2025-03-10 12:00:00\n", "  2025-03-10 12:00:00 ", "\t2025-03-10 12:00:00"),
@@ -40,7 +42,8 @@ _ODD_BYTES = [None, b"", b"\xff", b"caf\xe9", b"\xed\xa0\x80", b"a\xf0\x9f\xa7",
 _LINES = ["straße", "ﬁn ŉ ǰ ΐ", " two\nlines ", "i İ ı", "ǆ ᾳ µ ÿ", "привет 你好"]
 
 
-def fill(tables: Inputs, seed: int = 7) -> None:
+def fill(tables: Inputs, parts: Sequence[int] = (0, 1, 2), seed: int = 7) -> None:
+    """Add these thirds of every table. Rows are dealt to the thirds at random, so any row can come late."""
     chance = random.Random(seed)
     sales = [{**position, **_sale(chance, position["appended_at"])} for position in _positions(chance, 1500)]
     sales += [{**chance.choice(sales), **position} for position in _positions(chance, 90, first_partition=3)]
@@ -51,6 +54,7 @@ def fill(tables: Inputs, seed: int = 7) -> None:
         for topic in [*names.WAREHOUSE_TABLES, "till_heartbeats", names.RAW_TEXT_TOPIC.upper()]
         for position in _positions(chance, 300)
     ]
+    logs = {names.SALE_TOPIC: frames, names.REVENUE_TOPIC: revenue, "": texts, "gone": frames}
     rows = {
         "purchase_events": sales + sales[100:130] + sales[110:115] + [sales[7]] * 300 + chance.sample(sales, 60),
         "sale_frames": frames,
@@ -58,15 +62,13 @@ def fill(tables: Inputs, seed: int = 7) -> None:
         "text_messages": texts + chance.sample(texts, 200),
         "revenue_messages": revenue,
         "offset_commits": [
-            _commit(chance, {"topic": topic, **chance.choice(log)})
-            for topic, log in [(names.SALE_TOPIC, frames), (names.REVENUE_TOPIC, revenue), ("", texts), ("gone", frames)]
-            for _ in range(40)
+            _commit(chance, {"topic": topic, **chance.choice(log)}) for topic, log in logs.items() for _ in range(40)
         ],
         "schema_deployments": [_deployment(chance) for _ in range(200)],
     }
     for table, content in rows.items():
         chance.shuffle(content)
-        for part in range(3):
+        for part in parts:
             tables.add(table, *content[part::3])
 
 
@@ -93,7 +95,7 @@ def _id(chance: random.Random, prefix: str, count: int, odd_share: float):
 
 def _sale(chance: random.Random, appended_at: datetime, odd_share: float = 0.06) -> dict:
     def money():
-        return _sometimes(chance, odd_share, [None, math.nan, math.inf, -math.inf, 0.0, -9.5], chance.randrange(60) / 10)
+        return _sometimes(chance, odd_share, _ODD_AMOUNTS, chance.randrange(60) / 10)
 
     def item():
         quantity = _sometimes(chance, odd_share, [None, 0, -1, 2**31 - 1], 2)
@@ -129,15 +131,16 @@ def _odd_object(chance: random.Random, fields: dict[str, str], share: float) ->
     """The JSON object of already spelled values, some of them dropped, replaced, repeated or renamed."""
     members = []
     for key, value in fields.items():
-        odd = chance.choice(_ODD_VALUES)
-        changes = [[], [(key.upper(), value)], [(key, odd), (key, value)], [(key, value), (key, odd)], *[[(key, odd)]] * 6]
-        members += _sometimes(chance, share, changes, [(key, value)])
+        usual, odd = (key, value), (key, chance.choice(_ODD_VALUES))
+        changes = [[], [(key.upper(), value)], [odd, usual], [usual, odd], *[[odd]] * 6]
+        members += _sometimes(chance, share, changes, [usual])
     return "{" + ", ".join(f'"{key}": {value}' for key, value in members) + "}"
 
 
 def _body(chance: random.Random, sale: dict) -> str:
     item = {"item_id": '"item_1"', "name": '"Tea"', "price": "2.35", "quantity": "2"}
-    fields = {key: json.dumps(sale[key]) for key in ("user_id", "transaction_id", "timestamp", "store_id", "total_amount")}
+    keys = "user_id", "transaction_id", "timestamp", "store_id", "total_amount"
+    fields = {key: json.dumps(sale[key]) for key in keys}
     fields["items"] = "[" + ",".join(_odd_object(chance, item, 0.08) for _ in range(chance.randint(1, 3))) + "]"
     return _sometimes(chance, 0.08, ODD_JSON, _odd_object(chance, fields, 0.05))
 

@@ -1,33 +1,11 @@
 """Every job with an exact result, against its SQL statement or a row-by-row answer in plain Python."""
 
-from pathlib import Path
-
-import duckdb
 import pytest
 
-from tests.support.brute_force import ANSWERS
-from tests.support.compare import assert_same_rows
+from tests.support.expected import assert_right, has_exact_answer
 from tillstream.catalog import JOBS
-from tillstream.sources.tables import TABLES
-from tillstream.sql import sql_for
-
-
-@pytest.fixture(scope="session")
-def database(data_dir):
-    with duckdb.connect() as connection:
-        for table in TABLES:
-            path = Path(data_dir, f"{table}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
-        yield connection
-
-
-@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if sql_for(job)])
-def test_job_agrees_with_its_sql(spark, data_dir, database, name):
-    result, expected = JOBS[name](spark, data_dir), database.sql(sql_for(JOBS[name]))
-    assert result.columns == expected.columns
-    assert_same_rows(result, expected.fetchall())
 
 
-@pytest.mark.parametrize("name", ANSWERS)
-def test_job_agrees_with_brute_force(spark, data_dir, name):
-    assert_same_rows(JOBS[name](spark, data_dir).drop("alert"), ANSWERS[name](data_dir))
+@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if has_exact_answer(job)])
+def test_job_gives_the_exact_answer(spark, data_dir, name):
+    assert_right(JOBS[name], JOBS[name](spark, data_dir), data_dir)

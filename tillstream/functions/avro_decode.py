@@ -180,4 +180,8 @@ def _reshape(values: pa.Array, shape: T.DataType) -> pa.Array:
     elif isinstance(shape, T.ArrayType):
         elements = _reshape(values.values, shape.elementType)
         values = pa.ListArray.from_arrays(values.offsets, elements, mask=values.is_null())
+    elif isinstance(shape, T.MapType):
+        # Arrow aborts if it has to cast the keys as a part of the map.
+        entries = values.keys.cast(pa.string()), _reshape(values.items, shape.valueType)
+        values = pa.MapArray.from_arrays(values.offsets, *entries, mask=values.is_null())
     return values.cast(to_arrow_type(shape), safe=False)

@@ -62,6 +62,20 @@ def spark_type(schema: AvroType) -> T.DataType:
     return {**_SCALARS, "enum": T.StringType(), "fixed": T.BinaryType()}[schema.kind]
 
 
+def record_schema_text(name: str, shape: T.StructType) -> str:
+    """The schema file of a record of scalars, arrays and records in which every field is required."""
+
+    def spec(kind: T.DataType, name: str) -> str | dict:
+        if isinstance(kind, T.StructType):
+            fields = [{"name": each.name, "type": spec(each.dataType, f"{name}_{each.name}")} for each in kind]
+            return {"type": "record", "name": name, "fields": fields}
+        if isinstance(kind, T.ArrayType):
+            return {"type": "array", "items": spec(kind.elementType, name)}
+        return {scalar: avro_name for avro_name, scalar in _SCALARS.items()}[kind]
+
+    return json.dumps(spec(shape, name))
+
+
 def _node(spec: str | list | dict, named: dict[str, AvroType]) -> AvroType:
     match spec:
         case str() if spec in _SCALARS:

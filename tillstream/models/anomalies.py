@@ -3,136 +3,131 @@
 Amounts and basket sizes are compared as logarithms with a mean and a spread per store and per buyer, and the
 time of day with the store's trading hours. Every profile starts from the chain's and moves away as evidence
 comes in, so a new store or a first-time buyer is judged by the chain. Scores read like standard deviations.
-"""
 
-from __future__ import annotations
+A profile consists of sums only. So the stream learns as it goes, by adding each batch to the stored profiles,
+and a sale's own share can be taken out again before it is scored: no outlier makes itself look usual.
+"""
 
-from dataclasses import dataclass
-from typing import NamedTuple
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream import schemas
-from tillstream.functions.columns import is_finite
 from tillstream.operators.joins import hot_keys, salted_join
 from tillstream.operators.sales import with_event_time
-from tillstream.sources.tables import read_table, stream_table
-from tillstream.workspace import Workspace
+from tillstream.sinks.daily import DAY
+from tillstream.sources.tables import stream_table
+from tillstream.workspace import Workspace, cached
 
 ALERT_SCORE = 4.5
 MAX_SCORE = 20.0
 
-_MEASURES = ["amount", "basket"]
-_OWNERS = {"store": "store_id", "buyer": "user_id"}
-# The chain's profile weighs as much as this many of an owner's own sales.
-_PRIOR_SALES = 10
-# In learning, a value counts as at most this many spreads from the chain's centre, so outliers cannot hide.
-_CLIP = 4.0
-_LEAST_SPREAD = 0.1
-# The interquartile range of a normal distribution, in standard deviations.
-_NORMAL_IQR = 1.349
-
 SCORED_SALE = (
     f"{schemas.LOG_POSITION}, transaction_id string, store_id string, user_id string, total_amount float, "
     "amount_score double, basket_score double, time_score double, score double, reason string, is_alert boolean"
 )
 
+_MEASURES = ["amount", "basket"]
+_SUMS = ["count", "sum", "squares"]
+_HOURS = [f"hour_{hour}" for hour in range(24)]
+# The chain's profile weighs as much as this many of a store's or a buyer's own sales.
+_PRIOR_SALES = 10
+# Measures above this logarithm, about a million, are scored but not learned from.
+_LARGEST_LEARNED = 14.0
+_LEAST_SPREAD = 0.1
+
 
 def sale_anomaly_scores(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
-    """Learn what is usual for each store and buyer, then score every arriving sale on amount, basket and time.
+    """Learn what is usual for each store and buyer, and score every arriving sale on amount, basket and time.
 
     ``reason`` names the highest of the three part scores. A part is null if the sale lacks what it needs.
     """
     work = work or Workspace.fresh(spark, "sale_anomaly_scores")
-    usual = UsualSales.learn(read_table(spark, data_dir, "purchase_events"), work)
     scores = work.daily_table("sale_scores", SCORED_SALE)
-    work.for_each_batch(
-        "sale_scores",
-        stream_table(spark, data_dir, "purchase_events"),
-        lambda batch, batch_id: scores.append(usual.score(batch), batch_id),
-    )
-    return scores.read().select(*scores.schema.names)
-
-
-class Norm(NamedTuple):
-    centre: float
-    spread: float
-
-
-@dataclass(frozen=True)
-class UsualSales:
-    """The chain's norm for each measure, and stored profiles by owner with the condition for their hot keys."""
-
-    chain: dict[str, Norm]
-    profiles: dict[str, tuple[DataFrame, Column]]
-
-    @classmethod
-    def learn(cls, history: DataFrame, work: Workspace) -> UsualSales:
-        measured = _measure(history)
-        finite = {name: F.when(is_finite(F.col(name)), F.col(name)) for name in _MEASURES}
-        quartiles = measured.agg(*(F.percentile_approx(value, [0.25, 0.5, 0.75], 1000) for value in finite.values()))
-        chain = {name: _norm(found) for name, found in zip(_MEASURES, quartiles.first())}
-
-        moments = []
-        for name, norm in chain.items():
-            away = (finite[name] - norm.centre) / norm.spread
-            clipped = F.signum(away) * F.least(F.abs(away), F.lit(_CLIP))
-            sums = F.count(clipped).alias("count"), F.sum(clipped).alias("sum"), F.sum(clipped**2).alias("squares")
-            moments.append(F.struct(*sums).alias(name))
-        hours = F.array(*(F.count_if(F.col("hour") == hour) for hour in range(24))).alias("hours")
-
-        profiles = {}
-        for owner, key in _OWNERS.items():
-            profile = F.struct(*moments, hours) if owner == "store" else F.struct(*moments)
-            learned = measured.dropna(subset=key).groupBy(key).agg(F.count("*").alias("sales"), profile.alias(owner))
-            stored = work.save(f"{owner}_profiles", learned)
-            profiles[owner] = stored.drop("sales"), hot_keys(stored, [key], "sales") | F.col(key).isNull()
-        return cls(chain, profiles)
-
-    def score(self, sales: DataFrame) -> DataFrame:
-        """Add the three part scores, their combined ``score``, its main ``reason`` and ``is_alert``."""
-        scored = _measure(sales)
-        for owner, (profile, hot) in self.profiles.items():
-            scored = salted_join(scored, profile, [_OWNERS[owner]], F.col("offset_no"), hot=hot)
-        parts = {name: self._distance(name) for name in _MEASURES} | {"time": _hour_rarity()}
-        scored = scored.withColumns({f"{name}_score": value for name, value in parts.items()})
-
-        known = [F.struct(F.col(f"{name}_score").alias("score"), F.lit(name).alias("name")) for name in parts]
-        highest = F.greatest(*known)
-        score = F.sqrt(sum(F.zeroifnull(f"{name}_score") ** 2 for name in parts))
-        reason = F.when(highest["score"].isNotNull(), highest["name"])
-        return scored.withColumns({"score": score, "reason": reason, "is_alert": score >= ALERT_SCORE})
-
-    def _distance(self, name: str) -> Column:
-        """The root mean square of a measure's distances from the store's mean and from the buyer's."""
-        away = (F.col(name) - self.chain[name].centre) / self.chain[name].spread
-
-        def squared(owner: str) -> Column:
-            count, total, squares = (F.zeroifnull(F.col(owner)[name][part]) for part in ("count", "sum", "squares"))
-            mean = total / (count + _PRIOR_SALES)
-            variance = (squares + _PRIOR_SALES) / (count + _PRIOR_SALES) - mean**2
-            return (away - mean) ** 2 / F.greatest(variance, F.lit(_LEAST_SPREAD**2))
-
-        distance = F.sqrt(sum(map(squared, _OWNERS)) / len(_OWNERS))
-        # Spark orders NaN above all numbers, so amounts that are not finite get the highest score.
-        return F.when(away.isNotNull(), F.least(distance, F.lit(MAX_SCORE)))
+
+    def learn_and_score(batch: DataFrame, batch_id: int) -> None:
+        with cached(scores.unseen(batch)) as sales:
+            stores = _learn(sales, "store_id", _evidence() | _hour_evidence(), work, batch_id)
+            buyers = _learn(sales, "user_id", _evidence(), work, batch_id)
+            chain = _add_up([], stores.select(*_evidence())).first()
+            scores.insert(_score(sales, stores, buyers, chain))
+
+    work.for_each_batch("sale_scores", _measure(stream_table(spark, data_dir, "purchase_events")), learn_and_score)
+    return scores.read().drop(DAY)
 
 
 def _measure(sales: DataFrame) -> DataFrame:
-    """Replace the basket by the measures. A refund is measured by its size, like the sale that it undoes."""
+    """Replace basket and time by the measures. A refund is measured by its size, like the sale that it undoes."""
     units = F.aggregate("items.quantity", F.lit(0.0), lambda total, each: total + F.abs(F.zeroifnull(each) * 1.0))
     measures = {"amount": F.log1p(F.abs("total_amount")), "basket": F.log1p(units), "hour": F.hour("event_time")}
-    return with_event_time(sales).withColumns(measures).drop("items")
+    return with_event_time(sales).withColumns(measures).drop("items", "timestamp", "event_time")
+
+
+def _evidence() -> dict[str, Column]:
+    """What one sale adds to the sums of a profile."""
+    evidence = {"sales": F.lit(1.0)}
+    for name in _MEASURES:
+        is_learned = F.col(name) <= _LARGEST_LEARNED
+        for power, part in enumerate(_SUMS):
+            evidence[f"{name}_{part}"] = F.when(is_learned, F.col(name) ** power).otherwise(0.0)
+    return evidence
+
+
+def _hour_evidence() -> dict[str, Column]:
+    return {name: F.col("hour").eqNullSafe(hour).cast("double") for hour, name in enumerate(_HOURS)}
+
+
+def _learn(sales: DataFrame, key: str, evidence: dict[str, Column], work: Workspace, batch_id: int) -> DataFrame:
+    """Add a batch to the stored profiles by ``key``, and return them."""
+    shares = sales.select(key, *(value.alias(name) for name, value in evidence.items()))
+    profiles = work.keyed_table(f"profiles_by_{key}", shares.schema, partial(_add_up, [key]))
+    profiles.upsert(shares, batch_id)
+    return profiles.read()
+
+
+def _add_up(keys: list[str], profiles: DataFrame) -> DataFrame:
+    return profiles.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in profiles.columns if name not in keys))
+
+
+def _score(sales: DataFrame, stores: DataFrame, buyers: DataFrame, chain: Row) -> DataFrame:
+    """Add the three part scores, their combined ``score``, its main ``reason`` and ``is_alert``."""
+    stores = stores.withColumn("hours", F.array(*_HOURS)).drop(*_HOURS)
+    for owner, key, profiles in [("store", "store_id", stores), ("buyer", "user_id", buyers)]:
+        lookup = profiles.select(key, F.struct("*").dropFields(key).alias(owner))
+        sales = salted_join(sales, lookup, [key], F.col("offset_no"), hot=hot_keys(profiles, [key], "sales"))
+        found = {f"{name}_from_{owner}": _squared_distance(name, F.col(owner), chain) for name in _MEASURES}
+        if owner == "store":
+            found["time_score"] = _hour_rarity(F.col("store.hours"))
+        sales = sales.withColumns(found).drop(owner)
+
+    for name in _MEASURES:
+        distance = F.sqrt((F.col(f"{name}_from_store") + F.col(f"{name}_from_buyer")) / 2)
+        # Spark orders NaN above all numbers, so amounts that are not finite get the highest score.
+        sales = sales.withColumn(f"{name}_score", F.when(distance > MAX_SCORE, MAX_SCORE).otherwise(distance))
+
+    parts = {name: F.col(f"{name}_score") for name in [*_MEASURES, "time"]}
+    highest = F.greatest(*(F.struct(part.alias("score"), F.lit(name).alias("name")) for name, part in parts.items()))
+    score = F.sqrt(sum(F.zeroifnull(part) ** 2 for part in parts.values()))
+    reason = F.when(highest["score"].isNotNull(), highest["name"])
+    return sales.withColumns({"score": score, "reason": reason, "is_alert": score >= ALERT_SCORE})
+
+
+def _squared_distance(name: str, profile: Column, chain: Row) -> Column:
+    """How many variances a measure lies from the mean of the profile's other sales."""
+    chain_count = chain[f"{name}_count"] or 1.0
+    own_share = _evidence()
 
+    def others(part: str) -> Column:
+        prior = _PRIOR_SALES * (chain[part] or 0.0) / chain_count
+        return F.zeroifnull(profile[part] - own_share[part]) + prior
 
-def _norm(quartiles: list[float] | None) -> Norm:
-    low, median, high = quartiles or (0.0, 0.0, 0.0)
-    return Norm(median, max((high - low) / _NORMAL_IQR, _LEAST_SPREAD))
+    count, total, squares = (others(f"{name}_{part}") for part in _SUMS)
+    mean = F.try_divide(total, count)
+    variance = F.greatest(F.try_divide(squares, count) - mean**2, F.lit(_LEAST_SPREAD**2))
+    return (F.col(name) - mean) ** 2 / variance
 
 
-def _hour_rarity() -> Column:
+def _hour_rarity(hours: Column) -> Column:
     """The distance at which a bell curve is as far below its peak as this hour is below the store's busiest."""
-    hours = F.col("store.hours")
-    busiest, this = (F.zeroifnull(count) + 1 for count in (F.array_max(hours), hours[F.col("hour")]))
-    return F.when(F.col("hour").isNotNull(), F.sqrt(2 * F.log(busiest / this)))
+    return F.sqrt(2 * F.log(F.array_max(hours) / hours[F.col("hour")]))

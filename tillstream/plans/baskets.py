@@ -2,14 +2,15 @@
 
 import math
 from fractions import Fraction
+from functools import partial
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream import schemas
 from tillstream.functions.columns import is_finite, once
 from tillstream.operators.heavy_hitters import frequent_values
+from tillstream.operators.item_sets import SHARD_BASKETS, frequent_sets
 from tillstream.operators.sales import has_transaction, timed_sales
 from tillstream.plans.requests import HALF_A_CENT
 from tillstream.sources.tables import read_table
@@ -43,7 +44,8 @@ def basket_total_mismatch(spark: SparkSession, data_dir: str, tolerance: float =
     return (
         read_table(spark, data_dir, "purchase_events")
         .where(is_finite(F.col("total_amount")) & (F.size("items") > 0))
-        .select(*schemas.RECORD_KEY, "transaction_id", "store_id", "total_amount", once(items_total).alias("items_total"))
+        .withColumn("items_total", once(items_total))
+        .select(*schemas.RECORD_KEY, "transaction_id", "store_id", "total_amount", "items_total")
         .withColumn("difference", F.col("total_amount").cast("double") - F.col("items_total"))
         .where(F.abs("difference") > tolerance)
         .distinct()
@@ -71,12 +73,17 @@ def heavy_hitter_items(
 
 
 def frequent_item_sets(
-    spark: SparkSession, data_dir: str, work: Workspace | None = None, support: float = 0.001, least_baskets: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    work: Workspace | None = None,
+    support: float = 0.001,
+    least_baskets: int = 5,
+    shard_baskets: int = SHARD_BASKETS,
 ) -> DataFrame:
     """The sets of two or more items that are often bought together. All records of a transaction are one basket.
 
-    Parallel FP-growth shares common prefixes in trees, so a basket of hundreds of items counts in full
-    without its pairs or subsets ever being listed.
+    A basket is a set, merged within each task first, so however often its transaction is resent it is no
+    larger than the catalogue.
     """
     work = work or Workspace.fresh(spark, "frequent_item_sets")
     baskets = work.save(
@@ -86,23 +93,14 @@ def frequent_item_sets(
         .select("transaction_id", _item_ids())
         .select("transaction_id", F.explode("item_ids").alias("item_id"))
         .groupBy("transaction_id")
-        .agg(F.collect_set("item_id").alias("items"))
-        .select("items"),
-    )
-    basket_total = max(baskets.count(), 1)
-    needed = max(least_baskets, math.ceil(Fraction(str(support)) * basket_total))
-    # FP-growth multiplies the share back and takes the ceiling; half a basket less keeps that exact.
-    growth = FPGrowth(
-        minSupport=min((needed - 0.5) / basket_total, 1.0),
-        numPartitions=int(spark.conf.get("spark.sql.shuffle.partitions")),
-    )
-    item_sets = growth.fit(baskets).freqItemsets
-    return item_sets.where((F.size("items") >= 2) & (F.col("freq") >= needed)).select(
-        F.array_sort("items").alias("item_ids"),
-        F.size("items").alias("set_size"),
-        F.col("freq").alias("basket_count"),
-        (F.col("freq") / basket_total).alias("support"),
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+        .select(F.hash("transaction_id").alias("basket_hash"), "item_ids"),
     )
+    total = max(baskets.count(), 1)
+    needed = max(least_baskets, math.ceil(Fraction(str(support)) * total))
+    item_sets = frequent_sets(baskets, needed, max(total // shard_baskets, 1), partial(work.save, "proposed_sets"))
+    size, share = F.size("item_ids").alias("set_size"), (F.col("basket_count") / total).alias("support")
+    return work.save("item_sets", item_sets.select("item_ids", size, "basket_count", share))
 
 
 def _line_value(line: Column) -> Column:

@@ -72,4 +72,4 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.split("[")[0] == "local"
+    return spark.sparkContext.master.split("[")[0] in ("local", "local-cluster")

@@ -72,7 +72,11 @@ class DailyTable(ParquetOutput):
             return self.read().limit(0)
         time = F.col(self.time_column)
         earlier, later = time - seconds(margin_seconds), time + seconds(margin_seconds)
-        days = F.array_distinct(F.concat(*(F.collect_set(F.to_date(each)) for each in (earlier, time, later))))
-        days, first, last = rows.agg(days, F.unix_micros(F.min(earlier)), F.unix_micros(F.max(later))).first()
-        span = (F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in (first, last))
-        return self.read().where(F.col(DAY).isin(days) & time.between(*span))
+        day_numbers = (F.collect_set(F.unix_date(F.to_date(each))) for each in (earlier, time, later))
+        bounds = F.unix_micros(F.min(earlier)), F.unix_micros(F.max(later))
+        days, first, last = rows.agg(F.array_distinct(F.concat(*day_numbers)), *bounds).first()
+        stored = self.read().where(F.unix_date(DAY).isin(days))
+        # Filters reach Parquet through the Julian calendar, which lacks some dates that a broken clock can send.
+        if days and first >= 0:
+            stored = stored.where(time.between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))))
+        return stored

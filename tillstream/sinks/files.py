@@ -45,7 +45,7 @@ class Log(ParquetOutput):
 
     def next_batch_id(self) -> int:
         """The id after the last stored batch, for writers that are not streaming queries."""
-        names = self.folder.names()
+        names = [name for name in self.folder.names() if name.startswith("batch-")]
         return int(names[-1].removeprefix("batch-")) + 1 if names else 0
 
     def read(self) -> DataFrame:

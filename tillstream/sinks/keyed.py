@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from tillstream.folder import Folder
 from tillstream.sinks.files import ParquetOutput
@@ -19,7 +20,7 @@ class KeyedTable(ParquetOutput):
     snapshot they are folded into a new one, so the bytes written stay proportional to the bytes received.
     """
 
-    def __init__(self, folder: Folder, schema: str, merge: Callable[[DataFrame], DataFrame]):
+    def __init__(self, folder: Folder, schema: str | StructType, merge: Callable[[DataFrame], DataFrame]):
         super().__init__(folder, schema)
         self.merge = merge
 

@@ -1,5 +1,6 @@
 """Topics, on Kafka or in a folder. Both give rows of ``schemas.TOPIC_RECORD``, so jobs work on either."""
 
+import zlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,19 +10,27 @@ from tillstream import schemas
 from tillstream.folder import Folder
 from tillstream.sinks.files import Log
 
+KAFKA_CONNECTOR = "kafka"
 HEADERS = "map<string,string>"
 MESSAGE = f"{schemas.TOPIC_RECORD}, headers {HEADERS}"
 
 # monotonically_increasing_id() keeps a row's place within its task in this many low bits.
 _PLACE_BITS = 33
+# A partition number holds the task in this many low bits, and the writer above them.
+_TASK_BITS = 24
 
 
 class FolderTopic:
-    """A topic kept as Parquet files, for running without brokers. Every batch is published exactly once."""
+    """A topic kept as Parquet files, for running without brokers. Every batch is published exactly once.
 
-    def __init__(self, folder: Folder, name: str):
+    Each query numbers its own batches, so queries that publish to the same topic need different ``writer`` names.
+    """
+
+    def __init__(self, folder: Folder, name: str, writer: str = ""):
         self.name = name
         self.log = Log(folder, MESSAGE)
+        self._writer_no = zlib.crc32(writer.encode())
+        self._own_log = Log(folder / f"writer-{self._writer_no}", MESSAGE) if writer else self.log
 
     def append(self, messages: DataFrame, batch_id: int) -> None:
         """Publish ``msg_value``, with ``msg_key`` and ``headers`` if they are given.
@@ -32,11 +41,11 @@ class FolderTopic:
         place = F.monotonically_increasing_id() % (1 << _PLACE_BITS)
         position = {
             "topic": F.lit(self.name),
-            "partition_no": F.spark_partition_id().cast("bigint"),
+            "partition_no": F.spark_partition_id().cast("bigint") + (self._writer_no << _TASK_BITS),
             "offset_no": place + (batch_id << _PLACE_BITS),
             "appended_at": F.current_timestamp(),
         }
-        self.log.append(_with_key_and_headers(messages).withColumns(position), batch_id)
+        self._own_log.append(_with_key_and_headers(messages).withColumns(position), batch_id)
 
     def read(self) -> DataFrame:
         return self.log.read()
@@ -58,17 +67,16 @@ class KafkaTopic:
     start: str = "earliest"
     group: str | None = None
     max_batch_records: int = 100_000_000
-    connector: str = "kafka"
 
     def append(self, messages: DataFrame, batch_id: int) -> None:
         options = {"kafka.bootstrap.servers": self.brokers, "topic": self.name}
-        to_kafka_rows(messages).write.format(self.connector).options(**options).mode("append").save()
+        to_kafka_rows(messages).write.format(KAFKA_CONNECTOR).options(**options).mode("append").save()
 
     def read(self) -> DataFrame:
-        return from_kafka_rows(self.spark.read.format(self.connector).options(**self._subscription()).load())
+        return from_kafka_rows(self.spark.read.format(KAFKA_CONNECTOR).options(**self._subscription()).load())
 
     def stream(self, whole_backlog: bool = False) -> DataFrame:
-        reader = self.spark.readStream.format(self.connector).options(**self.stream_options(whole_backlog))
+        reader = self.spark.readStream.format(KAFKA_CONNECTOR).options(**self.stream_options(whole_backlog))
         return from_kafka_rows(reader.load())
 
     def stream_options(self, whole_backlog: bool = False) -> dict[str, str]:

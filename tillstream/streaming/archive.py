@@ -12,7 +12,8 @@ from tillstream.workspace import Workspace
 def object_store_archive(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
     """Archive every sale record once, in one folder per day of arrival, and return the archive's inventory."""
     work = work or Workspace.fresh(spark, "object_store_archive")
-    archive = archive_sales(stream_table(spark, data_dir, "purchase_events"), work)
+    archive = sale_archive(work)
+    work.for_each_batch("archive", stream_table(spark, data_dir, "purchase_events"), archive.append)
     return (
         archive.read()
         .groupBy(F.col(DAY).alias("archive_date"), "partition_no")
@@ -25,8 +26,6 @@ def object_store_archive(spark: SparkSession, data_dir: str, work: Workspace | N
     )
 
 
-def archive_sales(records: DataFrame, work: Workspace) -> DailyTable:
-    """Store a stream of sale records unchanged, however dirty, without their redeliveries."""
-    archive = work.daily_table("archive", schemas.SALE_RECORD)
-    work.for_each_batch("archive", records, archive.append)
-    return archive
+def sale_archive(work: Workspace) -> DailyTable:
+    """Sale records unchanged, however dirty, without their redeliveries."""
+    return work.daily_table("archive", schemas.SALE_RECORD)

@@ -9,6 +9,7 @@ from tillstream import names, schemas
 from tillstream.operators.commits import POSITION_KEY, latest_positions
 from tillstream.operators.joins import salted_join
 from tillstream.operators.revenue_messages import FIELDS, alert_text, read_messages
+from tillstream.sinks.console import ConsoleSink
 from tillstream.sinks.files import Log
 from tillstream.sources.tables import read_table, stream_table
 from tillstream.workspace import Workspace
@@ -56,6 +57,15 @@ def deliver_alerts(records: DataFrame, work: Workspace) -> Dashboard:
     return dashboard
 
 
+def print_alerts(work: Workspace) -> None:
+    """Follow the dashboard's two logs on the terminal."""
+    dashboard = Dashboard.within(work)
+    alert = F.concat(F.lit("=== Revenue alert ===\n"), "alert", F.lit("\n"))
+    report = F.format_string("Bad message in partition %d at offset %d: %s", *schemas.RECORD_KEY, "error")
+    work.for_each_batch("printed_alerts", dashboard.alerts.stream(), ConsoleSink(alert).append)
+    work.for_each_batch("printed_bad_messages", dashboard.bad_messages.stream(), ConsoleSink(report).append)
+
+
 def resume_alerts(
     records: DataFrame, commits: DataFrame, work: Workspace, group: str = names.DASHBOARD_GROUP
 ) -> Dashboard:

@@ -96,7 +96,7 @@ def relay(
     Null values are skipped and invalid UTF-8 is replaced. Relayed messages have no key; their headers hold
     the source position and any ``labels``.
     """
-    output = work.topic(settings.sink_topic)
+    output = work.topic(settings.sink_topic, writer=settings.group)
     query_name = f"relay-{settings.group}"
     lines = records.where((F.col("topic") == settings.source_topic) & F.col("msg_value").isNotNull())
     if settings.parallelism > 0:

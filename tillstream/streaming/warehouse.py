@@ -21,7 +21,7 @@ def warehouse_sink(
     """Load each of the three topics into its own table, every record once, and return the loaded rows."""
     work = work or Workspace.fresh(spark, "warehouse_sink")
     tables = folder_tables(work)
-    load_warehouse(_subscribe(data_dir, work), tables, work, tolerate_errors)
+    load_warehouse(warehouse_topics(data_dir, work), tables, work, tolerate_errors)
     return tables.read().drop(DAY)
 
 
@@ -29,7 +29,7 @@ def warehouse_dead_letters(spark: SparkSession, data_dir: str, work: Workspace |
     """Log the records that the warehouse cannot take, with their bytes and error context, and return them."""
     work = work or Workspace.fresh(spark, "warehouse_dead_letters")
     log = dead_letter_log(work)
-    work.fan_out("warehouse_dead_letters", dead_letters(_subscribe(data_dir, work)), log.append)
+    work.fan_out("warehouse_dead_letters", dead_letters(warehouse_topics(data_dir, work)), log.append)
     return log.read().select(
         *schemas.TOPIC_RECORD_KEY,
         F.col("headers")["stage"].alias("stage"),
@@ -67,5 +67,6 @@ def dead_letter_log(work: Workspace) -> DailyTable:
     return work.daily_table("warehouse_dead_letters", MESSAGE, keys=schemas.TOPIC_RECORD_KEY)
 
 
-def _subscribe(data_dir: str, work: Workspace) -> DataFrame:
+def warehouse_topics(data_dir: str, work: Workspace) -> DataFrame:
+    """One subscription to the three topics."""
     return work.subscribe(data_dir, "text_messages", *names.WAREHOUSE_TABLES)

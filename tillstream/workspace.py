@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -48,6 +49,7 @@ class Workspace:
     interval_ms: int | None = None
     brokers: str | None = None
     registry_path: str | None = None
+    streams: list[StreamingQuery] = field(default_factory=list, repr=False, compare=False)
 
     def __post_init__(self) -> None:
         prepare(self.spark)
@@ -81,18 +83,18 @@ class Workspace:
     def daily_table(self, name: str, schema: str | StructType, **layout) -> DailyTable:
         return DailyTable(self.folder / name, schema, **layout)
 
-    def keyed_table(self, name: str, schema: str, merge: Callable[[DataFrame], DataFrame]) -> KeyedTable:
+    def keyed_table(self, name: str, schema: str | StructType, merge: Callable[[DataFrame], DataFrame]) -> KeyedTable:
         return KeyedTable(self.folder / name, schema, merge)
 
     def registry(self, data_dir: str) -> Registry:
         folder = Folder(self.spark, self.registry_path) if self.registry_path else self.folder / "schema_registry"
         return Registry(data_dir, Table(folder, schemas.SCHEMA_VERSION))
 
-    def topic(self, name: str) -> Topic:
+    def topic(self, name: str, writer: str = "") -> Topic:
         """The topic of that name. A folder topic is created if it is missing."""
         if self.brokers:
             return KafkaTopic(self.spark, self.brokers, name)
-        return FolderTopic(self.folder / "topics" / name, name)
+        return FolderTopic(self.folder / "topics" / name, name, writer)
 
     def subscribe(self, data_dir: str, table: str, *topics: str, spread: bool = False) -> DataFrame:
         """Follow ``topics`` from their start: on the brokers, or else in the table that recorded them."""
@@ -120,11 +122,27 @@ class Workspace:
 
         return self.for_each_batch(name, stream, handle_cached)
 
+    def await_streams(self) -> None:
+        """Wait until one of the live streams ends, and raise its error if it failed."""
+        while self.streams and all(stream.isActive for stream in self.streams):
+            time.sleep(0.2)
+        for stream in self.streams:
+            if error := stream.exception():
+                raise error
+
+    def stop_streams(self) -> None:
+        while self.streams:
+            self.streams.pop().stop()
+
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         writer = writer.queryName(f"{name} in {self.path}").outputMode("append")
         writer = writer.option("checkpointLocation", self.checkpoint(name).path)
         if self.is_live:
-            return writer.trigger(processingTime=f"{max(self.interval_ms, 0)} milliseconds").start()
+            self.streams.append(writer.trigger(processingTime=f"{max(self.interval_ms, 0)} milliseconds").start())
+            return self.streams[-1]
         query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
         return query
