@@ -6,13 +6,14 @@ from dataclasses import replace
 import pytest
 from pyspark import cloudpickle
 
-from tests.support import connectors
+from tests.support import avro, connectors
 from tests.support.compare import rows_of
-from tests.support.inputs import NOON, framed, sale
+from tests.support.inputs import NOON, framed, request, sale, sale_version
 from tillstream import names
 from tillstream.cli import main
 from tillstream.sinks.connectors import snowflake_tables
 from tillstream.sources.topics import KafkaTopic, from_kafka_rows
+from tillstream.streaming.intake import publish_sales, request_stream
 from tillstream.streaming.relay import uppercase_relay
 
 
@@ -41,6 +42,20 @@ def test_relay_goes_from_one_kafka_topic_to_another(spark, work, tmp_path, monke
     assert {"key": "source_partition", "value": b"2"} in message["headers"]
 
 
+def test_intake_publishes_each_outcome_to_its_own_kafka_topic(spark, inputs, work, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillstream.sources.topics.KAFKA_CONNECTOR", connectors.Kafka.name())
+    inputs.add("schema_registry", sale_version(1, 11, avro.SALE_SCHEMAS[11]))
+    too_large = request(sale(amount=1e39))
+    inputs.add("sale_requests", request(sale()), {"body": "{"}, too_large)
+    on_kafka = replace(work, brokers=str(tmp_path))
+    publish_sales(request_stream(spark, inputs.dir), work.registry(inputs.dir).subject().latest(), on_kafka)
+    assert {options["topic"]: message["value"] for options, message in connectors.written(tmp_path)} == {
+        names.SALE_TOPIC: framed(sale())["msg_value"],
+        names.MALFORMED_TEXT_TOPIC: b"{",
+        names.REJECTED_TEXT_TOPIC: too_large["body"].encode(),
+    }
+
+
 def test_subscription_is_bounded_per_batch_unless_a_watermark_needs_the_backlog(spark):
     topic = KafkaTopic(spark, "broker:9092", "a,b", start="latest", group="readers")
     wanted = {"subscribe": "a,b", "startingOffsets": "latest", "groupIdPrefix": "readers"}

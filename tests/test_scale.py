@@ -12,7 +12,7 @@ from tests.support.compare import rows_of
 from tests.support.inputs import at, sale
 from tillstream import schemas
 from tillstream.catalog import JOBS
-from tillstream.operators.joins import hot_keys, salted_join
+from tillstream.operators.joins import narrow_lookup, salted_join, salts_by_weight
 from tillstream.operators.ordered import Ordering, with_preceding_count, with_preceding_max
 from tillstream.session import shared_folder
 from tillstream.sources.tables import read_table
@@ -35,11 +35,26 @@ def test_lookup_spreads_a_key_with_a_third_of_the_rows(spark, settings):
     settings(LARGE_DATA)
     rows = spark.range(30_000).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")))
     lookup = rows.groupBy("key").count()
-    joined = salted_join(rows, lookup, ["key"], F.col("id"), "inner", hot_keys(lookup, ["key"], "count"))
+    joined = salted_join(rows, lookup, ["key"], F.col("id"), salts_by_weight(lookup, ["key"], "count"), "inner")
     assert rows_of(joined, "id", "count") == rows_of(rows.join(lookup, "key"), "id", "count")
     assert _largest_task_share(joined) < 0.25 < _largest_task_share(rows.join(lookup, "key"))
 
 
+def test_salting_adds_few_copies_however_many_keys_are_hot(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "10000"})
+    counts = spark.range(600).withColumn("rows", F.when(F.col("id") == 0, 300).otherwise(1))
+    salts = [number for _, number in rows_of(counts.select("id", salts_by_weight(counts, ["id"], "rows")))]
+    assert salts[0] >= 2 * 10_000 / 3 and min(salts) > 1 and sum(salts) <= 4 * 10_000
+
+
+@pytest.mark.parametrize("length, join", [(50, "BroadcastHashJoin"), (51, "SortMergeJoin")])
+def test_narrow_lookup_is_broadcast_only_while_it_is_short(spark, monkeypatch, capsys, length, join):
+    monkeypatch.setattr("tillstream.operators.joins.BROADCAST_ROWS", 50)
+    joined = narrow_lookup(spark.range(60), spark.range(length).withColumn("found", F.lit(1)), ["id"], F.col("id"))
+    assert join in _plan(joined, capsys)
+    assert rows_of(joined) == [(number, 1 if number < length else None) for number in range(60)]
+
+
 def test_running_aggregates_of_one_group_are_exact_and_shared_by_all_tasks(spark, settings):
     settings(LARGE_DATA)
     values = [number * 7919 % 10_007 for number in range(20_000)]

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream import schemas
-from tillstream.operators.joins import hot_keys, salted_join
+from tillstream.operators.joins import salted_join, salts_by_weight
 from tillstream.operators.sales import with_event_time
 from tillstream.sinks.daily import DAY
 from tillstream.sources.tables import stream_table
@@ -95,7 +95,7 @@ def _score(sales: DataFrame, stores: DataFrame, buyers: DataFrame, chain: Row) -
     stores = stores.withColumn("hours", F.array(*_HOURS)).drop(*_HOURS)
     for owner, key, profiles in [("store", "store_id", stores), ("buyer", "user_id", buyers)]:
         lookup = profiles.select(key, F.struct("*").dropFields(key).alias(owner))
-        sales = salted_join(sales, lookup, [key], F.col("offset_no"), hot=hot_keys(profiles, [key], "sales"))
+        sales = salted_join(sales, lookup, [key], F.col("offset_no"), salts_by_weight(profiles, [key], "sales"))
         found = {f"{name}_from_{owner}": _squared_distance(name, F.col(owner), chain) for name in _MEASURES}
         if owner == "store":
             found["time_score"] = _hour_rarity(F.col("store.hours"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.columns import once
 from tillstream.models.clustering import with_cluster
-from tillstream.operators.joins import hot_keys, salted_join
+from tillstream.operators.joins import salted_join, salts_by_weight
 from tillstream.operators.ordered import Ordering, with_preceding_count
 from tillstream.sources.tables import read_table
 from tillstream.workspace import Workspace
@@ -27,6 +27,7 @@ _AXES = [f"axis_{number}" for number in range(32)]
 _DAMPING = 10
 # Most of a group's members are offered its first ranks, so the lookup of those is spread over tasks.
 _CROWDED_RANKS = 50
+_CROWDED_SALTS = 32
 
 
 def item_recommendations(
@@ -51,33 +52,35 @@ def recommend(purchases: DataFrame, work: Workspace, places: int = 10, groups: i
     """``user_id``, ``place`` and ``item_id`` for every buyer in a DataFrame of ``user_id`` and ``item_id``."""
     purchases = work.save("purchases", purchases.select("user_id", "item_id").distinct())
     items = work.save("item_buyers", purchases.groupBy("item_id").agg(F.count("*").alias("buyers")))
-    bestseller = hot_keys(items, ["item_id"], "buyers")
+    item_salts = salts_by_weight(items, ["item_id"], "buyers")
 
-    tastes = work.save("buyer_tastes", _tastes(purchases, items, bestseller))
+    tastes = work.save("buyer_tastes", _tastes(purchases, items, item_salts))
     grouped = with_cluster(tastes, "taste_group", F.col("taste"), groups, max_iterations=10)
     purchases = work.save("grouped_purchases", purchases.join(grouped.drop("taste"), "user_id"))
     ranking = work.save("group_rankings", _rankings(purchases, items, groups))
 
     buyer = F.col("user_id")
     bought = (
-        salted_join(purchases, ranking, ["taste_group", "item_id"], buyer, hot=bestseller)
+        salted_join(purchases, ranking, ["taste_group", "item_id"], buyer, item_salts)
         .groupBy("user_id", "taste_group")
         .agg(F.collect_list("rank").alias("ranks"))
     )
     open_ranks = F.slice(F.array_except(F.sequence(F.lit(0), F.size("ranks") + places), "ranks"), 1, places)
     offers = bought.select("user_id", "taste_group", F.posexplode(open_ranks).alias("earlier", "rank"))
-    named = salted_join(offers, ranking, ["taste_group", "rank"], buyer, "inner", F.col("rank") < _CROWDED_RANKS)
+    rank_salts = F.when(F.col("rank") < _CROWDED_RANKS, _CROWDED_SALTS).otherwise(1)
+    named = salted_join(offers, ranking, ["taste_group", "rank"], buyer, rank_salts, "inner")
     return work.save("recommendations", named.select("user_id", (F.col("earlier") + 1).alias("place"), "item_id"))
 
 
-def _tastes(purchases: DataFrame, items: DataFrame, bestseller: Column) -> DataFrame:
+def _tastes(purchases: DataFrame, items: DataFrame, item_salts: Column) -> DataFrame:
     """Each buyer's direction, as the unit vector ``taste``."""
 
     def average(neighbours: DataFrame, key: str) -> DataFrame:
-        return neighbours.groupBy(key).agg(*(F.expr(f"sum({axis}) / (count(*) + {_DAMPING}) AS {axis}") for axis in _AXES))
+        damped_means = (F.expr(f"sum({axis}) / (count(*) + {_DAMPING}) AS {axis}") for axis in _AXES)
+        return neighbours.groupBy(key).agg(*damped_means)
 
     def of_buyers(item_vectors: DataFrame) -> DataFrame:
-        return average(salted_join(purchases, item_vectors, ["item_id"], F.col("user_id"), hot=bestseller), "user_id")
+        return average(salted_join(purchases, item_vectors, ["item_id"], F.col("user_id"), item_salts), "user_id")
 
     signs = (
         f"(getbit(xxhash64(item_id), {bit}) - 0.5D) / sqrt(buyers + {_DAMPING}) AS {axis}"

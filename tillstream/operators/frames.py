@@ -8,7 +8,7 @@ from tillstream import schemas
 from tillstream.functions.avro_decode import decode
 from tillstream.functions.avro_encode import encode
 from tillstream.functions.columns import look_up, once
-from tillstream.operators.joins import salted_join
+from tillstream.operators.joins import narrow_lookup
 from tillstream.sources.registry import Subject, Version
 
 MAGIC = b"\x00"
@@ -57,10 +57,10 @@ def unreadable(decoded: DataFrame, subject: Subject) -> DataFrame:
         F.when(frame.isNull(), "null_value")
         .when(F.length(frame) < HEADER_BYTES, "too_short")
         .when(F.col("schema_id").isNull(), "bad_magic")
-        .when(F.col("subject").isNull(), "unknown_schema")
+        .when(F.col("is_registered").isNull(), "unknown_schema")
         .when(F.col("version_no").isNull(), "wrong_subject")
         .otherwise("bad_body")
     )
-    subjects = subject.table.select("schema_id", "subject")
-    dead = salted_join(decoded.where(F.col("sale").isNull()), subjects, ["schema_id"], F.col("offset_no"))
+    registered = subject.table.select("schema_id", F.lit(True).alias("is_registered"))
+    dead = narrow_lookup(decoded.where(F.col("sale").isNull()), registered, ["schema_id"], F.col("offset_no"))
     return dead.select(*schemas.ARRIVAL_ORDER, reason.alias("reason"), "schema_id", "msg_value")

@@ -1,41 +1,49 @@
-"""Lookups that stay balanced when one key holds a large share of the rows.
+"""Lookups that stay balanced when one key holds a large share of the rows."""
 
-Nothing here forces a broadcast. Spark broadcasts the lookup side when its measured size allows it, and
-otherwise shuffles both sides, with the rows of a busy key spread over many tasks.
-"""
+import math
+from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key with at least this share of the rows is hot, so there are at most a thousand hot keys.
+# A key can be hot only with this share of the rows, so there are at most a thousand hot keys.
 HOT_SHARE = 0.001
 
+# Up to this many narrow rows are broadcast. A longer lookup is shuffled, with each key spread this many ways.
+BROADCAST_ROWS = 100_000
+_EVEN_SALTS = 64
+
+
+def narrow_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str], spread_by: Column) -> DataFrame:
+    """Left join to a stored table with a few short columns per partition or schema. ``rows`` may be a stream."""
+    if lookup.offset(BROADCAST_ROWS).isEmpty():
+        return rows.join(F.broadcast(lookup), keys, "left")
+    return salted_join(rows, lookup.hint("merge"), keys, spread_by, F.lit(_EVEN_SALTS))
+
 
 def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: list[str],
-    spread_by: Column,
-    how: str = "left",
-    hot: Column | None = None,
+    rows: DataFrame, lookup: DataFrame, keys: list[str], spread_by: Column, salts: Column, how: str = "left"
 ) -> DataFrame:
     """Join ``rows`` to ``lookup`` on ``keys``, as a left, inner, semi or anti join.
 
-    Rows of a hot key are dealt out by the hash of ``spread_by``, and that key's lookup rows are copied to
-    every share. ``hot`` is a condition on the keys. Without it all keys are spread, which suits lookups with
-    a row per partition or schema; larger ones should pass ``hot_keys``.
+    The rows of a key are dealt into ``salts`` parts by the hash of ``spread_by``, and its lookup rows are copied
+    to each part. ``salts`` may depend on the keys only; see ``salts_by_weight``.
     """
-    shares = F.lit(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    if hot is not None:
-        shares = F.when(hot, shares).otherwise(1)
-    dealt = rows.withColumn("_share", F.pmod(F.hash(spread_by), shares))
-    copied = lookup.withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
-    return dealt.join(copied, [*keys, "_share"], how).drop("_share")
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def hot_keys(counts: DataFrame, keys: list[str], count_column: str) -> Column:
-    """A condition that holds for the hot keys, from a table with each key's number of rows."""
-    total = counts.agg(F.sum(count_column)).scalar()
+def salts_by_weight(counts: DataFrame, keys: list[str], count_column: str) -> Column:
+    """Enough salts for each hot key that a part fills at most half a task, from each key's number of rows.
+
+    All other keys get one. So the copies add at most four lookup rows per shuffle partition, which is too
+    little to upset Spark's choice between broadcasting the lookup and shuffling it.
+    """
+    tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = F.col(count_column) / counts.agg(F.sum(count_column)).scalar()
     key_hash = F.xxhash64(*keys)
-    hot = counts.where(F.col(count_column) >= total * HOT_SHARE).select(key_hash.cast("string"))
-    return F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(row[0] for row in hot.collect()) or 'NULL'})")
+    hashes_by_salts = defaultdict(list)
+    for hot_hash, hot_share in counts.where(share > max(HOT_SHARE, 0.5 / tasks)).select(key_hash, share).collect():
+        hashes_by_salts[2 ** math.ceil(math.log2(2 * tasks * hot_share))].append(hot_hash)
+    return F.coalesce(*(F.when(key_hash.isin(hashes), salts) for salts, hashes in hashes_by_salts.items()), F.lit(1))

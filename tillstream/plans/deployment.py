@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions import strict_json
 from tillstream.functions.columns import once
-from tillstream.operators.joins import hot_keys, salted_join
+from tillstream.operators.joins import salted_join, salts_by_weight
 from tillstream.operators.ordered import by_time, with_preceding_count
 from tillstream.sources.registry import Registry
 from tillstream.sources.tables import read_table
@@ -40,36 +40,29 @@ def deploy(deployments: DataFrame, registry: Registry, work: Workspace) -> DataF
     for a text that is no JSON object, else 'registered' or 'exists'. Compatibility is not checked.
     """
     before = registry.read()
-    submitted = work.save("submitted_schemas", with_fingerprint(deployments).drop("schema_text"))
-    registered = with_fingerprint(before).groupBy(*_SCHEMA_KEY).agg(F.min("version_no").alias("version_no"))
-    first_submissions = (
-        submitted.groupBy(*_SCHEMA_KEY)
-        .agg(F.min(F.struct(*_ORDER)).alias("first"), F.count("*").alias("submissions"))
-        .select(*_SCHEMA_KEY, "first.*", "submissions")
+    texts = work.save("schema_texts", with_fingerprint(deployments.unionByName(before, allowMissingColumns=True)))
+    first = F.min_by(F.struct(*_ORDER, "schema_text"), F.struct(*_ORDER))
+    distinct = work.save(
+        "distinct_schemas",
+        texts.groupBy(*_SCHEMA_KEY)
+        .agg(first.alias("first"), F.min("version_no").alias("version_no"), F.count("*").alias("copies"))
+        .select(*_SCHEMA_KEY, "first.*", "version_no", "copies"),
     )
-    distinct = work.save("distinct_schemas", first_submissions.join(registered, _SCHEMA_KEY, "left"))
-
-    unknown = distinct.where(F.col("fingerprint").isNotNull() & F.col("version_no").isNull())
-    texts = deployments.select("deployment_id", "schema_text")
-    added = work.save("added_versions", _number(unknown, before).join(texts, "deployment_id"))
+    is_registered = F.col("version_no").isNotNull()
+    unknown = distinct.where(F.col("fingerprint").isNotNull() & ~is_registered)
+    added = work.save("added_versions", _number(unknown, before))
     if not registry.deployed.version() or not added.isEmpty():
         registry.deployed.replace(before.unionByName(added.select(*before.columns)))
 
-    versions = distinct.where(F.col("version_no").isNotNull()).select(*_SCHEMA_KEY, "version_no").unionByName(
-        added.select(*_SCHEMA_KEY, "version_no", F.col("deployment_id").alias("added_by")), allowMissingColumns=True
-    )
-    outcomes = versions.join(_latest_versions(registry.read()), "subject")
-    often_submitted = hot_keys(distinct, _SCHEMA_KEY, "submissions")
-    action = (
-        F.when(F.col("fingerprint").isNull(), "failed")
-        .when(F.col("added_by") == F.col("deployment_id"), "registered")
-        .otherwise("exists")
-    )
-    is_latest = F.coalesce(F.col("version_no") == F.col("latest_version"), F.lit(False))
-    report = salted_join(submitted, outcomes, _SCHEMA_KEY, F.col("deployment_id"), hot=often_submitted).select(
-        "deployment_id", "subject", action.alias("action"), "version_no", is_latest.alias("is_latest")
+    versions = (
+        added.select(*_SCHEMA_KEY, "version_no", F.col("deployment_id").alias("added_by"))
+        .unionByName(distinct.where(is_registered).select(*_SCHEMA_KEY, "version_no"), allowMissingColumns=True)
+        .join(_latest_versions(registry.read()), "subject")
     )
-    return work.save("deployment_report", report)
+    submitted = texts.where(~is_registered).select("deployment_id", *_SCHEMA_KEY)
+    salts = salts_by_weight(distinct, _SCHEMA_KEY, "copies")
+    outcomes = salted_join(submitted, versions, _SCHEMA_KEY, F.col("deployment_id"), salts)
+    return work.save("deployment_report", _report(outcomes))
 
 
 def with_fingerprint(texts: DataFrame) -> DataFrame:
@@ -95,10 +88,22 @@ def _number(unknown: DataFrame, registry: DataFrame) -> DataFrame:
     return placed.join(_latest_versions(registry), "subject", "left").select(
         *_SCHEMA_KEY,
         "deployment_id",
+        "schema_text",
         (last_id + F.col("earlier") + 1).alias("schema_id"),
         version_no.cast("int").alias("version_no"),
     )
 
 
+def _report(outcomes: DataFrame) -> DataFrame:
+    action = (
+        F.when(F.col("fingerprint").isNull(), "failed")
+        .when(F.col("added_by") == F.col("deployment_id"), "registered")
+        .otherwise("exists")
+        .alias("action")
+    )
+    is_latest = F.coalesce(F.col("version_no") == F.col("latest_version"), F.lit(False)).alias("is_latest")
+    return outcomes.select("deployment_id", "subject", action, "version_no", is_latest)
+
+
 def _latest_versions(registry: DataFrame) -> DataFrame:
     return registry.groupBy("subject").agg(F.max("version_no").alias("latest_version"))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillstream import schemas
 from tillstream.operators.frames import HEADER_BYTES, decode_frames, header_schema_id, readable
@@ -27,6 +28,6 @@ def frame_decode_evolved(spark: SparkSession, data_dir: str, work: Workspace | N
     """Decode frames of all versions into one table in the newest shape, with defaults for older records."""
     work = work or Workspace.fresh(spark, "frame_decode_evolved")
     subject = work.registry(data_dir).subject()
-    decoded = decode_frames(read_table(spark, data_dir, "sale_frames", spread=True), subject, subject.shape())
-    sales = work.save("decoded_sales", readable(decoded))
-    return sales.select(*schemas.RECORD_KEY, "version_no", *schemas.SALE_FIELDS, "till_no", "channel")
+    reported = StructType.fromDDL(schemas.SALE).add("till_no", "integer", True, {"default": 0}).add("channel", "string")
+    decoded = decode_frames(read_table(spark, data_dir, "sale_frames", spread=True), subject, subject.shape(reported))
+    return work.save("decoded_sales", readable(decoded)).select(*schemas.RECORD_KEY, "version_no", *reported.names)

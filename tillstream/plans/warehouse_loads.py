@@ -8,7 +8,7 @@ from tillstream.functions import strict_json
 from tillstream.functions.columns import once
 from tillstream.functions.text import is_broken_utf8, strict_text
 from tillstream.operators.flush import with_flush_batch
-from tillstream.operators.joins import salted_join
+from tillstream.operators.joins import narrow_lookup
 from tillstream.operators.warehouse import error_message, failed_stage, warehouse_rows
 from tillstream.sources.tables import read_table
 from tillstream.streaming.warehouse import folder_tables
@@ -37,7 +37,7 @@ def warehouse_fail_fast(spark: SparkSession, data_dir: str, work: Workspace | No
 
     completes = F.col("failed_offset").isNull()
     tables = folder_tables(work)
-    placed = salted_join(tables.unseen(records), halts, _PARTITION, F.col("offset_no"))
+    placed = narrow_lookup(tables.unseen(records), halts, _PARTITION, F.col("offset_no"))
     tables.insert(warehouse_rows(placed.where(completes | (F.col("offset_no") < F.col("failed_offset")))))
 
     totals = records.groupBy(*_PARTITION).agg(F.count_distinct("offset_no").alias("total"))

@@ -48,10 +48,11 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to a session that already exists. Every job does this first."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    preferred = dict(PREFERRED_SETTINGS)
+    cores = spark.sparkContext.defaultParallelism
     if _is_local(spark):
-        preferred.update(LOCAL_SETTINGS)
-        preferred["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        preferred = {**PREFERRED_SETTINGS, **LOCAL_SETTINGS, "spark.sql.shuffle.partitions": str(cores)}
+    else:
+        preferred = {**PREFERRED_SETTINGS, "spark.sql.shuffle.partitions": str(max(4 * cores, 200))}
     for key, value in preferred.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

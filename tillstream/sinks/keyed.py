@@ -2,14 +2,14 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
 from tillstream.folder import Folder
 from tillstream.sinks.files import ParquetOutput
 
-_SNAPSHOT = ".snapshot"
 _CHANGES = ".changes"
+_SNAPSHOT = ".snapshot"
 
 
 class KeyedTable(ParquetOutput):
@@ -18,33 +18,56 @@ class KeyedTable(ParquetOutput):
     ``merge`` folds rows of the table's schema into one row per key, and must give the same answer however
     its input is split. An upsert writes only the keys that changed. Once those changes outweigh the last
     snapshot they are folded into a new one, so the bytes written stay proportional to the bytes received.
+    Increments are numbered, and one that comes again after a stop is ignored.
     """
 
     def __init__(self, folder: Folder, schema: str | StructType, merge: Callable[[DataFrame], DataFrame]):
         super().__init__(folder, schema)
         self.merge = merge
 
-    def upsert(self, rows: DataFrame, batch_id: int, step: int = 0) -> None:
-        """Merge an increment, the ``step``-th of its batch. One that was merged before is ignored."""
-        increment = f"{batch_id:010d}-{step:07d}"
-        current = self._current()
-        if current and increment <= current[-1].partition(".")[0]:
-            return
-        rows = rows.select(*self.schema.names)
-        sizes = [(self.folder / name).size() for name in current]
-        if current and sum(sizes[1:]) < sizes[0]:
-            self._commit(self.merge(rows), increment + _CHANGES)
-        else:
-            self._commit(self.merge(self._scan(current).unionByName(rows)), increment + _SNAPSHOT)
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Merge a batch as one increment."""
+        increment = _increment(batch_id, 0)
+        if increment > self._last_increment():
+            kind = _CHANGES if self._current() else _SNAPSHOT
+            self._commit(self.merge(self._stored_columns(rows)), increment + kind)
+        self._fold_changes()
+
+    def upsert_day_by_day(self, rows: DataFrame, day: Column, batch_id: int) -> None:
+        """Merge a batch as one increment per ``day``, oldest first. Readers see each day whole or not at all.
+
+        The increments are all written in one pass, so a backlog of many days costs no more than a single one.
+        """
+        last_increment = self._last_increment()
+        with self.folder.scratch() as days:
+            dated = self._stored_columns(rows).withColumn("increment_day", day)
+            dated.write.mode("append").partitionBy("increment_day").parquet(days.path)
+            for step, name in enumerate(days.names()):
+                if (increment := _increment(batch_id, step)) > last_increment:
+                    (days / name).rename_to(self.folder / (increment + _CHANGES))
+        self._fold_changes()
 
     def read(self) -> DataFrame:
         """The current row of every key. Filters on the key reach the files."""
         current = self._current()
         stored = self._scan(current)
-        return self.merge(stored).select(*self.schema.names) if len(current) > 1 else stored
+        return self._stored_columns(self.merge(stored)) if current and current[-1].endswith(_CHANGES) else stored
+
+    def _fold_changes(self) -> None:
+        sizes = {name: (self.folder / name).size() for name in self._current()}
+        changes = sum(size for name, size in sizes.items() if name.endswith(_CHANGES))
+        if 2 * changes > sum(sizes.values()):
+            self._commit(self.read(), self._last_increment() + _SNAPSHOT)
+
+    def _last_increment(self) -> str:
+        return max(self.folder.names(), default="").partition(".")[0]
 
     def _current(self) -> list[str]:
         """The last snapshot and the changes since."""
         names = self.folder.names()
         snapshots = [place for place, name in enumerate(names) if name.endswith(_SNAPSHOT)]
         return names[max(snapshots, default=0) :]
+
+
+def _increment(batch_id: int, step: int) -> str:
+    return f"{batch_id:010d}-{step:07d}"

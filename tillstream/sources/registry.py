@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tillstream import names, schemas
+from tillstream import names
 from tillstream.functions.avro_schema import AvroType, parse_record_schema, spark_type
 from tillstream.sinks.files import Table
 from tillstream.sources.tables import read_table, table_folder
@@ -82,10 +82,10 @@ class Subject:
                 logger.warning("frames of %s version %d will be set aside: %s", self.name, version.version_no, error)
         return usable
 
-    def shape(self, fill_defaults: bool = True) -> StructType:
-        """The sale fields and every other field of any version, each as the newest version declares it."""
+    def shape(self, at_least: StructType, fill_defaults: bool = True) -> StructType:
+        """Every field of any version, as the newest that has it declares it, and the rest of ``at_least``."""
         fields: dict[str, StructField] = {}
-        for record in [*map(spark_type, self.writers.values()), StructType.fromDDL(schemas.SALE)]:
+        for record in [*map(spark_type, self.writers.values()), at_least]:
             for field in record:
                 fields.setdefault(field.name, field if fill_defaults else StructField(field.name, field.dataType))
         return StructType(list(fields.values()))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstream import names, schemas
 from tillstream.operators.commits import POSITION_KEY, latest_positions
-from tillstream.operators.joins import salted_join
+from tillstream.operators.joins import narrow_lookup
 from tillstream.operators.revenue_messages import FIELDS, alert_text, read_messages
 from tillstream.sinks.console import ConsoleSink
 from tillstream.sinks.files import Log
@@ -86,7 +86,7 @@ def resume_alerts(
         stamped = reached.withColumns({**reader, "committed_at": F.current_timestamp()})
         own_commits.append(stamped.withColumn("commit_id", F.xxhash64(*POSITION_KEY, "committed_at")), batch_id)
 
-    placed = salted_join(records, start, ["partition_no"], F.col("offset_no"))
+    placed = narrow_lookup(records, start, ["partition_no"], F.col("offset_no"))
     unread = placed.where(F.col("next_offset").isNull() | (F.col("offset_no") >= F.col("next_offset")))
     work.fan_out(group, read_messages(unread), deliver_and_commit)
     return dashboard

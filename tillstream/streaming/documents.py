@@ -51,7 +51,7 @@ def copy_documents(frames: DataFrame, registry: Registry, collection: Sink, work
 
     def store(batch: DataFrame, batch_id: int) -> None:
         subject = registry.subject()
-        decoded = decode_frames(batch, subject, subject.shape(fill_defaults=False))
+        decoded = decode_frames(batch, subject, subject.shape(StructType.fromDDL(schemas.SALE), fill_defaults=False))
         with cached(decoded.withColumn("msg_value", bytes_if_unreadable)) as decoded:
             collection.append(readable(decoded), batch_id)
             quarantine.append(unreadable(decoded, subject), batch_id)

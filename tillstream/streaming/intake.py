@@ -23,6 +23,7 @@ from tillstream.workspace import Workspace
 
 ACCEPTED_REQUEST = f"{schemas.REQUEST_ENVELOPE}, outcome string, status_code int, {schemas.SALE}"
 REFUSED_REQUEST = f"{schemas.REQUEST}, outcome string, status_code int, {FAULTS}"
+REFUSED_TOPICS = {MALFORMED: names.MALFORMED_TEXT_TOPIC, REJECTED: names.REJECTED_TEXT_TOPIC}
 
 
 def sale_intake(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
@@ -77,13 +78,20 @@ def publish_sales(requests: DataFrame, version: Version, work: Workspace) -> Top
 
 
 def route_requests(checked: DataFrame, accepted: Sink, work: Workspace) -> None:
-    """Send a stream of checked requests to ``accepted`` or, with body and faults, to their quarantine log."""
+    """Send a stream of checked requests to ``accepted`` or, with body and faults, to their quarantine log.
+
+    With brokers, refused bodies also go to the two topics from which the warehouse loads them.
+    """
     quarantine = quarantine_logs(work)
 
     def route(batch: DataFrame, batch_id: int) -> None:
         accepted.append(batch.where(is_accepted()), batch_id)
         for outcome, log in quarantine.items():
-            log.append(batch.where(F.col("outcome") == outcome), batch_id)
+            refused = batch.where(F.col("outcome") == outcome)
+            log.append(refused, batch_id)
+            if work.brokers:
+                messages = refused.select(F.col("body").cast("binary").alias("msg_value"))
+                work.topic(REFUSED_TOPICS[outcome]).append(messages, batch_id)
 
     work.fan_out("intake", checked.withColumn("body", F.when(~is_accepted(), F.col("body"))), route)
 

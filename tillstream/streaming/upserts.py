@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream import names, schemas
-from tillstream.folder import Folder
 from tillstream.functions.times import minute_end, strict_time
 from tillstream.operators.revenue_messages import read_messages
 from tillstream.operators.sales import has_transaction, timed_sales
@@ -29,8 +28,7 @@ def store_revenue_late_upsert(spark: SparkSession, data_dir: str, work: Workspac
         revisions = sales.groupBy("store_id", window_end, F.to_date("appended_at").alias("last_revised")).agg(
             F.sum("total_amount").alias("total_revenue"), F.lit(1).cast("bigint").alias("revision_count")
         )
-        with table.folder.scratch() as days:
-            _upsert_day_by_day(revisions, "last_revised", days, table, batch_id)
+        table.upsert_day_by_day(revisions, F.col("last_revised"), batch_id)
 
     sales = timed_sales(stream_table(spark, data_dir, "purchase_events", whole_backlog=True))
     amounts = sales.select("store_id", "event_time", "total_amount", "appended_at")
@@ -52,13 +50,12 @@ def transaction_upsert(spark: SparkSession, data_dir: str, work: Workspace | Non
     def upsert(batch: DataFrame, batch_id: int) -> None:
         quarantine.append(batch.where(~has_transaction()), batch_id)
         history = {"record_count": F.lit(1).cast("bigint"), "first_appended_at": F.col("appended_at")}
-        records = merged_records.unseen(batch.where(has_transaction())).withColumns(history)
-        with table.folder.scratch() as days:
-            _upsert_day_by_day(records, "appended_at", days, table, batch_id)
-            # Last, so that a batch replayed after a stop still sees the records whose upserts are outstanding.
-            merged_records.insert(spark.read.schema(table.schema).parquet(days.path))
+        records = batch.where(has_transaction())
+        table.upsert_day_by_day(merged_records.unseen(records).withColumns(history), F.to_date("appended_at"), batch_id)
+        # Last, so that a batch replayed after a stop still sees the records whose upserts are outstanding.
+        merged_records.append(records, batch_id)
 
-    work.for_each_batch("transactions", stream_table(spark, data_dir, "purchase_events"), upsert)
+    work.fan_out("transactions", stream_table(spark, data_dir, "purchase_events"), upsert)
     document = ["transaction_id", "user_id", "store_id", "timestamp", "total_amount", "items"]
     last_appended_at = F.col("appended_at").alias("last_appended_at")
     return table.read().select(*document, "record_count", "first_appended_at", last_appended_at)
@@ -87,17 +84,6 @@ def revenue_latest_upsert(spark: SparkSession, data_dir: str, work: Workspace |
     return table.read().select("store_id", "window_end", "last.total_revenue", first_revenue, "message_count")
 
 
-def _upsert_day_by_day(rows: DataFrame, arrival_column: str, days: Folder, table: KeyedTable, batch_id: int) -> None:
-    """Upsert a batch as one increment per day of arrival, oldest first, so a long backlog resumes mid-way.
-
-    The rows are first sorted into the empty folder ``days``, so that no increment reads another's.
-    """
-    by_day = rows.withColumn("arrival_day", F.to_date(arrival_column))
-    by_day.write.mode("append").partitionBy("arrival_day").parquet(days.path)
-    for step, day in enumerate(days.names()):
-        table.upsert(days.spark.read.schema(table.schema).parquet((days / day).path), batch_id, step)
-
-
 def _merge_revisions(rows: DataFrame) -> DataFrame:
     return rows.groupBy("store_id", "window_end").agg(
         F.sum("total_revenue").alias("total_revenue"),
