@@ -92,15 +92,29 @@ def judge(body: str | None) -> tuple[str, list[tuple], dict | None]:
     return "rejected" if all(error == "range" for _, error in faults) else "malformed", faults, None
 
 
+def _conformed(values: dict) -> dict:
+    items = [
+        {"item_id": item["item_id"], "price": narrow(item["price"]), "quantity": int(item["quantity"])}
+        for item in values["items"]
+    ]
+    return {**values, "total_amount": narrow(values["total_amount"]), "items": items}
+
+
 def _accepted(data_dir: str):
     """Each accepted request with its conformed sale."""
     for request in load(data_dir, "sale_requests"):
         if values := judge(request["body"])[2]:
-            items = [
-                {"item_id": item["item_id"], "price": narrow(item["price"]), "quantity": int(item["quantity"])}
-                for item in values["items"]
-            ]
-            yield request, {**values, "total_amount": narrow(values["total_amount"]), "items": items}
+            yield request, _conformed(values)
+
+
+def _latest_version(data_dir: str) -> dict:
+    versions = [row for row in load(data_dir, "schema_registry") if row["subject"] == names.SALE_SUBJECT]
+    return max(versions, key=lambda row: row["version_no"])
+
+
+def _frame_hex(version: dict, sale: dict) -> str:
+    body = avro.write(json.loads(version["schema_text"]), sale)
+    return (b"\0" + version["schema_id"].to_bytes(4, "big") + body).hex().upper()
 
 
 def _frames(data_dir: str):
@@ -205,11 +219,18 @@ def request_field_drift(data_dir):
 
 @answer
 def sale_publish(data_dir):
-    versions = [row for row in load(data_dir, "schema_registry") if row["subject"] == names.SALE_SUBJECT]
-    latest = max(versions, key=lambda row: row["version_no"])
-    for request, sale in _accepted(data_dir):
-        frame = b"\0" + latest["schema_id"].to_bytes(4, "big") + avro.write(json.loads(latest["schema_text"]), sale)
-        yield request["request_id"], latest["schema_id"], frame.hex().upper()
+    latest = _latest_version(data_dir)
+    return [(row["request_id"], latest["schema_id"], _frame_hex(latest, sale)) for row, sale in _accepted(data_dir)]
+
+
+@answer
+def frame_json_redrive(data_dir):
+    latest = _latest_version(data_dir)
+    for row in load(data_dir, "sale_frames"):
+        if (row["msg_value"] or b"").lstrip(b" ").startswith(b"{"):
+            outcome, _, values = judge(row["msg_value"])
+            frame = values and _frame_hex(latest, _conformed(values))
+            yield *position(row), outcome, values and values["transaction_id"], frame
 
 
 @answer
@@ -308,7 +329,8 @@ def schema_deploy(data_dir):
     for row in sorted(load(data_dir, "schema_registry"), key=lambda row: row["version_no"]):
         versions.setdefault((row["subject"], canonical(row["schema_text"])), row["version_no"])
         latest[row["subject"]] = row["version_no"]
-    for row in sorted(load(data_dir, "schema_deployments"), key=lambda row: (row["submitted_at"], row["deployment_id"])):
+    deployments = load(data_dir, "schema_deployments")
+    for row in sorted(deployments, key=lambda row: (row["submitted_at"], row["deployment_id"])):
         subject, schema = key = row["subject"], canonical(row["schema_text"])
         action = "failed" if schema is None else "exists" if key in versions else "registered"
         if action == "registered":

@@ -14,9 +14,11 @@ from tillstream import names
 from tillstream.functions.avro_decode import decode
 from tillstream.functions.avro_encode import encode
 from tillstream.functions.avro_schema import parse_record_schema, spark_type
+from tillstream.plans.compatibility import schema_compatibility_audit
 from tillstream.plans.deployment import deploy_text, schema_deploy
 from tillstream.streaming.documents import document_sink, folder_collection, frame_dead_letters
 from tillstream.streaming.intake import quarantine_logs, sale_publish
+from tillstream.streaming.redrive import frame_json_redrive
 
 
 def _record(**fields) -> dict:
@@ -121,3 +123,40 @@ def test_deployment_keeps_ids_gives_new_ones_and_changes_nothing_on_a_rerun(spar
     registry = work.registry(inputs.dir)
     assert rows_of(registry.read()) == [(7, "a", 4, '{"n": 1}'), (8, "b", 1, "{}"), (9, "a", 5, '{"n": 1e400}')]
     assert registry.deployed.version() == 1
+
+
+def test_changes_are_judged_by_the_rules_of_schema_resolution(spark, inputs, work):
+    def basket(**fields) -> dict:
+        return {"type": "array", "items": _record(**fields)}
+
+    first = _record(till="int", note="string", items=basket(price="float", code="string"))
+    second = _record(till="long", note=["null", "string"], items=basket(price="string"), card=_record(number="string"))
+    third = avro.sale_schema(*second["fields"], {"name": "channel", "type": ["null", "string"], "default": None})
+    inputs.add("schema_registry", sale_version(1, 1, first), sale_version(2, 2, second))
+    subjects = [names.SALE_SUBJECT, "first-of-its-subject"]
+    inputs.add("schema_deployments", *({"subject": each, "schema_text": json.dumps(third)} for each in subjects))
+    assert rows_of(schema_compatibility_audit(spark, inputs.dir, work).drop("subject")) == [
+        (2, "$.card", "added", None, "record", True, False),
+        (2, "$.items[].code", "removed", "string", None, False, True),
+        (2, "$.items[].price", "retyped", "float", "string", True, True),
+        (2, "$.note", "retyped", "string", "null|string", False, True),
+        (2, "$.till", "retyped", "int", "long", False, True),
+        (3, "$.channel", "added", None, "null|string", False, False),
+    ]
+    assert work.registry(inputs.dir).read().count() == 2
+
+
+def test_compatibility_audit_takes_any_submitted_text(spark, data_dir):
+    changes = rows_of(schema_compatibility_audit(spark, data_dir))
+    assert len({change[:3] for change in changes}) == len(changes)
+    assert all(version_no > 1 and old_type != new_type for _, version_no, _, _, old_type, new_type, *_ in changes)
+
+
+def test_json_on_the_sale_topic_is_published_again_as_a_frame_once(spark, inputs, work):
+    inputs.add("schema_registry", sale_version(1, 11, avro.SALE_SCHEMAS[11]))
+    inputs.add("sale_frames", framed(sale(1)), {"msg_value": json.dumps(sale(2)).encode()}, {"msg_value": b" {\xff"})
+    for _ in range(2):
+        outcomes = frame_json_redrive(spark, inputs.dir, work)
+    assert rows_of(outcomes, "offset_no", "outcome") == [(1, "accepted"), (2, "malformed")]
+    [message] = work.topic(names.SALE_TOPIC).read().collect()
+    assert (message.msg_value, message.headers["source_offset"]) == (framed(sale(2))["msg_value"], "1")

@@ -9,6 +9,8 @@ from tests.support.compare import rows_of
 from tests.support.inputs import at, framed, request, sale
 from tillstream import names
 from tillstream.operators.frames import DEAD_FRAME
+from tillstream.operators.revenue_messages import from_own_messages
+from tillstream.plans.corrections import store_revenue_corrections
 from tillstream.sources.tables import stream_table
 from tillstream.streaming.dashboard import Dashboard
 from tillstream.streaming.end_to_end import sales_end_to_end
@@ -16,6 +18,7 @@ from tillstream.streaming.idle import revenue_closing_on_silence
 from tillstream.streaming.restart import RunReport, closed_windows, run_minute_revenue
 from tillstream.streaming.revenue import store_revenue_stream
 from tillstream.streaming.sessions import user_purchase_sessions
+from tillstream.streaming.slowest_partition import store_revenue_slowest_partition
 from tillstream.streaming.store_metrics import store_revenue_deduplicated
 
 
@@ -71,6 +74,26 @@ def test_silence_closes_the_last_windows_and_a_later_run_goes_on(spark, inputs,
     ]
 
 
+def test_lagging_partition_holds_its_windows_open_until_it_falls_idle(spark, inputs, work):
+    def run(*sales):
+        inputs.add("purchase_events", *sales)
+        return rows_of(store_revenue_slowest_partition(spark, inputs.dir, work), "window_end", "total_revenue")
+
+    assert run(sale(10, 1.0), sale(600, 2.0), sale(20, 4.0, partition_no=1)) == []
+    assert run(sale(30, 8.0, partition_no=1), sale(65, 16.0, partition_no=1)) == [(at(60), 13.0)]
+    assert run(sale(601, 32.0, appended_at=at(6))) == [(at(60), 13.0), (at(120), 16.0)]
+
+
+def test_window_is_corrected_again_only_if_more_of_its_sales_come_late(spark, inputs, work):
+    inputs.add("purchase_events", sale(10, 1.0), sale(70), sale(20, 2.0), sale(30, 4.0, store_id=None))
+    store_revenue_corrections(spark, inputs.dir, work)
+    inputs.add("purchase_events", sale(40, 8.0))
+    corrections = store_revenue_corrections(spark, inputs.dir, work)
+    assert rows_of(corrections) == [(None, at(60), 4.0, None, 1), ("A", at(60), 11.0, 1.0, 2)]
+    published = from_own_messages(work.topic(names.REVENUE_TOPIC).read())
+    assert rows_of(published, "store_id", "total_revenue") == [(None, 4.0), ("A", 3.0), ("A", 11.0)]
+
+
 def test_copy_that_arrives_in_a_later_run_counts_once(spark, inputs, work):
     inputs.add("purchase_events", sale(10, 1.0), sale(20, 2.0))
     store_revenue_deduplicated(spark, inputs.dir, work)

@@ -45,7 +45,9 @@ def test_strict_load_logs_the_halting_record_and_writes_nothing_past_it(spark, i
     assert rows_of(errors) == [(1, "the record's value is not valid UTF-8", b"caf\xe9")]
 
 
-@pytest.mark.parametrize("max_records, flush_seconds, chunk_bits", [(100, 10, 3), (7, 2.5, 5), (1, 10, 4), (40, 1e6, 4)])
+@pytest.mark.parametrize(
+    "max_records, flush_seconds, chunk_bits", [(100, 10, 3), (7, 2.5, 5), (1, 10, 4), (40, 1e6, 4)]
+)
 def test_batches_do_not_depend_on_where_chunks_are_cut(spark, inputs, max_records, flush_seconds, chunk_bits):
     chance = random.Random(max_records)
     times = (at(number / 4 + chance.choice([0, 0, 0, 1, -20])) for number in range(500))

@@ -6,6 +6,8 @@ from tillstream.plans import (
     bad_messages,
     baskets,
     buyers,
+    compatibility,
+    corrections,
     deployment,
     evolution,
     lateness,
@@ -25,10 +27,12 @@ from tillstream.streaming import (
     end_to_end,
     idle,
     intake,
+    redrive,
     relay,
     restart,
     revenue,
     sessions,
+    slowest_partition,
     store_metrics,
     upserts,
     warehouse,
@@ -51,10 +55,12 @@ JOBS = {
         intake.sale_intake,
         intake.sale_publish,
         intake.request_conform,
+        redrive.frame_json_redrive,
         relay.uppercase_relay,
         restart.store_revenue_next_run,
         revenue.store_revenue_stream,
         sessions.user_purchase_sessions,
+        slowest_partition.store_revenue_slowest_partition,
         store_metrics.store_revenue_deduplicated,
         store_metrics.store_hourly_averages,
         store_metrics.store_revenue_sliding,
@@ -71,6 +77,8 @@ JOBS = {
         baskets.frequent_item_sets,
         buyers.user_spend_profile,
         buyers.distinct_buyers_approx,
+        compatibility.schema_compatibility_audit,
+        corrections.store_revenue_corrections,
         deployment.schema_deploy,
         evolution.frame_schema_census,
         evolution.frame_decode_evolved,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -40,6 +40,12 @@ class Folder:
         """Bytes in all files below the folder."""
         return self._file_system.getContentSummary(self._hadoop_path).getLength()
 
+    def row_groups(self) -> int:
+        """The number of row groups, if the path is a Parquet file."""
+        reader_class = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        with closing(reader_class.open(self._file_system.getConf(), self._hadoop_path)) as reader:
+            return len(reader.getRowGroups())
+
     def hidden_child(self, purpose: str) -> Folder:
         """A path inside the folder that nothing else uses and that readers skip."""
         return self / f"_{purpose}-{uuid.uuid4().hex}"

@@ -49,12 +49,18 @@ def parse(text: Column) -> Column:
 def parse_typed(text: Column, schema: str) -> Column:
     """A shortcut past the variant: the struct of a text that is exactly one object with values of these types.
 
-    Null otherwise, and also if white space follows the object. A string field takes any JSON value, spelled
-    as JSON, so it is known to have been a string only if it ``spells_no_other_type``.
+    Null otherwise. A string field takes any JSON value, spelled as JSON, so it is known to have been a string
+    only if it ``spells_no_other_type``.
     """
     seal = F.xxhash64(text)
-    reopened = F.when(text.endswith("}"), F.substring(text, 1, F.length(text) - 1))
-    sealed = F.concat(reopened, F.lit(',"_seal":'), seal.cast("string"), F.lit("}"))
+
+    def reopen(closed: Column) -> Column:
+        # Bytes can be cut without counting characters.
+        without_brace = F.substring(closed.cast("binary"), 1, F.octet_length(closed) - 1)
+        return F.when(closed.endswith("}"), without_brace.cast("string"))
+
+    trimmed = F.when(text.endswith("}"), text).otherwise(F.rtrim(text, F.lit(" \t\r\n")))
+    sealed = F.concat(let(trimmed, reopen), F.lit(',"_seal":'), seal.cast("string"), F.lit("}"))
 
     def unseal(struct: Column) -> Column:
         intact = (struct["_seal"] == seal) & struct["_corrupt"].isNull()

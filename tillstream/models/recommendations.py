@@ -45,11 +45,15 @@ def item_recommendations(
         .select("user_id", F.inline("items"))
         .where(F.col("item_id").isNotNull() & (F.col("quantity") > 0))
     )
-    return recommend(purchases, work, places)
+    with work.scratch() as steps:
+        return work.save("recommendations", recommend(purchases, steps, places))
 
 
 def recommend(purchases: DataFrame, work: Workspace, places: int = 10, groups: int = TASTE_GROUPS) -> DataFrame:
-    """``user_id``, ``place`` and ``item_id`` for every buyer in a DataFrame of ``user_id`` and ``item_id``."""
+    """``user_id``, ``place`` and ``item_id`` for every buyer in a DataFrame of ``user_id`` and ``item_id``.
+
+    The result is computed from intermediate tables in ``work``.
+    """
     purchases = work.save("purchases", purchases.select("user_id", "item_id").distinct())
     items = work.save("item_buyers", purchases.groupBy("item_id").agg(F.count("*").alias("buyers")))
     item_salts = salts_by_weight(items, ["item_id"], "buyers")
@@ -69,7 +73,7 @@ def recommend(purchases: DataFrame, work: Workspace, places: int = 10, groups: i
     offers = bought.select("user_id", "taste_group", F.posexplode(open_ranks).alias("earlier", "rank"))
     rank_salts = F.when(F.col("rank") < _CROWDED_RANKS, _CROWDED_SALTS).otherwise(1)
     named = salted_join(offers, ranking, ["taste_group", "rank"], buyer, rank_salts, "inner")
-    return work.save("recommendations", named.select("user_id", (F.col("earlier") + 1).alias("place"), "item_id"))
+    return named.select("user_id", (F.col("earlier") + 1).alias("place"), "item_id")
 
 
 def _tastes(purchases: DataFrame, items: DataFrame, item_salts: Column) -> DataFrame:

@@ -9,10 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.folder import Folder
+from tillstream.functions.columns import once
 from tillstream.functions.times import seconds
 
 # How far behind the newest sale another may arrive and still be counted.
 DELAY_SECONDS = 5
+# How long input may be silent before windows stop waiting for it.
+IDLE_SECONDS = 5
 
 CLOCK = "window_clock"
 _CLOCK_LEAD_SECONDS = 730_485 * 86_400
@@ -24,6 +27,16 @@ def with_watermark(sales: DataFrame, delay_seconds: int = DELAY_SECONDS) -> Data
     return clocked.withWatermark(CLOCK, f"{delay_seconds} seconds")
 
 
+def sale_amounts(sales: DataFrame) -> DataFrame:
+    """What windows need of a sale, flagged ``is_sale`` to tell it from rows that only steer the watermark."""
+    return sales.select("store_id", "total_amount", "event_time", F.lit(True).alias("is_sale"))
+
+
+def only_sales(rows: DataFrame) -> DataFrame:
+    """Drop the steering rows. With a plain filter, Catalyst would do so before they reach the watermark."""
+    return rows.withColumn("is_sale", once(F.col("is_sale"))).where("is_sale")
+
+
 def per_store_window(sales: DataFrame, window: Column, **measures: Column) -> DataFrame:
     """``store_id``, ``window_end`` and the ``measures`` of each store and window.
 

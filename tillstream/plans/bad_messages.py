@@ -10,8 +10,9 @@ from tillstream.operators.validation import check_requests
 from tillstream.sources.tables import read_table
 
 # Free text keeps its punctuation and its labels, the words before '=' or ':'. Runs of other words become '*'.
-_WORD = r"[\p{L}\p{M}\p{N}_]"
-_NUMBERED_WORD = rf"(?<!{_WORD})[\p{{L}}\p{{M}}_]*+\p{{N}}{_WORD}*+"
+_LETTER = r"[A-Za-z_\P{ASCII}]"
+_WORD = r"[\w\P{ASCII}]"
+_NUMBERED_WORD = rf"(?<!{_WORD}){_LETTER}*+\d{_WORD}*+"
 _PLAIN_WORD = rf"(?<!{_WORD}){_WORD}++(?![=:])"
 _MASK_RUN = r"\*[*\s.,:/-]*+"
 

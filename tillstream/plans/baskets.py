@@ -86,21 +86,22 @@ def frequent_item_sets(
     larger than the catalogue.
     """
     work = work or Workspace.fresh(spark, "frequent_item_sets")
-    baskets = work.save(
-        "baskets",
+    baskets = (
         read_table(spark, data_dir, "purchase_events")
         .where(has_transaction())
         .select("transaction_id", _item_ids())
         .select("transaction_id", F.explode("item_ids").alias("item_id"))
         .groupBy("transaction_id")
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-        .select(F.hash("transaction_id").alias("basket_hash"), "item_ids"),
+        .select(F.hash("transaction_id").alias("basket_hash"), "item_ids")
     )
-    total = max(baskets.count(), 1)
-    needed = max(least_baskets, math.ceil(Fraction(str(support)) * total))
-    item_sets = frequent_sets(baskets, needed, max(total // shard_baskets, 1), partial(work.save, "proposed_sets"))
-    size, share = F.size("item_ids").alias("set_size"), (F.col("basket_count") / total).alias("support")
-    return work.save("item_sets", item_sets.select("item_ids", size, "basket_count", share))
+    with work.scratch() as steps:
+        baskets = steps.save("baskets", baskets)
+        total = max(baskets.count(), 1)
+        needed = max(least_baskets, math.ceil(Fraction(str(support)) * total))
+        item_sets = frequent_sets(baskets, needed, max(total // shard_baskets, 1), partial(steps.save, "proposals"))
+        size, share = F.size("item_ids").alias("set_size"), (F.col("basket_count") / total).alias("support")
+        return work.save("item_sets", item_sets.select("item_ids", size, "basket_count", share))
 
 
 def _line_value(line: Column) -> Column:

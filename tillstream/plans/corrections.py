@@ -1,0 +1,43 @@
+"""Put right the totals that the live revenue job published before all of their sales had arrived."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillstream import names, schemas
+from tillstream.operators.revenue_messages import to_messages
+from tillstream.operators.windows import DELAY_SECONDS, total_revenue
+from tillstream.plans.lateness import with_overdue
+from tillstream.sources.tables import read_table
+from tillstream.workspace import Workspace
+
+CORRECTION = f"{schemas.MINUTE_REVENUE}, timely_revenue float, late_count bigint"
+
+
+def store_revenue_corrections(
+    spark: SparkSession, data_dir: str, work: Workspace | None = None, delay_seconds: int = DELAY_SECONDS
+) -> DataFrame:
+    """Publish the whole total of each window that had late sales, and return it beside the timely part.
+
+    Readers that keep a window's latest message then have the right figure without a full backfill. Each record
+    counts once. A rerun publishes only the windows that got more late sales since.
+    """
+    work = work or Workspace.fresh(spark, "store_revenue_corrections")
+    is_late = F.coalesce(F.col("seconds_overdue") >= delay_seconds, F.lit(False))
+    corrections = work.save(
+        "corrections",
+        with_overdue(read_table(spark, data_dir, "purchase_events"), "store_id", "total_amount")
+        .groupBy("store_id", "window_end")
+        .agg(
+            total_revenue().alias("total_revenue"),
+            F.sum(F.when(~is_late, F.col("total_amount"))).cast("float").alias("timely_revenue"),
+            F.count_if(is_late).alias("late_count"),
+        )
+        .where(F.col("late_count") > 0),
+    )
+    outbox = work.log("outbox", CORRECTION)
+    queued = outbox.read()
+    is_queued = [corrections[name].eqNullSafe(queued[name]) for name in ("store_id", "window_end", "late_count")]
+    outbox.append(corrections.join(queued, is_queued, "left_anti"), outbox.next_batch_id())
+    topic = work.topic(names.REVENUE_TOPIC, writer="corrections")
+    work.for_each_batch("outbox", to_messages(outbox.stream()), topic.append)
+    return corrections

@@ -39,30 +39,15 @@ def deploy(deployments: DataFrame, registry: Registry, work: Workspace) -> DataF
     submission of each schema can change anything, so they are all handled at once. ``action`` is 'failed'
     for a text that is no JSON object, else 'registered' or 'exists'. Compatibility is not checked.
     """
-    before = registry.read()
-    texts = work.save("schema_texts", with_fingerprint(deployments.unionByName(before, allowMissingColumns=True)))
-    first = F.min_by(F.struct(*_ORDER, "schema_text"), F.struct(*_ORDER))
-    distinct = work.save(
-        "distinct_schemas",
-        texts.groupBy(*_SCHEMA_KEY)
-        .agg(first.alias("first"), F.min("version_no").alias("version_no"), F.count("*").alias("copies"))
-        .select(*_SCHEMA_KEY, "first.*", "version_no", "copies"),
-    )
-    is_registered = F.col("version_no").isNotNull()
-    unknown = distinct.where(F.col("fingerprint").isNotNull() & ~is_registered)
-    added = work.save("added_versions", _number(unknown, before))
-    if not registry.deployed.version() or not added.isEmpty():
-        registry.deployed.replace(before.unionByName(added.select(*before.columns)))
-
-    versions = (
-        added.select(*_SCHEMA_KEY, "version_no", F.col("deployment_id").alias("added_by"))
-        .unionByName(distinct.where(is_registered).select(*_SCHEMA_KEY, "version_no"), allowMissingColumns=True)
-        .join(_latest_versions(registry.read()), "subject")
-    )
-    submitted = texts.where(~is_registered).select("deployment_id", *_SCHEMA_KEY)
-    salts = salts_by_weight(distinct, _SCHEMA_KEY, "copies")
-    outcomes = salted_join(submitted, versions, _SCHEMA_KEY, F.col("deployment_id"), salts)
-    return work.save("deployment_report", _report(outcomes))
+    with work.scratch() as steps:
+        both = deployments.unionByName(registry.read(), allowMissingColumns=True)
+        texts = steps.save("texts", with_fingerprint(both))
+        distinct = steps.save("distinct_schemas", _distinct_schemas(texts))
+        versions = _register(distinct, registry, steps)
+        submitted = texts.where(F.col("deployment_id").isNotNull()).select("deployment_id", *_SCHEMA_KEY)
+        salts = salts_by_weight(distinct, _SCHEMA_KEY, "copies")
+        outcomes = salted_join(submitted, versions, _SCHEMA_KEY, F.col("deployment_id"), salts)
+        return work.save("deployment_report", _report(outcomes))
 
 
 def with_fingerprint(texts: DataFrame) -> DataFrame:
@@ -79,6 +64,29 @@ def with_fingerprint(texts: DataFrame) -> DataFrame:
     return parsed.select(*texts.columns, fingerprint.alias("fingerprint"))
 
 
+def _distinct_schemas(texts: DataFrame) -> DataFrame:
+    """Each schema of a subject once: its lowest ``version_no`` or, if it has none, its first submission."""
+    first = F.min_by(F.struct(*_ORDER, "schema_text"), F.struct(*_ORDER))
+    return (
+        texts.groupBy(*_SCHEMA_KEY)
+        .agg(first.alias("first"), F.min("version_no").alias("version_no"), F.count("*").alias("copies"))
+        .select(*_SCHEMA_KEY, "first.*", "version_no", "copies")
+    )
+
+
+def _register(distinct: DataFrame, registry: Registry, steps: Workspace) -> DataFrame:
+    """Store the unknown schemas. Returns the version of every schema, and the deployment that it was ``added_by``."""
+    before, is_registered = registry.read(), F.col("version_no").isNotNull()
+    added = steps.save("added", _number(distinct.where(F.col("fingerprint").isNotNull() & ~is_registered), before))
+    if not registry.deployed.version() or not added.isEmpty():
+        registry.deployed.replace(before.unionByName(added.select(*before.columns)))
+    return (
+        added.select(*_SCHEMA_KEY, "version_no", F.col("deployment_id").alias("added_by"))
+        .unionByName(distinct.where(is_registered).select(*_SCHEMA_KEY, "version_no"), allowMissingColumns=True)
+        .join(_latest_versions(registry.read()), "subject")
+    )
+
+
 def _number(unknown: DataFrame, registry: DataFrame) -> DataFrame:
     """Give new schemas their subject's next version numbers and the registry's next ids, in order."""
     placed = with_preceding_count(unknown, "earlier_in_subject", by_time(["subject"], *_ORDER))

@@ -1,0 +1,23 @@
+-- The windows with records that arrived after their partition had closed the minute.
+WITH sales AS (
+    SELECT *,
+           CASE WHEN regexp_full_match("timestamp", '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d') AND "timestamp" >= '0001'
+                THEN try_strptime("timestamp", '%Y-%m-%d %H:%M:%S') END AS event_time
+    FROM (SELECT DISTINCT ON (partition_no, offset_no) * FROM purchase_events)
+),
+ordered AS (
+    SELECT *,
+           date_trunc('minute', event_time) + INTERVAL 1 MINUTE AS window_end,
+           max(event_time) OVER (
+               PARTITION BY partition_no ORDER BY offset_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+           ) - INTERVAL 5 SECOND AS watermark
+    FROM sales
+    WHERE event_time IS NOT NULL
+)
+SELECT store_id, window_end,
+       sum(total_amount::DOUBLE)::FLOAT AS total_revenue,
+       sum(if(window_end <= watermark, NULL, total_amount::DOUBLE))::FLOAT AS timely_revenue,
+       count(*) FILTER (window_end <= watermark) AS late_count
+FROM ordered
+GROUP BY store_id, window_end
+HAVING late_count > 0

@@ -37,6 +37,11 @@ class Registry:
             return self.deployed.read()
         return read_table(*recorded)
 
+    def copy_to(self, table: Table) -> Registry:
+        """A registry with the same versions, whose deployments go to ``table`` instead."""
+        table.replace(self.read())
+        return Registry(self.data_dir, table)
+
     def subject(self, name: str = names.SALE_SUBJECT) -> Subject:
         table = self.read()
         newest_first = table.where(F.col("subject") == name).orderBy(F.desc("version_no"), F.desc("schema_id"))

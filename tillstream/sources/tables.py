@@ -23,8 +23,7 @@ TABLES = {
 # Input bytes per core in one micro-batch: enough to keep the cluster busy, little enough to cache.
 BATCH_BYTES_PER_CORE = 256 << 20
 
-# The usual size of a Parquet row group, and the fewest stored bytes whose parsing is worth a task.
-_ROW_GROUP_BYTES = 128 << 20
+# The fewest stored bytes whose parsing is worth a task.
 _PARSE_TASK_BYTES = 256 << 10
 
 
@@ -33,7 +32,7 @@ def table_folder(spark: SparkSession, data_dir: str, table: str) -> Folder:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str, spread: bool = False) -> DataFrame:
-    """The table as it is now. Jobs that parse every row ask to ``spread`` a file too small to split."""
+    """The table as it is now. Jobs that parse every row ask to ``spread`` a file that does not split."""
     folder = table_folder(prepare(spark), data_dir, table)
     rows = spark.read.schema(TABLES[table]).parquet(folder.path, recursiveFileLookup=True)
     return _spread(rows, folder) if spread else rows
@@ -88,9 +87,8 @@ def _file_stream(spark: SparkSession, whole_backlog: bool) -> DataStreamReader:
 
 
 def _spread(rows: DataFrame, source: Folder) -> DataFrame:
-    """A row group is read by one task, so a file with fewer groups than there are cores leaves some idle."""
+    """Shuffle a file that has far fewer row groups than there are cores: each group is read by a single task."""
     if not source.is_file():
         return rows
-    cores, size = source.spark.sparkContext.defaultParallelism, source.size()
-    tasks = min(cores, size // _PARSE_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else rows
+    tasks = min(source.spark.sparkContext.defaultParallelism, source.size() // _PARSE_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 2 * source.row_groups() else rows

@@ -3,7 +3,7 @@
 import zlib
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream import schemas
@@ -100,6 +100,13 @@ class KafkaTopic:
 Topic = FolderTopic | KafkaTopic
 
 
+def source_headers(**labels: str) -> Column:
+    """The ``headers`` of a message that is made from a record: that record's position, and any ``labels``."""
+    headers = {"source_partition": F.col("partition_no"), "source_offset": F.col("offset_no"), **labels}
+    values = F.array(*(F.lit(value).cast("string") for value in headers.values()))
+    return F.map_from_arrays(F.lit(list(headers)), values).alias("headers")
+
+
 def from_kafka_rows(rows: DataFrame) -> DataFrame:
     """Rename the Kafka source's columns. Of a header that is given twice, the last value counts."""
     headers = F.col("headers")

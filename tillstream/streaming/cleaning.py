@@ -53,7 +53,8 @@ def sale_dedup_stream(spark: SparkSession, data_dir: str, work: Workspace | None
         clean.append(sales.where(is_timed).withColumn("fingerprint", sale_fingerprint()), batch_id)
         quarantine.append(sales.where(~is_timed), batch_id)
 
-    work.for_each_batch("clean_sales", with_event_time(stream_table(spark, data_dir, "purchase_events")), split)
+    records = stream_table(spark, data_dir, "purchase_events", spread=True)
+    work.for_each_batch("clean_sales", with_event_time(records), split)
     return clean.read().select(*schemas.SALE_FIELDS)
 
 

@@ -7,7 +7,6 @@ kept per key. A sale that still comes for such a window is late, as for any othe
 """
 
 import time
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,14 +14,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream import schemas
-from tillstream.functions.columns import once
 from tillstream.operators.sales import timed_sales
-from tillstream.operators.windows import DELAY_SECONDS, saved_watermark, tumbling_revenue, with_watermark
+from tillstream.operators.windows import (
+    DELAY_SECONDS,
+    IDLE_SECONDS,
+    only_sales,
+    sale_amounts,
+    saved_watermark,
+    tumbling_revenue,
+    with_watermark,
+)
 from tillstream.sinks.files import Log
 from tillstream.sources.tables import stream_table
 from tillstream.workspace import Workspace
 
-IDLE_SECONDS = 5.0
 _POLL_MS = 100
 _QUERY = "idle_revenue"
 
@@ -46,12 +51,9 @@ def revenue_closing_on_silence(sales: DataFrame, work: Workspace, idle_seconds:
         by_tick = F.unix_seconds("window_end") <= F.lit(ticks.closed_until)
         closed.append(windows.withColumn("closed_by", F.when(by_tick, "idle").otherwise("event_time")), batch_id)
 
-    amounts = timed_sales(sales).select("store_id", "total_amount", "event_time", F.lit(True).alias("is_sale"))
-    clocked = with_watermark(amounts.unionByName(ticks.log.stream(whole_backlog=True), allowMissingColumns=True))
-    # Without once(), Catalyst would drop the ticks before they reach the watermark.
-    revenue = tumbling_revenue(clocked.withColumn("is_sale", once(F.col("is_sale"))).where("is_sale"))
-    polling = work if work.is_live else replace(work, interval_ms=_POLL_MS)
-    query = polling.for_each_batch(_QUERY, revenue, append)
+    both = sale_amounts(timed_sales(sales)).unionByName(ticks.log.stream(whole_backlog=True), allowMissingColumns=True)
+    revenue = tumbling_revenue(only_sales(with_watermark(both)))
+    query = work.start_live(_QUERY, revenue.writeStream.foreachBatch(append), work.interval_ms or _POLL_MS)
     try:
         _tick_on_silence(query, ticks, work, idle_seconds)
     finally:

@@ -17,7 +17,7 @@ from tillstream import names, schemas
 from tillstream.functions.text import lenient_text, upper_case
 from tillstream.sinks.files import Log
 from tillstream.sources.tables import stream_table, text_stream
-from tillstream.sources.topics import KafkaTopic, Topic
+from tillstream.sources.topics import KafkaTopic, Topic, source_headers
 from tillstream.workspace import Workspace
 
 logger = logging.getLogger(__name__)
@@ -101,17 +101,13 @@ def relay(
     lines = records.where((F.col("topic") == settings.source_topic) & F.col("msg_value").isNotNull())
     if settings.parallelism > 0:
         lines = lines.repartition(settings.parallelism, *schemas.RECORD_KEY)
-    headers = {"source_partition": F.col("partition_no"), "source_offset": F.col("offset_no"), **(labels or {})}
-    header_values = F.array(*(F.lit(value).cast("string") for value in headers.values()))
-    messages = lines.select(
-        transform(lenient_text(F.col("msg_value"))).cast("string").cast("binary").alias("msg_value"),
-        F.map_from_arrays(F.lit(list(headers)), header_values).alias("headers"),
-    )
+    value = transform(lenient_text(F.col("msg_value"))).cast("string").cast("binary")
+    messages = lines.select(value.alias("msg_value"), source_headers(**(labels or {})))
 
     has_position = work.checkpoint(f"{query_name}.started")
     if settings.skips_history and not has_position.exists():
         # A file stream cannot start at its end. Passing over its backlog, unread, saves that position.
-        replace(work, interval_ms=None).for_each_batch(query_name, messages, lambda batch, batch_id: None)
+        work.backlog_only().for_each_batch(query_name, messages, lambda batch, batch_id: None)
     has_position.create()
     work.for_each_batch(query_name, messages, output.append)
     return output

@@ -1,7 +1,7 @@
 """Minute revenue in numbered runs, as a scheduler starts it: each run resumes the last and reports its losses."""
 
 import logging
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,7 +46,7 @@ def run_minute_revenue(sales: DataFrame, work: Workspace) -> RunReport:
     is_late = minute_end(F.col("event_time")) <= F.timestamp_seconds(closed_until)
     counted = timed_sales(sales).observe("sales", F.count("*").alias("total"), F.count_if(is_late).alias("late"))
     revenue = tumbling_revenue(with_watermark(counted)).withColumn("run_no", F.lit(run_no))
-    query = replace(work, interval_ms=None).for_each_batch("minute_revenue", revenue, closed_windows(work).append)
+    query = work.backlog_only().for_each_batch("minute_revenue", revenue, closed_windows(work).append)
 
     batches = [progress.observedMetrics["sales"] for progress in query.recentProgress if progress.observedMetrics]
     report = RunReport(run_no, sum(batch["total"] for batch in batches), sum(batch["late"] for batch in batches))

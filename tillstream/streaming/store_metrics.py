@@ -17,7 +17,7 @@ def store_revenue_deduplicated(spark: SparkSession, data_dir: str, work: Workspa
     send all copies of a sale to a single task.
     """
     work = work or Workspace.fresh(spark, "store_revenue_deduplicated")
-    sales = with_watermark(timed_sales(_sale_stream(spark, data_dir)))
+    sales = with_watermark(timed_sales(_sale_stream(spark, data_dir, spread=True)))
     minute = F.window(CLOCK, "1 minute")
     distinct = sales.groupBy(minute, "store_id", "total_amount", sale_fingerprint().alias("sale")).count()
     revenue = per_store_window(
@@ -41,8 +41,8 @@ def store_revenue_sliding(spark: SparkSession, data_dir: str, work: Workspace |
     return work.write_stream("sliding_revenue", sliding).read()
 
 
-def _sale_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "purchase_events", whole_backlog=True)
+def _sale_stream(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+    return stream_table(spark, data_dir, "purchase_events", whole_backlog=True, spread=spread)
 
 
 def _sales_and_revenue(sales: DataFrame, window: Column) -> DataFrame:

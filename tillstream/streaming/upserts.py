@@ -7,7 +7,6 @@ from tillstream import names, schemas
 from tillstream.functions.times import minute_end, strict_time
 from tillstream.operators.revenue_messages import read_messages
 from tillstream.operators.sales import has_transaction, timed_sales
-from tillstream.sinks.keyed import KeyedTable
 from tillstream.sources.tables import stream_table
 from tillstream.workspace import Workspace
 

@@ -6,7 +6,7 @@ import time
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -38,8 +38,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 class Workspace:
     """A folder on shared storage. A job that is run again in the same workspace goes on where it stopped.
 
-    Without ``interval_ms``, starting a stream blocks until its backlog is done, so the stages of a job run
-    one after the other. With it, streams keep running side by side and look for input at that interval.
+    Starting a stream blocks until its backlog is done, so a later stage of a job gets that backlog whole and
+    finds none of it late. With ``interval_ms``, the stream then stays *live* and looks for input at that interval.
     With ``brokers``, topics are on Kafka instead of in the folder. Each job needs a workspace of its own;
     those with the same ``registry_path`` share their deployed schemas.
     """
@@ -67,6 +67,16 @@ class Workspace:
     def is_live(self) -> bool:
         return self.interval_ms is not None
 
+    def backlog_only(self) -> Workspace:
+        """The same workspace, for a stream that must end after its backlog."""
+        return replace(self, interval_ms=None)
+
+    @contextmanager
+    def scratch(self) -> Iterator[Workspace]:
+        """A new workspace for intermediate tables, which is removed when the block ends."""
+        with self.folder.scratch() as folder:
+            yield Workspace(self.spark, folder.path)
+
     def checkpoint(self, name: str) -> Folder:
         return self.folder / "checkpoints" / name
 
@@ -122,6 +132,12 @@ class Workspace:
 
         return self.for_each_batch(name, stream, handle_cached)
 
+    def start_live(self, name: str, writer: DataStreamWriter, interval_ms: int) -> StreamingQuery:
+        """Start a stream without waiting for its backlog. It runs flat out if the interval is not positive."""
+        paced = self._checkpointed(name, writer).trigger(processingTime=f"{max(interval_ms, 0)} milliseconds")
+        self.streams.append(paced.start())
+        return self.streams[-1]
+
     def await_streams(self) -> None:
         """Wait until one of the live streams ends, and raise its error if it failed."""
         while self.streams and all(stream.isActive for stream in self.streams):
@@ -135,14 +151,13 @@ class Workspace:
             self.streams.pop().stop()
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
-        writer = writer.queryName(f"{name} in {self.path}").outputMode("append")
-        writer = writer.option("checkpointLocation", self.checkpoint(name).path)
-        if self.is_live:
-            self.streams.append(writer.trigger(processingTime=f"{max(self.interval_ms, 0)} milliseconds").start())
-            return self.streams[-1]
-        query = writer.trigger(availableNow=True).start()
+        backlog = self._checkpointed(name, writer).trigger(availableNow=True).start()
         try:
-            query.awaitTermination()
+            backlog.awaitTermination()
         finally:
-            query.stop()
-        return query
+            backlog.stop()
+        return self.start_live(name, writer, self.interval_ms) if self.is_live else backlog
+
+    def _checkpointed(self, name: str, writer: DataStreamWriter) -> DataStreamWriter:
+        named = writer.queryName(f"{name} in {self.path}").outputMode("append")
+        return named.option("checkpointLocation", self.checkpoint(name).path)
