@@ -1,10 +1,12 @@
-"""Stop a job at a chosen moment, as a lost machine would."""
+"""Stop a job or its tasks at a chosen moment, as a lost machine would."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import count
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 
 from tillstream.folder import Folder
 from tillstream.sinks.daily import DailyTable
@@ -30,3 +32,14 @@ def crash_after_writes(writes: int) -> Iterator[None]:
         for owner, name in _WRITES:
             patch.setattr(owner, name, counting(getattr(owner, name)))
         yield
+
+
+def losing_first_attempts(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks that each fail once after they have handed on all of theirs."""
+
+    def hand_on_and_fail(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    return rows.mapInArrow(hand_on_and_fail, rows.schema)

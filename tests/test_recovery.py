@@ -1,14 +1,18 @@
 """Jobs that are stopped between their writes and started again lose nothing and double nothing."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import odd_tables
 from tests.support.compare import rows_of
-from tests.support.crashes import crash_after_writes
+from tests.support.crashes import crash_after_writes, losing_first_attempts
 from tests.support.expected import assert_right
-from tests.support.inputs import request, sale
+from tests.support.inputs import at, request, sale
 from tillstream import schemas
 from tillstream.catalog import JOBS
+from tillstream.operators.sales import timed_sales
+from tillstream.operators.windows import tumbling_revenue, with_watermark
+from tillstream.sources.tables import read_table, stream_table
 
 
 @pytest.mark.parametrize(
@@ -67,3 +71,42 @@ def test_undelivered_sale_is_queued_whole_and_once(spark, inputs, work):
     basket = (("item_1", 1.0, 1),)
     queue = work.log("replay_queue", schemas.SALE).read()
     assert rows_of(queue, "transaction_id", "items") == [("lost", basket), ("lost later", basket)]
+
+
+def test_sinks_keep_only_what_successful_task_attempts_wrote(spark, inputs, work):
+    inputs.add("text_messages", *({"msg_value": bytes([number])} for number in range(40)))
+    records = read_table(spark, inputs.dir, "text_messages").repartition(3)
+    log, topic = work.log("log", schemas.TOPIC_RECORD), work.topic("topic")
+    table = work.daily_table("table", schemas.TOPIC_RECORD)
+    log.append(losing_first_attempts(records), 0)
+    topic.append(losing_first_attempts(records), 0)
+    table.insert(losing_first_attempts(records))
+    for sink in (log, topic, table):
+        assert rows_of(sink.read(), "msg_value") == rows_of(records, "msg_value")
+        assert len(set(rows_of(sink.read(), *schemas.RECORD_KEY))) == 40
+
+
+def test_window_state_is_not_counted_twice_when_its_tasks_run_again(spark, inputs, work, settings):
+    settings({"spark.sql.shuffle.partitions": "2"})
+    sales = timed_sales(stream_table(spark, inputs.dir, "purchase_events", whole_backlog=True))
+    for arriving in ([sale(10, 1.0), sale(65, 2.0)], [sale(70, 4.0), sale(125)]):
+        inputs.add("purchase_events", *arriving)
+        log = work.write_stream("revenue", losing_first_attempts(tumbling_revenue(with_watermark(sales))))
+    assert rows_of(log.read()) == [("A", at(60), 1.0), ("A", at(120), 6.0)]
+
+
+def test_keyed_table_ignores_replays_and_rewrites_itself_only_now_and_then(spark, work):
+    def add_up(rows):
+        return rows.groupBy("id").agg(F.sum("total").alias("total"))
+
+    table = work.keyed_table("totals", "id bigint, total bigint", add_up)
+    for batch_id, keys in [(0, 5000), (1, 2), (0, 5000), (2, 1), (2, 1)]:
+        table.upsert(spark.range(keys).withColumn("total", F.lit(1)), batch_id)
+    assert rows_of(table.read().where("id < 3")) == [(0, 3), (1, 2), (2, 1)]
+    assert [name.partition(".")[2] for name in table.folder.names()] == ["snapshot", "changes", "changes"]
+
+
+def test_job_refuses_the_workspace_of_another(spark, inputs, work):
+    JOBS["sale_intake"](spark, inputs.dir, work)
+    with pytest.raises(ValueError, match="workspace of sale_intake"):
+        JOBS["request_conform"](spark, inputs.dir, work)

@@ -43,7 +43,7 @@ def sale_anomaly_scores(spark: SparkSession, data_dir: str, work: Workspace | No
 
     ``reason`` names the highest of the three part scores. A part is null if the sale lacks what it needs.
     """
-    work = work or Workspace.fresh(spark, "sale_anomaly_scores")
+    work = Workspace.of_job(spark, "sale_anomaly_scores", work)
     scores = work.daily_table("sale_scores", SCORED_SALE)
 
     def learn_and_score(batch: DataFrame, batch_id: int) -> None:

@@ -26,7 +26,7 @@ def store_revenue_forecast(
     learning_days: int = 13,
 ) -> DataFrame:
     """Each store's forecast and actual revenue per hour of ``day``, learned from the days just before it."""
-    work = work or Workspace.fresh(spark, "store_revenue_forecast")
+    work = Workspace.of_job(spark, "store_revenue_forecast", work)
     target = date.fromisoformat(day)
     sales = booked_sales(read_table(spark, data_dir, "purchase_events"))
     hours = work.save("store_hour_patterns", _hourly_totals(sales, target, learning_days))

@@ -38,7 +38,7 @@ def item_recommendations(
     places: int = 10,
 ) -> DataFrame:
     """The ten new items that each buyer is most likely to buy next, learned from the earlier sales."""
-    work = work or Workspace.fresh(spark, "item_recommendations")
+    work = Workspace.of_job(spark, "item_recommendations", work)
     purchases = (
         read_table(spark, data_dir, "purchase_events")
         .where(F.col("user_id").isNotNull() & (F.col("appended_at") < F.lit(learn_before).cast("timestamp")))

@@ -18,7 +18,7 @@ def user_segments(spark: SparkSession, data_dir: str, work: Workspace | None = N
     The three habits are taken as logarithms and standardized, so that neither their units nor a few very
     large buyers decide the segments. Refunds and redeliveries do not count.
     """
-    work = work or Workspace.fresh(spark, "user_segments")
+    work = Workspace.of_job(spark, "user_segments", work)
     amount = F.col("total_amount")
     buyers = work.save(
         "buyer_habits",

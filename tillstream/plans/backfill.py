@@ -12,7 +12,7 @@ from tillstream.workspace import Workspace
 
 def store_revenue_backfill(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
     """Replace the table of revenue per store and minute, counting the sales that the live job saw too late."""
-    work = work or Workspace.fresh(spark, "store_revenue_backfill")
+    work = Workspace.of_job(spark, "store_revenue_backfill", work)
     sales = read_table(spark, data_dir, "purchase_events")
     untimed = with_event_time(sales).where(F.col("event_time").isNull())
     work.table("backfill_untimed_sales", schemas.SALE_RECORD).replace(untimed)

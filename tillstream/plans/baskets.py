@@ -60,7 +60,7 @@ def heavy_hitter_items(
     Estimates are too low by less than one ``counters``-th of all lines. The bar is lowered by as much, so no
     heavy item is missed.
     """
-    work = work or Workspace.fresh(spark, "heavy_hitter_items")
+    work = Workspace.of_job(spark, "heavy_hitter_items", work)
     lines = read_table(spark, data_dir, "purchase_events").select(_item_ids()).select(F.explode("item_ids"))
     counts = work.save("item_line_counts", frequent_values(lines, counters))
     total_lines = counts.where(F.col("value").isNull()).select("count").scalar()
@@ -85,7 +85,7 @@ def frequent_item_sets(
     A basket is a set, merged within each task first, so however often its transaction is resent it is no
     larger than the catalogue.
     """
-    work = work or Workspace.fresh(spark, "frequent_item_sets")
+    work = Workspace.of_job(spark, "frequent_item_sets", work)
     baskets = (
         read_table(spark, data_dir, "purchase_events")
         .where(has_transaction())

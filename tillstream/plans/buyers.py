@@ -41,7 +41,7 @@ def distinct_buyers_approx(spark: SparkSession, data_dir: str, work: Workspace |
     One HyperLogLog sketch per store and day is kept in the table ``buyer_sketches``. Every coarser figure is
     a merge of those, so other periods or regions need no second look at the sales.
     """
-    work = work or Workspace.fresh(spark, "distinct_buyers_approx")
+    work = Workspace.of_job(spark, "distinct_buyers_approx", work)
     sales = timed_sales(read_table(spark, data_dir, "purchase_events").dropna(subset=["store_id", "user_id"]))
     # The sketch would ignore an empty text, which is an id like any other, so it is given hashes.
     sketch = F.hll_sketch_agg(F.xxhash64("user_id"), SKETCH_BITS)

@@ -33,7 +33,7 @@ def schema_compatibility_audit(spark: SparkSession, data_dir: str, work: Workspa
     ``breaks_new_readers`` means that a reader on this version cannot read the one before, and
     ``breaks_old_readers`` the reverse. The real version table stays as it is.
     """
-    work = work or Workspace.fresh(spark, "schema_compatibility_audit")
+    work = Workspace.of_job(spark, "schema_compatibility_audit", work)
     registry = work.registry(data_dir)
     with work.scratch() as steps:
         trial = registry.copy_to(steps.table("trial_registry", registry.deployed.schema))

@@ -21,7 +21,7 @@ def store_revenue_corrections(
     Readers that keep a window's latest message then have the right figure without a full backfill. Each record
     counts once. A rerun publishes only the windows that got more late sales since.
     """
-    work = work or Workspace.fresh(spark, "store_revenue_corrections")
+    work = Workspace.of_job(spark, "store_revenue_corrections", work)
     is_late = F.coalesce(F.col("seconds_overdue") >= delay_seconds, F.lit(False))
     corrections = work.save(
         "corrections",

@@ -21,7 +21,7 @@ def schema_deploy(spark: SparkSession, data_dir: str, work: Workspace | None = N
     The first run starts from the given registry and later ones from the merged table, so a rerun finds that
     every schema exists and leaves the table as it is.
     """
-    work = work or Workspace.fresh(spark, "schema_deploy")
+    work = Workspace.of_job(spark, "schema_deploy", work)
     return deploy(read_table(spark, data_dir, "schema_deployments", spread=True), work.registry(data_dir), work)
 
 

@@ -26,7 +26,7 @@ def frame_schema_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frame_decode_evolved(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
     """Decode frames of all versions into one table in the newest shape, with defaults for older records."""
-    work = work or Workspace.fresh(spark, "frame_decode_evolved")
+    work = Workspace.of_job(spark, "frame_decode_evolved", work)
     subject = work.registry(data_dir).subject()
     reported = StructType.fromDDL(schemas.SALE).add("till_no", "integer", True, {"default": 0}).add("channel", "string")
     decoded = decode_frames(read_table(spark, data_dir, "sale_frames", spread=True), subject, subject.shape(reported))

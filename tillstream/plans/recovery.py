@@ -15,7 +15,7 @@ def event_time_recovery(spark: SparkSession, data_dir: str, work: Workspace | No
 
     ``time_source`` says where the time came from: ISO 8601 'text', an 'epoch' number, or else the 'log'.
     """
-    work = work or Workspace.fresh(spark, "event_time_recovery")
+    work = Workspace.of_job(spark, "event_time_recovery", work)
     replay = work.daily_table("retimed_sales", f"{schemas.SALE_RECORD}, time_source string, event_time timestamp")
     text = F.trim("timestamp")
     iso, epoch = iso_time(text), epoch_time(text)
@@ -36,7 +36,7 @@ def undelivered_sales_replay(spark: SparkSession, data_dir: str, work: Workspace
     A transaction is represented by its first accepted request. Both sides are cut down to one row per id
     before they meet, so an id that is resent very often burdens no task.
     """
-    work = work or Workspace.fresh(spark, "undelivered_sales_replay")
+    work = Workspace.of_job(spark, "undelivered_sales_replay", work)
     queue = work.log("replay_queue", f"{schemas.REQUEST_ENVELOPE}, {schemas.SALE}")
     request = F.struct(*queue.schema.names).dropFields("transaction_id")
     first = F.min_by(request, F.struct("received_at", "request_id"))

@@ -23,7 +23,7 @@ def warehouse_fail_fast(spark: SparkSession, data_dir: str, work: Workspace | No
     The halting records go to the table ``halting_errors``, with their bytes and error messages. They are
     found before anything is loaded, so partitions need not be read in order or by one task each.
     """
-    work = work or Workspace.fresh(spark, "warehouse_fail_fast")
+    work = Workspace.of_job(spark, "warehouse_fail_fast", work)
     records = _warehouse_records(spark, data_dir)
     error = F.struct(
         F.col("offset_no").alias("failed_offset"),
@@ -63,7 +63,7 @@ def warehouse_flush_batches(
     flush_seconds: float = 10.0,
 ) -> DataFrame:
     """Write every record with its load batch, which is flushed when full or old enough, and list the batches."""
-    work = work or Workspace.fresh(spark, "warehouse_flush_batches")
+    work = Workspace.of_job(spark, "warehouse_flush_batches", work)
     batched = with_flush_batch(_warehouse_records(spark, data_dir), max_records, flush_seconds)
     stored = work.save("load_batches", batched.withColumn("value_bytes", F.zeroifnull(F.length("msg_value"))))
     return stored.groupBy(*_PARTITION, "first_offset").agg(

@@ -11,7 +11,7 @@ from tillstream.workspace import Workspace
 
 def object_store_archive(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
     """Archive every sale record once, in one folder per day of arrival, and return the archive's inventory."""
-    work = work or Workspace.fresh(spark, "object_store_archive")
+    work = Workspace.of_job(spark, "object_store_archive", work)
     archive = sale_archive(work)
     work.for_each_batch("archive", stream_table(spark, data_dir, "purchase_events"), archive.append)
     return (

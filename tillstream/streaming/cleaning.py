@@ -15,7 +15,7 @@ from tillstream.workspace import Workspace
 
 def contract_enforce(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
     """Set aside the sales with a null at any depth, which the record contract forbids, and list them."""
-    work = work or Workspace.fresh(spark, "contract_enforce")
+    work = Workspace.of_job(spark, "contract_enforce", work)
     violations = F.nullif(null_fields(StructType.fromDDL(schemas.SALE)), F.lit(""))
     checked = stream_table(spark, data_dir, "purchase_events").withColumn("violations", violations)
     return _screen("contract_checked", checked, "violations", work).select(*schemas.RECORD_KEY, "violations")
@@ -27,7 +27,7 @@ def event_time_quarantine(spark: SparkSession, data_dir: str, work: Workspace |
     The first two would vanish from every window unnoticed. A time that is ahead by more than the allowed
     delay would drag the watermark along and close other stores' windows early.
     """
-    work = work or Workspace.fresh(spark, "event_time_quarantine")
+    work = Workspace.of_job(spark, "event_time_quarantine", work)
     reason = (
         F.when(F.col("timestamp").isNull(), "missing")
         .when(F.col("event_time").isNull(), "unreadable")
@@ -43,7 +43,7 @@ def sale_dedup_stream(spark: SparkSession, data_dir: str, work: Workspace | None
 
     Copies are equal in all six sale fields, so they share an event time however much later they are resent.
     """
-    work = work or Workspace.fresh(spark, "sale_dedup_stream")
+    work = Workspace.of_job(spark, "sale_dedup_stream", work)
     clean_sale = f"{schemas.SALE}, event_time timestamp, fingerprint binary"
     clean = work.daily_table("clean_sales", clean_sale, keys=["fingerprint"], time_column="event_time")
     quarantine = work.log("untimed_sales", schemas.SALE_RECORD)

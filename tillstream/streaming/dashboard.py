@@ -35,7 +35,7 @@ class Dashboard(NamedTuple):
 
 def revenue_alerts(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
     """Read the revenue topic from its start, and return an 'alert' or an 'error' row for every message."""
-    work = work or Workspace.fresh(spark, "revenue_alerts")
+    work = Workspace.of_job(spark, "revenue_alerts", work)
     dashboard = deliver_alerts(work.subscribe(data_dir, "revenue_messages", names.REVENUE_TOPIC, spread=True), work)
     alerts = dashboard.alerts.read().withColumn("status", F.lit("alert"))
     errors = dashboard.bad_messages.read().withColumn("status", F.lit("error"))
@@ -44,7 +44,7 @@ def revenue_alerts(spark: SparkSession, data_dir: str, work: Workspace | None =
 
 def revenue_alerts_resume(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
     """Take over from the dashboard group's committed offsets, and return only the alerts that it had not read."""
-    work = work or Workspace.fresh(spark, "revenue_alerts_resume")
+    work = Workspace.of_job(spark, "revenue_alerts_resume", work)
     records = stream_table(spark, data_dir, "revenue_messages", whole_backlog=True, spread=True)
     dashboard = resume_alerts(records, read_table(spark, data_dir, "offset_commits"), work)
     return dashboard.alerts.read().select(*schemas.RECORD_KEY, *FIELDS)

@@ -25,7 +25,7 @@ _REQUEST_PARTITION = -1
 
 def request_delivery_match(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
     """Match accepted submissions with the records that they became, and measure how long publishing took."""
-    work = work or Workspace.fresh(spark, "request_delivery_match")
+    work = Workspace.of_job(spark, "request_delivery_match", work)
     requests = accepted_sales(stream_table(spark, data_dir, "sale_requests", spread=True))
     return confirm_deliveries(requests, stream_table(spark, data_dir, "purchase_events"), work).read()
 

@@ -18,7 +18,7 @@ from tillstream.workspace import Workspace, cached
 
 def document_sink(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
     """Copy the sale topic into a collection of nested documents, one per record, and return them."""
-    work = work or Workspace.fresh(spark, "document_sink")
+    work = Workspace.of_job(spark, "document_sink", work)
     collection = folder_collection(work)
     frames = work.subscribe(data_dir, "sale_frames", names.SALE_TOPIC, spread=True)
     copy_documents(frames, work.registry(data_dir), collection, work)
@@ -27,7 +27,7 @@ def document_sink(spark: SparkSession, data_dir: str, work: Workspace | None = N
 
 def frame_dead_letters(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
     """Isolate the records of the sale topic that no reader can decode, with their reasons and bytes."""
-    work = work or Workspace.fresh(spark, "frame_dead_letters")
+    work = Workspace.of_job(spark, "frame_dead_letters", work)
     registry, letters = work.registry(data_dir), work.log("dead_frames", DEAD_FRAME)
 
     def isolate(frames: DataFrame, batch_id: int) -> None:

@@ -17,7 +17,7 @@ def sales_end_to_end(spark: SparkSession, data_dir: str, work: Workspace | None
     Nothing starts unless the sale schema is registered. Every stage keeps a position of its own, so a rerun
     in the same workspace keeps what exists and handles only new submissions.
     """
-    work = work or Workspace.fresh(spark, "sales_end_to_end")
+    work = Workspace.of_job(spark, "sales_end_to_end", work)
     registry = work.registry(data_dir)
     version = registry.subject().latest()
     sale_topic, revenue_topic = work.topic(names.SALE_TOPIC), work.topic(names.REVENUE_TOPIC)

@@ -34,7 +34,7 @@ _QUERY = "idle_revenue"
 
 def store_revenue_idle_close(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
     """Revenue per store and minute, with the windows that are open after five silent seconds closed too."""
-    work = work or Workspace.fresh(spark, "store_revenue_idle_close")
+    work = Workspace.of_job(spark, "store_revenue_idle_close", work)
     sales = stream_table(spark, data_dir, "purchase_events", whole_backlog=True)
     return revenue_closing_on_silence(sales, work).read()
 

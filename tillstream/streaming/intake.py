@@ -28,7 +28,7 @@ REFUSED_TOPICS = {MALFORMED: names.MALFORMED_TEXT_TOPIC, REJECTED: names.REJECTE
 
 def sale_intake(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
     """Route every submission to the accepted, malformed or rejected log, and return the answer to each."""
-    work = work or Workspace.fresh(spark, "sale_intake")
+    work = Workspace.of_job(spark, "sale_intake", work)
     accepted = work.log("accepted_requests", ACCEPTED_REQUEST)
     route_requests(conform(check_requests(request_stream(spark, data_dir))), accepted, work)
     answers = accepted.read()
@@ -39,7 +39,7 @@ def sale_intake(spark: SparkSession, data_dir: str, work: Workspace | None = Non
 
 def request_conform(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
     """Turn accepted submissions into a typed, nested table with exactly the fields of the record contract."""
-    work = work or Workspace.fresh(spark, "request_conform")
+    work = Workspace.of_job(spark, "request_conform", work)
     conformed = work.log("conformed_sales", f"request_id bigint, {schemas.SALE}")
     route_requests(conform(check_requests(request_stream(spark, data_dir))), conformed, work)
     return conformed.read()
@@ -47,7 +47,7 @@ def request_conform(spark: SparkSession, data_dir: str, work: Workspace | None =
 
 def sale_publish(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
     """Publish every accepted sale as a framed Avro record under the latest schema, and return the frames."""
-    work = work or Workspace.fresh(spark, "sale_publish")
+    work = Workspace.of_job(spark, "sale_publish", work)
     version = work.registry(data_dir).subject().latest()
     topic = publish_sales(request_stream(spark, data_dir), version, work)
     return topic.read().select(

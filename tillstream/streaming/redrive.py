@@ -19,7 +19,7 @@ def frame_json_redrive(spark: SparkSession, data_dir: str, work: Workspace | Non
     Every reader of the topic sets such values aside, so their revenue is otherwise lost. Returns the outcome
     for each value that begins like a JSON object, with its new frame if it got one.
     """
-    work = work or Workspace.fresh(spark, "frame_json_redrive")
+    work = Workspace.of_job(spark, "frame_json_redrive", work)
     version = work.registry(data_dir).subject().latest()
     topic, report = work.topic(names.SALE_TOPIC, writer="redrive"), work.log("redriven_frames", REDRIVE)
 

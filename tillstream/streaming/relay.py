@@ -75,7 +75,7 @@ def uppercase_relay(
     spark: SparkSession, data_dir: str, work: Workspace | None = None, settings: RelaySettings = RelaySettings()
 ) -> DataFrame:
     """Relay every line of the raw text topic in upper case, and return the lines with their source positions."""
-    work = work or Workspace.fresh(spark, "uppercase_relay")
+    work = Workspace.of_job(spark, "uppercase_relay", work)
     if work.brokers:
         start = "latest" if settings.skips_history else "earliest"
         records = KafkaTopic(spark, work.brokers, settings.source_topic, start, settings.group).stream()

@@ -29,7 +29,7 @@ def store_revenue_next_run(spark: SparkSession, data_dir: str, work: Workspace |
 
     Returns every closed window with the number of the run that closed it.
     """
-    work = work or Workspace.fresh(spark, "store_revenue_next_run")
+    work = Workspace.of_job(spark, "store_revenue_next_run", work)
     run_minute_revenue(stream_table(spark, data_dir, "purchase_events", whole_backlog=True), work)
     return closed_windows(work).read()
 

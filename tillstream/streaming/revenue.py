@@ -26,7 +26,7 @@ def store_revenue_stream(
     delay_seconds: int = DELAY_SECONDS,
 ) -> DataFrame:
     """Publish each store's revenue once per closed minute as JSON, and return what was published."""
-    work = work or Workspace.fresh(spark, "store_revenue_stream")
+    work = Workspace.of_job(spark, "store_revenue_stream", work)
     frames = work.subscribe(data_dir, "sale_frames", names.SALE_TOPIC, spread=True)
     return from_own_messages(publish_revenue(frames, work.registry(data_dir), work, length, delay_seconds).read())
 

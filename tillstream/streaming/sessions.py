@@ -12,7 +12,7 @@ from tillstream.workspace import Workspace
 
 def user_purchase_sessions(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
     """Append each buyer's shopping trips to a log as they end, after 30 minutes without a purchase."""
-    work = work or Workspace.fresh(spark, "user_purchase_sessions")
+    work = Workspace.of_job(spark, "user_purchase_sessions", work)
     sales = stream_table(spark, data_dir, "purchase_events", whole_backlog=True)
     return work.write_stream("purchase_sessions", purchase_sessions(sales)).read()
 

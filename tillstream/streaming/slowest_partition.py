@@ -23,7 +23,7 @@ def store_revenue_slowest_partition(
     spark: SparkSession, data_dir: str, work: Workspace | None = None, idle_seconds: int = IDLE_SECONDS
 ) -> DataFrame:
     """Revenue per store and minute, emitted only when every active partition has passed the minute."""
-    work = work or Workspace.fresh(spark, "store_revenue_slowest_partition")
+    work = Workspace.of_job(spark, "store_revenue_slowest_partition", work)
     records = stream_table(spark, data_dir, "purchase_events", whole_backlog=True)
     return revenue_behind_slowest_partition(records, work, idle_seconds).read()
 

@@ -16,7 +16,7 @@ def store_revenue_deduplicated(spark: SparkSession, data_dir: str, work: Workspa
     removed by an aggregation, which collapses them within each task; ``dropDuplicates`` on a stream would
     send all copies of a sale to a single task.
     """
-    work = work or Workspace.fresh(spark, "store_revenue_deduplicated")
+    work = Workspace.of_job(spark, "store_revenue_deduplicated", work)
     sales = with_watermark(timed_sales(_sale_stream(spark, data_dir, spread=True)))
     minute = F.window(CLOCK, "1 minute")
     distinct = sales.groupBy(minute, "store_id", "total_amount", sale_fingerprint().alias("sale")).count()
@@ -28,7 +28,7 @@ def store_revenue_deduplicated(spark: SparkSession, data_dir: str, work: Workspa
 
 def store_hourly_averages(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
     """Each store's number of sales, revenue and average sale per hour."""
-    work = work or Workspace.fresh(spark, "store_hourly_averages")
+    work = Workspace.of_job(spark, "store_hourly_averages", work)
     hours = _sales_and_revenue(_sale_stream(spark, data_dir), F.window(CLOCK, "1 hour"))
     averages = hours.withColumn("average_sale", F.col("revenue") / F.col("sale_count"))
     return work.write_stream("hourly_averages", averages).read()
@@ -36,7 +36,7 @@ def store_hourly_averages(spark: SparkSession, data_dir: str, work: Workspace |
 
 def store_revenue_sliding(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
     """Each store's sales and revenue over the last five minutes, refreshed every minute."""
-    work = work or Workspace.fresh(spark, "store_revenue_sliding")
+    work = Workspace.of_job(spark, "store_revenue_sliding", work)
     sliding = _sales_and_revenue(_sale_stream(spark, data_dir), F.window(CLOCK, "5 minutes", "1 minute"))
     return work.write_stream("sliding_revenue", sliding).read()
 

@@ -19,7 +19,7 @@ EMITTED_WINDOW = f"store_id string, window_end timestamp, first {_EMISSION}, las
 
 def store_revenue_late_upsert(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
     """Keep a table of minute revenue right by merging each day's arrivals into it, however late they are."""
-    work = work or Workspace.fresh(spark, "store_revenue_late_upsert")
+    work = Workspace.of_job(spark, "store_revenue_late_upsert", work)
     table = work.keyed_table("revised_revenue", REVISED_WINDOW, _merge_revisions)
 
     def upsert(sales: DataFrame, batch_id: int) -> None:
@@ -41,7 +41,7 @@ def transaction_upsert(spark: SparkSession, data_dir: str, work: Workspace | Non
     The latest record wins. A ledger of merged log positions keeps a redelivered record from being counted
     twice, even if it comes in a later batch.
     """
-    work = work or Workspace.fresh(spark, "transaction_upsert")
+    work = Workspace.of_job(spark, "transaction_upsert", work)
     table = work.keyed_table("transactions", TRANSACTION, _merge_transactions)
     merged_records = work.daily_table("merged_records", schemas.LOG_POSITION)
     quarantine = work.log("sales_without_transaction", schemas.SALE_RECORD)
@@ -62,7 +62,7 @@ def transaction_upsert(spark: SparkSession, data_dir: str, work: Workspace | Non
 
 def revenue_latest_upsert(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
     """Fold the revenue topic, where a resubmitted job emits windows again, into one total per window."""
-    work = work or Workspace.fresh(spark, "revenue_latest_upsert")
+    work = Workspace.of_job(spark, "revenue_latest_upsert", work)
     table = work.keyed_table("latest_revenue", EMITTED_WINDOW, _merge_emissions)
     quarantine = work.log("unusable_messages", f"{schemas.LOG_POSITION}, msg_value binary, error string")
 

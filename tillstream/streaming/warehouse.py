@@ -19,7 +19,7 @@ def warehouse_sink(
     spark: SparkSession, data_dir: str, work: Workspace | None = None, tolerate_errors: bool = True
 ) -> DataFrame:
     """Load each of the three topics into its own table, every record once, and return the loaded rows."""
-    work = work or Workspace.fresh(spark, "warehouse_sink")
+    work = Workspace.of_job(spark, "warehouse_sink", work)
     tables = folder_tables(work)
     load_warehouse(warehouse_topics(data_dir, work), tables, work, tolerate_errors)
     return tables.read().drop(DAY)
@@ -27,7 +27,7 @@ def warehouse_sink(
 
 def warehouse_dead_letters(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
     """Log the records that the warehouse cannot take, with their bytes and error context, and return them."""
-    work = work or Workspace.fresh(spark, "warehouse_dead_letters")
+    work = Workspace.of_job(spark, "warehouse_dead_letters", work)
     log = dead_letter_log(work)
     work.fan_out("warehouse_dead_letters", dead_letters(warehouse_topics(data_dir, work)), log.append)
     return log.read().select(

@@ -59,6 +59,17 @@ class Workspace:
         """An empty workspace in the cluster's shared folder."""
         return cls(spark, f"{shared_folder(spark).rstrip('/')}/tillstream/{job}-{uuid.uuid4().hex}")
 
+    @classmethod
+    def of_job(cls, spark: SparkSession, job: str, given: Workspace | None) -> Workspace:
+        """The ``given`` workspace, or else a fresh one. Another job's is refused, as its positions would skip input."""
+        if given is None:
+            return cls.fresh(spark, job)
+        owners = (given.folder / "job").create()
+        if others := set(owners.names()) - {job}:
+            raise ValueError(f"{given.path} is the workspace of {others.pop()}; give {job} one of its own")
+        (owners / job).create()
+        return given
+
     @property
     def folder(self) -> Folder:
         return Folder(self.spark, self.path)
