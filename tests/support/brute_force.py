@@ -339,6 +339,49 @@ def schema_deploy(data_dir):
     return [(*outcome, outcome[3] == latest[outcome[1]]) for outcome in outcomes]
 
 
+def _schema_changes(old: tuple | None, new: tuple | None, path: str):
+    """Compare two places of a schema recursively. Each is its type and whether it has a default, or None."""
+
+    def branches(place: tuple | None) -> dict:
+        specs = [] if place is None else place[0] if isinstance(place[0], list) else [place[0]]
+        return {spec if isinstance(spec, str) else spec.get("type", "invalid"): spec for spec in specs}
+
+    def inside(place: tuple | None) -> dict:
+        found = branches(place)
+        fields = found.get("record", {}).get("fields", [])
+        places = {f".{field['name']}": (field["type"], "default" in field) for field in fields}
+        return places | ({"[]": (found["array"]["items"], False)} if "array" in found else {})
+
+    def breaks(reader: tuple | None, writer: tuple | None) -> bool:
+        if reader is None or writer is None:
+            return reader is not None and not reader[1]
+        widths = ["int", "long", "float", "double"]
+        taken = {narrower for name in branches(reader) if name in widths for narrower in widths[: widths.index(name)]}
+        texts = {"string", "bytes"} if {"string", "bytes"} & branches(reader).keys() else set()
+        return bool(branches(writer).keys() - branches(reader).keys() - taken - texts)
+
+    old_type, new_type = ("|".join(sorted(branches(place))) or None for place in (old, new))
+    if old_type != new_type:
+        change = "added" if old is None else "removed" if new is None else "retyped"
+        yield path, change, old_type, new_type, breaks(new, old), breaks(old, new)
+    if branches(old).keys() & branches(new).keys():
+        for step in inside(old) | inside(new):
+            yield from _schema_changes(inside(old).get(step), inside(new).get(step), path + step)
+
+
+@answer
+def schema_compatibility_audit(data_dir):
+    submitted = {row["deployment_id"]: row["schema_text"] for row in load(data_dir, "schema_deployments")}
+    texts = {(row["subject"], row["version_no"]): row["schema_text"] for row in load(data_dir, "schema_registry")}
+    for deployment_id, subject, action, version_no, _ in schema_deploy(data_dir):
+        if action == "registered":
+            texts[subject, version_no] = submitted[deployment_id]
+    for (subject, version_no), text in texts.items():
+        if before := texts.get((subject, version_no - 1)):
+            for change in _schema_changes((json.loads(before), False), (json.loads(text), False), "$"):
+                yield subject, version_no, *change
+
+
 @answer
 def warehouse_flush_batches(data_dir, max_records=100, flush_seconds=10):
     batches = defaultdict(list)

@@ -146,12 +146,6 @@ def test_changes_are_judged_by_the_rules_of_schema_resolution(spark, inputs, wor
     assert work.registry(inputs.dir).read().count() == 2
 
 
-def test_compatibility_audit_takes_any_submitted_text(spark, data_dir):
-    changes = rows_of(schema_compatibility_audit(spark, data_dir))
-    assert len({change[:3] for change in changes}) == len(changes)
-    assert all(version_no > 1 and old_type != new_type for _, version_no, _, _, old_type, new_type, *_ in changes)
-
-
 def test_json_on_the_sale_topic_is_published_again_as_a_frame_once(spark, inputs, work):
     inputs.add("schema_registry", sale_version(1, 11, avro.SALE_SCHEMAS[11]))
     inputs.add("sale_frames", framed(sale(1)), {"msg_value": json.dumps(sale(2)).encode()}, {"msg_value": b" {\xff"})

@@ -4,6 +4,7 @@ import re
 from itertools import accumulate
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -96,6 +97,15 @@ def test_new_rows_are_compared_only_with_the_stored_rows_of_their_own_time(spark
     assert re.search(r"PartitionFilters: .*day", _plan(near, capsys))
 
 
+@pytest.mark.parametrize("row_group_size, is_shuffled", [(30_000, True), (300, False)])
+def test_file_is_spread_only_if_it_does_not_split(spark, recorded, tmp_path, capsys, row_group_size, is_shuffled):
+    requests = pq.read_table(recorded / "sf0.1" / "sale_requests.parquet")
+    pq.write_table(requests, tmp_path / "sale_requests.parquet", row_group_size)
+    rows = read_table(spark, str(tmp_path), "sale_requests", spread=True)
+    assert ("Exchange" in _plan(rows, capsys)) == (is_shuffled and spark.sparkContext.defaultParallelism > 2)
+    assert rows.count() == len(requests)
+
+
 def test_cluster_must_name_its_shared_folder(spark):
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

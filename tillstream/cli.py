@@ -15,10 +15,12 @@ from pyspark.sql.types import StructType
 from tillstream import names, schemas
 from tillstream.catalog import JOBS
 from tillstream.functions.avro_schema import record_schema_text
+from tillstream.functions.text import lenient_text
 from tillstream.plans.compaction import compact
 from tillstream.plans.deployment import deploy_text
 from tillstream.session import get_session
 from tillstream.sinks.connectors import mongodb_collection, snowflake_tables
+from tillstream.sinks.console import ConsoleSink
 from tillstream.sinks.files import Log
 from tillstream.sources.generator import generate_requests
 from tillstream.sources.tables import table_folder
@@ -116,6 +118,12 @@ def _send_lines(args: argparse.Namespace, work: Workspace) -> None:
         topic.append(messages, topic.log.next_batch_id())
 
 
+def _show_lines(args: argparse.Namespace, work: Workspace) -> None:
+    """Print what a job published to a text topic since it was last shown."""
+    console = ConsoleSink(lenient_text(F.col("msg_value")))
+    work.for_each_batch(f"shown-{args.topic}", work.topic(args.topic).stream(), console.append)
+
+
 def _deploy_schema(args: argparse.Namespace, work: Workspace) -> None:
     """Register a schema file, by default the record contract of a sale, unless its subject has it already."""
     contract = record_schema_text("PurchaseEvent", StructType.fromDDL(schemas.SALE))
@@ -182,6 +190,8 @@ def _parser() -> argparse.ArgumentParser:
     send.add_argument("path", help="text file or folder of text files")
     send.add_argument("--topic", default=names.RAW_TEXT_TOPIC)
 
+    command("show-lines", _show_lines, ["workspace"]).add_argument("--topic", default=names.RELAYED_TEXT_TOPIC)
+
     deploy = command("deploy-schema", _deploy_schema, both)
     deploy.add_argument("file", type=Path, nargs="?")
     deploy.add_argument("--subject", default=names.SALE_SUBJECT)

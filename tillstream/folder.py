@@ -46,18 +46,14 @@ class Folder:
         with closing(reader_class.open(self._file_system.getConf(), self._hadoop_path)) as reader:
             return len(reader.getRowGroups())
 
-    def hidden_child(self, purpose: str) -> Folder:
-        """A path inside the folder that nothing else uses and that readers skip."""
-        return self / f"_{purpose}-{uuid.uuid4().hex}"
-
     def rename_to(self, target: Folder) -> None:
         if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
     @contextmanager
     def scratch(self) -> Iterator[Folder]:
-        """A new folder for the length of the block. This is the only thing that the library ever deletes."""
-        made = self.hidden_child("scratch")
+        """A new folder that readers skip, for the length of the block. It is all that the library ever deletes."""
+        made = self / f"_scratch-{uuid.uuid4().hex}"
         try:
             yield (made / "rows").create()
         finally:

@@ -64,6 +64,7 @@ def recommend(purchases: DataFrame, work: Workspace, places: int = 10, groups: i
     ranking = work.save("group_rankings", _rankings(purchases, items, groups))
 
     buyer = F.col("user_id")
+    # Purchases are distinct, so even the id that all walk-in buyers share has at most one rank per item.
     bought = (
         salted_join(purchases, ranking, ["taste_group", "item_id"], buyer, item_salts)
         .groupBy("user_id", "taste_group")

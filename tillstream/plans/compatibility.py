@@ -25,6 +25,7 @@ PROMOTIONS = {
 }
 
 _VERSION = ["subject", "version_no"]
+_ROOT = "$"
 
 
 def schema_compatibility_audit(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
@@ -51,9 +52,11 @@ def field_changes(fields: DataFrame) -> DataFrame:
 
     pairs = side("old", 1).join(side("new", 0), [*_VERSION, "parent", "path"], "full")
     shared = pairs.where(F.arrays_overlap(old["types"], new["types"])).select(*_VERSION, F.col("path").alias("parent"))
+    different = pairs.where(~old["types"].eqNullSafe(new["types"]))
+    retyped_roots = different.where((F.col("path") == _ROOT) & old.isNotNull() & new.isNotNull())
     return (
-        pairs.where(~old["types"].eqNullSafe(new["types"]))
-        .join(shared, [*_VERSION, "parent"], "left_semi")
+        different.join(shared, [*_VERSION, "parent"], "left_semi")
+        .unionByName(retyped_roots)
         .select(
             *_VERSION,
             "path",
@@ -80,7 +83,7 @@ def _cannot_read(reader: Column, writer: Column) -> Column:
 
 def _fields(versions: DataFrame, work: Workspace) -> DataFrame:
     """Each version's fields at every depth: ``parent``, ``path``, the sorted ``types`` and ``has_default``."""
-    root = _node(F.lit("$"), strict_json.parse(F.col("schema_text")), F.lit(False))
+    root = _node(F.lit(_ROOT), strict_json.parse(F.col("schema_text")), F.lit(False))
     levels, nodes = [], versions.select(*_VERSION, F.lit("").alias("parent"), F.inline(F.array(root)))
     while not levels or not levels[-1].isEmpty():
         # A union is an array of types, and any other type counts as a union of one.

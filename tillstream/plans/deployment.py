@@ -88,7 +88,10 @@ def _register(distinct: DataFrame, registry: Registry, steps: Workspace) -> Data
 
 
 def _number(unknown: DataFrame, registry: DataFrame) -> DataFrame:
-    """Give new schemas their subject's next version numbers and the registry's next ids, in order."""
+    """Give new schemas their subject's next version numbers and the registry's next ids, in order.
+
+    Both are counted by minute of submission, so only one total per minute is ever ordered in a single task.
+    """
     placed = with_preceding_count(unknown, "earlier_in_subject", by_time(["subject"], *_ORDER))
     placed = with_preceding_count(placed, "earlier", by_time([], *_ORDER))
     last_id = registry.agg(F.zeroifnull(F.max("schema_id"))).scalar()

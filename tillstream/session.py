@@ -8,10 +8,16 @@ from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Results depend on these: till clocks are UTC, and a repeated JSON key counts with its last value.
+# Results depend on these, so they are always set.
 REQUIRED_SETTINGS = {
+    # Till clocks are UTC.
     "spark.sql.session.timeZone": "UTC",
+    # A repeated JSON key counts with its last value.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # The windows that a run's last sales close are emitted by that run.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "true",
+    # Of two watermarks, the one further behind counts.
+    "spark.sql.streaming.multipleWatermarkPolicy": "min",
 }
 
 # Only speed depends on these, so a value that the deployment has chosen is left alone.

@@ -19,9 +19,9 @@ class ParquetOutput:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def _commit(self, rows: DataFrame, name: str) -> None:
-        staged = self.folder.hidden_child("staged")
-        self._stored_columns(rows).write.parquet(staged.path)
-        staged.rename_to(self.folder / name)
+        with self.folder.scratch() as staged:
+            self._stored_columns(rows).write.mode("append").parquet(staged.path)
+            staged.rename_to(self.folder / name)
 
     def _stored_columns(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names)

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from tillstream import schemas
 from tillstream.folder import Folder
+from tillstream.progress import log_progress
 from tillstream.session import prepare, shared_folder
 from tillstream.sinks.daily import DailyTable
 from tillstream.sinks.files import Log, Table
@@ -150,9 +151,11 @@ class Workspace:
         return self.streams[-1]
 
     def await_streams(self) -> None:
-        """Wait until one of the live streams ends, and raise its error if it failed."""
+        """Log the live streams' progress until one of them ends, and raise its error if it failed."""
+        logged = [-1] * len(self.streams)
         while self.streams and all(stream.isActive for stream in self.streams):
-            time.sleep(0.2)
+            time.sleep(1)
+            logged = list(map(log_progress, self.streams, logged))
         for stream in self.streams:
             if error := stream.exception():
                 raise error
@@ -167,6 +170,7 @@ class Workspace:
             backlog.awaitTermination()
         finally:
             backlog.stop()
+        log_progress(backlog)
         return self.start_live(name, writer, self.interval_ms) if self.is_live else backlog
 
     def _checkpointed(self, name: str, writer: DataStreamWriter) -> DataStreamWriter:
