@@ -1,11 +1,24 @@
 """Every job with an exact result, against its SQL statement or a row-by-row answer in plain Python."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark import inheritable_thread_target
 
 from tests.support.expected import assert_right, has_exact_answer
 from tillstream.catalog import JOBS
 
 
+@pytest.fixture(scope="module")
+def runs(spark, data_dir, request):
+    """The selected jobs, run side by side. That saves time, and shows that jobs can share a session."""
+    tests = (item for item in request.session.items if item.module is request.module)
+    selected = dict.fromkeys(item.callspec.params["name"] for item in tests)
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(inheritable_thread_target(spark)(JOBS[name]), spark, data_dir) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if has_exact_answer(job)])
-def test_job_gives_the_exact_answer(spark, data_dir, name):
-    assert_right(JOBS[name], JOBS[name](spark, data_dir), data_dir)
+def test_job_gives_the_exact_answer(runs, data_dir, name):
+    assert_right(JOBS[name], runs[name].result(), data_dir)

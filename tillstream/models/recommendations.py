@@ -54,13 +54,15 @@ def recommend(purchases: DataFrame, work: Workspace, places: int = 10, groups: i
 
     The result is computed from intermediate tables in ``work``.
     """
-    purchases = work.save("purchases", purchases.select("user_id", "item_id").distinct())
+    # Stored side by side, a buyer's purchases collapse into one vector before each of the later shuffles.
+    by_buyer = purchases.select("user_id", "item_id").distinct().repartition("user_id").sortWithinPartitions("user_id")
+    purchases = work.save("purchases", by_buyer)
     items = work.save("item_buyers", purchases.groupBy("item_id").agg(F.count("*").alias("buyers")))
     item_salts = salts_by_weight(items, ["item_id"], "buyers")
 
-    tastes = work.save("buyer_tastes", _tastes(purchases, items, item_salts))
+    tastes = work.save("buyer_tastes", _tastes(purchases, items, item_salts, work))
     grouped = with_cluster(tastes, "taste_group", F.col("taste"), groups, max_iterations=10)
-    purchases = work.save("grouped_purchases", purchases.join(grouped.drop("taste"), "user_id"))
+    purchases = work.save("grouped_purchases", _join_buyers(purchases, grouped.drop("taste")))
     ranking = work.save("group_rankings", _rankings(purchases, items, groups))
 
     buyer = F.col("user_id")
@@ -77,7 +79,7 @@ def recommend(purchases: DataFrame, work: Workspace, places: int = 10, groups: i
     return named.select("user_id", (F.col("earlier") + 1).alias("place"), "item_id")
 
 
-def _tastes(purchases: DataFrame, items: DataFrame, item_salts: Column) -> DataFrame:
+def _tastes(purchases: DataFrame, items: DataFrame, item_salts: Column, work: Workspace) -> DataFrame:
     """Each buyer's direction, as the unit vector ``taste``."""
 
     def average(neighbours: DataFrame, key: str) -> DataFrame:
@@ -92,7 +94,7 @@ def _tastes(purchases: DataFrame, items: DataFrame, item_salts: Column) -> DataF
         for bit, axis in enumerate(_AXES)
     )
     first_tastes = of_buyers(items.selectExpr("item_id", *signs))
-    tastes = of_buyers(average(purchases.join(first_tastes, "user_id"), "item_id"))
+    tastes = of_buyers(work.save("item_tastes", average(_join_buyers(purchases, first_tastes), "item_id")))
     length = F.sqrt(F.aggregate("vector", F.lit(1e-300), lambda total, axis: total + axis * axis))
     return (
         tastes.select("user_id", F.array(*_AXES).alias("vector"))
@@ -101,6 +103,11 @@ def _tastes(purchases: DataFrame, items: DataFrame, item_salts: Column) -> DataF
     )
 
 
+def _join_buyers(purchases: DataFrame, buyers: DataFrame) -> DataFrame:
+    """Both sides grow with the sales, so neither is broadcast, however small it looks when compressed."""
+    return purchases.join(buyers.hint("merge"), "user_id")
+
+
 def _rankings(purchases: DataFrame, items: DataFrame, groups: int) -> DataFrame:
     """Each group's ``rank``, from 0, of every item: by the group's buyers, then by the chain's."""
     in_groups = purchases.groupBy("taste_group", "item_id").agg(F.count("*").alias("group_buyers"))

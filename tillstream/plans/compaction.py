@@ -32,12 +32,12 @@ def compact(
     def compact_day(name: str) -> None:
         _compact_day(archive, name, target_file_bytes)
 
-    before = work.save("inventory_before", _inventory(archive, "before"))
-    with ThreadPoolExecutor(days_at_once) as pool:
+    with work.scratch() as steps, ThreadPoolExecutor(days_at_once) as pool:
+        before = steps.save("inventory", _inventory(archive, "before"))
         list(pool.map(compact_day, archive.folder.names()))
-    report = before.join(_inventory(archive, "after"), "archive_date")
-    columns = ["archive_date", "rows_before", "rows_after", "files_before", "files_after"]
-    return work.save("compaction_report", report.select(*columns))
+        report = before.join(_inventory(archive, "after"), "archive_date")
+        columns = ["archive_date", "rows_before", "rows_after", "files_before", "files_after"]
+        return work.save("compaction_report", report.select(*columns))
 
 
 def _inventory(archive: DailyTable, when: str) -> DataFrame:

@@ -37,8 +37,8 @@ def warehouse_fail_fast(spark: SparkSession, data_dir: str, work: Workspace | No
 
     completes = F.col("failed_offset").isNull()
     tables = folder_tables(work)
-    placed = narrow_lookup(tables.unseen(records), halts, _PARTITION, F.col("offset_no"))
-    tables.insert(warehouse_rows(placed.where(completes | (F.col("offset_no") < F.col("failed_offset")))))
+    placed = narrow_lookup(records, halts, _PARTITION, F.col("offset_no"))
+    tables.append(warehouse_rows(placed.where(completes | (F.col("offset_no") < F.col("failed_offset")))))
 
     totals = records.groupBy(*_PARTITION).agg(F.count_distinct("offset_no").alias("total"))
     loaded = tables.read().groupBy(*_PARTITION).agg(F.count("*").alias("loaded"))
