@@ -14,11 +14,13 @@ from tillstream import names
 from tillstream.functions.avro_decode import decode
 from tillstream.functions.avro_encode import encode
 from tillstream.functions.avro_schema import parse_record_schema, spark_type
+from tillstream.operators.frames import DEAD_FRAME
 from tillstream.plans.compatibility import schema_compatibility_audit
 from tillstream.plans.deployment import deploy_text, schema_deploy
 from tillstream.streaming.documents import document_sink, folder_collection, frame_dead_letters
 from tillstream.streaming.intake import quarantine_logs, sale_publish
 from tillstream.streaming.redrive import frame_json_redrive
+from tillstream.streaming.revenue import store_revenue_stream
 
 
 def _record(**fields) -> dict:
@@ -113,6 +115,16 @@ def test_running_reader_learns_of_a_new_version_and_outlives_a_faulty_one(spark,
     assert rows_of(documents, "version_no", "store_id", "points") == [(1, "A", None), (3, "A", 40)]
 
 
+def test_amounts_of_any_number_type_count_and_those_of_other_types_are_set_aside(spark, inputs, work):
+    for schema_id, (kind, amount) in enumerate({"float": 1.0, "int": 2, "string": "four"}.items(), 1):
+        schema = _record(store_id="string", timestamp="string", total_amount=kind)
+        inputs.add("schema_registry", sale_version(schema_id, schema_id, schema))
+        bodies = (avro.write(schema, sale(seconds, amount)) for seconds in (0, 65))
+        inputs.add("sale_frames", *({"msg_value": schema_id.to_bytes(5, "big") + body} for body in bodies))
+    assert rows_of(store_revenue_stream(spark, inputs.dir, work), "total_revenue") == [(3.0,)]
+    assert rows_of(work.log("uncounted_frames", DEAD_FRAME).read(), "schema_id", "reason") == [(3, "bad_body")] * 2
+
+
 def test_deployment_keeps_ids_gives_new_ones_and_changes_nothing_on_a_rerun(spark, inputs, work):
     inputs.add("schema_registry", {"schema_id": 7, "subject": "a", "version_no": 4, "schema_text": '{"n": 1}'})
     texts = [("a", '{"n":1}'), ("b", "{}"), ("a", '{"n": 1e400}'), ("a", "{")]
@@ -125,6 +137,15 @@ def test_deployment_keeps_ids_gives_new_ones_and_changes_nothing_on_a_rerun(spar
     assert registry.deployed.version() == 1
 
 
+def test_ids_stay_unique_and_new_when_several_tasks_hand_them_out(spark, inputs, work, monkeypatch):
+    monkeypatch.setattr("tillstream.plans.deployment.SCHEMAS_PER_LANE", 10)
+    inputs.add("schema_registry", {"schema_id": 7, "subject": "a", "version_no": 1, "schema_text": "{}"})
+    inputs.add("schema_deployments", *({"subject": "a", "schema_text": f'{{"n": {n}}}'} for n in range(50)))
+    schema_deploy(spark, inputs.dir, work)
+    versions, ids = zip(*rows_of(work.registry(inputs.dir).read(), "version_no", "schema_id"))
+    assert versions == tuple(range(1, 52)) and len(set(ids)) == 51 and min(ids) == ids[0] == 7
+
+
 def test_changes_are_judged_by_the_rules_of_schema_resolution(spark, inputs, work):
     def basket(**fields) -> dict:
         return {"type": "array", "items": _record(**fields)}

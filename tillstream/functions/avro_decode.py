@@ -12,15 +12,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_type
 
-from tillstream.functions.avro_schema import AvroType
+from tillstream.functions.avro_schema import AvroType, can_read, spark_type
 
 
 def decode(body: Column, schema_id: Column, writers: dict[int, AvroType], shape: T.StructType) -> Column:
     """The record at the start of ``body``, written under ``writers[schema_id]``, as a struct of ``shape``.
 
     Fields are matched by name; those that the writer lacks take the ``default`` in their metadata, or null.
-    The result is null for an unknown id and for a body that does not begin with a complete, valid record.
+    The result is null for an unknown id, for a writer whose types do not fit ``shape``, and for a body that
+    does not begin with a complete, valid record.
     """
+    writers = {known_id: writer for known_id, writer in writers.items() if can_read(shape, spark_type(writer))}
 
     def decode_avro(bodies: pa.Array, ids: pa.Array) -> pa.Array:
         ids = ids.fill_null(-1).to_numpy()

@@ -62,6 +62,21 @@ def spark_type(schema: AvroType) -> T.DataType:
     return {**_SCALARS, "enum": T.StringType(), "fixed": T.BinaryType()}[schema.kind]
 
 
+def can_read(shape: T.DataType, written: T.DataType) -> bool:
+    """Whether every value of the ``written`` type can be brought into ``shape``. Fields are matched by name."""
+    match shape, written:
+        case T.StructType(), T.StructType():
+            shared = set(shape.names) & set(written.names)
+            return all(can_read(shape[name].dataType, written[name].dataType) for name in shared)
+        case T.ArrayType(), T.ArrayType():
+            return can_read(shape.elementType, written.elementType)
+        case T.MapType(), T.MapType():
+            return can_read(shape.valueType, written.valueType)
+        case (T.FractionalType(), T.NumericType()) | (T.LongType(), T.IntegerType()) | (T.BinaryType(), T.StringType()):
+            return True
+    return shape == written
+
+
 def record_schema_text(name: str, shape: T.StructType) -> str:
     """The schema file of a record of scalars, arrays and records in which every field is required."""
 

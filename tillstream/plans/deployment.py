@@ -1,6 +1,6 @@
 """Register submitted schemas in the version table, each only if its subject does not have it yet."""
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions import strict_json
@@ -11,6 +11,9 @@ from tillstream.sources.registry import Registry
 from tillstream.sources.tables import read_table
 from tillstream.workspace import Workspace
 
+# About as many new schemas as one task gives ids to.
+SCHEMAS_PER_LANE = 100_000
+
 _SCHEMA_KEY = ["subject", "fingerprint"]
 _ORDER = ["submitted_at", "deployment_id"]
 
@@ -77,8 +80,10 @@ def _distinct_schemas(texts: DataFrame) -> DataFrame:
 def _register(distinct: DataFrame, registry: Registry, steps: Workspace) -> DataFrame:
     """Store the unknown schemas. Returns the version of every schema, and the deployment that it was ``added_by``."""
     before, is_registered = registry.read(), F.col("version_no").isNotNull()
-    added = steps.save("added", _number(distinct.where(F.col("fingerprint").isNotNull() & ~is_registered), before))
-    if not registry.deployed.version() or not added.isEmpty():
+    unknown = distinct.where(F.col("fingerprint").isNotNull() & ~is_registered)
+    count = unknown.count()
+    added = steps.save("added", _with_ids(_with_versions(unknown, before), before, count // SCHEMAS_PER_LANE + 1))
+    if count or not registry.deployed.version():
         registry.deployed.replace(before.unionByName(added.select(*before.columns)))
     return (
         added.select(*_SCHEMA_KEY, "version_no", F.col("deployment_id").alias("added_by"))
@@ -87,22 +92,19 @@ def _register(distinct: DataFrame, registry: Registry, steps: Workspace) -> Data
     )
 
 
-def _number(unknown: DataFrame, registry: DataFrame) -> DataFrame:
-    """Give new schemas their subject's next version numbers and the registry's next ids, in order.
+def _with_versions(unknown: DataFrame, registry: DataFrame) -> DataFrame:
+    """Give new schemas their subject's next version numbers, in order of submission."""
+    placed = with_preceding_count(unknown, "earlier", by_time(["subject"], *_ORDER))
+    version_no = F.zeroifnull("latest_version") + F.col("earlier") + 1
+    return placed.join(_latest_versions(registry), "subject", "left").withColumn("version_no", version_no.cast("int"))
 
-    Both are counted by minute of submission, so only one total per minute is ever ordered in a single task.
-    """
-    placed = with_preceding_count(unknown, "earlier_in_subject", by_time(["subject"], *_ORDER))
-    placed = with_preceding_count(placed, "earlier", by_time([], *_ORDER))
+
+def _with_ids(unknown: DataFrame, registry: DataFrame, lanes: int) -> DataFrame:
+    """Give new schemas the registry's next ids. Lanes take turns, so ids are unique without one overall order."""
+    lane = F.pmod(F.hash("deployment_id"), F.lit(lanes))
+    turn = F.row_number().over(Window.partitionBy(lane).orderBy(*_ORDER)).cast("bigint")
     last_id = registry.agg(F.zeroifnull(F.max("schema_id"))).scalar()
-    version_no = F.zeroifnull("latest_version") + F.col("earlier_in_subject") + 1
-    return placed.join(_latest_versions(registry), "subject", "left").select(
-        *_SCHEMA_KEY,
-        "deployment_id",
-        "schema_text",
-        (last_id + F.col("earlier") + 1).alias("schema_id"),
-        version_no.cast("int").alias("version_no"),
-    )
+    return unknown.withColumn("step", turn * lanes - lane).withColumn("schema_id", last_id + F.col("step"))
 
 
 def _report(outcomes: DataFrame) -> DataFrame:
