@@ -16,11 +16,18 @@ _EVEN_SALTS = 64
 
 def narrow_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str], spread_by: Column) -> DataFrame:
     """Left join to a stored table with a few short columns per partition or schema. ``rows`` may be a stream."""
-    if lookup.offset(BROADCAST_ROWS).isEmpty():
+    if lookup.count() <= BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), keys, "left")
     return salted_join(rows, lookup.hint("merge"), keys, spread_by, F.lit(_EVEN_SALTS))
 
 
+def balanced_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str], spread_by: Column) -> DataFrame:
+    """Left join to a stored table of short rows that may be as long as ``rows``. Only hot keys are salted."""
+    if lookup.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), keys, "left")
+    return salted_join(rows, lookup, keys, spread_by, salts_by_weight(rows.groupBy(*keys).count(), keys, "count"))
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: list[str], spread_by: Column, salts: Column, how: str = "left"
 ) -> DataFrame:

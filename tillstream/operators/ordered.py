@@ -41,11 +41,16 @@ def with_preceding_max(rows: DataFrame, name: str, value: Column, ordering: Orde
 
 def with_preceding_count(rows: DataFrame, name: str, ordering: Ordering) -> DataFrame:
     """Add the number of the group's earlier rows."""
+    return with_preceding_sum(rows, name, F.lit(1), ordering)
+
+
+def with_preceding_sum(rows: DataFrame, name: str, value: Column, ordering: Ordering) -> DataFrame:
+    """Add the sum of ``value`` over the group's earlier rows; zero if there is none."""
 
     def add(in_chunk: Column, before_chunk: Column) -> Column:
         return F.zeroifnull(in_chunk) + F.zeroifnull(before_chunk)
 
-    return _with_preceding(rows, name, F.lit(1), ordering, F.sum, add)
+    return _with_preceding(rows, name, value, ordering, F.sum, add)
 
 
 def _with_preceding(
