@@ -41,14 +41,10 @@ class Census(NamedTuple):
         return int(max(0, *(-(-count // (capacity // size)) for size, count in homeless.items())))
 
     def in_slots(self, opened: int) -> "Census":
-        """The census after opening sequences and cutting the gaps into slots, as ``_slots`` does with the rows."""
-        sizes, gaps = np.arange(len(self.gaps)), self.gaps.copy()
+        """The census after opening sequences and repeating the large gaps, as ``_slots`` does with the rows."""
+        gaps = self.gaps.copy()
         gaps[-1] += opened
-        extra = np.maximum(sizes // self.longest - 1, 0)
-        slots = np.zeros_like(gaps)
-        np.add.at(slots, sizes - extra * self.longest, gaps)
-        slots[self.longest] += extra @ gaps
-        return Census(slots, self.pieces)
+        return Census(gaps * np.maximum(np.arange(len(gaps)) // self.longest, 1), self.pieces)
 
 
 def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
@@ -93,10 +89,9 @@ def _census(state: DataFrame, capacity: int) -> Census:
 
 
 def _slots(state: DataFrame, longest: int) -> DataFrame:
-    """Cut a gap that holds the longest piece several times into as many slots, so that it fills up in one pass."""
-    extra = F.greatest(F.floor(F.col("size") / longest).cast("int") - 1, F.lit(0))
-    size = F.when(F.col("slot") == 0, F.col("size") - extra * longest).otherwise(longest)
-    return state.withColumn("slot", F.explode(F.sequence(F.lit(0), extra))).select("kind", "id", size.alias("size"))
+    """Offer a gap that holds the longest piece several times that often, so that it fills up in one pass."""
+    slots = F.greatest(F.floor(F.col("size") / longest), F.lit(1))
+    return state.withColumn("slot", F.explode(F.sequence(F.lit(1), slots))).drop("slot")
 
 
 def _sweep(rows: DataFrame, census: Census) -> DataFrame:
@@ -119,13 +114,15 @@ def _sweep(rows: DataFrame, census: Census) -> DataFrame:
 
 
 def _update_gaps(swept: DataFrame, capacity: int) -> DataFrame:
-    """Give the matched pieces their offsets, and merge what is left of each sequence's slots into one gap."""
+    """Give the matched pieces their offsets, and each sequence one gap with what is left of it."""
     is_gap, size, sequence = F.col("kind") == _GAP, F.col("size"), F.col("sequence_id")
     # A piece without a sequence is a group of its own.
     in_order = Window.partitionBy(F.coalesce(sequence, -1 - F.col("id"))).orderBy("kind", size.desc(), "id")
-    balance = F.when(is_gap, size).otherwise(-size)
-    free_before = F.sum(balance).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    free_after = F.sum(balance).over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    taken = F.sum(F.when(is_gap, 0).otherwise(size))
+    free_before, free_after = (
+        F.first(size).over(in_order) - taken.over(in_order.rowsBetween(Window.unboundedPreceding, last))
+        for last in (-1, Window.unboundedFollowing)
+    )
     return (
         swept.withColumns({"free_before": free_before, "free_after": free_after})
         .where(~is_gap | F.col("free_before").isNull())
