@@ -8,21 +8,13 @@ import numpy as np
 
 
 def viterbi(emissions: np.ndarray, transitions: np.ndarray, pinned: np.ndarray) -> np.ndarray:
-    """The best label for each position, given ``emissions[position, label]`` and ``transitions[from, to]``.
-
-    A position whose label 0 leads by more than any pair of transitions could make up has that label on every best
-    path. Pinning these first leaves the result as it is, and cuts long texts into a few short chains.
-    """
-    most_to_gain = (transitions - transitions[:, :1]).max(axis=0) + (transitions - transitions[:1]).max(axis=1)
-    in_doubt = np.zeros(len(emissions), bool)
-    for label in range(1, len(transitions)):
-        in_doubt |= emissions[:, label] + most_to_gain[label] >= emissions[:, 0]
-    steps = _steps(in_doubt & ~pinned)
+    """The best label for each position, given ``emissions[position, label]`` and ``transitions[from, to]``."""
+    steps = _steps(_in_doubt(emissions, transitions) & ~pinned)
     best = []
     for at in steps:
         arriving = (best[-1][: len(at), :, None] + transitions).max(axis=1) if best else transitions[0]
         best.append(arriving + emissions[at])
-    labels = np.zeros(len(emissions), np.int8)
+    labels = np.zeros(len(emissions), np.int16)
     for at, scores in zip(reversed(steps), reversed(best)):
         labels[at] = (scores + transitions.T[labels[at + 1]]).argmax(axis=1)
     return labels
@@ -31,7 +23,7 @@ def viterbi(emissions: np.ndarray, transitions: np.ndarray, pinned: np.ndarray)
 def gradients(
     emissions: np.ndarray, transitions: np.ndarray, pinned: np.ndarray, labels: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The gradients of the labels' negative log-likelihood by emissions and by transitions: expected less seen counts."""
+    """The gradients of the negative log-likelihood by emissions and by transitions: expected less seen counts."""
     seen = np.eye(len(transitions))[labels]
     weights, moves = np.exp(emissions - emissions.max(axis=1, keepdims=True)), np.exp(transitions)
     weights[pinned] = seen[pinned]
@@ -47,6 +39,21 @@ def gradients(
     return expected - seen, leaving.T @ backward[1:] * moves - seen[:-1].T @ seen[1:]
 
 
+def _in_doubt(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """False where every best path has label 0. Pinning those positions cuts long texts into a few short chains.
+
+    A run of other labels is on a best path only if it scores at least as much as zeros would. What it can gain is
+    bounded position by position, and prefix sums give the best bound of any run through a position.
+    """
+    gain = np.full(len(emissions), -1e3)
+    for label in range(1, len(transitions)):
+        np.maximum(gain, emissions[:, label] - emissions[:, 0] + transitions[:, label].max(), out=gain)
+    gain -= transitions[0, 0]
+    total = np.cumsum(gain)
+    best_run = np.maximum.accumulate(total[::-1])[::-1] - np.minimum.accumulate(total - gain)
+    return best_run + transitions[:, 0].max() - transitions[0, 0] >= -1e-3
+
+
 def _normalized(rows: np.ndarray) -> np.ndarray:
     return rows / rows.sum(axis=1, keepdims=True)
 

@@ -4,6 +4,7 @@ Every name, number and key in it is made up from a format. The tagger sees only
 around them can be random letters; what matters is that they come in the shapes of prose, headlines and noise.
 """
 
+import base64
 import random
 import string
 
@@ -23,11 +24,16 @@ _PERSONAL = {
         "{Title}. |{Given_name} {Word}|",
         "{Greeting} |{Word} {Word}|",
         "{Greeting}: |{Word} {Word}|",
-        "{greeting} is |{Word} {Word}|",
+        "my name is |{Word} {Word}|",
         "|{Given_name} {Word}|",
         "|{Given_name} ^. {Word}|",
     ],
-    "address": ["|## {Word} {Street}|", "|#### {Word} {Street}|", "|### {Word} {Word} {Street}|", "|# {Word} {Street}|"],
+    "address": [
+        "|## {Word} {Street}|",
+        "|#### {Word} {Street}|",
+        "|### {Word} {Word} {Street}|",
+        "|# {Word} {Street}|",
+    ],
     "local_phone": [
         "|(###) ###-####|",
         "|###-###-####|",
@@ -51,31 +57,35 @@ _PERSONAL = {
         "{secret}: |{key}|",
         "{Secret} |{hex}|",
         "{Secret}: |{word}##{Word}|",
+        "|^^^^{base32}|",
+        "{word} |^^^^{base32}|",
+        "|{word}_{key}{key}|",
     ],
 }
 
 # Formats that resemble personal data and are not.
 _HARMLESS = """{Word} {Word} {Word}; {Word} {Word}, {Word} #.#; version #; ^^ ^^-^^ #.#; ####-##-##; ##/##/####; ##:##;
-    in ####; ####-####; (####); #,###,###; $##.##; ##%; #.#.#; ###; ######; ## {Word} ####; ### {word}; ## {Word} {Word};
-    # ## ### ## #; #.######; {word} = ##; {word} = "{word}"; {word} {hex}; {word}#; ^#; |; =; -; {title} {word};
-    {greeting} {word}; {Greeting} {word}; {given_name} {word}; {street}; {Street}; {Word}. {Street}.; {Word} {street};
-    {phone} {word}; {Phone} {word}; {account} {word}; {secret} {word}; {Secret} {Word}; {secret} = {word}"""
+    in ####; ####-####; (####); #,###,###; $##.##; ##%; #.#.#; ###; ######; ## {Word} ####; ### {word};
+    ## {Word} {Word}; # ## ### ## #; #.######; {word} = ##; {word} = "{word}"; {word} {hex}; {word}#; ^#; |; =; -;
+    {title} {word}; {greeting} {word}; {Greeting} {word}; {given_name} {word}; {street}; {Street}; {Word}. {Street}.;
+    {Word} {street}; {phone} {word}; {Phone} {word}; {account} {word}; {secret} {word}; {Secret} {Word};
+    {secret} = {word}"""
 
 
-def seed_examples(spark: SparkSession, count: int = 1500, seed: int = 0) -> DataFrame:
-    """``count`` short texts with the spans of personal data in them. A third have none."""
+def seed_examples(spark: SparkSession, count: int = 2400, seed: int = 0) -> DataFrame:
+    """``count`` short texts with the spans of personal data in them. Half have none."""
     return spark.createDataFrame(made_up_examples(count, seed), LABELLED_SCHEMA)
 
 
 def made_up_examples(count: int, seed: int) -> list[tuple[str, list[Span]]]:
     dice = random.Random(seed)
-    return [_example(dice, personal=number % 3 > 0) for number in range(count)]
+    return [_example(dice, personal=number % 2 == 0) for number in range(count)]
 
 
 def _example(dice: random.Random, personal: bool) -> tuple[str, list[Span]]:
     opening, closing = _filler(dice), dice.choice(["", "", "", ",", ".", ".", "!", ")"]) + " " + _filler(dice)
     if not personal:
-        return f"{opening} {_filler(dice)}{closing}", []
+        return f"{opening} {dice.choice([_filler, _filler, _monotony])(dice)}{closing}", []
     kind = dice.choice(list(_PERSONAL))
     before, value, after = (_fill(part, dice) for part in dice.choice(_PERSONAL[kind]).split("|"))
     before = f"{opening} {before}"
@@ -83,15 +93,26 @@ def _example(dice: random.Random, personal: bool) -> tuple[str, list[Span]]:
 
 
 def _filler(dice: random.Random) -> str:
-    """A few words, mostly as in a sentence, at times as in a headline or in noise."""
-    styles = dice.choice([[str.lower] * 4 + [str.title]] * 6 + [[str.title], [str.upper]])
-    marks = dice.choice([[""] * 6 + [",", "."]] * 4 + [list(string.punctuation)])
-    words = [dice.choice(styles)(_letters(dice)) + dice.choice(marks) for _ in range(dice.randint(0, 5))]
+    """A few words, mostly as in sentences, at times as in a headline, in very short sentences or in noise."""
+    styles = dice.choice([[str.lower] * 5 + [str.title]] * 6 + [[str.title], [str.upper]])
+    marks = dice.choice([[""] * 6 + [",", "."]] * 3 + [["", "."]])
+    noise = dice.choice([[""]] * 3 + [list(string.punctuation)])
+    words, mark = [], ""
+    for _ in range(dice.randint(0, 6)):
+        style, mark = str.title if mark == "." else dice.choice(styles), dice.choice(marks)
+        words.append(style(_letters(dice)) + mark + dice.choice(noise))
     if len(words) > 1 and dice.random() < 0.6:
         words.insert(dice.randrange(1, len(words)), _fill(dice.choice(_HARMLESS.split(";")).strip(), dice))
     return " ".join(words)
 
 
+def _monotony(dice: random.Random) -> str:
+    """Many words of one shape, as in a list or a table. They teach that a long run alone is no name or number."""
+    form = dice.choice(["{Word}", "{Word}", "^.", "^^^", "####", "#" * dice.randint(1, 5)])
+    mark = dice.choice(["", "", ".", ","])
+    return " ".join(_fill(form, dice) + mark for _ in range(dice.randint(6, 30)))
+
+
 def _letters(dice: random.Random) -> str:
     return "".join(dice.choices(string.ascii_lowercase, k=dice.randint(1, 9)))
 
@@ -100,14 +121,16 @@ def _fill(form: str, dice: random.Random) -> str:
     def value(name: str) -> str:
         if name == "hex":
             return "".join(dice.choices("0123456789abcdef", k=dice.choice([32, 40, 64])))
+        if name == "base32":
+            return base64.b32encode(dice.randbytes(10)).decode()
         if name == "key":
             alphabet = dice.choice([string.ascii_letters, string.ascii_uppercase]) + string.digits
             return "".join(dice.choices(alphabet, k=dice.randint(12, 48))) + dice.choice(string.digits)
         word = _letters(dice) + _letters(dice) if name.lower() == "word" else dice.choice(CUES[name.lower()])
         return word.capitalize() if name[0].isupper() else word
 
-    alphabets = {"#": string.digits, "^": string.ascii_uppercase}
-    return "".join(
-        "".join(dice.choice(alphabets.get(character, character)) for character in literal) + (value(name) if name else "")
-        for literal, name, _, _ in string.Formatter().parse(form)
-    )
+    alphabets, parts = {"#": string.digits, "^": string.ascii_uppercase}, []
+    for literal, name, _, _ in string.Formatter().parse(form):
+        parts += [dice.choice(alphabets.get(character, character)) for character in literal]
+        parts += [value(name)] if name else []
+    return "".join(parts)

@@ -13,14 +13,14 @@ from tillstream.llm.word_shapes import CONTEXT, WordReader, Words
 
 _OFFSETS = range(-CONTEXT, CONTEXT + 1)
 
-_STEPS = 100
+_STEPS = 80
 _STEP_SIZE = 0.3
 _PENALTY = 0.1
 
 
 @dataclass(frozen=True)
 class Tagger:
-    """Label 0 is ordinary text, and label ``n`` is ``kinds[n - 1]``.
+    """Label 0 is ordinary text. Label ``2n + 1`` begins a span of ``kinds[n]``, and ``2n + 2`` continues it.
 
     ``weights[offset, feature, label]`` scores a word's label by a feature of the word at an offset from it.
     """
@@ -34,14 +34,15 @@ class Tagger:
         """For each text, the runs of words that the best labelling gives one kind, without outer punctuation."""
         emissions = _emissions(self.weights, _indicators(words, self.features), words)
         labels = crf.viterbi(emissions, self.transitions, words.is_edge)
-        changes = np.flatnonzero(labels[1:] != labels[:-1]) + 1
+        kinds = (labels - 1) // 2
+        changes = np.flatnonzero((kinds[1:] != kinds[:-1]) | (labels[1:] % 2 == 1)) + 1
         found = [[] for _ in words.text_start]
         for first, last in zip(changes[:-1], changes[1:] - 1):
             if labels[first]:
                 text = np.searchsorted(words.text_start, words.start[first], side="right") - 1
                 start = words.start[first] + words.types[words.type_no[first]].core.start - words.text_start[text]
                 end = words.start[last] + words.types[words.type_no[last]].core.stop - words.text_start[text]
-                found[text].append(Span(self.kinds[labels[first] - 1], int(start), int(end)))
+                found[text].append(Span(self.kinds[kinds[first]], int(start), int(end)))
         return found
 
 
@@ -63,8 +64,8 @@ def fit_tagger(texts: list[str], marked: list[list[Span]]) -> Tagger:
     names = sorted({feature for word_type in words.types for feature in word_type.features()})
     features = {name: number for number, name in enumerate(names)}
     indicators, labels = _indicators(words, features), _labels(words, marked, kinds)
-    weights = _Adam((len(_OFFSETS), len(features), len(kinds) + 1))
-    transitions = _Adam((len(kinds) + 1, len(kinds) + 1))
+    weights = _Adam((len(_OFFSETS), len(features), 2 * len(kinds) + 1))
+    transitions = _Adam((2 * len(kinds) + 1,) * 2)
     for _ in range(_STEPS):
         emissions = _emissions(weights.value, indicators, words).astype(float)
         by_emission, by_transition = crf.gradients(emissions, transitions.value, words.is_edge, labels)
@@ -127,5 +128,7 @@ def _labels(words: Words, marked: list[list[Span]], kinds: list[str]) -> np.ndar
     for text_start, spans in zip(words.text_start, marked):
         for kind, start, end in spans:
             first = np.searchsorted(ends, text_start + start, side="right")
-            labels[first : np.searchsorted(words.start, text_start + end)] = kinds.index(kind) + 1
+            covered = labels[first : np.searchsorted(words.start, text_start + end)]
+            covered[:] = 2 * kinds.index(kind) + 2
+            covered[:1] -= 1
     return np.where(words.is_edge, 0, labels)

@@ -39,6 +39,9 @@ _PLANE = 0x10000
 _LONGEST_EXACT_SHAPE = 20
 _LONGEST_BRIEF_SHAPE = 7
 
+# From this length on, all mixtures of letters and digits have the same brief shape.
+_SHORTEST_CODE = 12
+
 
 class WordType(NamedTuple):
     shape: str
@@ -54,13 +57,17 @@ class WordType(NamedTuple):
         span = self.core
         before, core, after = self.shape[: span.start][-1:], self.shape[span], self.shape[span.stop :][:1]
         brief = re.sub(r"(.)\1++", r"\1", core)[:_LONGEST_BRIEF_SHAPE]
-        found = [f"brief {brief}", f"before {before}", f"after {after}"]
+        if len(core) >= _SHORTEST_CODE and "0" in core and core.lower().count("a") > 2:
+            brief = "code"
+        # A cue word shares no feature with other words, so that "Dr." teaches nothing about a full stop.
+        found = [f"{self.cue} as {brief}", f"{self.cue} before {before}", f"{self.cue} after {after}"]
         if self.cue:
-            found += [f"cue {self.cue}", f"cue {self.cue} as {brief}"]
+            found.append(self.cue)
         if digits := core.count("0"):
             alphabet = "".join(sorted(set(core)))
-            found += [f"digits {min(digits, 20)}", f"of {alphabet}, length {min(len(core) // 4, 8)}"]
-            found += [f"shape {core}"] if len(core) <= _LONGEST_EXACT_SHAPE and "a" not in core else []
+            found += [f"{brief} with {min(digits, 20)} digits", f"of {alphabet}, length {min(len(core) // 4, 8)}"]
+        if len(core) == 1 or (digits and len(core) <= _LONGEST_EXACT_SHAPE and "a" not in core):
+            found.append(f"shape {core}")
         return found
 
 
@@ -114,6 +121,8 @@ def _split(data: np.ndarray) -> tuple[np.ndarray, pa.Array]:
 
 
 def _cue_classes(joined: str) -> np.ndarray:
+    """A cue word that stands next to itself is noise, and announces nothing."""
     _, words = _split(np.frombuffer(joined.encode().lower(), np.uint8))
-    found = pc.index_in(pc.ascii_trim(words, string.punctuation), pa.array(list(_CUE_WORDS)))
-    return np.array([*_CUE_WORDS.values(), 0])[found.fill_null(-1).to_numpy()]
+    cue = pc.index_in(pc.ascii_trim(words, string.punctuation), pa.array(list(_CUE_WORDS))).fill_null(-1).to_numpy()
+    stutters = (cue == np.roll(cue, 1)) | (cue == np.roll(cue, -1))
+    return np.array([*_CUE_WORDS.values(), 0])[np.where(stutters, -1, cue)]
