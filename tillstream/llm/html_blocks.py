@@ -28,6 +28,9 @@ FURNITURE_NAMES = frozenset(
     sponsored subscribe""".split()
 )
 
+# Furniture that page layouts also wrap around everything, the article included.
+_WRAPPERS = frozenset({"form", "sidebar"})
+
 # A class such as "has-sidebar" or "tag-cookies" describes the content, and does not name the element.
 _DESCRIBING_PREFIXES = ("has-", "with-", "no-", "is-", "tag-", "category-")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -45,11 +48,12 @@ _IMPLIED_ENDS = {
 
 
 class Place(NamedTuple):
-    """What the enclosing elements say about a piece of text."""
+    """What the enclosing elements say about a piece of text. A ``wrapped`` article stands in a form or sidebar."""
 
     unseen: bool = False
-    furniture: bool = False
+    furniture: frozenset[str] = frozenset()
     article: bool = False
+    wrapped: bool = False
     heading: bool = False
     link: bool = False
 
@@ -78,9 +82,10 @@ class _BlockReader(HTMLParser):
         self._after_break = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag == "br":
+        is_shown = not self._open[-1][1].unseen
+        if is_shown and tag == "br":
             self._line_break()
-        if tag in BLOCK_TAGS:
+        if is_shown and tag in BLOCK_TAGS:
             self._end_block()
             self._close_to(self._depth({"p"}))
         if tag in _IMPLIED_ENDS:
@@ -91,9 +96,9 @@ class _BlockReader(HTMLParser):
             self._open.append((tag, _place_in(self._open[-1][1], tag, dict(attrs))))
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in BLOCK_TAGS:
-            self._end_block()
         self._close_to(self._depth({tag}))
+        if tag in BLOCK_TAGS and not self._open[-1][1].unseen:
+            self._end_block()
 
     def handle_data(self, data: str) -> None:
         place = self._open[-1][1]
@@ -147,12 +152,16 @@ def _place_in(parent: Place, tag: str, attrs: dict[str, str | None]) -> Place:
     hidden = "hidden" in attrs or attrs.get("aria-hidden") == "true" or "display:none" in style
     is_main = tag == "main" or role == "main" or attrs.get("itemprop") == "articleBody"
     names = _name_words(attrs) if attrs and tag not in {"html", "body", "code", *HEADING_TAGS} else set()
-    page_header = (tag == "header" or "header" in names) and not parent.article
-    furniture = tag in FURNITURE_TAGS or role in FURNITURE_ROLES or page_header or bool(names & FURNITURE_NAMES)
+    furniture = parent.furniture | (FURNITURE_TAGS & {tag}) | (FURNITURE_ROLES & {role}) | (FURNITURE_NAMES & names)
+    if not parent.article:
+        furniture |= {"header"} & {tag, *names}
+    is_article = is_main or "article" in (tag, role)
+    wrapped = is_article and bool(parent.furniture) and (is_main or furniture <= _WRAPPERS)
     return Place(
         unseen=parent.unseen or hidden or tag in UNSEEN_TAGS,
-        furniture=(parent.furniture or furniture) and not is_main,
-        article=parent.article or is_main or tag == "article" or role == "article",
+        furniture=frozenset() if wrapped or is_main else furniture,
+        article=parent.article or is_article,
+        wrapped=parent.wrapped or (wrapped and not is_main),
         heading=tag in HEADING_TAGS or (parent.heading and tag not in BLOCK_TAGS),
         link=parent.link or (tag == "a" and "href" in attrs),
     )

@@ -48,15 +48,16 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
+    """Look in the marked article, failing that in the whole page, and last in an article that furniture wraps."""
     blocks = blocks_of(html)
-    article = [block for block in blocks if block.place.article and not block.place.furniture]
-    blocks = article or blocks
-    labels = [classify(block, rules) for block in blocks]
-    if GOOD not in labels:
-        # A page of brief paragraphs has nothing better for its short blocks to lean on.
-        labels = [GOOD if label == NEAR_GOOD else label for label in labels]
-    labels = inherit_labels(labels, [block.place.heading for block in blocks], edge=GOOD if article else BAD)
-    return "\n".join(block.text for block, label in zip(blocks, labels) if label == GOOD)
+    page = [block for block in blocks if not block.place.wrapped]
+    articles = [block for block in blocks if block.place.article and not block.place.furniture]
+    good = (
+        _good_blocks([block for block in articles if not block.place.wrapped], rules, in_article=True)
+        or _good_blocks(page, rules, in_article=False)
+        or _good_blocks(articles, rules, in_article=True)
+    )
+    return "\n".join(block.text for block in good)
 
 
 def classify(block: Block, rules: BlockRules) -> str:
@@ -78,25 +79,30 @@ def classify(block: Block, rules: BlockRules) -> str:
     return SHORT if in_article else BAD
 
 
-def inherit_labels(labels: list[str], headings: list[bool], edge: str) -> list[str]:
-    """The second pass: settle each run of undecided blocks by the decided blocks, or the ``edge``, on its two sides.
+def inherit_labels(labels: list[str], headings: list[bool], in_article: bool) -> list[str]:
+    """The second pass: settle each run of undecided blocks by the decided blocks on its two sides.
 
-    A run between equal labels takes theirs. Between a good and a bad one, it is good from the good side as far as
-    its last near-good block, or back to a heading that stands above the good one.
+    The edge of an article counts as good, and that of a page as bad. A run between equal labels takes theirs. Between
+    a good and a bad one, it is good from the good side as far as its last near-good block, or back to a heading that
+    stands above the good one; in an article, all of it is.
     """
-    padded, settled = [edge, *labels, edge], list(labels)
+    edge = GOOD if in_article else BAD
+    padded, settled = [edge, *labels, edge], [GOOD if label == GOOD else BAD for label in labels]
     for undecided, places in groupby(range(len(labels)), key=lambda place: labels[place] in (NEAR_GOOD, SHORT)):
-        if not undecided:
-            continue
         run = list(places)
         before, after = padded[run[0]], padded[run[-1] + 2]
-        strong = [place for place in run if labels[place] == NEAR_GOOD or (headings[place] and after == GOOD)]
-        if GOOD in (before, after):
-            first = run[0] if before == GOOD else min(strong, default=run[-1] + 1)
-            last = run[-1] if after == GOOD else max(strong, default=run[0] - 1)
-        else:
-            first, last = 0, -1
-        for place in run:
-            trusted = edge == GOOD and (GOOD in (before, after) or labels[place] == NEAR_GOOD)
-            settled[place] = GOOD if trusted or first <= place <= last else BAD
+        if undecided and GOOD in (before, after):
+            strong = [place for place in run if labels[place] == NEAR_GOOD or (headings[place] and after == GOOD)]
+            start = run[0] if in_article or before == GOOD else min(strong, default=run[-1] + 1)
+            end = run[-1] + 1 if in_article or after == GOOD else max(strong, default=run[0] - 1) + 1
+            settled[start:end] = [GOOD] * (end - start)
     return settled
+
+
+def _good_blocks(blocks: list[Block], rules: BlockRules, in_article: bool) -> list[Block]:
+    labels = [classify(block, rules) for block in blocks]
+    if in_article or GOOD not in labels:
+        # Brief prose is good enough where the page vouches for it, or has nothing better.
+        labels = [GOOD if label == NEAR_GOOD else label for label in labels]
+    labels = inherit_labels(labels, [block.place.heading for block in blocks], in_article)
+    return [block for block, label in zip(blocks, labels) if label == GOOD]
