@@ -65,30 +65,31 @@ class PartVisitor:
             .when(kind == "image", self.visit_image(part))
             .when(kind == "audio", self.visit_audio(part))
             .when(kind == "document", self.visit_document(part))
-            .otherwise(self.attachment("attachment", F.lit(1)))
+            .otherwise(self.result("attachment", F.lit(1)))
         )
 
     def visit_text(self, part: Column) -> Column:
         """Tokens are estimated as one for each word and each other mark."""
         text = or_empty(part["text"])
-        tokens = F.regexp_count(text, F.lit(r"[\p{L}\p{M}\p{N}]+|\S")).cast("long")
-        return F.struct(F.lit(None).cast("string").alias("placeholder"), escape(text).alias("text"), tokens.alias("tokens"))
+        tokens = F.regexp_count(text, F.lit(r"[\p{L}\p{M}\p{N}]+|\S"))
+        return self.result(None, tokens, escape(text))
 
     def visit_image(self, part: Column) -> Column:
         sides = (_positive(part[side], self.default_image_pixels) for side in ("width", "height"))
         columns, rows = (F.ceil(side / self.patch_pixels) for side in sides)
-        return self.attachment("image", columns * rows)
+        return self.result("image", columns * rows)
 
     def visit_audio(self, part: Column) -> Column:
         duration = _positive(part["duration_ms"], self.default_audio_ms)
-        return self.attachment("audio", F.ceil(duration / self.audio_ms_per_token))
+        return self.result("audio", F.ceil(duration / self.audio_ms_per_token))
 
     def visit_document(self, part: Column) -> Column:
-        return self.attachment("document", _positive(part["pages"], 1) * self.tokens_per_page)
+        return self.result("document", _positive(part["pages"], 1) * self.tokens_per_page)
 
     @staticmethod
-    def attachment(placeholder: str, tokens: Column) -> Column:
-        return F.struct(F.lit(placeholder).alias("placeholder"), F.lit("").alias("text"), tokens.cast("long").alias("tokens"))
+    def result(placeholder: str | None, tokens: Column, text: Column | None = None) -> Column:
+        fields = F.struct(F.lit(placeholder), F.lit(text), tokens)
+        return fields.cast("struct<placeholder: string, text: string, tokens: long>")
 
 
 def format_conversations(

@@ -41,7 +41,8 @@ def component_roots(links: DataFrame) -> DataFrame:
         if not degrees.where(F.col("has_parent") & (F.col("degree") > 1)).count():
             return edges.withColumnRenamed("parent", "root")
         salts = salts_by_weight(degrees, ["centre"], "degree")
-        lifted = _with_least_parent(edges, "parent", salts).select("node", F.coalesce("least", "parent").alias("parent"))
+        grandparent = F.coalesce("least", "parent").alias("parent")
+        lifted = _with_least_parent(edges, "parent", salts).select("node", grandparent)
         edges = _with_least_parent(lifted, "node", salts).select(
             F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent")).alias("node"),
             F.col("least").alias("parent"),

@@ -75,7 +75,7 @@ def embedding_duplicates(
     alone = rows.where(~_can_link()).select("id", F.col("id").alias("first_id"), F.lit(0).alias("n_links"))
     every_row = stored(linked.select(*alone.columns).unionByName(alone))
 
-    to_copies = every_row.where(F.col("n_links") > 0).select(F.col("id").alias("node"), F.col("first_id").alias("other"))
+    to_copies = every_row.where(F.col("n_links") > 0).select("id", "first_id").toDF("node", "other")
     roots = component_roots(found.select("node", "other").unionByName(to_copies)).withColumnRenamed("node", "id")
     component = F.coalesce("root", "id")
     return balanced_lookup(every_row, roots, ["id"], F.col("first_id")).select(
@@ -127,7 +127,8 @@ def _in_cells(points: DataFrame, pivots: dict[tuple, np.ndarray], radius: float)
             for space, rows in by_space.items():
                 yield from _visits(batch.take(rows), shared.value.get(space), radius)
 
-    return points.mapInArrow(assign, StructType(points.schema.fields[:]).add("pivot", "long").add("is_resident", "boolean"))
+    member = StructType(list(points.schema)).add("pivot", "long").add("is_resident", "boolean")
+    return points.mapInArrow(assign, member)
 
 
 def _visits(points: pa.RecordBatch, pivots: np.ndarray | None, radius: float) -> Iterator[pa.RecordBatch]:
@@ -144,7 +145,7 @@ def _visits(points: pa.RecordBatch, pivots: np.ndarray | None, radius: float) ->
 
 
 def _join_tiles(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterator[pa.RecordBatch]:
-    """Rows with the ``links`` that tiles add to a ``point``, and rows with a link between ids ``node`` and ``other``."""
+    """Rows with the ``links`` that tiles add to a ``point``, and rows with a link between two ids."""
     for rows, bounds in whole_groups(batches, [*_CELL, "tile"]):
         point, first_id, copies, is_host, is_resident = (
             rows[name].to_numpy(zero_copy_only=False)
