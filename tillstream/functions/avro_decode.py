@@ -2,9 +2,12 @@
 
 Spark's own ``from_avro`` needs an extra package and takes one writer schema, while a topic mixes several.
 Here all records of one schema in an Arrow batch are read in step, field by field, with one numpy cursor per
-record, so no Python code runs per row.
+record, so no Python code runs per row. Fields that the reader does not want are checked but not built.
 """
 
+from collections import deque
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -13,6 +16,10 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_type
 
 from tillstream.functions.avro_schema import AvroType, can_read, spark_type
+from tillstream.functions.avro_skip import skipper, value_bounds
+
+# One step of all cursors costs about as much as walking past this many values one by one.
+_FEW_ARRAYS = 256
 
 
 def decode(body: Column, schema_id: Column, writers: dict[int, AvroType], shape: T.StructType) -> Column:
@@ -30,7 +37,7 @@ def decode(body: Column, schema_id: Column, writers: dict[int, AvroType], shape:
         for known_id in writers.keys() & np.unique(ids).tolist():
             rows = np.flatnonzero(ids == known_id)
             cursors = _Cursors.over(bodies.take(rows))
-            parts.append(_reshape(_read(writers[known_id], cursors), shape))
+            parts.append(_reshape(_read(writers[known_id], cursors, shape), shape))
             places[rows] = np.where(cursors.broken, 0, count + np.arange(len(rows)))
             count += len(rows)
         return pa.concat_arrays(parts).take(places)
@@ -95,20 +102,28 @@ class _Cursors:
         return value
 
 
-def _read(schema: AvroType, cursors: _Cursors) -> pa.Array:
-    """One value from each record."""
+def _read(schema: AvroType, cursors: _Cursors, shape: T.DataType | None) -> pa.Array:
+    """One value from each record. Whatever is not in ``shape`` is only checked, and may come back as null."""
     match schema.kind:
         case "record":
-            columns = [_read(kind, cursors) for kind in schema.fields.values()]
+            wanted = {field.name: field.dataType for field in shape or []}
+            columns = [_read(kind, cursors, wanted.get(name)) for name, kind in schema.fields.items()]
             return pa.StructArray.from_arrays(columns, list(schema.fields))
+        case "array" | "map" if shape is None:
+            deque(_array_values(schema.inner, cursors, None), maxlen=0)
+            return pa.nulls(len(cursors.at))
+        case "float" | "double" | "bytes" if shape is None:
+            cursors.skip({"float": 4, "double": 8}.get(schema.kind) or cursors.long())
+            return pa.nulls(len(cursors.at))
         case "array":
-            return pa.ListArray.from_arrays(*_read_blocks(schema.inner, cursors))
+            return pa.ListArray.from_arrays(*_read_arrays(schema.inner, cursors, shape.elementType))
         case "map":
-            offsets, entries = _read_blocks(schema.inner, cursors)
+            entry = T.StructType().add("key", shape.keyType).add("value", shape.valueType)
+            offsets, entries = _read_arrays(schema.inner, cursors, entry)
             return pa.MapArray.from_arrays(offsets, *entries.flatten())
         case "optional":
             present = cursors.within(cursors.long(), 0, 1) != schema.null_branch
-            values = cursors.on(np.flatnonzero(present), lambda some: _read(schema.inner, some))
+            values = cursors.on(np.flatnonzero(present), lambda some: _read(schema.inner, some, shape))
             return values.take(pa.array(np.cumsum(present) - 1, mask=~present))
         case "string":
             return _as_text(cursors.binary(cursors.long()), cursors)
@@ -129,22 +144,51 @@ def _read(schema: AvroType, cursors: _Cursors) -> pa.Array:
             return cursors.binary(schema.size)
 
 
-def _read_blocks(schema: AvroType, cursors: _Cursors) -> tuple[pa.Array, pa.Array]:
-    """List offsets and values of one array per record. Each pass reads the next value of all open arrays."""
+def _read_arrays(schema: AvroType, cursors: _Cursors, shape: T.DataType) -> tuple[pa.Array, pa.Array]:
+    """List offsets and values of one array per record."""
+    owners, values = zip(*_array_values(schema, cursors, shape))
+    owners = np.concatenate(owners)
+    offsets = np.append(0, np.cumsum(np.bincount(owners, minlength=len(cursors.at))))
+    return pa.array(offsets, pa.int32()), pa.concat_arrays(values).take(np.argsort(owners, kind="stable"))
+
+
+def _array_values(
+    schema: AvroType, cursors: _Cursors, shape: T.DataType | None
+) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    """The values of one array per record, in portions, each with the records that its values belong to.
+
+    While many arrays are open, each pass reads the next value of all. The last few are only walked, and all their
+    remaining values are then read in one pass. So a very long array costs no more passes than the common ones.
+    """
     rows = np.arange(len(cursors.at))
     left_in_block = np.zeros(len(rows), np.int64)
-    owners, values = [], []
-    while len(rows) or not values:
+    while len(rows) > _FEW_ARRAYS:
         between_blocks = rows[left_in_block[rows] == 0]
         if len(between_blocks):
             left_in_block[between_blocks] = cursors.on(between_blocks, _block_length)
         rows = rows[(left_in_block[rows] > 0) & ~cursors.broken[rows]]
-        values.append(cursors.on(rows, lambda some: _read(schema, some)))
-        owners.append(rows)
+        yield rows, cursors.on(rows, lambda some: _read(schema, some, shape))
         left_in_block[rows] -= 1
-    owners = np.concatenate(owners)
-    offsets = np.append(0, np.cumsum(np.bincount(owners, minlength=len(cursors.at))))
-    return pa.array(offsets, pa.int32()), pa.concat_arrays(values).take(np.argsort(owners, kind="stable"))
+    owners, rest = _remaining_values(schema, cursors, rows[~cursors.broken[rows]], left_in_block)
+    yield owners, _read(schema, rest, shape)
+    cursors.broken[owners[rest.broken]] = True
+
+
+def _remaining_values(
+    schema: AvroType, cursors: _Cursors, rows: np.ndarray, left_in_block: np.ndarray
+) -> tuple[np.ndarray, _Cursors]:
+    """Move the cursors of ``rows`` past their arrays. Returns the record of each value passed, and a cursor on it."""
+    data, skip, owners, bounds = memoryview(cursors.data), skipper(schema), [], []
+    for row in rows:
+        try:
+            found, end = value_bounds(data[: cursors.end[row]], int(cursors.at[row]), left_in_block[row], skip)
+        except IndexError:
+            cursors.broken[row] = True
+        else:
+            cursors.at[row] = end
+            owners += [row] * len(found)
+            bounds += found
+    return np.array(owners, np.int64), _Cursors(cursors.data, *np.array(bounds, np.int64).reshape(-1, 2).T)
 
 
 def _block_length(cursors: _Cursors) -> np.ndarray:
