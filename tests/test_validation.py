@@ -9,7 +9,7 @@ from tests.support import odd_tables
 from tests.support.brute_force import judge
 from tests.support.compare import plain, rows_of
 from tests.support.inputs import request, sale
-from tillstream.operators.validation import check_requests
+from tillstream.operators.validation import accepted_sales, check_requests
 from tillstream.streaming.intake import quarantine_logs, sale_intake
 
 GOOD = json.dumps(sale())
@@ -51,6 +51,14 @@ CASES = {
     "fractional quantity": (_with("quantity", "2.5"), "malformed", [("items[0].quantity", "type")]),
     "quantity beyond 32 bits": (_with("quantity", "2147483648"), "rejected", [("items[0].quantity", "range")]),
     "amount beyond 32 bits": (_with("total_amount", "3.5e38"), "rejected", [("total_amount", "range")]),
+    "very deep unknown value": (_with("note", '[{"a":' * 1100 + '"]["' + "} ]" * 1100), "accepted", []),
+    "very deep broken value": (_with("note", "[" * 1100 + "1 2" + "]" * 1100), "malformed", [("$", "not_json")]),
+    "very deep wrong bracket": (_with("note", "[" * 1100 + "{]" + "]" * 1100), "malformed", [("$", "not_json")]),
+    "very deep and unclosed": (_with("note", "[" * 1100 + "]" * 1099), "malformed", [("$", "not_json")]),
+    "very long unknown number": (_with("note", "9" * 1100), "accepted", []),
+    "very long unknown key": (_with("k" * 60_000, "1"), "accepted", []),
+    "very fine price": (_with("price", "1." + "3" * 1100), "accepted", []),
+    "very long quantity": (_with("quantity", "9" * 1100), "rejected", [("items[0].quantity", "range")]),
     "shape before range": (
         _with("total_amount", '1e39, "user_id": 1'),
         "malformed",
@@ -87,6 +95,14 @@ def test_randomly_damaged_bodies_are_judged_like_plain_python_does(spark):
         assert verdict == (outcome, sorted(faults)), body
 
 
+@pytest.mark.parametrize("zero", ["-0.0", "-0.00", "-0e0", "0.0", "-0"])
+def test_sign_of_zero_does_not_depend_on_the_rest_of_the_body(spark, zero):
+    plain_body = _with("total_amount", zero).replace('"A"', r'"\"-0.0"')
+    bodies = [(plain_body,), (plain_body.replace('"quantity": 1', '"quantity": "1"'),)]
+    sales = accepted_sales(spark.createDataFrame(bodies, "body string")).collect()
+    assert [(row.store_id, str(row.total_amount)) for row in sales] == [('"-0.0', str(float(json.loads(zero))))] * 2
+
+
 def test_refused_requests_go_to_two_logs_with_body_and_faults(spark, inputs, work):
     too_many = _with("quantity", "3000000000")
     inputs.add("sale_requests", request(sale(transaction_id="t")), {"body": "[]"}, {"body": too_many})

@@ -6,15 +6,21 @@ Spark's parsers stop after the first value and ignore what follows. So a text is
 its own hash is put at its very end, where the parser finds it only if all of the text was one value.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillstream.functions.columns import let, look_up
 
+WHITE_SPACE = " \t\r\n"
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
+# Spark's parser gives up at 1,000 levels, 1,000 digits in a number and 50,000 characters in a key. This is within all.
+_SAFE_SIZE = 900
+
 # JSON types by the first three letters of the type name that Spark gives a variant.
 _JSON_TYPES = {
     "STR": "string",
@@ -35,15 +41,52 @@ _STRICT_OPTIONS = {
 
 
 def parse(text: Column) -> Column:
-    """The variant of a text that is exactly one JSON value, else null."""
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    """The variant of a text that is exactly one JSON value, else null.
+
+    A long text that the parser refuses gets a second try, in a form that is within the parser's limits and valid
+    exactly if the text is. There a very long number is rounded to a double, a very long key becomes its digest, and
+    what lies hundreds of levels deep is checked but replaced by a stand-in.
+    """
+
+    def parse_sealed(seal: Column) -> Column:
+        sealed = F.concat(F.lit("["), _keeping_negative_zero(text), F.lit(","), seal.cast("string"), F.lit("]"))
+
+        def attempts(sealed: Column) -> Column:
+            reshaped = F.try_parse_json(_flattened(map_tokens(sealed, _shortened), seal))
+            second = F.when(F.octet_length(sealed) > _SAFE_SIZE, F.try_variant_get(reshaped, "$[0]", "variant"))
+            return F.coalesce(F.try_parse_json(sealed), second)
+
+        def unseal(array: Column) -> Column:
+            intact = F.try_variant_get(array, "$[1]", "bigint") == seal
+            return F.when(intact, F.try_variant_get(array, "$[0]", "variant"))
+
+        return let(let(sealed, attempts), unseal)
+
+    return let(F.xxhash64(text), parse_sealed)
+
+
+def canonical_text(value: Column) -> Column:
+    """A text that is the same for equal JSON values: keys sorted, no white space, and one spelling for each number."""
+
+    def respell(token: Column) -> Column:
+        sign, whole, fraction, power = (
+            F.regexp_extract(token, r"(-?)(\d+)\.?(\d*)E?(-?\d*)", group) for group in range(1, 5)
+        )
+        digits = F.rtrim(F.concat(whole, fraction), F.lit("0"))
+        exponent = F.zeroifnull(power.try_cast("int")) + F.length(whole) - F.length(digits)
+        spelled = F.concat(sign, F.ltrim(digits, F.lit("0")), F.lit("e"), exponent.cast("string"))
+        return F.when(~spells_number(token), token).when(digits == "", "0").otherwise(spelled)
+
+    def respell_all(text: Column) -> Column:
+        return F.when(text.rlike(r"(?:^|[:,\[])-?\d"), map_tokens(text, respell)).otherwise(text)
+
+    return let(F.to_json(value), respell_all)
 
-    def unseal(array: Column) -> Column:
-        intact = F.try_variant_get(array, "$[1]", "bigint") == seal
-        return F.when(intact, F.try_variant_get(array, "$[0]", "variant"))
 
-    return let(F.try_parse_json(sealed), unseal)
+def map_tokens(text: Column, change: Callable[[Column], Column]) -> Column:
+    """Apply ``change`` to each key with its colon, each string, each number and each stretch between them."""
+    token = rf'(?s){_STRING}(?:[{WHITE_SPACE}]*+:)?|[-\d][-+.\deE]*+|[^-"\d]++|".*'
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(token), 0), change), "")
 
 
 def parse_typed(text: Column, schema: str) -> Column:
@@ -59,7 +102,7 @@ def parse_typed(text: Column, schema: str) -> Column:
         without_brace = F.substring(closed.cast("binary"), 1, F.octet_length(closed) - 1)
         return F.when(closed.endswith("}"), without_brace.cast("string"))
 
-    trimmed = F.when(text.endswith("}"), text).otherwise(F.rtrim(text, F.lit(" \t\r\n")))
+    trimmed = F.when(text.endswith("}"), text).otherwise(F.rtrim(text, F.lit(WHITE_SPACE)))
     sealed = F.concat(let(trimmed, reopen), F.lit(',"_seal":'), seal.cast("string"), F.lit("}"))
 
     def unseal(struct: Column) -> Column:
@@ -109,3 +152,54 @@ def number(value: Column) -> Column:
 
 def is_string(value: Column) -> Column:
     return F.schema_of_variant(value) == "STRING"
+
+
+def _keeping_negative_zero(text: Column) -> Column:
+    """A variant holds ``-0.0`` as a decimal, which has no sign. With an exponent it becomes a double, which has."""
+    zero = r"-0\.0++(?![\deE])"
+    up_to_zero = rf'\G(?:{_STRING}|[^-"]++|(?!(?<![eE]){zero})-)*+{zero}'
+    return F.when(text.contains("-0.0"), F.regexp_replace(text, up_to_zero, "$0e0")).otherwise(text)
+
+
+def _shortened(token: Column) -> Column:
+    rounded = F.replace(token.try_cast("double").cast("string"), F.lit("Infinity"), F.lit("1e999"))
+    key = F.when(token.startswith('"') & token.endswith(":"), F.try_parse_json(token).try_cast("string"))
+    return (
+        F.when(F.octet_length(token) <= _SAFE_SIZE, token)
+        .when(spells_number(token), rounded)
+        .when(F.length(key) > _SAFE_SIZE, F.format_string('"%s":', F.sha2(key, 256)))
+        .otherwise(token)
+    )
+
+
+def _flattened(array_text: Column, stand_in: Column) -> Column:
+    """An array of the given one, cut off below ``_SAFE_SIZE`` levels, and then of all that was cut off, cut likewise.
+
+    The text is split before each bracket. A bracket's level follows from its place among all brackets and among
+    those of its kind, and sorting by band of levels, then by place, moves the deep parts to the end.
+    """
+
+    def part(level: Column, piece: Column, step: int, text: Column) -> Column:
+        band = F.greatest(F.floor(level / _SAFE_SIZE), F.lit(0))
+        return F.struct(band.alias("band"), (2 * piece["place"] + step).alias("place"), text.alias("text"))
+
+    def opening(piece: Column, opened: Column) -> Column:
+        level = 2 * opened - piece["place"]
+        is_cut = (level > 0) & (level % _SAFE_SIZE == 0)
+        left_behind = part(level - 1, piece, 0, F.when(is_cut, F.format_string("[%d]", stand_in)))
+        return F.array(left_behind, part(level, piece, 1, F.concat_ws("", F.when(is_cut, ","), piece["text"])))
+
+    def closing(piece: Column, closed: Column) -> Column:
+        level, text = piece["place"] - 2 * closed - 1, piece["text"]
+        return F.array(part(level, piece, 0, text.substr(1, 1)), part(level - 1, piece, 1, F.substr(text, F.lit(2))))
+
+    def rearrange(pieces: Column) -> Column:
+        opened = F.transform(F.filter(pieces, lambda piece: piece["opens"]), opening)
+        closed = F.transform(F.filter(pieces, lambda piece: ~piece["opens"]), closing)
+        return F.concat_ws("", F.lit("["), F.sort_array(F.flatten(F.concat(opened, closed)))["text"], F.lit("]"))
+
+    def describe(text: Column, place: Column) -> Column:
+        return F.struct(place.alias("place"), text.alias("text"), text.substr(1, 1).isin("[", "{").alias("opens"))
+
+    from_bracket = rf'(?s)[\[\]{{}}](?:{_STRING}|[^"\[\]{{}}]++|".*)*+'
+    return let(F.transform(F.regexp_extract_all(array_text, F.lit(from_bracket), 0), describe), rearrange)
