@@ -39,8 +39,8 @@ def test_alerts_and_bad_messages_are_printed_once(spark, inputs, work, capsys):
     assert capsys.readouterr().out == ""
 
 
-def test_terminal_gets_the_newest_records_and_the_number_of_the_others(spark, inputs, capsys):
-    inputs.add("revenue_messages", *[{}] * 5)
-    records = read_table(spark, inputs.dir, "revenue_messages")
-    ConsoleSink(records["offset_no"], newest=2).append(records, 0)
-    assert capsys.readouterr().out.splitlines() == ["(3 older records are not shown)", "3", "4"]
+def test_terminal_gets_every_record_in_order(spark, inputs, capsys):
+    inputs.add("revenue_messages", *[{}] * 250)
+    records = read_table(spark, inputs.dir, "revenue_messages").repartition(3)
+    ConsoleSink(records["offset_no"]).append(records, 0)
+    assert capsys.readouterr().out.splitlines() == list(map(str, range(250)))

@@ -3,21 +3,16 @@
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tillstream import schemas
 
 
 @dataclass(frozen=True)
 class ConsoleSink:
-    """Prints the ``text`` of each batch's newest records, and how many older ones are left to the log."""
+    """Prints the ``text`` of every record in order of arrival, fetching one partition at a time."""
 
     text: Column
-    newest: int = 100
 
     def append(self, records: DataFrame, batch_id: int) -> None:
-        shown = records.orderBy(*map(F.desc, schemas.ARRIVAL_ORDER)).select(self.text).take(self.newest)
-        if len(shown) == self.newest and (older := records.count() - self.newest):
-            print(f"({older} older records are not shown)")
-        for (text,) in reversed(shown):
+        for (text,) in records.orderBy(*schemas.ARRIVAL_ORDER).select(self.text).toLocalIterator():
             print(text, flush=True)
