@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import rows_of
-from tillstream import names
+from tests.support.inputs import load
+from tillstream import Workspace, names
 from tillstream.sources.tables import stream_table
 from tillstream.streaming.relay import RelaySettings, relay, relay_lines, uppercase_relay
 
@@ -24,6 +25,28 @@ def test_start_position_matters_only_until_a_position_is_saved(spark, inputs, wo
     assert rows_of(lines, "message") == [(line,) for line in relayed]
 
 
+def test_stop_right_after_skipping_history_loses_nothing(spark, inputs, work):
+    def skip_and_stop(*arguments, skip=Workspace.for_each_batch):
+        skip(*arguments)
+        raise OSError("made-up crash")
+
+    inputs.add("text_messages", {"msg_value": b"old"})
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
+        patch.setattr(Workspace, "for_each_batch", skip_and_stop)
+        uppercase_relay(spark, inputs.dir, work, RelaySettings(start="latest"))
+    inputs.add("text_messages", {"msg_value": b"new"})
+    assert rows_of(uppercase_relay(spark, inputs.dir, work, RelaySettings(start="latest")), "message") == [("NEW",)]
+
+
+def test_lines_of_one_large_file_keep_their_order(spark, recorded, work):
+    data_dir = str(recorded / "sf0.1")
+    uppercase_relay(spark, data_dir, work)
+    source_offset = F.col("headers")["source_offset"].cast("bigint").alias("source_offset")
+    relayed = rows_of(work.topic(names.RELAYED_TEXT_TOPIC).read().select("partition_no", "offset_no", source_offset))
+    lines = (row for row in load(data_dir, "text_messages") if row["topic"] == names.RAW_TEXT_TOPIC)
+    assert [row[2] for row in relayed] == [row["offset_no"] for row in lines if row["msg_value"] is not None]
+
+
 def test_relay_takes_other_topics_and_transforms_and_drops_keys(spark, inputs, work):
     inputs.add("text_messages", {"topic": "in", "msg_key": b"k", "msg_value": b"abc"}, {"msg_value": b"elsewhere"})
     settings = RelaySettings(source_topic="in", sink_topic="out", parallelism=2)

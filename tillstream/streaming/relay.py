@@ -80,7 +80,7 @@ def uppercase_relay(
         start = "latest" if settings.skips_history else "earliest"
         records = KafkaTopic(spark, work.brokers, settings.source_topic, start, settings.group).stream()
     else:
-        records = stream_table(spark, data_dir, "text_messages", spread=True)
+        records = stream_table(spark, data_dir, "text_messages")
     return relayed_lines(relay(records, work, settings))
 
 
@@ -104,11 +104,10 @@ def relay(
     value = transform(lenient_text(F.col("msg_value"))).cast("string").cast("binary")
     messages = lines.select(value.alias("msg_value"), source_headers(**(labels or {})))
 
-    has_position = work.checkpoint(f"{query_name}.started")
-    if settings.skips_history and not has_position.exists():
-        # A file stream cannot start at its end. Passing over its backlog, unread, saves that position.
+    if settings.skips_history and not work.checkpoint(query_name).exists():
+        # A file stream cannot start at its end. Passing over its backlog, unread, saves that position. This happens
+        # at most once, so a stop half-way makes the restart relay some history rather than skip anything new.
         work.backlog_only().for_each_batch(query_name, messages, lambda batch, batch_id: None)
-    has_position.create()
     work.for_each_batch(query_name, messages, output.append)
     return output
 
