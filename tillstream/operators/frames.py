@@ -9,7 +9,7 @@ from tillstream.functions.avro_decode import decode
 from tillstream.functions.avro_encode import encode
 from tillstream.functions.columns import look_up, once
 from tillstream.operators.joins import narrow_lookup
-from tillstream.sources.registry import Subject, Version
+from tillstream.sources.registry import Registry, Subject, Version
 
 MAGIC = b"\x00"
 HEADER_BYTES = 5
@@ -22,6 +22,11 @@ def header_schema_id(frame: Column) -> Column:
     return F.when(has_header, F.conv(F.hex(F.substring(frame, 2, 4)), 16, 10).cast("bigint"))
 
 
+def sale_subject(frames: DataFrame, registry: Registry) -> Subject:
+    """The versions of the sale subject that a batch of frames needs."""
+    return registry.subject(frames.select(header_schema_id(F.col("msg_value")).alias("schema_id")))
+
+
 def sale_frame(version: Version) -> Column:
     """The frame of the sale in a row's six sale fields; null if it does not fit ``version``."""
     header = F.lit(MAGIC + version.schema_id.to_bytes(4, "big"))

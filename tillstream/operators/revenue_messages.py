@@ -14,8 +14,9 @@ _JSON_OPTIONS = {"timestampFormat": TIME_FORMAT, "ignoreNullFields": "false"}
 
 
 def to_messages(revenue: DataFrame) -> DataFrame:
-    """One ``msg_value`` per revenue row. JSON has no NaN or infinity, so those are written as strings."""
-    return revenue.select(F.to_json(F.struct(*FIELDS), _JSON_OPTIONS).cast("binary").alias("msg_value"))
+    """One ``msg_value`` per revenue row. JSON lacks NaN, which goes as a string, and infinity, which goes as 1e999."""
+    message = F.regexp_replace(F.to_json(F.struct(*FIELDS), _JSON_OPTIONS), r'"(-?)Infinity"}\z', r"$1\1e999}")
+    return revenue.select(message.cast("binary").alias("msg_value"))
 
 
 def from_own_messages(records: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstream import schemas
-from tillstream.operators.frames import HEADER_BYTES, decode_frames, header_schema_id, readable
+from tillstream.operators.frames import HEADER_BYTES, decode_frames, header_schema_id, readable, sale_subject
 from tillstream.sources.tables import read_table
 from tillstream.workspace import Workspace
 
@@ -27,7 +27,8 @@ def frame_schema_census(spark: SparkSession, data_dir: str) -> DataFrame:
 def frame_decode_evolved(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
     """Decode frames of all versions into one table in the newest shape, with defaults for older records."""
     work = Workspace.of_job(spark, "frame_decode_evolved", work)
-    subject = work.registry(data_dir).subject()
+    frames = read_table(spark, data_dir, "sale_frames", spread=True)
+    subject = sale_subject(frames, work.registry(data_dir))
     reported = StructType.fromDDL(schemas.SALE).add("till_no", "integer", True, {"default": 0}).add("channel", "string")
-    decoded = decode_frames(read_table(spark, data_dir, "sale_frames", spread=True), subject, subject.shape(reported))
+    decoded = decode_frames(frames, subject, subject.shape(reported))
     return work.save("decoded_sales", readable(decoded)).select(*schemas.RECORD_KEY, "version_no", *reported.names)

@@ -17,8 +17,8 @@ from tillstream.sources.tables import read_table, table_folder
 
 logger = logging.getLogger(__name__)
 
-# A subject's schemas are sent to every task, so their number is checked.
-MAX_VERSIONS = 10_000
+# Up to this many versions are fetched all, which saves a pass over the frames to learn which of them are in use.
+PREFETCHED_VERSIONS = 200
 
 
 @dataclass(frozen=True)
@@ -42,13 +42,21 @@ class Registry:
         table.replace(self.read())
         return Registry(self.data_dir, table)
 
-    def subject(self, name: str = names.SALE_SUBJECT) -> Subject:
+    def latest(self, name: str = names.SALE_SUBJECT) -> Version:
+        """The version that writers use. Raises ``LookupError`` if there is none."""
+        newest = _newest_first(self.read(), name).first()
+        if newest is None:
+            raise LookupError(f"no schema is registered for subject {name!r}")
+        return Version(*newest)
+
+    def subject(self, in_use: DataFrame, name: str = names.SALE_SUBJECT) -> Subject:
+        """The subject with its latest version and at least those whose ``schema_id`` is ``in_use``."""
         table = self.read()
-        newest_first = table.where(F.col("subject") == name).orderBy(F.desc("version_no"), F.desc("schema_id"))
-        rows = newest_first.take(MAX_VERSIONS + 1)
-        if len(rows) > MAX_VERSIONS:
-            raise ValueError(f"subject {name!r} has more than {MAX_VERSIONS} versions")
-        return Subject(name, tuple(Version(row.schema_id, row.version_no, row.schema_text) for row in rows), table)
+        rows = _newest_first(table, name).take(PREFETCHED_VERSIONS + 1)
+        if len(rows) > PREFETCHED_VERSIONS:
+            named = table.join(in_use.distinct(), "schema_id", "left_semi")
+            rows = dict.fromkeys([rows[0], *_newest_first(named, name).collect()])
+        return Subject(name, tuple(Version(*row) for row in rows), table)
 
 
 @dataclass(frozen=True)
@@ -64,18 +72,12 @@ class Version:
 
 @dataclass(frozen=True)
 class Subject:
-    """The versions of one subject, newest first, and the state of the version table that they came from."""
+    """Versions of one subject, newest first, and the state of the version table that they came from."""
 
     name: str
     versions: tuple[Version, ...]
     table: DataFrame
 
-    def latest(self) -> Version:
-        """The version that writers use. Raises ``LookupError`` if there is none."""
-        if not self.versions:
-            raise LookupError(f"no schema is registered for subject {self.name!r}")
-        return self.versions[0]
-
     @cached_property
     def writers(self) -> dict[int, AvroType]:
         """The schemas by id. Deployments are unchecked, and a faulty one must not stop the readers of the others."""
@@ -94,3 +96,8 @@ class Subject:
             for field in record:
                 fields.setdefault(field.name, field if fill_defaults else StructField(field.name, field.dataType))
         return StructType(list(fields.values()))
+
+
+def _newest_first(table: DataFrame, subject: str) -> DataFrame:
+    versions = table.where(F.col("subject") == subject).select("schema_id", "version_no", "schema_text")
+    return versions.orderBy(F.desc("version_no"), F.desc("schema_id"))

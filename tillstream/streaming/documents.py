@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstream import names, schemas
-from tillstream.operators.frames import DEAD_FRAME, decode_frames, readable, unreadable
+from tillstream.operators.frames import DEAD_FRAME, decode_frames, readable, sale_subject, unreadable
 from tillstream.sinks import Sink
 from tillstream.sinks.files import Collection
 from tillstream.sources.registry import Registry
@@ -31,7 +31,7 @@ def frame_dead_letters(spark: SparkSession, data_dir: str, work: Workspace | Non
     registry, letters = work.registry(data_dir), work.log("dead_frames", DEAD_FRAME)
 
     def isolate(frames: DataFrame, batch_id: int) -> None:
-        subject = registry.subject()
+        subject = sale_subject(frames, registry)
         # Only whether a frame decodes matters here, so the decoder returns its narrowest field.
         decoded = decode_frames(frames, subject, StructType.fromDDL("total_amount float"))
         letters.append(unreadable(decoded, subject), batch_id)
@@ -50,7 +50,7 @@ def copy_documents(frames: DataFrame, registry: Registry, collection: Sink, work
     bytes_if_unreadable = F.when(F.col("sale").isNull(), F.col("msg_value"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        subject = registry.subject()
+        subject = sale_subject(batch, registry)
         decoded = decode_frames(batch, subject, subject.shape(StructType.fromDDL(schemas.SALE), fill_defaults=False))
         with cached(decoded.withColumn("msg_value", bytes_if_unreadable)) as decoded:
             collection.append(readable(decoded), batch_id)

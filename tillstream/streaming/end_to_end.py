@@ -1,7 +1,6 @@
 """The whole sale path, from submissions to the dashboard."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillstream import names
 from tillstream.streaming.dashboard import deliver_alerts
@@ -19,14 +18,11 @@ def sales_end_to_end(spark: SparkSession, data_dir: str, work: Workspace | None
     """
     work = Workspace.of_job(spark, "sales_end_to_end", work)
     registry = work.registry(data_dir)
-    version = registry.subject().latest()
+    version = registry.latest()
     sale_topic, revenue_topic = work.topic(names.SALE_TOPIC), work.topic(names.REVENUE_TOPIC)
 
     publish_sales(request_stream(spark, data_dir), version, work)
     copy_documents(sale_topic.stream(), registry, folder_collection(work), work)
     publish_revenue(sale_topic.stream(), registry, work)
     dashboard = deliver_alerts(revenue_topic.stream(), work)
-
-    # A message spells its 32-bit total with the fewest digits that identify it; the cast restores it exactly.
-    total_revenue = F.col("total_revenue").cast("float").cast("double")
-    return dashboard.alerts.read().select("store_id", "window_end", total_revenue.alias("total_revenue"))
+    return dashboard.alerts.read().select("store_id", "window_end", "total_revenue")

@@ -48,7 +48,7 @@ def request_conform(spark: SparkSession, data_dir: str, work: Workspace | None =
 def sale_publish(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
     """Publish every accepted sale as a framed Avro record under the latest schema, and return the frames."""
     work = Workspace.of_job(spark, "sale_publish", work)
-    version = work.registry(data_dir).subject().latest()
+    version = work.registry(data_dir).latest()
     topic = publish_sales(request_stream(spark, data_dir), version, work)
     return topic.read().select(
         F.col("headers")["request_id"].cast("bigint").alias("request_id"),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream import names, schemas
+from tillstream.functions.strict_json import WHITE_SPACE
 from tillstream.functions.text import strict_text
 from tillstream.operators.frames import sale_frame
 from tillstream.operators.validation import FAULTS, check_requests, conform, is_accepted, reject
@@ -20,7 +21,7 @@ def frame_json_redrive(spark: SparkSession, data_dir: str, work: Workspace | Non
     for each value that begins like a JSON object, with its new frame if it got one.
     """
     work = Workspace.of_job(spark, "frame_json_redrive", work)
-    version = work.registry(data_dir).subject().latest()
+    version = work.registry(data_dir).latest()
     topic, report = work.topic(names.SALE_TOPIC, writer="redrive"), work.log("redriven_frames", REDRIVE)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -29,7 +30,7 @@ def frame_json_redrive(spark: SparkSession, data_dir: str, work: Workspace | Non
 
     bodies = (
         work.subscribe(data_dir, "sale_frames", names.SALE_TOPIC)
-        .where(F.ltrim(F.col("msg_value").cast("string")).startswith("{"))
+        .where(F.ltrim(F.col("msg_value").cast("string"), F.lit(WHITE_SPACE)).startswith("{"))
         .select(*schemas.ARRIVAL_ORDER, strict_text(F.col("msg_value")).alias("body"))
     )
     encoded = conform(check_requests(bodies)).withColumn("msg_value", F.when(is_accepted(), sale_frame(version)))

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from tillstream import names
 from tillstream.functions.times import strict_time
-from tillstream.operators.frames import DEAD_FRAME, decode_frames, unreadable
+from tillstream.operators.frames import DEAD_FRAME, decode_frames, sale_subject, unreadable
 from tillstream.operators.revenue_messages import from_own_messages, to_messages
 from tillstream.operators.windows import DELAY_SECONDS, tumbling_revenue, with_watermark
 from tillstream.sinks.files import Log
@@ -56,7 +56,7 @@ def _decode_amounts(frames: DataFrame, registry: Registry, work: Workspace) -> L
     counts = F.col("event_time").isNotNull()
 
     def split(batch: DataFrame, batch_id: int) -> None:
-        subject = registry.subject()
+        subject = sale_subject(batch, registry)
         decoded = (
             decode_frames(batch, subject, StructType.fromDDL(READER_SHAPE))
             .withColumn("event_time", strict_time(F.col("sale.timestamp")))
