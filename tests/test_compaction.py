@@ -1,6 +1,8 @@
 """Compaction of the archive."""
 
+import shutil
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import rows_of
 from tests.support.crashes import crash_after_writes
 from tests.support.inputs import at, sale
+from tillstream.folder import Folder
 from tillstream.plans.compaction import compact
 from tillstream.sinks.daily import DAY
 from tillstream.sources.tables import read_table
@@ -44,3 +47,26 @@ def test_crash_between_the_moves_loses_no_record_and_a_rerun_finishes(archive, w
     assert rows_of(archive.read().distinct()) == records
     assert rows_of(compact(archive, work), "files_after") == [(1,), (1,)]
     assert rows_of(archive.read()) == records
+
+
+def test_large_day_gets_as_many_files_as_its_size_calls_for(spark, inputs, work):
+    inputs.add("purchase_events", *(sale(seconds) for seconds in range(3000)))
+    table = sale_archive(work)
+    table.append(read_table(spark, inputs.dir, "purchase_events"))
+    target = table.folder.size() // 14 + 100
+    assert rows_of(compact(table, work, target), "rows_after", "files_after") == [(3000, 14)]
+
+
+def test_file_that_arrives_during_a_compaction_is_not_doubled(archive, inputs, work, monkeypatch):
+    inputs.add("text_messages", {"offset_no": 99})
+    arriving = [max(Path(inputs.dir, "text_messages.parquet").iterdir(), key=lambda file: file.stat().st_size)]
+
+    def list_and_arrive(folder: Folder, names=Folder.names) -> list[str]:
+        listed = names(folder)
+        if folder.path.endswith(str(MONDAY)) and arriving:
+            shutil.copy(arriving.pop(), folder.path)
+        return listed
+
+    monkeypatch.setattr(Folder, "names", list_and_arrive)
+    compact(archive, work)
+    assert rows_of(archive.read(), "offset_no") == [(0,), (1,), (2,), (99,)]

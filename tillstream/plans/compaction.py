@@ -19,13 +19,16 @@ from tillstream.workspace import Workspace
 
 TARGET_FILE_BYTES = 256 << 20
 
+_RENAMES_AT_ONCE = 16
+
 
 def compact(
     archive: DailyTable, work: Workspace, target_file_bytes: int = TARGET_FILE_BYTES, days_at_once: int = 8
 ) -> DataFrame:
     """Compact each day that changed since it was last compacted. Returns each day's rows and files before and after.
 
-    Each day is a Spark job of its own, with one shuffle, so finished days stay finished if a later one fails.
+    Each day is a Spark job of its own, so finished days stay finished if a later one fails. Copies collapse before
+    the records are dealt to the new files, so a record that was delivered very often fills no task.
     """
 
     @inheritable_thread_target(work.spark)
@@ -51,8 +54,9 @@ def _compact_day(archive: DailyTable, name: str, target_file_bytes: int) -> None
     old_files = day.names()
     if not old_files or _marker(day, old_files).exists():
         return
-    records = archive.without_copies(day.spark.read.schema(archive.schema).parquet(day.path))
-    files = records.coalesce(math.ceil(day.size() / target_file_bytes)).sortWithinPartitions(archive.time_column)
+    rows = day.spark.read.schema(archive.schema).parquet(*((day / file).path for file in old_files))
+    records = archive.without_copies(rows).repartition(math.ceil(day.size() / target_file_bytes), *archive.keys)
+    files = records.sortWithinPartitions(archive.time_column)
     with archive.folder.scratch() as staged:
         files.write.mode("append").parquet(staged.path)
         new_files = staged.names()
@@ -67,5 +71,5 @@ def _marker(day: Folder, files: list[str]) -> Folder:
 
 
 def _move(files: list[str], source: Folder, target: Folder) -> None:
-    for name in files:
-        (source / name).rename_to(target / name)
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(lambda name: (source / name).rename_to(target / name), files))

@@ -1,28 +1,34 @@
 """An insert-only table with one folder per day, which turns at-least-once input into exactly-once output."""
 
+import operator
 import random
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from tillstream import schemas
 from tillstream.folder import Folder
+from tillstream.functions.columns import floor_div
 from tillstream.functions.times import seconds
 from tillstream.sinks.files import ParquetOutput
 
 DAY = "day"
 
+# A batch's minutes are covered by this many time spans at most, which is few enough for a filter on the files.
+_SPANS = 32
+
 
 class DailyTable(ParquetOutput):
     """Holds each key once. Keys are never null, and copies of a row must agree in ``time_column``.
 
     The table is its own memory of what was seen: a batch is compared with the stored keys of its own days and
-    time span. Unlike deduplication under a watermark, that neither drops a late row nor forgets an old one.
+    minutes. Unlike deduplication under a watermark, that neither drops a late row nor forgets an old one.
 
     With ``split_by``, each value of that column gets a folder of days that can be read as a table by itself.
-    All of them are filled by one shuffle and one write.
+    All of them are filled by one write.
     """
 
     def __init__(
@@ -54,9 +60,10 @@ class DailyTable(ParquetOutput):
         return rows.dropDuplicates(self.keys[::-1])
 
     def insert(self, unseen: DataFrame) -> None:
-        """Add rows that came from ``unseen``."""
+        """Add rows that came from ``unseen``. Each day gets as few files as its size allows, sorted by time."""
         dated = unseen.select(*self.schema.names).withColumn(DAY, F.to_date(self.time_column))
-        writer = dated.write.mode("append").partitionBy(*self.levels)
+        by_day = _gathered(dated, self.levels).sortWithinPartitions(*self.levels, self.time_column)
+        writer = by_day.write.mode("append").partitionBy(*self.levels)
         # Under the default attempt id, this commit would also pick up task output that a crashed write left.
         writer.option("mapreduce.job.application.attempt.id", random.SystemRandom().randrange(1, 2**31))
         writer.parquet(self.folder.path)
@@ -67,16 +74,35 @@ class DailyTable(ParquetOutput):
         return self.folder.spark.read.schema(schema).parquet(self.folder.path).select(*schema.names)
 
     def near(self, rows: DataFrame, margin_seconds: int = 0) -> DataFrame:
-        """The stored rows in the days and the time span of ``rows``, widened by a margin of under a day."""
+        """The stored rows in the minutes of ``rows``, widened by a margin of under a day, and perhaps some more."""
         if not self.folder.names():
             return self.read().limit(0)
-        time = F.col(self.time_column)
-        earlier, later = time - seconds(margin_seconds), time + seconds(margin_seconds)
-        day_numbers = (F.collect_set(F.unix_date(F.to_date(each))) for each in (earlier, time, later))
-        bounds = F.unix_micros(F.min(earlier)), F.unix_micros(F.max(later))
-        days, first, last = rows.agg(F.array_distinct(F.concat(*day_numbers)), *bounds).first()
-        stored = self.read().where(F.unix_date(DAY).isin(days))
-        # Filters reach Parquet through the Julian calendar, which lacks some dates that a broken clock can send.
-        if days and first >= 0:
-            stored = stored.where(time.between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))))
-        return stored
+        time, minutes = F.col(self.time_column), F.col("minutes")
+        widened = time - seconds(margin_seconds), time, time + seconds(margin_seconds)
+        day_numbers = F.array_distinct(F.concat(*(F.collect_set(F.unix_date(F.to_date(each))) for each in widened)))
+        used = F.sort_array(F.collect_set(floor_div(F.unix_seconds(time), 60))).alias("minutes")
+        following = F.slice(minutes, 2, F.size(minutes))
+        gaps = F.transform(following, lambda after, place: F.array(minutes[place] - after, minutes[place], after))
+        days, first, last, widest_gaps = (
+            rows.agg(day_numbers.alias("days"), used)
+            .select("days", F.array_min(minutes), F.array_max(minutes), F.slice(F.sort_array(gaps), 1, _SPANS - 1))
+            .first()
+        )
+        edges = sorted([first, last, *(minute for gap in widest_gaps for minute in gap[1:])]) if days else []
+        spans = (
+            _within(time, 60 * start - margin_seconds, 60 * (end + 1) + margin_seconds)
+            for start, end in zip(edges[::2], edges[1::2])
+        )
+        return self.read().where(F.unix_date(DAY).isin(days) & reduce(operator.or_, spans, F.lit(False)))
+
+
+def _gathered(rows: DataFrame, folders: list[str]) -> DataFrame:
+    """Bring each folder's rows together. Only adaptive execution splits a large folder, so it is needed for this."""
+    is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+    return rows.hint("rebalance", *folders) if is_adaptive else rows
+
+
+def _within(time: Column, start: int, end: int) -> Column:
+    """Filters reach Parquet through the Julian calendar, which lacks some dates, so all before 1970 are one span."""
+    before_end = time < F.timestamp_seconds(F.lit(max(end, 0)))
+    return before_end if start < 0 else before_end & (time >= F.timestamp_seconds(F.lit(start)))
