@@ -5,17 +5,23 @@ import math
 import time
 from dataclasses import replace
 
-from tests.support.compare import rows_of
+import pytest
+from pyspark.sql import functions as F
+
+from tests.support import odd_tables
+from tests.support.compare import assert_same_rows, rows_of
+from tests.support.crashes import crash_after_writes
 from tests.support.inputs import at, framed, request, sale
 from tillstream import names
 from tillstream.operators.frames import DEAD_FRAME
 from tillstream.operators.revenue_messages import from_own_messages
-from tillstream.plans.corrections import store_revenue_corrections
+from tillstream.plans.backfill import store_revenue_backfill
 from tillstream.sources.tables import stream_table
+from tillstream.streaming.corrections import store_revenue_corrections
 from tillstream.streaming.dashboard import Dashboard
 from tillstream.streaming.end_to_end import sales_end_to_end
 from tillstream.streaming.idle import revenue_closing_on_silence
-from tillstream.streaming.restart import RunReport, closed_windows, run_minute_revenue
+from tillstream.streaming.restart import RunReport, closed_windows, run_minute_revenue, store_revenue_next_run
 from tillstream.streaming.revenue import store_revenue_stream
 from tillstream.streaming.sessions import user_purchase_sessions
 from tillstream.streaming.slowest_partition import store_revenue_slowest_partition
@@ -85,7 +91,9 @@ def test_lagging_partition_holds_its_windows_open_until_it_falls_idle(spark, inp
 
 
 def test_window_is_corrected_again_only_if_more_of_its_sales_come_late(spark, inputs, work):
-    inputs.add("purchase_events", sale(10, 1.0), sale(70), sale(20, 2.0), sale(30, 4.0, store_id=None))
+    inputs.add("purchase_events", sale(10, 1.0), sale(70))
+    assert store_revenue_corrections(spark, inputs.dir, work).isEmpty()
+    inputs.add("purchase_events", sale(20, 2.0, partition_no=1), sale(30, 4.0, store_id=None))
     store_revenue_corrections(spark, inputs.dir, work)
     inputs.add("purchase_events", sale(40, 8.0))
     corrections = store_revenue_corrections(spark, inputs.dir, work)
@@ -94,6 +102,35 @@ def test_window_is_corrected_again_only_if_more_of_its_sales_come_late(spark, in
     assert rows_of(published, "store_id", "total_revenue") == [(None, 4.0), ("A", 3.0), ("A", 11.0)]
 
 
+def test_live_totals_with_their_corrections_equal_the_backfill(spark, inputs, work):
+    odd_tables.fill(inputs, parts=[0, 1])
+    store_revenue_next_run(spark, inputs.dir, work)
+    odd_tables.fill(inputs, parts=[2])
+    assert store_revenue_corrections(spark, inputs.dir, work).count() > 50
+    live, corrected = closed_windows(work).read(), from_own_messages(work.topic(names.REVENUE_TOPIC).read())
+    latest = {row[:2]: row for row in rows_of(live.drop("run_no")) + rows_of(corrected)}
+    backfill = store_revenue_backfill(spark, inputs.dir)
+    assert_same_rows(backfill.where(F.col("window_end") <= str(max(end for _, end in latest))), latest.values())
+
+
+@pytest.mark.parametrize("writes", [1, 4])
+def test_crash_does_not_lose_the_count_of_late_sales(spark, inputs, work, writes):
+    inputs.add("purchase_events", sale(10), sale(70))
+    run_minute_revenue(_sales(spark, inputs), work)
+    inputs.add("purchase_events", sale(20), sale(200))
+    with crash_after_writes(writes):
+        run_minute_revenue(_sales(spark, inputs), work)
+    assert run_minute_revenue(_sales(spark, inputs), work) == RunReport(2, sale_rows=2, late_rows=1)
+
+
+def test_dashboard_shows_the_decimal_of_the_message_and_keeps_an_infinite_sum(spark, inputs):
+    inputs.register_sale_schemas()
+    sales = [sale(1, 3442.82), *[sale(2, 3e38, store_id="B"), sale(2, -3e38, store_id="C")] * 2, sale(65)]
+    inputs.add("sale_requests", *map(request, sales))
+    totals = rows_of(sales_end_to_end(spark, inputs.dir), "store_id", "total_revenue")
+    assert totals == [("A", 3442.82), ("B", math.inf), ("C", -math.inf)]
+
+
 def test_copy_that_arrives_in_a_later_run_counts_once(spark, inputs, work):
     inputs.add("purchase_events", sale(10, 1.0), sale(20, 2.0))
     store_revenue_deduplicated(spark, inputs.dir, work)

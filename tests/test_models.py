@@ -12,7 +12,7 @@ import pytest
 from tests.support.brute_force import event_time, records
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.crashes import crash_after_writes
-from tests.support.inputs import load, sale
+from tests.support.inputs import at, load, sale
 from tillstream.models.anomalies import sale_anomaly_scores
 from tillstream.models.forecast import store_revenue_forecast
 from tillstream.models.recommendations import item_recommendations
@@ -133,25 +133,41 @@ def test_sales_are_judged_by_what_their_own_store_and_buyer_did_before(spark, in
     chance = random.Random(5)
 
     def usual(shop: str, name: str = "history", **changes) -> dict:
-        amount = {"kiosk": 4, "jeweller": 900}[shop] * chance.uniform(0.7, 1.4)
+        amount = {"kiosk": 4, "jeweller": 900, "shipyard": 5e6}[shop] * chance.uniform(0.7, 1.4)
         return {**sale(chance.randrange(7200), amount, store_id=shop, user_id=shop, transaction_id=name), **changes}
 
-    inputs.add("purchase_events", *(usual(shop) for shop in ["kiosk", "jeweller"] * 2000))
-    with crash_after_writes(1):
+    inputs.add("purchase_events", *(usual(shop) for shop in ["kiosk", "jeweller", "shipyard"] * 2000))
+    with crash_after_writes(2):
         sale_anomaly_scores(spark, inputs.dir, work)
     # The unusual sales are made up for the test.
-    inputs.add(
-        "purchase_events",
+    next_day = [
         usual("jeweller", "ring", total_amount=900.0),
+        usual("shipyard", "yacht", total_amount=5e6),
         usual("kiosk", "ring at the kiosk", total_amount=900.0),
         usual("kiosk", "crates", items=[{"quantity": 500}]),
         usual("kiosk", "night", total_amount=4.0, timestamp="2025-03-11 03:00:00"),
+        usual("jeweller", "night at a new store", store_id="new", timestamp="2025-03-11 03:00:00"),
         usual("kiosk", "not a number", total_amount=math.nan),
-    )
+    ]
+    inputs.add("purchase_events", *({**each, "appended_at": at(86_400)} for each in next_day))
     scores = sale_anomaly_scores(spark, inputs.dir, work)
-    assert rows_of(scores.where("score > 3"), "transaction_id", "reason", "is_alert") == [
+    assert rows_of(scores.where("score > 3 or is_alert"), "transaction_id", "reason", "is_alert") == [
         ("crates", "basket", True),
-        ("night", "time", False),
-        ("not a number", "amount", True),
+        ("night", "time", True),
+        ("night at a new store", "time", False),
+        ("not a number", "not_finite", True),
         ("ring at the kiosk", "amount", True),
     ]
+
+
+def test_scores_do_not_depend_on_where_the_arrivals_are_cut(spark, recorded, inputs, work):
+    data_dir = str(recorded / "sf0.001")
+    sales = sorted(load(data_dir, "purchase_events"), key=lambda row: row["appended_at"])
+    for arriving in (sales[:450], sales[450:]):
+        inputs.add("purchase_events", *arriving)
+        in_two_runs = sale_anomaly_scores(spark, inputs.dir, work)
+    found, wanted = (
+        {row[:2]: row[2] for row in rows_of(scores, "partition_no", "offset_no", "score")}
+        for scores in (in_two_runs, sale_anomaly_scores(spark, data_dir))
+    )
+    assert found == pytest.approx(wanted)

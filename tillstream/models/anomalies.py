@@ -4,24 +4,24 @@ Amounts and basket sizes are compared as logarithms with a mean and a spread per
 time of day with the store's trading hours. Every profile starts from the chain's and moves away as evidence
 comes in, so a new store or a first-time buyer is judged by the chain. Scores read like standard deviations.
 
-A profile consists of sums only. So the stream learns as it goes, by adding each batch to the stored profiles,
-and a sale's own share can be taken out again before it is scored: no outlier makes itself look usual.
+A profile consists of sums only, kept per UTC date of arrival. A sale is judged by the dates before its own. So no
+outlier makes itself look usual, and a score depends neither on later sales nor on where batches are cut.
 """
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream import schemas
-from tillstream.operators.joins import salted_join, salts_by_weight
+from tillstream.functions.columns import is_finite, let
+from tillstream.operators.joins import narrow_lookup, salted_join, salts_by_weight
 from tillstream.operators.sales import with_event_time
 from tillstream.sinks.daily import DAY
 from tillstream.sources.tables import stream_table
-from tillstream.workspace import Workspace, cached
+from tillstream.workspace import Workspace
 
 ALERT_SCORE = 4.5
-MAX_SCORE = 20.0
 
 SCORED_SALE = (
     f"{schemas.LOG_POSITION}, transaction_id string, store_id string, user_id string, total_amount float, "
@@ -33,34 +33,47 @@ _SUMS = ["count", "sum", "squares"]
 _HOURS = [f"hour_{hour}" for hour in range(24)]
 # The chain's profile weighs as much as this many of a store's or a buyer's own sales.
 _PRIOR_SALES = 10
-# Measures above this logarithm, about a million, are scored but not learned from.
-_LARGEST_LEARNED = 14.0
 _LEAST_SPREAD = 0.1
 
 
 def sale_anomaly_scores(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
     """Learn what is usual for each store and buyer, and score every arriving sale on amount, basket and time.
 
-    ``reason`` names the highest of the three part scores. A part is null if the sale lacks what it needs.
+    ``reason`` names the highest of the three part scores. A part is null if the sale lacks what it needs, or if no
+    earlier date has taught anything about it. An amount that is NaN or infinite always alerts, as 'not_finite'.
     """
     work = Workspace.of_job(spark, "sale_anomaly_scores", work)
     scores = work.daily_table("sale_scores", SCORED_SALE)
+    owners = [("buyer", "user_id", _evidence()), ("store", "store_id", _evidence() | _hour_evidence())]
 
     def learn_and_score(batch: DataFrame, batch_id: int) -> None:
-        with cached(scores.unseen(batch)) as sales:
-            stores = _learn(sales, "store_id", _evidence() | _hour_evidence(), work, batch_id)
-            buyers = _learn(sales, "user_id", _evidence(), work, batch_id)
-            chain = _add_up([], stores.select(*_evidence())).first()
-            scores.insert(_score(sales, stores, buyers, chain))
-
-    work.for_each_batch("sale_scores", _measure(stream_table(spark, data_dir, "purchase_events")), learn_and_score)
+        with work.scratch() as steps:
+            sales, daily = steps.save("sales", scores.unseen(batch)), {}
+            for owner, key, evidence in owners:
+                daily[owner] = _learn(sales, key, evidence, work, batch_id)
+            for owner, key, _ in owners:
+                history = steps.save(owner, _before_each_date(daily[owner], [key], owner))
+                salts = salts_by_weight(history, [key, "date"], "sales")
+                sales = salted_join(sales, history.drop("sales"), [key, "date"], F.col("offset_no"), salts)
+            chain = _add_up([*_evidence(), *_HOURS], daily["store"].groupBy("date"))
+            history = steps.save("chain", _before_each_date(chain, [], "chain"))
+            scores.insert(_score(narrow_lookup(sales, history, ["date"], F.col("offset_no"))))
+
+    # Files are in no time order, so a date's history is complete only if the backlog is taken whole.
+    records = stream_table(spark, data_dir, "purchase_events", whole_backlog=True)
+    work.for_each_batch("sale_scores", _measure(records), learn_and_score)
     return scores.read().drop(DAY)
 
 
 def _measure(sales: DataFrame) -> DataFrame:
     """Replace basket and time by the measures. A refund is measured by its size, like the sale that it undoes."""
     units = F.aggregate("items.quantity", F.lit(0.0), lambda total, each: total + F.abs(F.zeroifnull(each) * 1.0))
-    measures = {"amount": F.log1p(F.abs("total_amount")), "basket": F.log1p(units), "hour": F.hour("event_time")}
+    measures = {
+        "amount": F.when(is_finite(F.col("total_amount")), F.log1p(F.abs("total_amount"))),
+        "basket": F.log1p(units),
+        "hour": F.hour("event_time"),
+        "date": F.to_date("appended_at"),
+    }
     return with_event_time(sales).withColumns(measures).drop("items", "timestamp", "event_time")
 
 
@@ -68,9 +81,8 @@ def _evidence() -> dict[str, Column]:
     """What one sale adds to the sums of a profile."""
     evidence = {"sales": F.lit(1.0)}
     for name in _MEASURES:
-        is_learned = F.col(name) <= _LARGEST_LEARNED
         for power, part in enumerate(_SUMS):
-            evidence[f"{name}_{part}"] = F.when(is_learned, F.col(name) ** power).otherwise(0.0)
+            evidence[f"{name}_{part}"] = F.zeroifnull(F.col(name) ** power)
     return evidence
 
 
@@ -79,55 +91,59 @@ def _hour_evidence() -> dict[str, Column]:
 
 
 def _learn(sales: DataFrame, key: str, evidence: dict[str, Column], work: Workspace, batch_id: int) -> DataFrame:
-    """Add a batch to the stored profiles by ``key``, and return them."""
-    shares = sales.select(key, *(value.alias(name) for name, value in evidence.items()))
-    profiles = work.keyed_table(f"profiles_by_{key}", shares.schema, partial(_add_up, [key]))
+    """Add a batch to the stored sums by ``key`` and date, and return them."""
+    shares = sales.select(key, "date", *(value.alias(name) for name, value in evidence.items()))
+    profiles = work.keyed_table(f"profiles_by_{key}", shares.schema, [key, "date"], partial(_add_up, list(evidence)))
     profiles.upsert(shares, batch_id)
     return profiles.read()
 
 
-def _add_up(keys: list[str], profiles: DataFrame) -> DataFrame:
-    return profiles.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in profiles.columns if name not in keys))
+def _add_up(sums: list[str], rows: GroupedData) -> DataFrame:
+    return rows.agg(*(F.sum(name).alias(name) for name in sums))
 
 
-def _score(sales: DataFrame, stores: DataFrame, buyers: DataFrame, chain: Row) -> DataFrame:
-    """Add the three part scores, their combined ``score``, its main ``reason`` and ``is_alert``."""
-    stores = stores.withColumn("hours", F.array(*_HOURS)).drop(*_HOURS)
-    for owner, key, profiles in [("store", "store_id", stores), ("buyer", "user_id", buyers)]:
-        lookup = profiles.select(key, F.struct("*").dropFields(key).alias(owner))
-        sales = salted_join(sales, lookup, [key], F.col("offset_no"), salts_by_weight(profiles, [key], "sales"))
-        found = {f"{name}_from_{owner}": _squared_distance(name, F.col(owner), chain) for name in _MEASURES}
-        if owner == "store":
-            found["time_score"] = _hour_rarity(F.col("store.hours"))
-        sales = sales.withColumns(found).drop(owner)
+def _before_each_date(daily: DataFrame, keys: list[str], owner: str) -> DataFrame:
+    """Each date's number of ``sales`` and, in a struct named ``owner``, the sums of all earlier dates."""
+    earlier = Window.partitionBy(*keys).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    sums = (F.sum(name).over(earlier).alias(name) for name in daily.columns if name not in (*keys, "date", "sales"))
+    return daily.select(*keys, "date", "sales", F.struct(*sums).alias(owner))
 
-    for name in _MEASURES:
-        distance = F.sqrt((F.col(f"{name}_from_store") + F.col(f"{name}_from_buyer")) / 2)
-        # Spark orders NaN above all numbers, so amounts that are not finite get the highest score.
-        sales = sales.withColumn(f"{name}_score", F.when(distance > MAX_SCORE, MAX_SCORE).otherwise(distance))
 
+def _score(sales: DataFrame) -> DataFrame:
+    """Add the three part scores, their combined ``score``, its main ``reason`` and ``is_alert``."""
+    distances = {name: (_squared_distance(name, "store") + _squared_distance(name, "buyer")) / 2 for name in _MEASURES}
+    scored = sales.withColumns({f"{name}_score": F.sqrt(distance) for name, distance in distances.items()})
     parts = {name: F.col(f"{name}_score") for name in [*_MEASURES, "time"]}
     highest = F.greatest(*(F.struct(part.alias("score"), F.lit(name).alias("name")) for name, part in parts.items()))
     score = F.sqrt(sum(F.zeroifnull(part) ** 2 for part in parts.values()))
-    reason = F.when(highest["score"].isNotNull(), highest["name"])
-    return sales.withColumns({"score": score, "reason": reason, "is_alert": score >= ALERT_SCORE})
+    not_finite = is_finite(F.col("total_amount")).eqNullSafe(False)
+    reason = F.when(not_finite, "not_finite").when(highest["score"].isNotNull(), highest["name"])
+    verdict = {"score": score, "reason": reason, "is_alert": not_finite | (score >= ALERT_SCORE)}
+    return scored.withColumn("time_score", _hour_rarity()).withColumns(verdict)
 
 
-def _squared_distance(name: str, profile: Column, chain: Row) -> Column:
-    """How many variances a measure lies from the mean of the profile's other sales."""
-    chain_count = chain[f"{name}_count"] or 1.0
-    own_share = _evidence()
+def _squared_distance(name: str, owner: str) -> Column:
+    """How many variances a measure lies from the mean of the owner's earlier sales."""
 
-    def others(part: str) -> Column:
-        prior = _PRIOR_SALES * (chain[part] or 0.0) / chain_count
-        return F.zeroifnull(profile[part] - own_share[part]) + prior
+    def with_prior(part: str) -> Column:
+        prior = _PRIOR_SALES * F.try_divide(f"chain.{name}_{part}", f"chain.{name}_count")
+        return F.zeroifnull(f"{owner}.{name}_{part}") + prior
 
-    count, total, squares = (others(f"{name}_{part}") for part in _SUMS)
-    mean = F.try_divide(total, count)
-    variance = F.greatest(F.try_divide(squares, count) - mean**2, F.lit(_LEAST_SPREAD**2))
-    return (F.col(name) - mean) ** 2 / variance
+    count, total, squares = map(with_prior, _SUMS)
+    variance = F.greatest(squares / count - (total / count) ** 2, F.lit(_LEAST_SPREAD**2))
+    return (F.col(name) - total / count) ** 2 / variance
+
+
+def _hour_rarity() -> Column:
+    """The distance at which a bell curve is as far below its peak as this hour is below the store's busiest.
+
+    Every hour counts one more sale of the chain than it had, so that none is impossible.
+    """
 
+    def with_prior(chain: Column) -> Column:
+        store = F.array(*(F.zeroifnull(f"store.{hour}") for hour in _HOURS))
+        weight = _PRIOR_SALES / F.aggregate(chain, F.lit(0.0), lambda total, count: total + count)
+        return let(weight, lambda each: F.zip_with(store, chain, lambda own, usual: own + each * usual))
 
-def _hour_rarity(hours: Column) -> Column:
-    """The distance at which a bell curve is as far below its peak as this hour is below the store's busiest."""
-    return F.sqrt(2 * F.log(F.array_max(hours) / hours[F.col("hour")]))
+    hours = let(F.array(*(F.col(f"chain.{hour}") + 1 for hour in _HOURS)), with_prior)
+    return let(hours, lambda each: F.sqrt(2 * F.log(F.array_max(each) / each[F.col("hour")])))

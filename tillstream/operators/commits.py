@@ -10,3 +10,9 @@ def latest_positions(commits: DataFrame) -> DataFrame:
     """``next_offset`` of each group's latest commit per partition. After a rewind that is not the highest."""
     latest = F.max_by("next_offset", F.struct("committed_at", "commit_id"))
     return commits.groupBy(*POSITION_KEY).agg(latest.alias("next_offset"))
+
+
+def as_commits(positions: DataFrame, group: str) -> DataFrame:
+    """Turn each partition's ``next_offset`` into a commit that ``group`` makes now."""
+    stamped = positions.withColumns({"group_id": F.lit(group), "committed_at": F.current_timestamp()})
+    return stamped.withColumn("commit_id", F.xxhash64(*POSITION_KEY, "committed_at"))

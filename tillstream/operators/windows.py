@@ -5,18 +5,21 @@ was reset can send such times. Windows therefore run on ``CLOCK``, the event tim
 their bounds are moved back on the way out. In query progress a watermark of 2025 reads as 4025.
 """
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.folder import Folder
 from tillstream.functions.columns import once
-from tillstream.functions.times import seconds
+from tillstream.functions.times import minute_end, seconds
 
 # How far behind the newest sale another may arrive and still be counted.
 DELAY_SECONDS = 5
 # How long input may be silent before windows stop waiting for it.
 IDLE_SECONDS = 5
 
+# The sales of one store and minute within a batch. ``event_time`` is the newest, so it moves a watermark as they would.
+MINUTE_SUM = "store_id string, event_time timestamp, sale_count bigint, total_amount double"
+
 CLOCK = "window_clock"
 _CLOCK_LEAD_SECONDS = 730_485 * 86_400
 
@@ -32,6 +35,18 @@ def sale_amounts(sales: DataFrame) -> DataFrame:
     return sales.select("store_id", "total_amount", "event_time", F.lit(True).alias("is_sale"))
 
 
+def minute_sums(sales: DataFrame) -> DataFrame:
+    """``MINUTE_SUM`` rows, which windows of whole minutes can take in place of the sales."""
+    sums = F.max("event_time"), F.count("*"), F.sum("total_amount")
+    by_minute = sales.groupBy("store_id", F.date_trunc("minute", "event_time").alias("minute")).agg(*sums)
+    return by_minute.drop("minute").toDF("store_id", "event_time", "sale_count", "total_amount")
+
+
+def is_closed_by(newest: Column, delay_seconds: int = DELAY_SECONDS) -> Column:
+    """Whether the minute of ``event_time`` is closed once a sale of the time ``newest``, which may be null, is in."""
+    return F.coalesce(minute_end(F.col("event_time")) <= newest - seconds(delay_seconds), F.lit(False))
+
+
 def only_sales(rows: DataFrame) -> DataFrame:
     """Drop the steering rows. With a plain filter, Catalyst would do so before they reach the watermark."""
     return rows.withColumn("is_sale", once(F.col("is_sale"))).where("is_sale")
@@ -57,12 +72,6 @@ def tumbling_revenue(sales: DataFrame, length: str = "1 minute") -> DataFrame:
     return per_store_window(sales, F.window(CLOCK, length), total_revenue=total_revenue())
 
 
-def saved_watermark(checkpoint: Folder) -> int | None:
-    """The event time, in seconds since 1970, up to which a checkpointed query has closed its windows."""
-    commits = checkpoint / "commits"
-    batch_ids = commits.names() if commits.exists() else []
-    if not batch_ids:
-        return None
-    last_commit = (commits / max(batch_ids, key=int)).path
-    commit = checkpoint.spark.read.schema("nextBatchWatermarkMs bigint").json(last_commit).dropna().first()
-    return commit[0] // 1000 - _CLOCK_LEAD_SECONDS if commit[0] else None
+def event_seconds(clock: str) -> int:
+    """The event time, in seconds since 1970, of a ``CLOCK`` time in a query's progress. Its year may pass 9999."""
+    return int(np.datetime64(clock.strip("+Z"), "s").astype(np.int64)) - _CLOCK_LEAD_SECONDS

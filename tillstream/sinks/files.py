@@ -5,6 +5,7 @@ provided that the file system renames folders atomically, as streaming checkpoin
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstream.folder import Folder
@@ -36,12 +37,21 @@ class Log(ParquetOutput):
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch, unless it was stored before a stop."""
-        name = f"batch-{batch_id:010d}"
-        if (self.folder / name).exists():
+        if self.has_batch(batch_id):
             # A replayed batch must still run, or the stateful operators above it would not save their state.
             rows.write.format("noop").mode("append").save()
         else:
-            self._commit(rows, name)
+            self._commit(rows, _batch_name(batch_id))
+
+    def has_batch(self, batch_id: int) -> bool:
+        return (self.folder / _batch_name(batch_id)).exists()
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows of one batch; none if it was not stored."""
+        if self.has_batch(batch_id):
+            return self._scan([_batch_name(batch_id)])
+        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+        return self.folder.spark.range(0).select(*nulls).limit(0)
 
     def next_batch_id(self) -> int:
         """The id after the last stored batch, for writers that are not streaming queries."""
@@ -81,3 +91,7 @@ class Table(ParquetOutput):
 
     def read(self) -> DataFrame:
         return self._scan(self.folder.names()[-1:])
+
+
+def _batch_name(batch_id: int) -> str:
+    return f"batch-{batch_id:010d}"

@@ -2,27 +2,34 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstream.folder import Folder
 from tillstream.sinks.files import ParquetOutput
 
+Merge = Callable[[GroupedData], DataFrame]
+
 _CHANGES = ".changes"
 _SNAPSHOT = ".snapshot"
 
+# The hashes of up to this many changed keys are broadcast, so that a read leaves all other keys where they are.
+BROADCAST_KEYS = 2_000_000
+
 
 class KeyedTable(ParquetOutput):
     """Merge-on-read upserts on plain Parquet.
 
-    ``merge`` folds rows of the table's schema into one row per key, and must give the same answer however
-    its input is split. An upsert writes only the keys that changed. Once those changes outweigh the last
-    snapshot they are folded into a new one, so the bytes written stay proportional to the bytes received.
+    ``merge`` folds rows of the table's schema, grouped by ``keys``, into one row each, and must give the same answer
+    however its input is split. An upsert writes only the keys that changed. Once those changes outweigh the
+    last snapshot they are folded into a new one, so the bytes written stay proportional to the bytes received.
     Increments are numbered, and one that comes again after a stop is ignored.
     """
 
-    def __init__(self, folder: Folder, schema: str | StructType, merge: Callable[[DataFrame], DataFrame]):
+    def __init__(self, folder: Folder, schema: str | StructType, keys: list[str], merge: Merge):
         super().__init__(folder, schema)
+        self.keys = keys
         self.merge = merge
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
@@ -30,7 +37,7 @@ class KeyedTable(ParquetOutput):
         increment = _increment(batch_id, 0)
         if increment > self._last_increment():
             kind = _CHANGES if self._current() else _SNAPSHOT
-            self._commit(self.merge(self._stored_columns(rows)), increment + kind)
+            self._commit(self._merged(self._stored_columns(rows)), increment + kind)
         self._fold_changes()
 
     def upsert_day_by_day(self, rows: DataFrame, day: Column, batch_id: int) -> None:
@@ -50,8 +57,21 @@ class KeyedTable(ParquetOutput):
     def read(self) -> DataFrame:
         """The current row of every key. Filters on the key reach the files."""
         current = self._current()
-        stored = self._scan(current)
-        return self._stored_columns(self.merge(stored)) if current and current[-1].endswith(_CHANGES) else stored
+        pending = [name for name in current if name.endswith(_CHANGES)]
+        if not pending:
+            return self._scan(current)
+        changes = self._scan(pending)
+        if pending == current or changes.count() > BROADCAST_KEYS:
+            return self._merged(self._scan(current))
+        key_hash = F.xxhash64(*self.keys)
+        changed = F.broadcast(changes.select(key_hash.alias("_changed")))
+        touched, untouched = (
+            self._scan(current[:1]).join(changed, key_hash == F.col("_changed"), how) for how in ("semi", "anti")
+        )
+        return untouched.unionByName(self._merged(touched.unionByName(changes)))
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return self._stored_columns(self.merge(rows.groupBy(*self.keys)))
 
     def _fold_changes(self) -> None:
         sizes = {name: (self.folder / name).size() for name in self._current()}

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream import names, schemas
-from tillstream.operators.commits import POSITION_KEY, latest_positions
+from tillstream.operators.commits import as_commits, latest_positions
 from tillstream.operators.joins import narrow_lookup
 from tillstream.operators.revenue_messages import FIELDS, alert_text, read_messages
 from tillstream.sinks.console import ConsoleSink
 from tillstream.sinks.files import Log
-from tillstream.sources.tables import read_table, stream_table
+from tillstream.sources.tables import read_table
 from tillstream.workspace import Workspace
 
 ALERT = f"{schemas.LOG_POSITION}, store_id string, window_end string, total_revenue double, alert string"
@@ -45,7 +45,7 @@ def revenue_alerts(spark: SparkSession, data_dir: str, work: Workspace | None =
 def revenue_alerts_resume(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
     """Take over from the dashboard group's committed offsets, and return only the alerts that it had not read."""
     work = Workspace.of_job(spark, "revenue_alerts_resume", work)
-    records = stream_table(spark, data_dir, "revenue_messages", whole_backlog=True, spread=True)
+    records = work.subscribe(data_dir, "revenue_messages", names.REVENUE_TOPIC, whole_backlog=True, spread=True)
     dashboard = resume_alerts(records, read_table(spark, data_dir, "offset_commits"), work)
     return dashboard.alerts.read().select(*schemas.RECORD_KEY, *FIELDS)
 
@@ -72,23 +72,23 @@ def resume_alerts(
     """Deliver the records at or past ``group``'s latest commits, and commit the new positions after them.
 
     A partition without a commit is read from its start. A position covers all offsets below it, so each
-    batch of ``records`` must hold everything that has arrived. New commits go to ``commit_log``.
+    batch of ``records`` must hold everything that has arrived. That may be too much to cache, so the positions
+    are taken from the logs as written. They go to ``commit_log``.
     """
     dashboard, own_commits = Dashboard.within(work), commit_log(work)
-    reader = {"group_id": F.lit(group), "topic": F.lit(names.REVENUE_TOPIC)}
     of_reader = (F.col("group_id") == group) & (F.col("topic") == names.REVENUE_TOPIC)
     positions = latest_positions(commits.unionByName(own_commits.read()).where(of_reader))
     start = work.save("start_positions", positions.select("partition_no", "next_offset"))
 
     def deliver_and_commit(messages: DataFrame, batch_id: int) -> None:
         dashboard.deliver(messages, batch_id)
-        reached = messages.groupBy("partition_no").agg((F.max("offset_no") + 1).alias("next_offset"))
-        stamped = reached.withColumns({**reader, "committed_at": F.current_timestamp()})
-        own_commits.append(stamped.withColumn("commit_id", F.xxhash64(*POSITION_KEY, "committed_at")), batch_id)
+        alerts, bad_messages = (log.read_batch(batch_id).select(*schemas.RECORD_KEY) for log in dashboard)
+        reached = alerts.union(bad_messages).groupBy("partition_no").agg((F.max("offset_no") + 1).alias("next_offset"))
+        own_commits.append(as_commits(reached.withColumn("topic", F.lit(names.REVENUE_TOPIC)), group), batch_id)
 
     placed = narrow_lookup(records, start, ["partition_no"], F.col("offset_no"))
     unread = placed.where(F.col("next_offset").isNull() | (F.col("offset_no") >= F.col("next_offset")))
-    work.fan_out(group, read_messages(unread), deliver_and_commit)
+    work.for_each_batch(group, read_messages(unread), deliver_and_commit)
     return dashboard
 
 

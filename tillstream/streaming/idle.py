@@ -18,9 +18,9 @@ from tillstream.operators.sales import timed_sales
 from tillstream.operators.windows import (
     DELAY_SECONDS,
     IDLE_SECONDS,
+    event_seconds,
     only_sales,
     sale_amounts,
-    saved_watermark,
     tumbling_revenue,
     with_watermark,
 )
@@ -80,15 +80,16 @@ class _Ticks:
 
 
 def _tick_on_silence(query: StreamingQuery, ticks: _Ticks, work: Workspace, idle_seconds: float) -> None:
-    last_input = time.time()
+    last_input, batches = time.time(), []
     while not query.awaitTermination(_POLL_MS / 1000):
         query.processAllAvailable()
-        batches = query.recentProgress
+        # A silent query also reports progress now and then, but without a watermark.
+        batches = [batch for batch in query.recentProgress if "watermark" in batch.eventTime] or batches
         arrivals = [datetime.fromisoformat(batch.timestamp).timestamp() for batch in batches if batch.numInputRows]
         last_input = max([last_input, *arrivals])
         has_open_windows = any(state.numRowsTotal for batch in batches[-1:] for state in batch.stateOperators)
         if has_open_windows and time.time() - last_input >= idle_seconds:
-            newest_sale = saved_watermark(work.checkpoint(_QUERY)) + DELAY_SECONDS
+            newest_sale = event_seconds(batches[-1].eventTime["watermark"]) + DELAY_SECONDS
             ticks.close_until((newest_sale // 60 + 1) * 60)
         elif not has_open_windows and not work.is_live:
             return

@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream import schemas
-from tillstream.functions.times import minute_end
 from tillstream.operators.sales import timed_sales
-from tillstream.operators.windows import saved_watermark, tumbling_revenue, with_watermark
+from tillstream.operators.windows import MINUTE_SUM, is_closed_by, minute_sums, tumbling_revenue, with_watermark
 from tillstream.sinks.files import Log
 from tillstream.sources.tables import stream_table
 from tillstream.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
+_TALLY = "run_no int, sale_rows bigint, late_rows bigint"
+
 
 @dataclass(frozen=True)
 class RunReport:
@@ -37,24 +38,49 @@ def store_revenue_next_run(spark: SparkSession, data_dir: str, work: Workspace |
 def run_minute_revenue(sales: DataFrame, work: Workspace) -> RunReport:
     """Window the sales that came since the last run, append the windows that close, and stop.
 
-    Sales whose window an earlier run closed are dropped. They are counted on the way in, because Spark's own
-    metric counts partial sums rather than sales. The report is also added to the ``run_reports`` log.
+    A first query sums the sales by store and minute, and keeps the newest event time itself. Sums whose window an
+    earlier run closed are dropped there: they are counted and go to ``late_sums``, and Spark's windows never see them.
+    The report covers all attempts at the run, and is also added to the ``run_reports`` log.
     """
-    reports = work.log("run_reports", "run_no int, sale_rows bigint, late_rows bigint")
-    run_no = reports.next_batch_id() + 1
-    closed_until = F.lit(saved_watermark(work.checkpoint("minute_revenue"))).cast("bigint")
-    is_late = minute_end(F.col("event_time")) <= F.timestamp_seconds(closed_until)
-    counted = timed_sales(sales).observe("sales", F.count("*").alias("total"), F.count_if(is_late).alias("late"))
-    revenue = tumbling_revenue(with_watermark(counted)).withColumn("run_no", F.lit(run_no))
-    query = work.backlog_only().for_each_batch("minute_revenue", revenue, closed_windows(work).append)
-
-    batches = [progress.observedMetrics["sales"] for progress in query.recentProgress if progress.observedMetrics]
-    report = RunReport(run_no, sum(batch["total"] for batch in batches), sum(batch["late"] for batch in batches))
-    columns = (F.lit(getattr(report, field.name)).cast(field.dataType).alias(field.name) for field in reports.schema)
-    reports.append(work.spark.range(1, numPartitions=1).select(*columns), run_no - 1)
+    work, reports = work.backlog_only(), work.log("run_reports", _TALLY)
+    tallies = work.log("batch_tallies", f"{_TALLY}, event_time timestamp")
+    sums, run_no = all_sums(work), reports.next_batch_id() + 1
+
+    def admit(batch: DataFrame, batch_id: int) -> None:
+        newest = tallies.read_batch(batch_id - 1).select("event_time").scalar()
+        sums.append(minute_sums(batch).withColumn("is_late", is_closed_by(newest)), batch_id)
+        admitted = sums.read_batch(batch_id)
+        late_sums(work).append(admitted.where("is_late"), batch_id)
+        tally = admitted.agg(
+            F.lit(run_no).alias("run_no"),
+            F.sum("sale_count").alias("sale_rows"),
+            F.sum(F.when(F.col("is_late"), F.col("sale_count"))).alias("late_rows"),
+            F.max("event_time").alias("latest"),
+        )
+        tallies.append(tally.withColumn("event_time", F.greatest("latest", newest)), batch_id)
+
+    work.for_each_batch("minute_sums", timed_sales(sales).select("store_id", "event_time", "total_amount"), admit)
+    timely = with_watermark(sums.stream(whole_backlog=True).where(~F.col("is_late")))
+    revenue = tumbling_revenue(timely).withColumn("run_no", F.lit(run_no))
+    work.for_each_batch("minute_revenue", revenue, closed_windows(work).append)
+
+    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in ("sale_rows", "late_rows"))
+    own_tallies = tallies.read().where(F.col("run_no") == run_no)
+    reports.append(own_tallies.agg(F.lit(run_no).alias("run_no"), *totals), run_no - 1)
+    report = RunReport(*reports.read_batch(run_no - 1).first())
     logger.info("run %d dropped %d of %d sales as late", run_no, report.late_rows, report.sale_rows)
     return report
 
 
+def all_sums(work: Workspace) -> Log:
+    """Every sale that the runs have seen, summed by batch, store and minute."""
+    return work.log("minute_sums", f"{MINUTE_SUM}, is_late boolean")
+
+
+def late_sums(work: Workspace) -> Log:
+    """The sums that came after their window had closed."""
+    return work.log("late_sums", MINUTE_SUM)
+
+
 def closed_windows(work: Workspace) -> Log:
     return work.log("minute_revenue", f"{schemas.MINUTE_REVENUE}, run_no int")

@@ -6,7 +6,7 @@ the partition that is furthest behind. The windowing query has one watermark on
 and Spark goes by the lower of the two. A partition that has fallen idle is not waited for.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import seconds
@@ -34,21 +34,24 @@ def revenue_behind_slowest_partition(records: DataFrame, work: Workspace, idle_s
     A partition is idle if its last sale was appended more than ``idle_seconds`` before the topic's last.
     """
     sales = timed_sales(records).select("partition_no", "appended_at", "store_id", "total_amount", "event_time")
-    marked = work.log("marked_sales", sale_amounts(sales).schema)
-    progress = work.keyed_table("partition_progress", _PROGRESS, _furthest)
+    marked = work.log("marked_sums", "store_id string, total_amount double, event_time timestamp, is_sale boolean")
+    progress = work.keyed_table("partition_progress", _PROGRESS, ["partition_no"], _furthest)
 
     def mark(batch: DataFrame, batch_id: int) -> None:
-        progress.upsert(batch, batch_id)
-        partitions = progress.read()
-        is_active = F.col("appended_at") >= partitions.agg(F.max("appended_at")).scalar() - seconds(idle_seconds)
-        slowest = partitions.where(is_active).agg(F.min("event_time").alias("event_time"))
-        marked.append(sale_amounts(batch).unionByName(slowest, allowMissingColumns=True), batch_id)
-
-    work.fan_out("marked_sales", sales, mark)
+        by_minute = batch.groupBy("partition_no", "store_id", F.date_trunc("minute", "event_time").alias("minute"))
+        with work.scratch() as steps:
+            sums = steps.save("sums", _furthest(by_minute, F.sum("total_amount").alias("total_amount")))
+            progress.upsert(sums, batch_id)
+            partitions = progress.read()
+            is_active = F.col("appended_at") >= partitions.agg(F.max("appended_at")).scalar() - seconds(idle_seconds)
+            slowest = partitions.where(is_active).agg(F.min("event_time").alias("event_time"))
+            marked.append(sale_amounts(sums).unionByName(slowest, allowMissingColumns=True), batch_id)
+
+    work.for_each_batch("marked_sums", sales, mark)
     rows, is_mark = marked.stream(whole_backlog=True), F.col("is_sale").isNull()
     held_back = with_watermark(rows.where(~is_mark)).unionByName(with_watermark(rows.where(is_mark)))
     return work.write_stream("minute_revenue", tumbling_revenue(only_sales(held_back)))
 
 
-def _furthest(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("partition_no").agg(*(F.max(name).alias(name) for name in ("event_time", "appended_at")))
+def _furthest(rows: GroupedData, *more: Column) -> DataFrame:
+    return rows.agg(*(F.max(name).alias(name) for name in ("event_time", "appended_at")), *more)

@@ -3,8 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream import schemas
 from tillstream.operators.sales import booked_sales, sale_fingerprint, timed_sales
-from tillstream.operators.windows import CLOCK, per_store_window, total_revenue, with_watermark
+from tillstream.operators.windows import (
+    CLOCK,
+    MINUTE_SUM,
+    is_closed_by,
+    minute_sums,
+    per_store_window,
+    sale_amounts,
+    total_revenue,
+    with_watermark,
+)
+from tillstream.sinks.files import Log
 from tillstream.sources.tables import stream_table
 from tillstream.workspace import Workspace
 
@@ -12,39 +23,55 @@ from tillstream.workspace import Workspace
 def store_revenue_deduplicated(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
     """Minute revenue per store in which redelivered and retried sales count only once.
 
-    Copies share their event time, so they meet in one window and can be forgotten when it closes. They are
-    removed by an aggregation, which collapses them within each task; ``dropDuplicates`` on a stream would
-    send all copies of a sale to a single task.
+    A first query removes the copies within each batch and logs sums by store and minute. Only those reach the
+    windows, so state grows with windows and not with sales. Copies share their event time, so from one batch to
+    the next only the sales of the windows that are still open have to be remembered.
     """
     work = Workspace.of_job(spark, "store_revenue_deduplicated", work)
-    sales = with_watermark(timed_sales(_sale_stream(spark, data_dir, spread=True)))
-    minute = F.window(CLOCK, "1 minute")
-    distinct = sales.groupBy(minute, "store_id", "total_amount", sale_fingerprint().alias("sale")).count()
-    revenue = per_store_window(
-        distinct, F.window("window", "1 minute"), sale_count=F.count("*"), total_revenue=total_revenue()
-    )
+    sums = work.log("distinct_minute_sums", MINUTE_SUM)
+    open_sales = work.log("open_sales", "event_time timestamp, store_id string, total_amount float, sale binary")
+
+    def sum_distinct(batch: DataFrame, batch_id: int) -> None:
+        known = open_sales.read_batch(batch_id - 1)
+        sales = batch.withColumn("sale", sale_fingerprint()).select(*known.columns)
+        new = sales.where(~is_closed_by(_newest(known))).distinct().join(known, "sale", "left_anti")
+        sums.append(minute_sums(new), batch_id)
+        newest = _newest(known.unionByName(sums.read_batch(batch_id), allowMissingColumns=True))
+        open_sales.append(sales.unionByName(known).where(~is_closed_by(newest)).distinct(), batch_id)
+
+    records = stream_table(spark, data_dir, "purchase_events", whole_backlog=True, spread=True)
+    work.for_each_batch("distinct_minute_sums", timed_sales(records.select(*schemas.SALE_FIELDS)), sum_distinct)
+    revenue = _windows_of(sums, F.window(CLOCK, "1 minute"), total_revenue=total_revenue())
     return work.write_stream("deduplicated_revenue", revenue).read()
 
 
 def store_hourly_averages(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
     """Each store's number of sales, revenue and average sale per hour."""
     work = Workspace.of_job(spark, "store_hourly_averages", work)
-    hours = _sales_and_revenue(_sale_stream(spark, data_dir), F.window(CLOCK, "1 hour"))
+    sales = with_watermark(booked_sales(stream_table(spark, data_dir, "purchase_events", whole_backlog=True)))
+    hours = per_store_window(sales, F.window(CLOCK, "1 hour"), sale_count=F.count("*"), revenue=F.sum("total_amount"))
     averages = hours.withColumn("average_sale", F.col("revenue") / F.col("sale_count"))
     return work.write_stream("hourly_averages", averages).read()
 
 
 def store_revenue_sliding(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
-    """Each store's sales and revenue over the last five minutes, refreshed every minute."""
+    """Each store's sales and revenue over the last five minutes, refreshed every minute.
+
+    Sales are summed by minute first, so that only the sums are copied to the five windows that they belong to.
+    """
     work = Workspace.of_job(spark, "store_revenue_sliding", work)
-    sliding = _sales_and_revenue(_sale_stream(spark, data_dir), F.window(CLOCK, "5 minutes", "1 minute"))
+    sums = work.log("minute_sums", MINUTE_SUM)
+    sales = sale_amounts(booked_sales(stream_table(spark, data_dir, "purchase_events", whole_backlog=True)))
+    work.for_each_batch("minute_sums", sales, lambda batch, batch_id: sums.append(minute_sums(batch), batch_id))
+    sliding = _windows_of(sums, F.window(CLOCK, "5 minutes", "1 minute"), revenue=F.sum("total_amount"))
     return work.write_stream("sliding_revenue", sliding).read()
 
 
-def _sale_stream(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
-    return stream_table(spark, data_dir, "purchase_events", whole_backlog=True, spread=spread)
+def _windows_of(sums: Log, window: Column, **measures: Column) -> DataFrame:
+    clocked = with_watermark(sums.stream(whole_backlog=True))
+    return per_store_window(clocked, window, sale_count=F.sum("sale_count"), **measures)
 
 
-def _sales_and_revenue(sales: DataFrame, window: Column) -> DataFrame:
-    booked = with_watermark(booked_sales(sales))
-    return per_store_window(booked, window, sale_count=F.count("*"), revenue=F.sum("total_amount"))
+def _newest(rows: DataFrame) -> Column:
+    """The greatest event time as a constant, so that a filter on it comes before all other work."""
+    return F.timestamp_seconds(F.lit(rows.agg(F.max(F.unix_seconds("event_time"))).first()[0]).cast("bigint"))

@@ -1,60 +1,77 @@
 """Serving tables that streams keep current. They hold no state in Spark, so no arrival is ever too late."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream import names, schemas
 from tillstream.functions.times import minute_end, strict_time
 from tillstream.operators.revenue_messages import read_messages
 from tillstream.operators.sales import has_transaction, timed_sales
+from tillstream.sinks.daily import DailyTable
 from tillstream.sources.tables import stream_table
 from tillstream.workspace import Workspace
 
-# The sum is stored in 64 bits, so that adding to it day after day loses nothing.
-REVISED_WINDOW = "store_id string, window_end timestamp, total_revenue double, revision_count bigint, last_revised date"
+# What one day's arrivals add to a window. The sum is stored in 64 bits, so that adding up the days loses nothing.
+REVISION = "store_id string, window_end timestamp, revised date, total_revenue double"
 TRANSACTION = f"{schemas.SALE_RECORD}, record_count bigint, first_appended_at timestamp"
 _EMISSION = "struct<appended_at:timestamp,partition_no:bigint,offset_no:bigint,total_revenue:double>"
 EMITTED_WINDOW = f"store_id string, window_end timestamp, first {_EMISSION}, last {_EMISSION}, message_count bigint"
 
+_WINDOW = ["store_id", "window_end"]
+
 
 def store_revenue_late_upsert(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
-    """Keep a table of minute revenue right by merging each day's arrivals into it, however late they are."""
+    """Keep a table of minute revenue right by merging each day's arrivals into it, however late they are.
+
+    A window is stored with one sum for each day of arrival, so a day that is cut over several runs is one revision.
+    """
     work = Workspace.of_job(spark, "store_revenue_late_upsert", work)
-    table = work.keyed_table("revised_revenue", REVISED_WINDOW, _merge_revisions)
+    table = work.keyed_table("revised_revenue", REVISION, [*_WINDOW, "revised"], _merge_revisions)
 
     def upsert(sales: DataFrame, batch_id: int) -> None:
-        window_end = minute_end(F.col("event_time")).alias("window_end")
-        revisions = sales.groupBy("store_id", window_end, F.to_date("appended_at").alias("last_revised")).agg(
-            F.sum("total_amount").alias("total_revenue"), F.lit(1).cast("bigint").alias("revision_count")
-        )
-        table.upsert_day_by_day(revisions, F.col("last_revised"), batch_id)
+        dated = sales.withColumns({"window_end": minute_end(F.col("event_time")), "revised": F.to_date("appended_at")})
+        revisions = dated.groupBy(*table.keys).agg(F.sum("total_amount").alias("total_revenue"))
+        table.upsert_day_by_day(revisions, F.col("revised"), batch_id)
 
     sales = timed_sales(stream_table(spark, data_dir, "purchase_events", whole_backlog=True))
     amounts = sales.select("store_id", "event_time", "total_amount", "appended_at")
     work.for_each_batch("revised_revenue", amounts, upsert)
-    return table.read().withColumn("total_revenue", F.col("total_revenue").cast("float"))
+    windows = table.read().groupBy(*_WINDOW)
+    return windows.agg(
+        F.sum("total_revenue").cast("float").alias("total_revenue"),
+        F.count("*").alias("revision_count"),
+        F.max("revised").alias("last_revised"),
+    )
 
 
 def transaction_upsert(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
     """Keep one current document per transaction, so that replays and corrections do not double it.
 
-    The latest record wins. A ledger of merged log positions keeps a redelivered record from being counted
-    twice, even if it comes in a later batch.
+    The latest record wins, which no redelivery can change, so documents are upserted as they come. Only the count
+    needs care: a ledger of merged log positions finds the redeliveries, also of earlier batches, and rows with a
+    negative count take them back.
     """
     work = Workspace.of_job(spark, "transaction_upsert", work)
-    table = work.keyed_table("transactions", TRANSACTION, _merge_transactions)
+    table = work.keyed_table("transactions", TRANSACTION, ["transaction_id"], _merge_transactions)
     merged_records = work.daily_table("merged_records", schemas.LOG_POSITION)
     quarantine = work.log("sales_without_transaction", schemas.SALE_RECORD)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         quarantine.append(batch.where(~has_transaction()), batch_id)
-        history = {"record_count": F.lit(1).cast("bigint"), "first_appended_at": F.col("appended_at")}
-        records = batch.where(has_transaction())
-        table.upsert_day_by_day(merged_records.unseen(records).withColumns(history), F.to_date("appended_at"), batch_id)
-        # Last, so that a batch replayed after a stop still sees the records whose upserts are outstanding.
-        merged_records.append(records, batch_id)
-
-    work.fan_out("transactions", stream_table(spark, data_dir, "purchase_events"), upsert)
+        records = batch.where(has_transaction()).withColumn("first_appended_at", F.col("appended_at"))
+        with work.scratch() as steps:
+            deliveries = steps.save("deliveries", _deliveries(records, merged_records))
+            surplus = deliveries.where((F.col("count") > 1) | ~F.col("is_new")).select(
+                "transaction_id",
+                F.col("appended_at").alias("first_appended_at"),
+                (F.col("is_new").cast("bigint") - F.col("count")).alias("record_count"),
+            )
+            changes = records.withColumn("record_count", F.lit(1)).unionByName(surplus, allowMissingColumns=True)
+            table.upsert_day_by_day(changes, F.to_date("first_appended_at"), batch_id)
+            # Last, so that a batch replayed after a stop still finds its records new while upserts are outstanding.
+            merged_records.insert(deliveries.where("is_new"))
+
+    work.for_each_batch("transactions", stream_table(spark, data_dir, "purchase_events"), upsert)
     document = ["transaction_id", "user_id", "store_id", "timestamp", "total_amount", "items"]
     last_appended_at = F.col("appended_at").alias("last_appended_at")
     return table.read().select(*document, "record_count", "first_appended_at", last_appended_at)
@@ -63,7 +80,7 @@ def transaction_upsert(spark: SparkSession, data_dir: str, work: Workspace | Non
 def revenue_latest_upsert(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
     """Fold the revenue topic, where a resubmitted job emits windows again, into one total per window."""
     work = Workspace.of_job(spark, "revenue_latest_upsert", work)
-    table = work.keyed_table("latest_revenue", EMITTED_WINDOW, _merge_emissions)
+    table = work.keyed_table("latest_revenue", EMITTED_WINDOW, _WINDOW, _merge_emissions)
     quarantine = work.log("unusable_messages", f"{schemas.LOG_POSITION}, msg_value binary, error string")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -83,17 +100,20 @@ def revenue_latest_upsert(spark: SparkSession, data_dir: str, work: Workspace |
     return table.read().select("store_id", "window_end", "last.total_revenue", first_revenue, "message_count")
 
 
-def _merge_revisions(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("store_id", "window_end").agg(
-        F.sum("total_revenue").alias("total_revenue"),
-        F.sum("revision_count").alias("revision_count"),
-        F.max("last_revised").alias("last_revised"),
-    )
+def _deliveries(records: DataFrame, ledger: DailyTable) -> DataFrame:
+    """Each record's position and transaction, the ``count`` of its rows, and whether it ``is_new`` to the ledger."""
+    merged = ledger.near(records).select(*schemas.RECORD_KEY, F.lit(False).alias("is_new"))
+    counted = records.groupBy(*schemas.ARRIVAL_ORDER, "transaction_id").count()
+    return counted.join(merged, schemas.RECORD_KEY, "left").fillna({"is_new": True})
+
+
+def _merge_revisions(rows: GroupedData) -> DataFrame:
+    return rows.agg(F.sum("total_revenue").alias("total_revenue"))
 
 
-def _merge_transactions(rows: DataFrame) -> DataFrame:
+def _merge_transactions(rows: GroupedData) -> DataFrame:
     record = F.struct(*schemas.ARRIVAL_ORDER, *schemas.SALE_FIELDS).dropFields("transaction_id")
-    merged = rows.groupBy("transaction_id").agg(
+    merged = rows.agg(
         F.max_by(record, F.struct(*schemas.ARRIVAL_ORDER)).alias("latest"),
         F.sum("record_count").alias("record_count"),
         F.min("first_appended_at").alias("first_appended_at"),
@@ -101,7 +121,7 @@ def _merge_transactions(rows: DataFrame) -> DataFrame:
     return merged.select("transaction_id", "latest.*", "record_count", "first_appended_at")
 
 
-def _merge_emissions(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("store_id", "window_end").agg(
+def _merge_emissions(rows: GroupedData) -> DataFrame:
+    return rows.agg(
         F.min("first").alias("first"), F.max("last").alias("last"), F.sum("message_count").alias("message_count")
     )

@@ -18,7 +18,7 @@ from tillstream.progress import log_progress
 from tillstream.session import prepare, shared_folder
 from tillstream.sinks.daily import DailyTable
 from tillstream.sinks.files import Log, Table
-from tillstream.sinks.keyed import KeyedTable
+from tillstream.sinks.keyed import KeyedTable, Merge
 from tillstream.sources.registry import Registry
 from tillstream.sources.tables import stream_table
 from tillstream.sources.topics import FolderTopic, KafkaTopic, Topic
@@ -105,8 +105,8 @@ class Workspace:
     def daily_table(self, name: str, schema: str | StructType, **layout) -> DailyTable:
         return DailyTable(self.folder / name, schema, **layout)
 
-    def keyed_table(self, name: str, schema: str | StructType, merge: Callable[[DataFrame], DataFrame]) -> KeyedTable:
-        return KeyedTable(self.folder / name, schema, merge)
+    def keyed_table(self, name: str, schema: str | StructType, keys: list[str], merge: Merge) -> KeyedTable:
+        return KeyedTable(self.folder / name, schema, keys, merge)
 
     def registry(self, data_dir: str) -> Registry:
         folder = Folder(self.spark, self.registry_path) if self.registry_path else self.folder / "schema_registry"
@@ -118,11 +118,13 @@ class Workspace:
             return KafkaTopic(self.spark, self.brokers, name)
         return FolderTopic(self.folder / "topics" / name, name, writer)
 
-    def subscribe(self, data_dir: str, table: str, *topics: str, spread: bool = False) -> DataFrame:
+    def subscribe(
+        self, data_dir: str, table: str, *topics: str, whole_backlog: bool = False, spread: bool = False
+    ) -> DataFrame:
         """Follow ``topics`` from their start: on the brokers, or else in the table that recorded them."""
         if self.brokers:
-            return self.topic(",".join(topics)).stream()
-        records = stream_table(self.spark, data_dir, table, spread=spread)
+            return self.topic(",".join(topics)).stream(whole_backlog)
+        records = stream_table(self.spark, data_dir, table, whole_backlog, spread)
         return records.where(records["topic"].isin(*topics)) if "topic" in records.columns else records
 
     def write_stream(self, name: str, stream: DataFrame) -> Log:
