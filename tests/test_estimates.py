@@ -109,7 +109,8 @@ def test_item_sets_are_exact(spark, data_dir):
     assert_same_rows(frequent_item_sets(spark, data_dir), _item_sets(data_dir))
 
 
-def test_item_sets_are_exact_over_several_shards(spark, recorded):
+def test_item_sets_are_exact_over_several_shards(spark, recorded, monkeypatch):
+    monkeypatch.setattr("tillstream.operators.item_sets.BROADCAST_SETS", 100)
     data_dir = str(recorded / "sf0.01")
     found = frequent_item_sets(spark, data_dir, least_baskets=18, shard_baskets=3000)
     assert_same_rows(found, _item_sets(data_dir, least_baskets=18))

@@ -13,6 +13,7 @@ from tests.support.compare import rows_of
 from tests.support.inputs import at, sale
 from tillstream import schemas
 from tillstream.catalog import JOBS
+from tillstream.operators.item_sets import TASKS_PER_SHARD, mining_tasks
 from tillstream.operators.joins import narrow_lookup, salted_join, salts_by_weight
 from tillstream.operators.ordered import Ordering, with_preceding_count, with_preceding_max
 from tillstream.session import shared_folder
@@ -95,6 +96,37 @@ def test_new_rows_are_compared_only_with_the_stored_rows_of_their_own_time(spark
     near = table.near(rows.where(F.col("offset_no") == 1))
     assert rows_of(near, "offset_no") == [(1,)]
     assert re.search(r"PartitionFilters: .*day", _plan(near, capsys))
+    assert rows_of(table.near(rows.where(F.col("offset_no") != 1)), "offset_no") == [(0,), (2,)]
+
+
+def test_stream_writes_a_small_day_as_one_file_and_splits_a_large_one(spark, inputs, work, settings):
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"})
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    for _ in range(4):
+        inputs.add("purchase_events", *map(sale, range(1500)), *[sale(appended_at=at(86_400))] * 20)
+    JOBS["object_store_archive"](spark, inputs.dir, work)
+    large, small = (len((work.folder / "archive" / day).names()) for day in (work.folder / "archive").names())
+    assert large > 1 and small == 1
+
+
+def test_item_sets_of_one_shard_are_mined_by_several_tasks(spark, recorded):
+    items = F.sort_array(F.array_distinct(F.array_compact("items.item_id"))).alias("item_ids")
+    baskets = read_table(spark, str(recorded / "sf0.1"), "purchase_events").select(F.lit(0).alias("basket_hash"), items)
+    sizes = [size for _, size in mining_tasks(baskets.where("size(item_ids) > 1"), 1).groupBy("part").count().collect()]
+    assert len(sizes) == TASKS_PER_SHARD and max(sizes) < 0.3 * sum(sizes)
+
+
+def test_lag_reads_each_topic_once_and_never_shuffles_by_topic_alone(spark, recorded, settings, capsys):
+    settings(LARGE_DATA)
+    plan = _plan(JOBS["consumer_lag"](spark, str(recorded / "sf0.001")), capsys)
+    assert [plan.count(f"{table}.parquet") for table in ("sale_frames", "text_messages", "revenue_messages")] == [1] * 3
+    assert not re.search(r"hashpartitioning\(topic#\d+, \d+\)", plan)
+
+
+@pytest.mark.parametrize("name", ["revenue_alerts_resume", "store_revenue_slowest_partition", "sale_anomaly_scores"])
+def test_backlog_that_is_taken_whole_is_not_cached(spark, recorded, monkeypatch, name):
+    monkeypatch.setattr(type(spark.range(0)), "persist", None)
+    assert not JOBS[name](spark, str(recorded / "sf0.001")).isEmpty()
 
 
 @pytest.mark.parametrize("row_group_size, is_shuffled", [(30_000, True), (300, False)])

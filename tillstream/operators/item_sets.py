@@ -1,15 +1,17 @@
-"""Exact counts of the item sets that many baskets share, in at most two passes.
+"""Exact counts of the item sets that many baskets share, in two steps.
 
 The baskets are dealt into shards of bounded size (Savasere, Omiecinski and Navathe, 1995). A set that is
-frequent overall must reach its share of the required count in some shard. So the first pass lets every shard
+frequent overall must reach its share of the required count in some shard. So the first step lets every shard
 name such sets, and the second counts those everywhere that only some shards named. A bestseller is spread over
-all shards like any other item, and a basket's pairs or subsets never become rows.
+all shards like any other item, and a basket's pairs or subsets never become rows. Within a shard, the sets are
+split by their first item over several tasks, each of which gets only the tails of the baskets that concern it.
 
 MLlib's FP-growth is no alternative: it serializes its trees recursively, and one basket of some hundred
 frequent items overflows an executor's stack.
 """
 
 import math
+import zlib
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterator
 
@@ -21,53 +23,86 @@ from pyspark.sql import functions as F
 
 # A shard holds from this many baskets to twice as many: few enough for a task, and enough to resemble the whole.
 SHARD_BASKETS = 250_000
+TASKS_PER_SHARD = 8
+
+# About as many proposed sets are broadcast at a time. If there are more, they are counted in several passes.
+BROADCAST_SETS = 200_000
 
 _COUNTS = "item_ids array<string>, basket_count bigint"
 
 # Given a set and, per item, the number of baskets that hold both: the items to extend the set by.
 Extensions = Callable[[tuple[int, ...], np.ndarray], Collection[int]]
+Save = Callable[[str, DataFrame], DataFrame]
 
 
-def frequent_sets(baskets: DataFrame, needed: int, shards: int, save: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def frequent_sets(baskets: DataFrame, needed: int, shards: int, save: Save) -> DataFrame:
     """``item_ids`` and ``basket_count`` of each set of two or more items that ``needed`` baskets contain.
 
-    ``baskets`` has a ``basket_hash`` and sorted, distinct ``item_ids``. ``save`` stores the first pass.
+    ``baskets`` has a ``basket_hash`` and sorted, distinct ``item_ids``. ``save`` stores a step under a name.
     """
-    needed_in_shard = math.ceil(needed / shards)
-
-    def propose(shard: pa.Table) -> pa.Table:
-        items, counts = pc.list_flatten(shard["item_ids"]).value_counts().flatten()
-        frequent = items.filter(counts.to_numpy() >= needed_in_shard)
-        return _count_sets(shard, frequent, lambda _, counts: np.flatnonzero(counts >= needed_in_shard))
-
-    def recount(shard: pa.Table, proposed: pa.Table) -> pa.Table:
-        items = pc.list_flatten(proposed["item_ids"]).unique()
-        numbers, followers = {item: number for number, item in enumerate(items.to_pylist())}, defaultdict(set)
-        for item_ids in proposed["item_ids"].to_pylist():
-            members = tuple(map(numbers.get, item_ids))
-            for size, member in enumerate(members):
-                followers[members[:size]].add(member)
-        return _count_sets(shard, items, lambda members, _: followers[members])
-
-    shard = F.pmod("basket_hash", F.lit(shards)).cast("int").alias("shard")
-    by_shard = baskets.where(F.size("item_ids") >= 2).select(shard, "item_ids").groupBy("shard")
+    baskets, needed_in_shard = baskets.where(F.size("item_ids") >= 2), math.ceil(needed / shards)
+
+    def propose(task: tuple[pa.Scalar, ...], tails: pa.Table) -> pa.Table:
+        items, counts = pc.list_flatten(tails["item_ids"]).value_counts().flatten()
+        items = items.filter(counts.to_numpy() >= needed_in_shard)
+        owners = np.array([zlib.crc32(item.encode()) % TASKS_PER_SHARD for item in items.to_pylist()])
+        may_start = owners == task[1].as_py()
+
+        def extensions(members: tuple[int, ...], counts: np.ndarray) -> np.ndarray:
+            return np.flatnonzero((counts >= needed_in_shard) & (may_start | bool(members)))
+
+        return _count_sets(tails, items, extensions)
+
     total, silent_shards = F.sum("basket_count").alias("basket_count"), F.col("silent_shards")
-    proposals = save(
-        by_shard.applyInArrow(propose, _COUNTS)
-        .groupBy("item_ids")
-        .agg(total, (shards - F.count("*")).alias("silent_shards"))
-    )
+    proposed = mining_tasks(baskets, shards).groupBy("shard", "part").applyInArrow(propose, _COUNTS)
+    merged = proposed.groupBy("item_ids").agg(total, (shards - F.count("*")).alias("silent_shards"))
+    proposals = save("proposals", merged)
     counted = proposals.where(silent_shards == 0).drop("silent_shards")
 
     at_most = F.col("basket_count") + silent_shards * (needed_in_shard - 1)
-    undecided = proposals.where((silent_shards > 0) & (at_most >= needed))
-    if not undecided.isEmpty():
-        orders = undecided.select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), "item_ids")
-        recounted = by_shard.cogroup(orders.groupBy("shard")).applyInArrow(recount, _COUNTS)
-        counted = counted.unionByName(recounted.groupBy("item_ids").agg(total).join(undecided, "item_ids", "left_semi"))
+    undecided = proposals.where((silent_shards > 0) & (at_most >= needed)).select("item_ids")
+    passes = math.ceil(undecided.count() / BROADCAST_SETS)
+    for number in range(passes):
+        some = undecided.where(F.pmod(F.hash("item_ids"), F.lit(passes)) == number)
+        totals = _recount(baskets, some.toArrow()["item_ids"]).groupBy("item_ids").agg(total)
+        counted = counted.unionByName(save(f"recount_{number}", totals.join(some, "item_ids", "left_semi")))
     return counted.where(F.col("basket_count") >= needed)
 
 
+def mining_tasks(baskets: DataFrame, shards: int) -> DataFrame:
+    """For each ``part`` of its ``shard`` that owns one of a basket's items, the basket from that item on."""
+    size = F.size("item_ids")
+    owners = F.transform(F.slice("item_ids", 1, size - 1), lambda item: F.crc32(item) % TASKS_PER_SHARD)
+    tail = F.slice("item_ids", F.array_position("owners", F.col("part")).cast("int"), size)
+    return (
+        baskets.withColumn("owners", owners)
+        .withColumn("part", F.explode(F.array_distinct("owners")))
+        .select(F.pmod("basket_hash", F.lit(shards)).alias("shard"), "part", tail.alias("item_ids"))
+    )
+
+
+def _recount(baskets: DataFrame, proposed: pa.ChunkedArray) -> DataFrame:
+    """Partial counts of the proposed sets and their prefixes, from the baskets where they lie."""
+    items, followers = pc.list_flatten(proposed).unique(), defaultdict(set)
+    numbers = {item: number for number, item in enumerate(items.to_pylist())}
+    for item_ids in proposed.to_pylist():
+        members = tuple(map(numbers.get, item_ids))
+        for size, member in enumerate(members):
+            followers[members[:size]].add(member)
+    shared = baskets.sparkSession.sparkContext.broadcast((items, dict(followers)))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        items, followers = shared.value
+
+        def extensions(members: tuple[int, ...], counts: np.ndarray) -> list[int]:
+            return [item for item in followers.get(members, ()) if counts[item]]
+
+        for batch in batches:
+            yield from _count_sets(pa.table(batch), items, extensions).to_batches()
+
+    return baskets.select("item_ids").mapInArrow(count, _COUNTS)
+
+
 def _count_sets(shard: pa.Table, items: pa.Array, extensions: Extensions) -> pa.Table:
     """Grow sets of ``items`` depth first. Each step looks only at the lines that follow the set in its baskets."""
     baskets = shard["item_ids"].combine_chunks()

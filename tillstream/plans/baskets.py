@@ -2,7 +2,6 @@
 
 import math
 from fractions import Fraction
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from tillstream import schemas
 from tillstream.functions.columns import is_finite, once
 from tillstream.operators.heavy_hitters import frequent_values
 from tillstream.operators.item_sets import SHARD_BASKETS, frequent_sets
+from tillstream.operators.joins import balanced_lookup
 from tillstream.operators.sales import has_transaction, timed_sales
 from tillstream.plans.requests import HALF_A_CENT
 from tillstream.sources.tables import read_table
@@ -82,24 +82,25 @@ def frequent_item_sets(
 ) -> DataFrame:
     """The sets of two or more items that are often bought together. All records of a transaction are one basket.
 
-    A basket is a set, merged within each task first, so however often its transaction is resent it is no
-    larger than the catalogue.
+    Items that too few baskets have are dropped before baskets are put together. So however often a transaction is
+    resent, its basket is no larger than the set of frequent items.
     """
     work = Workspace.of_job(spark, "frequent_item_sets", work)
-    baskets = (
-        read_table(spark, data_dir, "purchase_events")
-        .where(has_transaction())
-        .select("transaction_id", _item_ids())
-        .select("transaction_id", F.explode("item_ids").alias("item_id"))
-        .groupBy("transaction_id")
-        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-        .select(F.hash("transaction_id").alias("basket_hash"), "item_ids")
-    )
+    records = read_table(spark, data_dir, "purchase_events")
+    sales = records.where(has_transaction()).select("transaction_id", _item_ids())
+    lines = sales.select("transaction_id", F.explode("item_ids").alias("item_id"))
+    total = max(sales.where(F.size("item_ids") > 0).select("transaction_id").distinct().count(), 1)
+    needed = max(least_baskets, math.ceil(Fraction(str(support)) * total))
     with work.scratch() as steps:
-        baskets = steps.save("baskets", baskets)
-        total = max(baskets.count(), 1)
-        needed = max(least_baskets, math.ceil(Fraction(str(support)) * total))
-        item_sets = frequent_sets(baskets, needed, max(total // shard_baskets, 1), partial(steps.save, "proposals"))
+        common = steps.save("common_items", lines.groupBy("item_id").count().where(F.col("count") >= needed))
+        baskets = (
+            balanced_lookup(lines, common, ["item_id"], F.col("transaction_id"))
+            .where(F.col("count").isNotNull())
+            .groupBy("transaction_id")
+            .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+            .select(F.hash("transaction_id").alias("basket_hash"), "item_ids")
+        )
+        item_sets = frequent_sets(steps.save("baskets", baskets), needed, max(total // shard_baskets, 1), steps.save)
         size, share = F.size("item_ids").alias("set_size"), (F.col("basket_count") / total).alias("support")
         return work.save("item_sets", item_sets.select("item_ids", size, "basket_count", share))
 

@@ -4,58 +4,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.operators.commits import POSITION_KEY, latest_positions
-from tillstream.operators.ordered import by_time, offset_chunk, with_preceding_max
+from tillstream.operators.joins import balanced_lookup, narrow_lookup
+from tillstream.operators.ordered import by_time, with_preceding_max
 from tillstream.sources.tables import read_table, read_topic_records
+from tillstream.workspace import Workspace
 
 _PARTITION = ["topic", "partition_no"]
 
 
-def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def consumer_lag(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
     """The records that each group has not read yet, on every partition of the topics that it reads.
 
-    Offsets can have gaps, so records are counted rather than subtracted. They are summed up once per chunk of
-    offsets; a group adds up the chunks past its position, and looks at single records only in its own chunk.
+    Offsets can have gaps, so records are counted rather than subtracted. The groups' positions cut a partition into
+    a few stretches. One pass over the records sums these up, and a group adds up the stretches from its position on.
     """
-    records = read_topic_records(spark, data_dir).withColumn("chunk", offset_chunk())
-    positions = latest_positions(read_table(spark, data_dir, "offset_commits"))
-    chunks = records.groupBy(*_PARTITION, "chunk").agg(
-        F.count("*").alias("records"), F.min("appended_at").alias("oldest"), F.max("offset_no").alias("last_offset")
+    work = Workspace.of_job(spark, "consumer_lag", work)
+    positions = work.save("positions", latest_positions(read_table(spark, data_dir, "offset_commits")))
+    cuts = positions.groupBy(*_PARTITION).agg(F.collect_set("next_offset").alias("cuts"))
+    readers = positions.select("topic", "group_id").distinct()
+    stretches = (
+        narrow_lookup(read_topic_records(spark, data_dir), cuts, _PARTITION, F.col("offset_no"))
+        .groupBy(*_PARTITION, F.array_max(F.filter("cuts", lambda cut: cut <= F.col("offset_no"))).alias("start"))
+        .agg(F.count("*").alias("records"), F.min("appended_at").alias("oldest"), F.max("offset_no").alias("last"))
     )
-
-    is_unread = F.col("next_offset").isNull() | (F.col("chunk") > offset_chunk("next_offset"))
-    later_chunks = (
-        chunks.join(positions.select("group_id", "topic").distinct(), "topic")
+    is_unread = F.col("next_offset").isNull() | (F.col("start") >= F.col("next_offset"))
+    return (
+        narrow_lookup(stretches, readers, ["topic"], F.col("partition_no"))
+        .where(F.col("group_id").isNotNull())
         .join(positions, POSITION_KEY, "left")
         .groupBy(*POSITION_KEY, "next_offset")
         .agg(
-            (F.max("last_offset") + 1).alias("end_offset"),
-            F.sum(F.when(is_unread, F.col("records"))).alias("later_records"),
-            F.min(F.when(is_unread, F.col("oldest"))).alias("later_oldest"),
+            (F.max("last") + 1).alias("end_offset"),
+            F.zeroifnull(F.sum(F.when(is_unread, F.col("records")))).alias("unread_count"),
+            F.min(F.when(is_unread, F.col("oldest"))).alias("oldest_unread_at"),
         )
     )
-    own_chunk = (
-        records.join(positions.withColumn("chunk", offset_chunk("next_offset")), [*_PARTITION, "chunk"])
-        .where(F.col("offset_no") >= F.col("next_offset"))
-        .groupBy(*POSITION_KEY)
-        .agg(F.count("*").alias("own_records"), F.min("appended_at").alias("own_oldest"))
-    )
-    return later_chunks.join(own_chunk, POSITION_KEY, "left").select(
-        *POSITION_KEY,
-        "next_offset",
-        "end_offset",
-        (F.zeroifnull("later_records") + F.zeroifnull("own_records")).alias("unread_count"),
-        F.least("later_oldest", "own_oldest").alias("oldest_unread_at"),
-    )
 
 
-def consumer_lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def consumer_lag_history(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
     """Each reader's lag at the moment of every commit, and the rewinds that made it read records again."""
+    work = Workspace.of_job(spark, "consumer_lag_history", work)
     commits = read_table(spark, data_dir, "offset_commits")
     in_order = ["committed_at", "commit_id"]
     with_previous = with_preceding_max(
         commits, "previous", F.struct(*in_order, "next_offset"), by_time(POSITION_KEY, *in_order)
     )
-    ends = _log_end_at_commits(read_topic_records(spark, data_dir, distinct=False), commits)
+    ends = _log_end_at_commits(read_topic_records(spark, data_dir, distinct=False), commits, work)
     end_offset, next_offset = F.col("end_offset"), F.col("next_offset")
     return with_previous.join(ends, "commit_id").select(
         "commit_id",
@@ -65,11 +59,21 @@ def consumer_lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _log_end_at_commits(records: DataFrame, commits: DataFrame) -> DataFrame:
-    """An as-of join without pairs: appends and commits share a timeline that carries the greatest offset."""
-    appends = records.groupBy(*_PARTITION, F.col("appended_at").alias("at")).agg(F.max("offset_no").alias("offset_no"))
+def _log_end_at_commits(records: DataFrame, commits: DataFrame, work: Workspace) -> DataFrame:
+    """An as-of join without pairs: appends and commits share a timeline that carries the greatest offset.
+
+    A minute without a commit enters it as one row, however many appends it has.
+    """
     moments = commits.select(*_PARTITION, F.col("committed_at").alias("at"), "commit_id")
-    timeline = appends.unionByName(moments, allowMissingColumns=True)
+    watched = moments.select(*_PARTITION, F.date_trunc("minute", "at").alias("minute"), F.lit(True).alias("has_commit"))
+    watched = work.save("minutes_with_commits", watched.distinct())
+    by_minute = records.withColumn("minute", F.date_trunc("minute", "appended_at"))
+    appends = (
+        balanced_lookup(by_minute, watched, [*_PARTITION, "minute"], F.col("offset_no"))
+        .groupBy(*_PARTITION, F.when(F.col("has_commit"), F.col("appended_at")).otherwise(F.col("minute")).alias("at"))
+        .agg(F.max("offset_no").alias("offset_no"))
+    )
+    timeline = work.save("timeline", appends.unionByName(moments, allowMissingColumns=True))
     # Nulls sort first, so an append comes before the commits of the same instant.
     ended = with_preceding_max(timeline, "end_offset", F.col("offset_no") + 1, by_time(_PARTITION, "at", "commit_id"))
     return ended.where(F.col("commit_id").isNotNull()).select("commit_id", "end_offset")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillstream import schemas
 from tillstream.functions.columns import floor_div
 from tillstream.functions.times import micros_between, millis_between
+from tillstream.operators.joins import salted_join, salts_by_weight
 from tillstream.operators.sales import has_transaction
 from tillstream.operators.validation import accepted_sales
 from tillstream.sinks.files import Log
@@ -61,7 +62,8 @@ def _new_pairs(sightings: DataFrame, within_seconds: int) -> DataFrame:
     """The ``DELIVERY`` rows of which at least one side ``is_new``.
 
     A match lies in the request's time slot or the next. Joining on the slot too spreads an id that a faulty
-    till keeps reusing over many tasks, and compares its rows only with their neighbours in time.
+    till keeps reusing over many tasks, and compares its rows only with their neighbours in time. An id that
+    crowds even one slot is salted.
     """
 
     def slot(time: str) -> Column:
@@ -76,8 +78,10 @@ def _new_pairs(sightings: DataFrame, within_seconds: int) -> DataFrame:
     )
     records = sightings.where(~is_request).withColumn("slot", slot("appended_at"))
     times = F.col("received_at"), F.col("appended_at")
+    keys = ["transaction_id", "slot"]
+    salts = salts_by_weight(records.groupBy(*keys).count(), keys, "count")
     return (
-        requests.join(records, ["transaction_id", "slot"])
+        salted_join(records, requests, keys, F.col("offset_no"), salts, "inner")
         .where(F.col("is_new") | F.col("is_new_request"))
         .where(micros_between(*times).between(0, within_seconds * 1_000_000))
         .withColumn("latency_ms", millis_between(*times))
