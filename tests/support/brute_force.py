@@ -9,7 +9,7 @@ from datetime import UTC, datetime, timedelta
 
 import numpy as np
 
-from tests.support import avro
+from tests.support import avro, resolution
 from tests.support.inputs import load
 from tillstream import names
 
@@ -282,6 +282,16 @@ def document_sink(data_dir):
     return [row[:2] + row[3:9] for row in frame_decode_evolved(data_dir)]
 
 
+@answer
+def sale_history_feed(data_dir):
+    fed = [{**row, **sale, "is_fed": True} for row, *_, sale in _frames(data_dir) if isinstance(sale, dict)]
+    groups = defaultdict(list)
+    for row in records(fed + load(data_dir, "purchase_events")):
+        amount = row["total_amount"] if math.isfinite(row["total_amount"] or math.nan) else 0.0
+        groups[row["appended_at"].date(), row["store_id"]].append((1, "is_fed" in row, len(row["items"] or []), amount))
+    return [(*key, *map(sum, zip(*rows))) for key, rows in groups.items()]
+
+
 @answer
 def frame_dead_letters(data_dir):
     for row, schema_id, _, reason in _frames(data_dir):
@@ -360,7 +370,11 @@ def _schema_changes(old: tuple | None, new: tuple | None, path: str):
         texts = {"string", "bytes"} if {"string", "bytes"} & branches(reader).keys() else set()
         return bool(branches(writer).keys() - branches(reader).keys() - taken - texts)
 
-    old_type, new_type = ("|".join(sorted(branches(place))) or None for place in (old, new))
+    def described(place: tuple | None) -> str | None:
+        kinds = (f"record {spec['name']}" if kind == "record" else kind for kind, spec in branches(place).items())
+        return "|".join(sorted(kinds)) or None
+
+    old_type, new_type = described(old), described(new)
     if old_type != new_type:
         change = "added" if old is None else "removed" if new is None else "retyped"
         yield path, change, old_type, new_type, breaks(new, old), breaks(old, new)
@@ -378,8 +392,30 @@ def schema_compatibility_audit(data_dir):
             texts[subject, version_no] = submitted[deployment_id]
     for (subject, version_no), text in texts.items():
         if before := texts.get((subject, version_no - 1)):
-            for change in _schema_changes((json.loads(before), False), (json.loads(text), False), "$"):
-                yield subject, version_no, *change
+            old, new = json.loads(before), json.loads(text)
+            if resolution.expand(old) and resolution.expand(new):
+                yield from ((subject, version_no, *row) for row in _schema_changes((old, False), (new, False), "$"))
+            else:
+                yield subject, version_no, "$", "invalid", None, None, True, True
+
+
+@answer
+def schema_release_gate(data_dir):
+    known, latest, last_id = {}, {}, 0
+    for row in sorted(load(data_dir, "schema_registry"), key=lambda row: row["version_no"]):
+        spec = parse_json(row["schema_text"])
+        known.setdefault((row["subject"], json.dumps(spec, sort_keys=True)), (row["version_no"], row["schema_id"]))
+        latest[row["subject"]], last_id = (row["version_no"], resolution.expand(spec)), max(last_id, row["schema_id"])
+    for row in sorted(load(data_dir, "schema_proposals"), key=lambda row: (row["submitted_at"], row["deployment_id"])):
+        spec, subject = parse_json(row["schema_text"]), row["subject"]
+        version_no, written = latest.get(subject, (0, None))
+        schema = resolution.expand(spec) if isinstance(spec, dict) else None
+        key = schema and (subject, json.dumps(spec, sort_keys=True))
+        action = "invalid" if not schema else "exists" if key in known else "refused"
+        if action == "refused" and resolution.can_read(schema, written or []):
+            action, last_id = "registered", last_id + 1
+            known[key], latest[subject] = (version_no + 1, last_id), (version_no + 1, schema)
+        yield row["deployment_id"], subject, action, *known.get(key, (None, None))
 
 
 @answer

@@ -29,6 +29,7 @@ _TABLES = {
     "offset_commits": {"commit_id": pa.int64(), "committed_at": _TIME, **_POSITION},
     "schema_registry": {"schema_id": pa.int64(), "version_no": pa.int32(), **_SCHEMA},
     "schema_deployments": {"deployment_id": pa.int64(), "submitted_at": _TIME, **_SCHEMA},
+    "schema_proposals": {"deployment_id": pa.int64(), "submitted_at": _TIME, **_SCHEMA},
 }
 
 

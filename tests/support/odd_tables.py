@@ -70,6 +70,8 @@ def fill(tables: Inputs, parts: Sequence[int] = (0, 1, 2), seed: int = 7) -> Non
         chance.shuffle(content)
         for part in parts:
             tables.add(table, *content[part::3])
+    for part in parts:
+        tables.add("schema_proposals", *rows["schema_deployments"][part::3])
 
 
 def _sometimes(chance: random.Random, share: float, odd: list, usual):

@@ -2,15 +2,17 @@
 
 import json
 import math
+import time
 from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tests.support import avro
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.inputs import framed, request, sale, sale_version
-from tillstream import names
+from tests.support.inputs import at, framed, request, sale, sale_version
+from tillstream import names, schemas
 from tillstream.functions.avro_decode import decode
 from tillstream.functions.avro_encode import encode
 from tillstream.functions.avro_schema import parse_record_schema, spark_type
@@ -71,6 +73,24 @@ def test_every_type_survives_a_round_trip_and_no_cut_off_record_is_read(spark):
     assert rows_of(decoded(F.substring("body", 1, F.length("body") - 1))) == [(None,)] * 3
 
 
+@pytest.mark.parametrize("shape", ["store_id string", schemas.SALE])
+def test_very_long_basket_is_read_and_checked_without_holding_up_its_batch(spark, shape):
+    schema = parse_record_schema(json.dumps(avro.SALE_SCHEMAS[11]))
+    items = [{"item_id": f"item_{number}", "price": 1.5, "quantity": number} for number in range(50_000)]
+    short, long = (avro.write(avro.SALE_SCHEMAS[11], sale(items=basket)) for basket in (items[:2], items))
+
+    def timed(bodies: list[bytes]) -> tuple[float, list]:
+        rows, started = spark.createDataFrame(zip(bodies), "body binary").coalesce(1), time.monotonic()
+        found = rows.select(decode(F.col("body"), F.lit(1), {1: schema}, StructType.fromDDL(shape))).toArrow()
+        return time.monotonic() - started, found[0].to_pylist()
+
+    usual, _ = timed([short] * 1000)
+    took, found = timed([*[short] * 1000, long, long.replace(b"item_40000", b"item_4000\xff"), long[:-9]])
+    assert took < usual + 3
+    assert [each and each["store_id"] for each in found[999:]] == ["A", "A", None, None]
+    assert found[1000].get("items", items) == items
+
+
 def test_null_in_a_required_place_gives_no_bytes(spark):
     record = _record(a="int", b={"type": "array", "items": "float"})
     bodies, _ = _encoded(spark, record, [(None, []), (1, None), (1, [1.0, None])])
@@ -137,27 +157,46 @@ def test_deployment_keeps_ids_gives_new_ones_and_changes_nothing_on_a_rerun(spar
     assert registry.deployed.version() == 1
 
 
-def test_ids_stay_unique_and_new_when_several_tasks_hand_them_out(spark, inputs, work, monkeypatch):
-    monkeypatch.setattr("tillstream.plans.deployment.SCHEMAS_PER_LANE", 10)
+def test_ids_follow_the_order_of_submission_without_gaps(spark, inputs, work):
     inputs.add("schema_registry", {"schema_id": 7, "subject": "a", "version_no": 1, "schema_text": "{}"})
-    inputs.add("schema_deployments", *({"subject": "a", "schema_text": f'{{"n": {n}}}'} for n in range(50)))
+    deployments = ({"subject": "a", "schema_text": f'{{"n": {n}}}', "submitted_at": at(-25 * n)} for n in range(50))
+    inputs.add("schema_deployments", *deployments)
     schema_deploy(spark, inputs.dir, work)
     versions, ids = zip(*rows_of(work.registry(inputs.dir).read(), "version_no", "schema_id"))
-    assert versions == tuple(range(1, 52)) and len(set(ids)) == 51 and min(ids) == ids[0] == 7
+    assert versions == tuple(range(1, 52)) and ids == tuple(range(7, 58))
+
+
+def test_numbers_are_compared_by_value(spark, inputs):
+    alike = [["1e10", "10000000000", "100.0E8"], ["1e-4", "0.00010"], ["0", "-0.0", "0e5"], ["-1e10"], ['"1e10"']]
+    alike += [["9007199254740993"], ["9007199254740992"], ["100"], ["1"]]
+    texts = [(f'{{"n": [{number}]}}', version) for version, numbers in enumerate(alike, 1) for number in numbers]
+    inputs.add("schema_deployments", *({"subject": "a", "schema_text": text} for text, _ in texts))
+    found = rows_of(schema_deploy(spark, inputs.dir), "deployment_id", "version_no")
+    assert found == list(enumerate(version for _, version in texts))
+
+
+def test_ten_thousand_versions_stop_neither_reader_nor_publisher(spark, inputs):
+    versions = (sale_version(number, number, avro.SALE_SCHEMAS[11]) for number in range(1, 10_002))
+    inputs.add("schema_registry", *versions)
+    inputs.add("sale_frames", framed(sale()))
+    inputs.add("sale_requests", request(sale()))
+    assert rows_of(document_sink(spark, inputs.dir), "store_id") == [("A",)]
+    assert rows_of(sale_publish(spark, inputs.dir), "schema_id") == [(10_001,)]
 
 
 def test_changes_are_judged_by_the_rules_of_schema_resolution(spark, inputs, work):
     def basket(**fields) -> dict:
-        return {"type": "array", "items": _record(**fields)}
+        return {"type": "array", "items": {**_record(**fields), "name": "Item"}}
 
     first = _record(till="int", note="string", items=basket(price="float", code="string"))
-    second = _record(till="long", note=["null", "string"], items=basket(price="string"), card=_record(number="string"))
+    card = {**_record(number="string"), "name": "Card"}
+    second = _record(till="long", note=["null", "string"], items=basket(price="string"), card=card)
     third = avro.sale_schema(*second["fields"], {"name": "channel", "type": ["null", "string"], "default": None})
     inputs.add("schema_registry", sale_version(1, 1, first), sale_version(2, 2, second))
     subjects = [names.SALE_SUBJECT, "first-of-its-subject"]
     inputs.add("schema_deployments", *({"subject": each, "schema_text": json.dumps(third)} for each in subjects))
     assert rows_of(schema_compatibility_audit(spark, inputs.dir, work).drop("subject")) == [
-        (2, "$.card", "added", None, "record", True, False),
+        (2, "$.card", "added", None, "record Card", True, False),
         (2, "$.items[].code", "removed", "string", None, False, True),
         (2, "$.items[].price", "retyped", "float", "string", True, True),
         (2, "$.note", "retyped", "string", "null|string", False, True),
@@ -169,7 +208,8 @@ def test_changes_are_judged_by_the_rules_of_schema_resolution(spark, inputs, wor
 
 def test_json_on_the_sale_topic_is_published_again_as_a_frame_once(spark, inputs, work):
     inputs.add("schema_registry", sale_version(1, 11, avro.SALE_SCHEMAS[11]))
-    inputs.add("sale_frames", framed(sale(1)), {"msg_value": json.dumps(sale(2)).encode()}, {"msg_value": b" {\xff"})
+    indented = b"\r\n\t " + json.dumps(sale(2)).encode()
+    inputs.add("sale_frames", framed(sale(1)), {"msg_value": indented}, {"msg_value": b" {\xff"})
     for _ in range(2):
         outcomes = frame_json_redrive(spark, inputs.dir, work)
     assert rows_of(outcomes, "offset_no", "outcome") == [(1, "accepted"), (2, "malformed")]

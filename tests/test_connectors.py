@@ -13,8 +13,10 @@ from tillstream import names
 from tillstream.cli import main
 from tillstream.sinks.connectors import snowflake_tables
 from tillstream.sources.topics import KafkaTopic, from_kafka_rows
+from tillstream.streaming.dashboard import Dashboard, revenue_alerts_resume
 from tillstream.streaming.intake import publish_sales, request_stream
 from tillstream.streaming.relay import uppercase_relay
+from tillstream.streaming.warehouse import folder_tables, load_warehouse, warehouse_topics
 
 
 @pytest.fixture(scope="module", autouse=True)
@@ -48,7 +50,7 @@ def test_intake_publishes_each_outcome_to_its_own_kafka_topic(spark, inputs, wor
     too_large = request(sale(amount=1e39))
     inputs.add("sale_requests", request(sale()), {"body": "{"}, too_large)
     on_kafka = replace(work, brokers=str(tmp_path))
-    publish_sales(request_stream(spark, inputs.dir), work.registry(inputs.dir).subject().latest(), on_kafka)
+    publish_sales(request_stream(spark, inputs.dir), work.registry(inputs.dir).latest(), on_kafka)
     assert {options["topic"]: message["value"] for options, message in connectors.written(tmp_path)} == {
         names.SALE_TOPIC: framed(sale())["msg_value"],
         names.MALFORMED_TEXT_TOPIC: b"{",
@@ -56,6 +58,26 @@ def test_intake_publishes_each_outcome_to_its_own_kafka_topic(spark, inputs, wor
     }
 
 
+def test_dashboard_resumes_its_committed_offsets_on_kafka(spark, inputs, work, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillstream.sources.topics.KAFKA_CONNECTOR", connectors.Kafka.name())
+    (tmp_path / names.REVENUE_TOPIC).write_bytes(b'{"store_id": "read"}\n{"store_id": "unread"}\n')
+    reader = {"group_id": names.DASHBOARD_GROUP, "topic": names.REVENUE_TOPIC}
+    inputs.add("offset_commits", {**reader, "partition_no": 2, "next_offset": 1})
+    live = replace(work, brokers=str(tmp_path), interval_ms=100)
+    revenue_alerts_resume(spark, inputs.dir, live)
+    live.streams[0].processAllAvailable()
+    assert rows_of(Dashboard.within(work).alerts.read(), "store_id") == [("unread",)]
+
+
+def test_warehouse_publishes_its_dead_letters_to_a_kafka_topic(spark, inputs, work, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillstream.sources.topics.KAFKA_CONNECTOR", connectors.Kafka.name())
+    inputs.add("text_messages", {"msg_value": b"fine"}, {"msg_value": b"\xff"})
+    load_warehouse(warehouse_topics(inputs.dir, work), folder_tables(work), replace(work, brokers=str(tmp_path)))
+    [(options, letter)] = connectors.written(tmp_path)
+    assert (options["topic"], letter["value"]) == (names.DEAD_LETTER_TOPIC, b"\xff")
+    assert {"key": "offset", "value": b"1"} in letter["headers"]
+
+
 def test_subscription_is_bounded_per_batch_unless_a_watermark_needs_the_backlog(spark):
     topic = KafkaTopic(spark, "broker:9092", "a,b", start="latest", group="readers")
     wanted = {"subscribe": "a,b", "startingOffsets": "latest", "groupIdPrefix": "readers"}

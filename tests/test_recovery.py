@@ -29,6 +29,7 @@ from tillstream.sources.tables import read_table, stream_table
         ("transaction_upsert", 4),
         ("revenue_latest_upsert", 2),
         ("request_delivery_match", 1),
+        ("store_revenue_late_upsert", 3),
     ],
 )
 def test_result_depends_neither_on_a_crash_nor_on_when_rows_arrive(spark, inputs, work, name, writes):
@@ -46,11 +47,12 @@ def test_result_depends_neither_on_a_crash_nor_on_when_rows_arrive(spark, inputs
     [
         ("store_revenue_stream", 3),
         ("sales_end_to_end", 1),
-        ("store_revenue_late_upsert", 3),
         ("store_revenue_backfill", 2),
         ("revenue_alerts_resume", 4),
         ("warehouse_fail_fast", 2),
         ("event_time_recovery", 1),
+        ("store_revenue_deduplicated", 1),
+        ("sale_history_feed", 2),
     ],
 )
 def test_second_run_finishes_what_a_crash_interrupted(spark, inputs, work, name, writes):
@@ -95,15 +97,18 @@ def test_window_state_is_not_counted_twice_when_its_tasks_run_again(spark, input
     assert rows_of(log.read()) == [("A", at(60), 1.0), ("A", at(120), 6.0)]
 
 
-def test_keyed_table_ignores_replays_and_rewrites_itself_only_now_and_then(spark, work):
+def test_keyed_table_ignores_replays_and_rewrites_itself_only_now_and_then(spark, work, capsys):
     def add_up(rows):
-        return rows.groupBy("id").agg(F.sum("total").alias("total"))
+        return rows.agg(F.sum("total").alias("total"))
 
-    table = work.keyed_table("totals", "id bigint, total bigint", add_up)
+    table = work.keyed_table("totals", "id bigint, total bigint", ["id"], add_up)
     for batch_id, keys in [(0, 5000), (1, 2), (0, 5000), (2, 1), (2, 1)]:
         table.upsert(spark.range(keys).withColumn("total", F.lit(1)), batch_id)
     assert rows_of(table.read().where("id < 3")) == [(0, 3), (1, 2), (2, 1)]
     assert [name.partition(".")[2] for name in table.folder.names()] == ["snapshot", "changes", "changes"]
+    table.read().explain()
+    plan = capsys.readouterr().out
+    assert "LeftAnti, BuildRight" in plan and "LeftSemi, BuildRight" in plan and plan.count("hashpartitioning") == 1
 
 
 def test_job_refuses_the_workspace_of_another(spark, inputs, work):

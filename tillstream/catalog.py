@@ -7,13 +7,13 @@ from tillstream.plans import (
     baskets,
     buyers,
     compatibility,
-    corrections,
     deployment,
     evolution,
     lateness,
     log_health,
     readers,
     recovery,
+    release_gate,
     requests,
     revenue_reports,
     warehouse_loads,
@@ -21,10 +21,13 @@ from tillstream.plans import (
 from tillstream.streaming import (
     archive,
     cleaning,
+    connector,
+    corrections,
     dashboard,
     delivery,
     documents,
     end_to_end,
+    history,
     idle,
     intake,
     redrive,
@@ -45,12 +48,15 @@ JOBS = {
         cleaning.contract_enforce,
         cleaning.event_time_quarantine,
         cleaning.sale_dedup_stream,
+        connector.warehouse_connector_run,
+        corrections.store_revenue_corrections,
         dashboard.revenue_alerts,
         dashboard.revenue_alerts_resume,
         delivery.request_delivery_match,
         documents.document_sink,
         documents.frame_dead_letters,
         end_to_end.sales_end_to_end,
+        history.sale_history_feed,
         idle.store_revenue_idle_close,
         intake.sale_intake,
         intake.sale_publish,
@@ -78,7 +84,6 @@ JOBS = {
         buyers.user_spend_profile,
         buyers.distinct_buyers_approx,
         compatibility.schema_compatibility_audit,
-        corrections.store_revenue_corrections,
         deployment.schema_deploy,
         evolution.frame_schema_census,
         evolution.frame_decode_evolved,
@@ -92,6 +97,7 @@ JOBS = {
         readers.consumer_lag_history,
         recovery.event_time_recovery,
         recovery.undelivered_sales_replay,
+        release_gate.schema_release_gate,
         requests.request_validation_errors,
         requests.intake_outcome_summary,
         requests.narrowing_loss_audit,

@@ -26,6 +26,8 @@ from tillstream.sources.generator import generate_requests
 from tillstream.sources.tables import table_folder
 from tillstream.sources.topics import FolderTopic
 from tillstream.streaming import archive, dashboard, documents, relay, warehouse
+from tillstream.streaming.connector import Connector
+from tillstream.streaming.connector_settings import ConnectorSettings
 from tillstream.workspace import Workspace
 
 logger = logging.getLogger(__name__)
@@ -131,7 +133,7 @@ def _deploy_schema(args: argparse.Namespace, work: Workspace) -> None:
     outcome = deploy_text(args.subject, text, work.registry(args.data), work)
     if outcome.action == "failed":
         raise ValueError(f"{args.file} does not hold one JSON object")
-    print(f"{args.subject} version {outcome.version_no}: {outcome.action}")
+    print(f"{args.subject} version {outcome.version_no}: {outcome.action}, schema id {outcome.schema_id}")
 
 
 def _watch(args: argparse.Namespace, work: Workspace) -> None:
@@ -153,9 +155,13 @@ def _to_mongodb(args: argparse.Namespace, work: Workspace) -> None:
 
 def _to_snowflake(args: argparse.Namespace, work: Workspace) -> None:
     """Load the text topics into Snowflake. The JSON file holds the connector's options."""
-    tables = snowflake_tables(json.loads(args.connection.read_text(encoding="utf-8")))
-    records = warehouse.warehouse_topics(args.data, work)
-    warehouse.load_warehouse(records, tables, work, tolerate_errors=not args.fail_fast)
+    connection = json.loads(args.connection.read_text(encoding="utf-8"))
+    if args.settings:
+        settings = ConnectorSettings.from_file(args.settings).deployed_in(work)
+        Connector(settings, snowflake_tables(connection, settings.tables), work).run(args.data)
+    else:
+        records = warehouse.warehouse_topics(args.data, work)
+        warehouse.load_warehouse(records, snowflake_tables(connection), work, tolerate_errors=not args.fail_fast)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -202,5 +208,7 @@ def _parser() -> argparse.ArgumentParser:
 
     snowflake = command("to-snowflake", _to_snowflake, both)
     snowflake.add_argument("connection", type=Path)
-    snowflake.add_argument("--fail-fast", action="store_true", help="stop at a bad record")
+    policy = snowflake.add_mutually_exclusive_group()
+    policy.add_argument("--fail-fast", action="store_true", help="stop at a bad record")
+    policy.add_argument("--settings", type=Path, help="a connector's settings file: topics, tables, flushes, errors")
     return parser

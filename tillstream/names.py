@@ -6,6 +6,7 @@ RAW_TEXT_TOPIC = "poc_raw_sale_events"
 MALFORMED_TEXT_TOPIC = "poc_malformed_sale_events"
 REJECTED_TEXT_TOPIC = "poc_rejected_sale_events"
 RELAYED_TEXT_TOPIC = "poc_transformed_sale_events"
+DEAD_LETTER_TOPIC = "snowflake-sink-dlq"
 
 SALE_SUBJECT = "raw_sale_events_topic-value"
 

@@ -1,5 +1,7 @@
 """Convert records of the text topics into warehouse rows, or into dead letters where that fails."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,10 +21,10 @@ def error_message(stage: Column) -> Column:
     return F.concat(F.lit("the record's "), stage, F.lit(" is not valid UTF-8"))
 
 
-def warehouse_rows(records: DataFrame) -> DataFrame:
+def warehouse_rows(records: DataFrame, tables: Mapping[str, str] = names.WAREHOUSE_TABLES) -> DataFrame:
     """The records that convert, as ``WAREHOUSE_ROW``. Content stays unparsed."""
     return records.where(failed_stage().isNull()).select(
-        look_up(F.col("topic"), names.WAREHOUSE_TABLES).alias("target_table"),
+        look_up(F.col("topic"), tables).alias("target_table"),
         "topic",
         *schemas.ARRIVAL_ORDER,
         F.col("msg_key").cast("string").alias("record_key"),

@@ -1,34 +1,23 @@
-"""What changed from each schema version to the next, and whose readers that breaks.
+"""What changed from each schema version to the next, and whose readers that breaks."""
 
-Schemas are unnested level by level into one row per field, so that comparing versions is a join. The rules
-are those of Avro's schema resolution. Names of records, symbols of enums and aliases are not compared.
-"""
-
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions import strict_json
-from tillstream.functions.columns import look_up, once
+from tillstream.functions.avro_resolution import ROOT, Change, changes
+from tillstream.functions.avro_types import parse_schema
 from tillstream.plans.deployment import deploy
 from tillstream.sources.tables import read_table
 from tillstream.workspace import Workspace
 
-# The other types as which Avro lets a reader take a written value.
-PROMOTIONS = {
-    "int": ["long", "float", "double"],
-    "long": ["float", "double"],
-    "float": ["double"],
-    "string": ["bytes"],
-    "bytes": ["string"],
-}
-
-_VERSION = ["subject", "version_no"]
-_ROOT = "$"
+_CHANGES = (
+    "array<struct<path: string, change: string, old_type: string, new_type: string, "
+    "breaks_new_readers: boolean, breaks_old_readers: boolean>>"
+)
 
 
-def schema_compatibility_audit(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
+def schema_compatibility_audit(
+    spark: SparkSession, data_dir: str, work: Workspace | None = None, table: str = "schema_deployments"
+) -> DataFrame:
     """Try the pending deployments on a copy of the version table, and list each version's changed fields.
 
     ``breaks_new_readers`` means that a reader on this version cannot read the one before, and
@@ -38,90 +27,20 @@ def schema_compatibility_audit(spark: SparkSession, data_dir: str, work: Workspa
     registry = work.registry(data_dir)
     with work.scratch() as steps:
         trial = registry.copy_to(steps.table("trial_registry", registry.deployed.schema))
-        deploy(read_table(spark, data_dir, "schema_deployments", spread=True), trial, steps)
-        return work.save("schema_changes", field_changes(_fields(trial.read(), steps)))
-
-
-def field_changes(fields: DataFrame) -> DataFrame:
-    """One row per added, removed or retyped field. Nothing is listed below a field that only one version has."""
-    old, new = F.col("old"), F.col("new")
-
-    def side(name: str, versions_later: int) -> DataFrame:
-        version_no = (F.col("version_no") + versions_later).alias("version_no")
-        return fields.select("subject", version_no, "parent", "path", F.struct("types", "has_default").alias(name))
-
-    pairs = side("old", 1).join(side("new", 0), [*_VERSION, "parent", "path"], "full")
-    shared = pairs.where(F.arrays_overlap(old["types"], new["types"])).select(*_VERSION, F.col("path").alias("parent"))
-    different = pairs.where(~old["types"].eqNullSafe(new["types"]))
-    retyped_roots = different.where((F.col("path") == _ROOT) & old.isNotNull() & new.isNotNull())
-    return (
-        different.join(shared, [*_VERSION, "parent"], "left_semi")
-        .unionByName(retyped_roots)
-        .select(
-            *_VERSION,
-            "path",
-            F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("retyped").alias("change"),
-            F.array_join(old["types"], "|").alias("old_type"),
-            F.array_join(new["types"], "|").alias("new_type"),
-            _cannot_read(new, old).alias("breaks_new_readers"),
-            _cannot_read(old, new).alias("breaks_old_readers"),
-        )
-    )
-
-
-def _cannot_read(reader: Column, writer: Column) -> Column:
-    def is_readable(written: Column) -> Column:
-        taken_as = F.array_append(F.coalesce(look_up(written, PROMOTIONS), F.array()), written)
-        return F.arrays_overlap(taken_as, reader["types"])
-
-    return (
-        F.when(reader.isNull(), False)
-        .when(writer.isNull(), ~reader["has_default"])
-        .otherwise(~F.forall(writer["types"], is_readable))
-    )
-
-
-def _fields(versions: DataFrame, work: Workspace) -> DataFrame:
-    """Each version's fields at every depth: ``parent``, ``path``, the sorted ``types`` and ``has_default``."""
-    root = _node(F.lit(_ROOT), strict_json.parse(F.col("schema_text")), F.lit(False))
-    levels, nodes = [], versions.select(*_VERSION, F.lit("").alias("parent"), F.inline(F.array(root)))
-    while not levels or not levels[-1].isEmpty():
-        # A union is an array of types, and any other type counts as a union of one.
-        branches = F.coalesce(strict_json.elements(F.col("spec")), F.array("spec"))
-        level = nodes.withColumn("branches", once(branches)).drop("spec")
-        levels.append(work.save(f"fields_at_depth_{len(levels)}", level))
-        children = F.inline(F.flatten(F.transform("branches", _children)))
-        nodes = levels[-1].withColumn("parent", F.col("path")).select(*_VERSION, "parent", children)
-    types = F.sort_array(F.transform("branches", _type_name))
-    return reduce(lambda rows, more: rows.unionByName(more), levels).withColumn("types", types)
-
-
-def _children(spec: Column) -> Column:
-    """The nodes directly inside a record, an array or a map at the path ``parent``."""
-    parent, kind = F.col("parent"), _type_name(spec)
-
-    def field(declared: Column) -> Column:
-        path = F.concat_ws(".", parent, _member(declared, "name").cast("string"))
-        return _node(path, _member(declared, "type"), _member(declared, "default").isNotNull())
-
-    def content(key: str, mark: str) -> Column:
-        return F.array(_node(F.concat(parent, F.lit(mark)), _member(spec, key), F.lit(False)))
-
-    children = (
-        F.when(kind == "record", F.transform(strict_json.elements(_member(spec, "fields")), field))
-        .when(kind == "array", content("items", "[]"))
-        .when(kind == "map", content("values", "{}"))
-    )
-    return F.coalesce(children, F.array())
-
-
-def _type_name(spec: Column) -> Column:
-    return F.coalesce(strict_json.string(spec), strict_json.string(_member(spec, "type")), F.lit("invalid"))
+        deploy(read_table(spark, data_dir, table, spread=True), trial, steps)
+        return work.save("schema_changes", version_changes(trial.read()))
 
 
-def _member(spec: Column, key: str) -> Column:
-    return F.try_variant_get(spec, f"$.{key}", "variant")
+def version_changes(versions: DataFrame) -> DataFrame:
+    """Join each version to the one before it, and list the differences. A step from or to an invalid one is one row."""
+    next_version = (F.col("version_no") + 1).alias("version_no")
+    before = versions.select("subject", next_version, F.col("schema_text").alias("old"))
+    differences = F.udf(_differences, _CHANGES, useArrow=True)("old", "schema_text")
+    return versions.join(before, ["subject", "version_no"]).select("subject", "version_no", F.inline(differences))
 
 
-def _node(path: Column, spec: Column, has_default: Column) -> Column:
-    return F.struct(path.alias("path"), spec.alias("spec"), has_default.alias("has_default"))
+def _differences(old, new):
+    try:
+        return list(changes(parse_schema(old), parse_schema(new)))
+    except ValueError:
+        return [Change(ROOT, "invalid", None, None, True, True)]

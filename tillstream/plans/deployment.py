@@ -1,6 +1,6 @@
 """Register submitted schemas in the version table, each only if its subject does not have it yet."""
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions import strict_json
@@ -11,11 +11,8 @@ from tillstream.sources.registry import Registry
 from tillstream.sources.tables import read_table
 from tillstream.workspace import Workspace
 
-# About as many new schemas as one task gives ids to.
-SCHEMAS_PER_LANE = 100_000
-
-_SCHEMA_KEY = ["subject", "fingerprint"]
-_ORDER = ["submitted_at", "deployment_id"]
+SCHEMA_KEY = ["subject", "fingerprint"]
+ORDER = ["submitted_at", "deployment_id"]
 
 
 def schema_deploy(spark: SparkSession, data_dir: str, work: Workspace | None = None) -> DataFrame:
@@ -25,7 +22,8 @@ def schema_deploy(spark: SparkSession, data_dir: str, work: Workspace | None = N
     every schema exists and leaves the table as it is.
     """
     work = Workspace.of_job(spark, "schema_deploy", work)
-    return deploy(read_table(spark, data_dir, "schema_deployments", spread=True), work.registry(data_dir), work)
+    deployments = read_table(spark, data_dir, "schema_deployments", spread=True)
+    return deploy(deployments, work.registry(data_dir), work).drop("schema_id")
 
 
 def deploy_text(subject: str, schema_text: str, registry: Registry, work: Workspace) -> Row:
@@ -36,7 +34,7 @@ def deploy_text(subject: str, schema_text: str, registry: Registry, work: Worksp
 
 
 def deploy(deployments: DataFrame, registry: Registry, work: Workspace) -> DataFrame:
-    """Add the new versions to ``registry``, and report on every deployment.
+    """Add the new versions to ``registry``, and answer every deployment with its version and schema id.
 
     The outcome is that of applying the deployments one by one in order of submission, but only the first
     submission of each schema can change anything, so they are all handled at once. ``action`` is 'failed'
@@ -45,66 +43,64 @@ def deploy(deployments: DataFrame, registry: Registry, work: Workspace) -> DataF
     with work.scratch() as steps:
         both = deployments.unionByName(registry.read(), allowMissingColumns=True)
         texts = steps.save("texts", with_fingerprint(both))
-        distinct = steps.save("distinct_schemas", _distinct_schemas(texts))
+        distinct = steps.save("distinct_schemas", distinct_schemas(texts))
         versions = _register(distinct, registry, steps)
-        submitted = texts.where(F.col("deployment_id").isNotNull()).select("deployment_id", *_SCHEMA_KEY)
-        salts = salts_by_weight(distinct, _SCHEMA_KEY, "copies")
-        outcomes = salted_join(submitted, versions, _SCHEMA_KEY, F.col("deployment_id"), salts)
+        submitted = texts.where(F.col("deployment_id").isNotNull()).select("deployment_id", *SCHEMA_KEY)
+        salts = salts_by_weight(distinct, SCHEMA_KEY, "copies")
+        outcomes = salted_join(submitted, versions, SCHEMA_KEY, F.col("deployment_id"), salts)
         return work.save("deployment_report", _report(outcomes))
 
 
 def with_fingerprint(texts: DataFrame) -> DataFrame:
-    """Add a ``fingerprint`` that is equal for texts that are equal as JSON objects, and null for other texts.
-
-    A variant sorts its keys and forgets white space, escapes and trailing zeros. Writing and reading it once
-    more also makes ``1e0`` the same as ``1``.
-    """
-    json, may_have_exponent = F.col("_json"), F.col("schema_text").rlike(r"\d[eE]")
-    reread = F.when(may_have_exponent, F.try_parse_json(F.to_json(json)))
-    canonical = F.to_json(F.coalesce(reread, json))
-    fingerprint = F.when(strict_json.members(json).isNotNull(), F.unhex(F.sha2(canonical, 256)))
+    """Add a ``fingerprint`` that is equal for texts that are equal as JSON objects, and null for other texts."""
+    json = F.col("_json")
+    digest = F.unhex(F.sha2(strict_json.canonical_text(json), 256))
+    fingerprint = F.when(strict_json.members(json).isNotNull(), digest)
     parsed = texts.withColumn("_json", once(strict_json.parse(F.col("schema_text"))))
     return parsed.select(*texts.columns, fingerprint.alias("fingerprint"))
 
 
-def _distinct_schemas(texts: DataFrame) -> DataFrame:
-    """Each schema of a subject once: its lowest ``version_no`` or, if it has none, its first submission."""
-    first = F.min_by(F.struct(*_ORDER, "schema_text"), F.struct(*_ORDER))
+def distinct_schemas(texts: DataFrame) -> DataFrame:
+    """Each schema of a subject once: its first submission, its lowest ``version_no`` with that id, and its highest."""
     return (
-        texts.groupBy(*_SCHEMA_KEY)
-        .agg(first.alias("first"), F.min("version_no").alias("version_no"), F.count("*").alias("copies"))
-        .select(*_SCHEMA_KEY, "first.*", "version_no", "copies")
+        texts.groupBy(*SCHEMA_KEY)
+        .agg(
+            F.min(F.when(F.col("deployment_id").isNotNull(), F.struct(*ORDER, "schema_text"))).alias("first"),
+            F.min("version_no").alias("version_no"),
+            F.min_by("schema_id", "version_no").alias("schema_id"),
+            F.max("version_no").alias("last_version"),
+            F.count("*").alias("copies"),
+        )
+        .select(*SCHEMA_KEY, "first.*", "version_no", "schema_id", "last_version", "copies")
     )
 
 
-def _register(distinct: DataFrame, registry: Registry, steps: Workspace) -> DataFrame:
-    """Store the unknown schemas. Returns the version of every schema, and the deployment that it was ``added_by``."""
-    before, is_registered = registry.read(), F.col("version_no").isNotNull()
-    unknown = distinct.where(F.col("fingerprint").isNotNull() & ~is_registered)
-    count = unknown.count()
-    added = steps.save("added", _with_ids(_with_versions(unknown, before), before, count // SCHEMAS_PER_LANE + 1))
-    if count or not registry.deployed.version():
+def add_versions(new: DataFrame, registry: Registry, steps: Workspace) -> DataFrame:
+    """Give new versions the registry's next ids, without gaps and in order of submission; store and return them."""
+    before = registry.read()
+    last_id = before.agg(F.zeroifnull(F.max("schema_id"))).scalar()
+    placed = with_preceding_count(new, "place", by_time([], *ORDER))
+    added = steps.save("added", placed.withColumn("schema_id", last_id + F.col("place") + 1))
+    if not registry.deployed.version() or not added.isEmpty():
         registry.deployed.replace(before.unionByName(added.select(*before.columns)))
-    return (
-        added.select(*_SCHEMA_KEY, "version_no", F.col("deployment_id").alias("added_by"))
-        .unionByName(distinct.where(is_registered).select(*_SCHEMA_KEY, "version_no"), allowMissingColumns=True)
-        .join(_latest_versions(registry.read()), "subject")
-    )
+    return added
 
 
-def _with_versions(unknown: DataFrame, registry: DataFrame) -> DataFrame:
-    """Give new schemas their subject's next version numbers, in order of submission."""
-    placed = with_preceding_count(unknown, "earlier", by_time(["subject"], *_ORDER))
-    version_no = F.zeroifnull("latest_version") + F.col("earlier") + 1
-    return placed.join(_latest_versions(registry), "subject", "left").withColumn("version_no", version_no.cast("int"))
-
-
-def _with_ids(unknown: DataFrame, registry: DataFrame, lanes: int) -> DataFrame:
-    """Give new schemas the registry's next ids. Lanes take turns, so ids are unique without one overall order."""
-    lane = F.pmod(F.hash("deployment_id"), F.lit(lanes))
-    turn = F.row_number().over(Window.partitionBy(lane).orderBy(*_ORDER)).cast("bigint")
-    last_id = registry.agg(F.zeroifnull(F.max("schema_id"))).scalar()
-    return unknown.withColumn("step", turn * lanes - lane).withColumn("schema_id", last_id + F.col("step"))
+def _register(distinct: DataFrame, registry: Registry, steps: Workspace) -> DataFrame:
+    """Store the unknown schemas. Returns the version of every schema, and the deployment that it was ``added_by``."""
+    is_new = F.col("fingerprint").isNotNull() & F.col("version_no").isNull()
+    had = F.zeroifnull(F.max("last_version"))
+    subjects = distinct.groupBy("subject").agg(
+        had.alias("had"), (had + F.count_if(is_new)).alias("latest_version"), F.count("*").alias("schemas")
+    )
+    salts = salts_by_weight(subjects, ["subject"], "schemas")
+    schemas = salted_join(distinct, subjects, ["subject"], F.col("fingerprint"), salts)
+    placed = with_preceding_count(schemas.where(is_new), "earlier", by_time(["subject"], *ORDER))
+    numbered = placed.withColumn("version_no", (F.col("had") + F.col("earlier") + 1).cast("int"))
+    added = add_versions(steps.save("numbered", numbered), registry, steps)
+    columns = [*SCHEMA_KEY, "version_no", "schema_id", "latest_version"]
+    known = schemas.where(F.col("version_no").isNotNull()).select(*columns)
+    return added.select(*columns, F.col("deployment_id").alias("added_by")).unionByName(known, allowMissingColumns=True)
 
 
 def _report(outcomes: DataFrame) -> DataFrame:
@@ -115,8 +111,4 @@ def _report(outcomes: DataFrame) -> DataFrame:
         .alias("action")
     )
     is_latest = F.coalesce(F.col("version_no") == F.col("latest_version"), F.lit(False)).alias("is_latest")
-    return outcomes.select("deployment_id", "subject", action, "version_no", is_latest)
-
-
-def _latest_versions(registry: DataFrame) -> DataFrame:
-    return registry.groupBy("subject").agg(F.max("version_no").alias("latest_version"))
+    return outcomes.select("deployment_id", "subject", action, "version_no", is_latest, "schema_id")

@@ -41,11 +41,10 @@ def mongodb_collection(
     return ConnectorSink("mongodb", {**location, "idFieldList": "partition_no,offset_no", "operationType": "replace"})
 
 
-def snowflake_tables(connection: Mapping[str, str]) -> SplitSink:
-    """The warehouse tables, given the connector's ``sfURL``, ``sfDatabase`` and like options.
+def snowflake_tables(connection: Mapping[str, str], tables: Mapping[str, str] = names.WAREHOUSE_TABLES) -> SplitSink:
+    """The topics' ``tables``, given the connector's ``sfURL``, ``sfDatabase`` and like options.
 
     Delivery is at least once; topic, partition and offset identify the copies.
     """
-    tables = names.WAREHOUSE_TABLES.values()
-    sinks = {table: ConnectorSink("snowflake", {**connection, "dbtable": table}) for table in tables}
+    sinks = {table: ConnectorSink("snowflake", {**connection, "dbtable": table}) for table in tables.values()}
     return SplitSink("target_table", sinks)

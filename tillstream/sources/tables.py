@@ -18,6 +18,7 @@ TABLES = {
     "offset_commits": schemas.OFFSET_COMMIT,
     "schema_registry": schemas.SCHEMA_VERSION,
     "schema_deployments": schemas.SCHEMA_DEPLOYMENT,
+    "schema_proposals": schemas.SCHEMA_DEPLOYMENT,
 }
 
 # Input bytes per core in one micro-batch: enough to keep the cluster busy, little enough to cache.

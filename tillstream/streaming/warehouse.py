@@ -40,7 +40,7 @@ def warehouse_dead_letters(spark: SparkSession, data_dir: str, work: Workspace |
 
 
 def load_warehouse(records: DataFrame, tables: Sink, work: Workspace, tolerate_errors: bool = True) -> None:
-    """Send each record of a stream to its ``target_table``, or to the dead-letter log.
+    """Send each record of a stream to its ``target_table``, or to the dead-letter log and, with brokers, topic.
 
     Without ``tolerate_errors``, the stream fails before it loads a batch with a bad record, and fails there
     again when it is restarted.
@@ -49,15 +49,22 @@ def load_warehouse(records: DataFrame, tables: Sink, work: Workspace, tolerate_e
 
     def load(batch: DataFrame, batch_id: int) -> None:
         letters = dead_letters(batch)
-        if tolerate_errors:
-            log.append(letters, batch_id)
-        elif first := letters.orderBy(*schemas.TOPIC_RECORD_KEY).first():
-            raise BadRecordError(", ".join(f"{name}: {value}" for name, value in sorted(first.headers.items())))
+        if not tolerate_errors:
+            fail_on_first(letters)
+        elif work.brokers:
+            work.topic(names.DEAD_LETTER_TOPIC).append(letters, batch_id)
+        log.append(letters, batch_id)
         tables.append(warehouse_rows(batch), batch_id)
 
     work.fan_out("warehouse", records, load)
 
 
+def fail_on_first(letters: DataFrame) -> None:
+    """Raise with the context of the first dead letter, if there is one."""
+    if first := letters.orderBy(*schemas.TOPIC_RECORD_KEY).first():
+        raise BadRecordError(", ".join(f"{name}: {value}" for name, value in sorted(first.headers.items())))
+
+
 def folder_tables(work: Workspace) -> DailyTable:
     """Parquet tables that stand for the warehouse, one folder each. See ``snowflake_tables`` for real ones."""
     return work.daily_table("warehouse", WAREHOUSE_ROW, keys=schemas.TOPIC_RECORD_KEY, split_by="target_table")
