@@ -1,6 +1,7 @@
 """Main text of recorded pages and of pages made up for the tests."""
 
 import html
+import random
 import re
 
 import pytest
@@ -44,6 +45,7 @@ PAGES = {
     ),
     "teaser marked as an article": (f"<div>{FIRST}</div><article><a href=/x>Read on</a></article>", [FIRST]),
     "cut off in a tag": ('<article>Text<a href="/never', ["Text"]),
+    "endless references": (f"<main>&#{'0' * 5000}65;&#{'9' * 5000};<p hidden>x<p>y", ["A\ufffd", "y"]),
     "only furniture": (f"<nav>{LINKS}</nav><footer>{FIRST}</footer>", []),
     "only comments": (f"<div id=comments><article>{COMMENT}</article></div>", []),
     "deep nesting": ("<div><b>" * 20_000 + FIRST + "</i>" * 20_000, [FIRST]),
@@ -79,6 +81,13 @@ def test_recorded_pages_give_exactly_their_articles(spark, corpus_dir):
     assert_same_rows(page_texts(spark, corpus_dir), [(*row, len(row[2])) for row in texts])
 
 
+def test_no_soup_of_markup_raises():
+    dice = random.Random(0)
+    bits = [*"<>/!?[]-&#;='\" \n\0x9", "<p", "</", "<!--", "<![", "<!d", "<script>", "<a href", "<br>", "<main>", "&#x"]
+    for _ in range(20_000):
+        main_text("".join(dice.choices(bits, k=dice.randrange(20)))).encode()
+
+
 def test_null_empty_long_and_repeated_pages(spark):
     rows = [(None, None), (1, ""), (2, f"<p>{FIRST}" * 3000), (3, "<main>x"), (3, "<main>x")]
     pages = with_clashes(frame(spark, rows, "page_id long, html string"), "text")

@@ -67,7 +67,8 @@ class Block(NamedTuple):
 def blocks_of(html: str) -> list[Block]:
     """The visible blocks in page order, with character references decoded and white space collapsed."""
     reader = _BlockReader()
-    reader.feed(html)
+    # Python refuses to read thousands of digits as a number, and eight are already beyond every code point.
+    reader.feed(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", html))
     reader.close()
     return reader.blocks
 
@@ -85,7 +86,7 @@ class _BlockReader(HTMLParser):
         is_shown = not self._open[-1][1].unseen
         if is_shown and tag == "br":
             self._line_break()
-        if is_shown and tag in BLOCK_TAGS:
+        if tag in BLOCK_TAGS and (is_shown or self._open[-1][0] == "p"):
             self._end_block()
             self._close_to(self._depth({"p"}))
         if tag in _IMPLIED_ENDS:

@@ -44,7 +44,7 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
     def main_texts(htmls: pa.Array) -> pa.Array:
         return pa.array([main_text(html.as_py(), rules) for html in htmls], pa.string())
 
-    return pages.withColumn("text", main_texts(or_empty("html")))
+    return pages.withColumn("text", main_texts(F.make_valid_utf8(or_empty("html"))))
 
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
