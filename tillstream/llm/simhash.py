@@ -46,7 +46,7 @@ def fingerprint_of(text: Column | str, shingle_words: int = 4) -> Column:
 
 def close_fingerprints(fingerprints: DataFrame, max_distance: int = 4, tile_rows: int = 1024) -> DataFrame:
     """Links (``node``, ``other``) that connect all distinct ``fingerprint`` values within ``max_distance`` bits."""
-    census = fingerprints.where(F.pmod(F.hash("fingerprint"), F.lit(_CENSUS_STRIDE)) == 0)
+    census = fingerprints.sample(1 / _CENSUS_STRIDE, seed=0)
     sizes = cell_sizes(at_anchors(census, max_distance), ["anchor"], scale=_CENSUS_STRIDE)
     # Each fingerprint is about to become a hundred rows, so they are dealt out by the cluster's size and not by theirs.
     tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
