@@ -1,5 +1,7 @@
 """Session settings that the jobs depend on, and the shared folder that they write to."""
 
+import atexit
+import shutil
 import sys
 import tempfile
 
@@ -68,13 +70,15 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a single-machine session may go without naming one."""
+    """The folder that all executors can reach. A single-machine session that names none gets one until it exits."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if not _is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillstream-"))
+    made = tempfile.mkdtemp(prefix="tillstream-")
+    atexit.register(shutil.rmtree, made, ignore_errors=True)
+    spark.sparkContext.setCheckpointDir(made)
     return spark.sparkContext.getCheckpointDir()
 
 
