@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.batches import portions, ranges, text_portions
+from tillstream.llm.batches import ranges, text_portions
 from tillstream.llm.text import or_empty
 from tillstream.llm.tokens import BatchEncoder
 
@@ -17,9 +17,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _ID_TYPE = np.dtype("<u4")
 
-# The more text is encoded at once, the more of its words are repeats. Pieces leave in smaller batches.
-_TEXT_BYTES_AT_ONCE = 8 << 20
-_IDS_PER_BATCH = 1 << 20
+_TEXT_BYTES_AT_ONCE = 3 << 20
 
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str | None = None, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -42,8 +40,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str | None = None, capacity: int
             for some in text_portions(batch["text"], _TEXT_BYTES_AT_ONCE):
                 ids, bounds = encoder.encode(batch["text"][some])
                 ended = np.insert(ids, bounds[1:], end_id).astype(_ID_TYPE, copy=False)
-                pieces = _pieces(batch["doc_id"][some], ended, np.diff(bounds).astype(np.int64) + 1, capacity)
-                yield from (pieces[part] for part in portions(pieces["length"].to_numpy(), _IDS_PER_BATCH))
+                yield _pieces(batch["doc_id"][some], ended, np.diff(bounds).astype(np.int64) + 1, capacity)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", F.make_valid_utf8(or_empty("text")).alias("text"))

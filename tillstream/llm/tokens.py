@@ -1,8 +1,8 @@
 """Token ids of many texts at once, with a tokenizer file of the ``tokenizers`` library.
 
 A byte-level BPE tokenizer never merges across the space before a word. So its texts are cut there, each distinct
-word of a batch is encoded once, and array operations put the ids back in place. The ids are exactly the
-tokenizer's own, for a fifth of the work.
+word is encoded once and remembered, and array operations put the ids back in place. The ids are exactly the
+tokenizer's own, for a fraction of the work.
 """
 
 from itertools import chain
@@ -22,6 +22,9 @@ _MAY_BEGIN_SPACE = [*range(_SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3]
 # Words are handed to the tokenizer in strings of about this size; one call for each would double the time.
 _JOINED_BYTES = 4096
 
+# An encoder remembers the first words that it meets, which include all common ones, until they take this much room.
+_MEMORY_BYTES = 16 << 20
+
 
 class BatchEncoder:
     """Encodes without adding special tokens, padding or truncating."""
@@ -31,6 +34,7 @@ class BatchEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = _token_bytes(self._tokenizer) if _splits_before_words(self._tokenizer) else None
+        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds between which each text's lie. Texts must not be null."""
@@ -39,22 +43,29 @@ class BatchEncoder:
             return ids.values.to_numpy(), ids.offsets.to_numpy()
         words, text_bounds = _cut_before_words(texts)
         coded = words.dictionary_encode()
-        ids = self._distinct_words(coded.dictionary, coded.indices.to_numpy()[text_bounds[text_bounds < len(words)]])
-        in_place = ids.take(coded.indices)
+        opens_text = np.zeros(len(coded.dictionary), bool)
+        opens_text[coded.indices.to_numpy()[text_bounds[text_bounds < len(words)]]] = True
+        in_place = self._distinct_words(coded.dictionary, opens_text).take(coded.indices)
         return in_place.values.to_numpy(), in_place.offsets.to_numpy()[text_bounds]
 
     def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        """Unlike ``encode``, this call does not work out each token's place in the text."""
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _each_alone(self, texts: pa.Array) -> pa.ListArray:
         return pa.array([self._ids(text.as_py()) for text in texts], pa.list_(pa.uint32()))
 
-    def _distinct_words(self, words: pa.Array, openers: np.ndarray) -> pa.ListArray:
+    def _distinct_words(self, words: pa.Array, opens_text: np.ndarray) -> pa.ListArray:
         """The ids of each word. Those that open a text have no space before them, so they cannot be joined."""
-        opens = np.zeros(len(words), bool)
-        opens[openers] = True
-        both = pa.concat_arrays([self._joined(words.filter(~opens)), self._each_alone(words.filter(opens))])
-        return both.take(np.argsort(np.argsort(opens, kind="stable"), kind="stable"))
+        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
+        inner, opening = (np.flatnonzero((places < 0) & kind) for kind in (~opens_text, opens_text))
+        new = np.concatenate([inner, opening])
+        places[new] = len(self._known_words) + np.arange(len(new))
+        parts = [self._known_ids, self._joined(words.take(inner)), self._each_alone(words.take(opening))]
+        ids = pa.concat_arrays(parts)
+        if self._known_words.nbytes + self._known_ids.nbytes < _MEMORY_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, words.take(new)]), ids
+        return ids.take(places)
 
     def _joined(self, words: pa.Array) -> pa.ListArray:
         runs = ("".join(words[some].to_pylist()) for some in text_portions(words, _JOINED_BYTES))
