@@ -41,9 +41,9 @@ def embedding_duplicates(
     embeddings: DataFrame,
     min_cosine: float = 0.93,
     within: str | None = "label",
-    cell_rows: int = 512,
+    cell_rows: int = 1024,
     max_pivots: int = 4096,
-    tile_rows: int = 1024,
+    tile_rows: int = 4096,
 ) -> DataFrame:
     """Link the rows (``vec_id``, ``embedding``) with equal ``within`` whose cosine is at least ``min_cosine``.
 
@@ -156,14 +156,19 @@ def _join_tiles(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterato
             middle = end - np.count_nonzero(is_host[start:end])
             if not start < middle < end:
                 continue
-            guests, hosts = slice(start, middle), slice(middle, end)
-            # Two residents meet twice, each as the other's host. Only one of the meetings counts.
-            counts = ~is_resident[guests, None] | (point[guests, None] < point[hosts])
-            guest, host = np.nonzero(counts & (_cosines(rows["embedding"], guests, hosts) >= min_cosine))
-            if len(guest):
-                np.add.at(links, start + guest, copies[middle + host])
-                np.add.at(links, middle + host, copies[start + guest])
-                forests.append(spanning_links(first_id[start + guest], first_id[middle + host]))
+            hosts, step = _matrix(rows["embedding"][middle:end]), math.ceil(_DISTANCES_AT_ONCE / (end - middle))
+            host_squares = (hosts**2).sum(axis=1)
+            for first in range(start, middle, step):
+                guests = _matrix(rows["embedding"][first : min(first + step, middle)])
+                cosines = guests @ hosts.T / np.sqrt(np.outer((guests**2).sum(axis=1), host_squares))
+                guest, host = np.nonzero(cosines >= min_cosine) + np.array([[first], [middle]])
+                # Two residents meet twice, each as the other's host. Only one of the meetings counts.
+                counts = ~is_resident[guest] | (point[guest] < point[host])
+                if counts.any():
+                    guest, host = guest[counts], host[counts]
+                    np.add.at(links, guest, copies[host])
+                    np.add.at(links, host, copies[guest])
+                    forests.append(spanning_links(first_id[guest], first_id[host]))
         node, other = spanning_links(*np.concatenate(forests, axis=1))
         yield _findings(point=point[links > 0], links=links[links > 0])
         yield _findings(node=node, other=other)
@@ -174,11 +179,6 @@ def _findings(**columns: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({name: columns.get(name, absent) for name in ("point", "links", "node", "other")})
 
 
-def _cosines(vectors: pa.Array, some: slice, others: slice) -> np.ndarray:
-    left, right = _matrix(vectors[some]), _matrix(vectors[others])
-    return left @ right.T / np.sqrt(np.outer((left**2).sum(axis=1), (right**2).sum(axis=1)))
-
-
 def _matrix(vectors: pa.Array) -> np.ndarray:
     """Doubles, each row scaled by a power of two: that changes no cosine, and no square can overflow."""
     values = vectors.flatten().to_numpy().astype(float).reshape(len(vectors), -1)
