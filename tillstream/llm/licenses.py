@@ -4,9 +4,14 @@ Texts are read once and never shuffled: only the passages that speak of licences
 compared with the templates once, however many files repeat it. Inheritance is resolved once per directory.
 """
 
+import operator
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.columns import let
 from tillstream.llm.license_templates import PROPRIETARY, common_templates
 from tillstream.llm.tables import stored
 from tillstream.llm.text import or_empty
@@ -17,21 +22,21 @@ UNRECOGNISED = "NOASSERTION"
 
 LICENSE_FILE_NAME = r"(?i)(?:^|/)(?:(?:un)?licen[sc]e|copying|copyright)(?:[-_][^/.]*)?(?:\.(?:txt|md|rst|lesser))?$"
 
-# A passage is compared with the templates only if it has one of these.
-NOTICE_CUE = r"(?i)licen[sc]|copyright|rights reserved|public domain|permission|redistribut|released under|\bCC[ 0-]"
+# A passage is compared with the templates only if, in lower case, it has one of these.
+NOTICE_CUES = ("licen", "copyright", "rights reserved", "public domain", "permission", "redistribut", "released under")
 
-_PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
-_SENTENCE_BREAK = r"\n|(?<=\.) ++(?=\p{Lu})"
+# What ends a paragraph, a line without letters or digits; and what ends a line or a sentence.
+_BREAKS = r"\n[^\p{L}\p{N}\n]*+\n", r"\n|(?<=\.) ++(?=\p{Lu})"
 
 _FOLDER = ["repository", "directory"]
 
 
 def scan_licenses(
-    files: DataFrame, templates: DataFrame | None = None, min_cosine: float = 0.5, cue: str = NOTICE_CUE
+    files: DataFrame, templates: DataFrame | None = None, min_cosine: float = 0.5, cues: Sequence[str] = NOTICE_CUES
 ) -> DataFrame:
     """One row for each row of ``files`` (``doc_id``, ``repo``, ``path``, ``text``), with its ``license``.
 
-    The paragraphs and sentences with a ``cue``, anywhere in the text, are compared with the ``templates``
+    The paragraphs and sentences with one of the ``cues``, anywhere in the text, are compared with the ``templates``
     (``license``, ``text``); so is the whole of a licence file. The best match of at least ``min_cosine`` counts, but
     any grant outranks "all rights reserved", and ties go to the first licence by name. A file without a match takes
     the best one of the licence files in its nearest directory that has any, up to the root of its repo. A licence file
@@ -52,7 +57,7 @@ def scan_licenses(
             F.struct("repo").alias("repository"),
             F.slice(names, 1, F.greatest(F.size(names) - 1, F.lit(0))).alias("directory"),
             is_license_file.alias("is_license_file"),
-            _passages(or_empty("text"), is_license_file, cue).alias("passages"),
+            _passages(or_empty("text"), is_license_file, cues).alias("passages"),
         )
     )
     unrecognised = F.when(F.col("is_license_file"), _match(F.lit(UNRECOGNISED), F.lit(None).cast("double")))
@@ -74,11 +79,11 @@ def scan_licenses(
     )
 
 
-def _passages(text: Column, is_license_file: Column, cue: str) -> Column:
-    def with_cue(breaks: str) -> Column:
-        return F.filter(F.split(text, breaks), lambda passage: passage.rlike(cue))
+def _passages(text: Column, is_license_file: Column, cues: Sequence[str]) -> Column:
+    def has_cue(passage: Column) -> Column:
+        return let(F.lower(passage), lambda lowered: reduce(operator.or_, map(lowered.contains, cues)))
 
-    notices = F.when(text.rlike(cue), F.concat(with_cue(_PARAGRAPH_BREAK), with_cue(_SENTENCE_BREAK)))
+    notices = F.when(has_cue(text), F.concat(*(F.filter(F.split(text, breaks), has_cue) for breaks in _BREAKS)))
     whole = F.when(is_license_file, F.array(text))
     return F.array_distinct(F.flatten(F.array_compact(F.array(notices, whole))))
 

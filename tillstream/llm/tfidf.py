@@ -28,23 +28,25 @@ def template_cosines(passages: DataFrame, templates: DataFrame) -> DataFrame:
     counts = _term_counts(templates, "template_id")
     idf = counts.groupBy("term").agg((unseen_idf - F.log(1 + F.count("*"))).alias("idf"))
     weight = F.col("frequency") * F.coalesce("idf", F.lit(unseen_idf))
-
-    def unit(key: str) -> Column:
-        return (weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy(key)))).alias("weight")
-
+    unit_weight = weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy("template_id")))
     index = stored(
         counts.join(idf, "term")
-        .select("term", "idf", "template_id", unit("template_id"))
+        .select("term", "idf", F.struct("template_id", unit_weight.alias("factor")).alias("posting"))
         .groupBy("term", "idf")
-        .agg(F.collect_list(F.struct("template_id", F.col("weight").alias("template_weight"))).alias("postings"))
+        .agg(F.collect_list("posting").alias("postings"))
     )
-    terms = _term_counts(passages, "passage_id")
+    # A posting without a template multiplies each weight by itself, so that one sum also gives the passage's length.
+    no_template = F.lit(None).cast(templates.schema["template_id"].dataType).alias("template_id")
+    postings = F.array_append(F.coalesce("postings", F.array()), F.struct(no_template, weight.alias("factor")))
+    is_own = F.col("template_id").isNull()
+    length = F.sqrt(F.max(F.when(is_own, F.col("product"))).over(Window.partitionBy("passage_id")))
     return (
-        narrow_lookup(terms, index, ["term"], F.col("passage_id"))
-        .select("passage_id", "postings", unit("passage_id"))
-        .select("passage_id", "weight", F.inline("postings"))
+        narrow_lookup(_term_counts(passages, "passage_id"), index, ["term"], F.col("passage_id"))
+        .select("passage_id", weight.alias("weight"), F.inline(postings))
         .groupBy("passage_id", "template_id")
-        .agg(F.round(F.sum(F.col("weight") * F.col("template_weight")), 9).alias("cosine"))
+        .agg(F.sum(F.col("weight") * F.col("factor")).alias("product"))
+        .select("passage_id", "template_id", F.round(F.col("product") / length, 9).alias("cosine"))
+        .where(~is_own)
     )
 
 
