@@ -1,6 +1,6 @@
 """Near-duplicate documents by SimHash fingerprints (Charikar, 2002), joined at the anchors of a covering code.
 
-Texts are read once and never shuffled. Exact copies collapse into one fingerprint before the join, crowded anchors
+The join sees fingerprints, never texts. Exact copies collapse into one fingerprint before it, crowded anchors
 are split into tiles, and tasks pass on a spanning forest of the links that they find instead of all pairs.
 """
 
@@ -71,27 +71,25 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep, with all its columns, the row with the least id of each component of ``near_duplicates``.
 
-    Exactly one row of a component stays, also if ids are repeated or null.
+    Exactly one row of a component stays, also if ids are repeated or null. This shuffles the documents once.
     """
     keepers = (
         _components(docs, shingle_words, max_distance, tile_rows)
         .where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-        .groupBy("root", "doc_id")
-        .agg(F.min("text_hash").alias("text_hash"))
-        .select(F.struct("doc_id", "text_hash").alias("identity"))
+        .groupBy("root")
+        .agg(F.min("identity").alias("identity"))
     )
-    identity = F.struct("doc_id", _text_hash()).alias("identity")
-    rows = docs.select(identity, F.struct("*").alias("row")).dropDuplicates(["identity"])
+    rows = docs.select(_identity(), F.struct("*").alias("row")).dropDuplicates(["identity"])
     return rows.join(keepers, "identity", "left_semi").select("row.*")
 
 
-def _text_hash() -> Column:
-    """Tells apart the texts of rows that share an id."""
-    return F.xxhash64("text").alias("text_hash")
+def _identity() -> Column:
+    """Equal for rows with the same id and text, and never null, so that one shuffle serves grouping and join."""
+    return F.concat_ws(" ", "doc_id", F.xxhash64("text")).alias("identity")
 
 
 def _components(docs: DataFrame, shingle_words: int, max_distance: int, tile_rows: int) -> DataFrame:
-    printed = stored(docs.select("doc_id", _text_hash(), fingerprint_of("text", shingle_words).alias("fingerprint")))
+    printed = stored(docs.select("doc_id", _identity(), fingerprint_of("text", shingle_words).alias("fingerprint")))
     distinct = stored(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     roots = component_roots(close_fingerprints(distinct.select("fingerprint"), max_distance, tile_rows))
     rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
