@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from tillstream.llm.ranking import long_array, ranked
 from tillstream.llm.tables import stored
-from tillstream.operators.joins import BROADCAST_ROWS
 
 # The kinds of row in a pass's table. Of equal sizes, gaps sort before pieces, so that an exact fit is found.
 _GAP, _WAITING, _PLACED = 0, 1, 2
@@ -56,8 +55,6 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """
     rows = stored(pieces.select(F.monotonically_increasing_id().alias("id"), F.struct("*").alias("row")))
     places = _places(rows.select("id", F.col("row.length").alias("length")), capacity)
-    if rows.count() <= BROADCAST_ROWS:
-        places = F.broadcast(places)
     placed = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
     return rows.join(places, "id", "left").select(placed.alias("row")).select("row.*")
 
