@@ -1,7 +1,10 @@
 """From raw documents to packed training sequences: filter, deduplicate, redact, mix and pack.
 
 Each stage's result is written as Parquet to the shared folder and read back as the next stage's input. All stages but
-the last return the columns of the documents. Run it with ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
+the last return the columns that they are given, extra ones too, whatever their names. Every stage takes texts of any
+length whole, accepts null in any column, and turns an empty table into an empty one.
+
+Run it with ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
 """
 
 import argparse
@@ -22,27 +25,33 @@ SEQUENCE_TOKENS = 2048
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a quality rule rejects."""
+    """Drop the documents that a quality rule rejects, null and empty texts among them. Repeated rows fare alike."""
     return drop_rejected(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates."""
+    """Keep one row of each group of near duplicates or repeated rows: that with the least id, null counting last."""
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by the name of its kind, and count the characters anew."""
+    """Replace personal data by the name of its kind, and count the characters anew. All rows and null texts stay."""
     return redact_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until the sources have their weights. A repeat keeps its ``doc_id``."""
+    """Leave out or repeat documents until the sources, of which null is one, have their weights.
+
+    A repeat keeps its ``doc_id``. Rows that were repeated already are taken or left together.
+    """
     return mix(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a training sequence."""
+    """One row per piece of a document, with its token ids and its place in a training sequence.
+
+    Each repeat of a document is packed by itself, and a null or empty text is just the end-of-document id.
+    """
     return pack(cut_pieces(docs, capacity=SEQUENCE_TOKENS), SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
 
 
