@@ -19,6 +19,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.llm.tables import constant_table
+
 FINGERPRINT_BITS = 64
 COVERING_RADIUS = 1
 
@@ -72,7 +74,8 @@ def at_anchors(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     A pair need only meet at the greater of its two homes, so no copy goes to an anchor below its own home.
     """
     blocks, fingerprint = blocks_for(max_distance), F.col("fingerprint")
-    code = fingerprints.sparkSession.createDataFrame(
+    code = constant_table(
+        fingerprints.sparkSession,
         [
             (number, syndrome, _mask(block.bits), flips[0], flips)
             for number, block in enumerate(blocks)

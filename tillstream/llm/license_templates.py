@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.llm.tables import constant_table
+
 PROPRIETARY = "LicenseRef-Proprietary"
 
 # SPDX identifiers, and the names by which notices call these licences.
@@ -66,4 +68,4 @@ def common_templates(spark: SparkSession) -> DataFrame:
     """``license`` and ``text``; a licence has a row for each of its wordings."""
     notices = [(name, form.format(each)) for name, names in _NAMES.items() for each in names for form in _NOTICES]
     tags = [(name, f"SPDX-License-Identifier: {name}") for name in _NAMES]
-    return spark.createDataFrame([*notices, *tags, *_TEXTS.items()], "license string, text string")
+    return constant_table(spark, [*notices, *tags, *_TEXTS.items()], "license string, text string")

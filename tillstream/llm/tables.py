@@ -1,8 +1,12 @@
 """The corpus tables, and the tables that operators keep between their steps."""
 
+import json
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from tillstream.session import prepare, shared_folder
 
@@ -11,6 +15,13 @@ def read_corpus(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return prepare(spark).read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
 
 
+def constant_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A few rows as a literal in the plan. Unlike ``createDataFrame``, that starts no Python on the executors."""
+    shape = StructType.fromDDL(schema)
+    text = json.dumps([dict(zip(shape.names, row)) for row in rows])
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), ArrayType(shape))))
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """``rows``, computed now and read back from the shared folder, so that no lost executor has to redo them."""
     spark = rows.sparkSession
