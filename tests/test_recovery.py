@@ -26,6 +26,7 @@ from tillstream.sources.tables import read_table, stream_table
         ("object_store_archive", 1),
         ("contract_enforce", 1),
         ("sale_dedup_stream", 1),
+        ("transaction_upsert", 3),
         ("transaction_upsert", 4),
         ("revenue_latest_upsert", 2),
         ("request_delivery_match", 1),

@@ -49,7 +49,8 @@ def transaction_upsert(spark: SparkSession, data_dir: str, work: Workspace | Non
 
     The latest record wins, which no redelivery can change, so documents are upserted as they come. Only the count
     needs care: a ledger of merged log positions finds the redeliveries, also of earlier batches, and rows with a
-    negative count take them back.
+    negative count take them back. The outcome does not depend on where increments are cut, so the days of one batch
+    are merged together: its documents are shuffled once and written once.
     """
     work = Workspace.of_job(spark, "transaction_upsert", work)
     table = work.keyed_table("transactions", TRANSACTION, ["transaction_id"], _merge_transactions)
@@ -61,13 +62,10 @@ def transaction_upsert(spark: SparkSession, data_dir: str, work: Workspace | Non
         records = batch.where(has_transaction()).withColumn("first_appended_at", F.col("appended_at"))
         with work.scratch() as steps:
             deliveries = steps.save("deliveries", _deliveries(records, merged_records))
-            surplus = deliveries.where((F.col("count") > 1) | ~F.col("is_new")).select(
-                "transaction_id",
-                F.col("appended_at").alias("first_appended_at"),
-                (F.col("is_new").cast("bigint") - F.col("count")).alias("record_count"),
-            )
+            taken_back = (F.col("is_new").cast("bigint") - F.col("count")).alias("record_count")
+            surplus = deliveries.select("transaction_id", taken_back).where(F.col("record_count") < 0)
             changes = records.withColumn("record_count", F.lit(1)).unionByName(surplus, allowMissingColumns=True)
-            table.upsert_day_by_day(changes, F.to_date("first_appended_at"), batch_id)
+            table.upsert(changes, batch_id)
             # Last, so that a batch replayed after a stop still finds its records new while upserts are outstanding.
             merged_records.insert(deliveries.where("is_new"))
 
