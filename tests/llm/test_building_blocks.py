@@ -15,7 +15,7 @@ from tests.support.crashes import losing_first_attempts
 from tillstream.llm.batches import whole_groups
 from tillstream.llm.cells import cell_sizes, deal_into_tiles
 from tillstream.llm.components import component_roots, spanning_links
-from tillstream.llm.ranking import exact_quantile, ranked
+from tillstream.llm.ranking import bounded_sample, exact_quantile, ranked
 from tillstream.llm.tables import stored
 
 
@@ -38,6 +38,12 @@ def test_quantile_is_a_value_of_the_table(spark, share, value):
     assert exact_quantile(values, "value", share) == value
 
 
+def test_sample_has_its_full_size_and_does_not_depend_on_partitions(spark):
+    samples = [rows_of(bounded_sample(spark.range(0, 50_000, 1, partitions), 30)) for partitions in (2, 7)]
+    assert samples[0] == samples[1] and len(samples[0]) == 30
+    assert bounded_sample(spark.range(20), 30).count() == 20
+
+
 def test_groups_are_never_split_between_batches():
     batches = [pa.record_batch({"key": keys}, pa.schema({"key": pa.int64()})) for keys in ([1, 1], [], [1, 2, 3], [3])]
     found = whole_groups(batches, ["key"])

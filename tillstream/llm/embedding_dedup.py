@@ -23,6 +23,7 @@ from tillstream.functions.columns import is_finite
 from tillstream.llm.batches import whole_groups
 from tillstream.llm.cells import cell_sizes, deal_into_tiles
 from tillstream.llm.components import component_roots, spanning_links
+from tillstream.llm.ranking import bounded_sample
 from tillstream.llm.tables import stored
 from tillstream.operators.joins import balanced_lookup, salted_join, salts_by_weight
 
@@ -109,10 +110,16 @@ def _can_link() -> Column:
 
 def _choose_pivots(points: DataFrame, count: int) -> dict[tuple, np.ndarray]:
     """A sample by hash, so that each space gets pivots in proportion to its size. One without any is a single cell."""
+    sample = bounded_sample(points.select(*_SPACE, "embedding"), count).toArrow()
+    vectors = sample["embedding"].combine_chunks()
+    return {space: _unit(_matrix(vectors.take(rows))) for space, rows in _rows_by_space(sample).items()}
+
+
+def _rows_by_space(points: pa.Table | pa.RecordBatch) -> dict[tuple, list[int]]:
     by_space = defaultdict(list)
-    for label, dimensions, vector in points.select(*_SPACE, "embedding").orderBy(F.xxhash64("embedding")).take(count):
-        by_space[label, dimensions].append(vector)
-    return {space: _unit(_matrix(pa.array(vectors))) for space, vectors in by_space.items()}
+    for row, space in enumerate(zip(*(points[name].to_pylist() for name in _SPACE))):
+        by_space[space].append(row)
+    return by_space
 
 
 def _in_cells(points: DataFrame, pivots: dict[tuple, np.ndarray], radius: float) -> DataFrame:
@@ -121,11 +128,11 @@ def _in_cells(points: DataFrame, pivots: dict[tuple, np.ndarray], radius: float)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            by_space = defaultdict(list)
-            for row, space in enumerate(zip(*(batch[name].to_pylist() for name in _SPACE))):
-                by_space[space if space in shared.value else None].append(row)
-            for space, rows in by_space.items():
-                yield from _visits(batch.take(rows), shared.value.get(space), radius)
+            by_space = _rows_by_space(batch)
+            for space in by_space.keys() & shared.value.keys():
+                yield from _visits(batch.take(by_space.pop(space)), shared.value[space], radius)
+            if by_space:
+                yield from _visits(batch.take(np.concatenate(list(by_space.values()))), None, radius)
 
     member = StructType(list(points.schema)).add("pivot", "long").add("is_resident", "boolean")
     return points.mapInArrow(assign, member)

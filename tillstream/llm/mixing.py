@@ -5,7 +5,7 @@ that fixed number of words: documents are ranked by random odds divided by their
 order until the words are nearest to the target. So a source misses its target by half a document at most.
 
 Ranking uses only ids and sizes and ends in one cut-off per source, which is then applied to the documents where they
-lie. No text is shuffled, a large source is ranked in many chunks, and the sources never come to the driver.
+lie. No text is shuffled, a large source is ranked in many chunks, and the list of sources is never collected.
 """
 
 from collections.abc import Callable

@@ -4,10 +4,10 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillstream.llm import crf
 from tillstream.llm.pii_patterns import Span
+from tillstream.llm.ranking import bounded_sample
 from tillstream.llm.text import or_empty
 from tillstream.llm.word_shapes import CONTEXT, WordReader, Words
 
@@ -49,11 +49,10 @@ class Tagger:
 def train_tagger(labelled: DataFrame, max_examples: int = 5000) -> Tagger:
     """Fit a tagger to passages (``text``) and their ``spans`` (kind, start, end), by penalised maximum likelihood.
 
-    At most ``max_examples`` rows, chosen by their hash, come to the driver. Null texts and spans count as empty,
+    At most ``max_examples`` distinct rows, chosen by hash, are used. Null texts and spans count as empty,
     and a span with a null field is ignored. A table without any span gives a tagger that finds nothing.
     """
-    sample = labelled.select(or_empty("text").alias("text"), "spans").orderBy(F.xxhash64("text", "spans"))
-    rows = sample.limit(max_examples).collect()
+    rows = bounded_sample(labelled.select(or_empty("text").alias("text"), "spans").distinct(), max_examples).collect()
     marked = [[Span(span.kind, span.start, span.end) for span in row.spans or [] if span] for row in rows]
     return fit_tagger([row.text for row in rows], [[span for span in spans if None not in span] for spans in marked])
 

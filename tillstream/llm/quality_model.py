@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.ranking import exact_quantile
+from tillstream.llm.ranking import bounded_sample, exact_quantile
 from tillstream.llm.tables import stored
 from tillstream.llm.text_features import FEATURES, features_of
 
@@ -41,10 +41,9 @@ def train_on_preferences(docs: DataFrame, preferences: DataFrame, max_pairs: int
     """Fit to pairs (``winner_id``, ``loser_id``) of ``docs``. A score is then the chance to beat the average document.
 
     At most ``max_pairs`` pairs, chosen by hash, are used. Pairs with a null or unknown id are ignored, and repeated
-    ones count again. Without any pair, all scores are one half.
+    ones count once. Without any pair, all scores are one half.
     """
-    pairs = preferences.select("winner_id", "loser_id").dropna()
-    pairs = stored(pairs.orderBy(F.xxhash64("winner_id", "loser_id")).limit(max_pairs))
+    pairs = stored(bounded_sample(preferences.select("winner_id", "loser_id").dropna().distinct(), max_pairs))
     features = _features_by_id(docs, pairs.select(F.explode(F.array("winner_id", "loser_id")).alias("doc_id")))
     known = sorted(pair for pair in pairs.collect() if pair.winner_id in features and pair.loser_id in features)
     winners, losers = (_matrix([features[pair[side]] for pair in known]) for side in (0, 1))
@@ -55,10 +54,10 @@ def train_on_labels(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_0
     """Fit to ``labels`` (``doc_id``, ``quality``): 1 is preferred to 0. A score is then the chance of label 1.
 
     At most ``max_labelled`` labels, chosen by hash, are used. Labels other than 0 and 1, and those of null or unknown
-    ids, are ignored. If one class is missing, every score is the smoothed share of label 1.
+    ids, are ignored, and repeated ones count once. If a class is missing, all scores are the smoothed share of label 1.
     """
     usable = labels.select("doc_id", "quality").where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
-    sample = stored(usable.orderBy(F.xxhash64("doc_id"), "quality").limit(max_labelled))
+    sample = stored(bounded_sample(usable.distinct(), max_labelled))
     features = _features_by_id(docs, sample.select("doc_id"))
     rows = [(row.quality, features[row.doc_id]) for row in sample.collect() if row.doc_id in features]
     poor, good = (_matrix(sorted(each for quality, each in rows if quality == wanted)) for wanted in (0, 1))

@@ -134,7 +134,7 @@ def with_measures(docs: DataFrame) -> DataFrame:
 def plan_cascade(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = 2000) -> list[Estimate]:
     """Time every rule on about ``sample_rows`` documents, and order the rules by rejections per cost.
 
-    The driver gets one row for each combination of verdicts in the sample.
+    Only one row for each combination of verdicts in the sample is collected.
     """
     sample = docs.select(or_empty("text").alias("text")).sample(min(1.0, sample_rows / max(docs.count(), 1)), seed=0)
     # A projection evaluates its columns from left to right, so the clock is read between the rules.

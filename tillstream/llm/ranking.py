@@ -1,4 +1,4 @@
-"""Exact ranks and quantiles over a whole table, without sorting it in one task."""
+"""Exact ranks, quantiles and samples of a whole table, without sorting it in one task."""
 
 import math
 from itertools import accumulate
@@ -11,6 +11,8 @@ from tillstream.llm.tables import stored
 # Spark's row ids hold the partition above this many bits, and the row's place in it below them.
 _PLACE_BITS = 33
 
+_SAMPLE_MARGIN = 100
+
 
 def long_array(numbers) -> Column:
     """A constant array. As one SQL text it reaches the JVM in one call instead of one for each number."""
@@ -18,7 +20,7 @@ def long_array(numbers) -> Column:
 
 
 def ranked(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """Add ``rank``, the row's place from 0 in the given order. Only one count per partition reaches the driver.
+    """Add ``rank``, the row's place from 0 in the given order. Only one count per partition is collected.
 
     Rows that tie in all of ``order`` share a task, so it should end with a column that tells rows apart.
     """
@@ -35,3 +37,13 @@ def exact_quantile(rows: DataFrame, column: str, share: float) -> float:
     values = ranked(rows.select(column, F.monotonically_increasing_id().alias("_row")), column, "_row")
     found = values.where(F.col("rank") == math.floor(share * values.count())).select(column).collect()
     return found[0][0] if found else math.inf
+
+
+def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
+    """The ``limit`` rows with the least hashes, or all if there are no more. Reruns agree, however rows are spread.
+
+    Hashes that cannot be among the least drop out first, so that not every task sends ``limit`` rows to the last one.
+    """
+    lot = F.xxhash64(*rows.columns)
+    share = (2 * limit + _SAMPLE_MARGIN) / max(rows.count(), 1)
+    return rows.where(lot / 2.0**64 + 0.5 <= share).orderBy(lot).limit(limit)

@@ -29,22 +29,15 @@ def template_cosines(passages: DataFrame, templates: DataFrame) -> DataFrame:
     idf = counts.groupBy("term").agg((unseen_idf - F.log(1 + F.count("*"))).alias("idf"))
     weight = F.col("frequency") * F.coalesce("idf", F.lit(unseen_idf))
     unit_weight = weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy("template_id")))
-    index = stored(
-        counts.join(idf, "term")
-        .select("term", "idf", F.struct("template_id", unit_weight.alias("factor")).alias("posting"))
-        .groupBy("term", "idf")
-        .agg(F.collect_list("posting").alias("postings"))
-    )
-    # A posting without a template multiplies each weight by itself, so that one sum also gives the passage's length.
-    no_template = F.lit(None).cast(templates.schema["template_id"].dataType).alias("template_id")
-    postings = F.array_append(F.coalesce("postings", F.array()), F.struct(no_template, weight.alias("factor")))
+    postings = counts.join(idf, "term").select("term", "idf", "template_id", unit_weight.alias("factor"))
+    # Each term also meets a row without a template. There it is multiplied by itself, which gives the passage's length.
+    index = stored(postings.unionByName(idf, allowMissingColumns=True))
     is_own = F.col("template_id").isNull()
     length = F.sqrt(F.max(F.when(is_own, F.col("product"))).over(Window.partitionBy("passage_id")))
     return (
         narrow_lookup(_term_counts(passages, "passage_id"), index, ["term"], F.col("passage_id"))
-        .select("passage_id", weight.alias("weight"), F.inline(postings))
         .groupBy("passage_id", "template_id")
-        .agg(F.sum(F.col("weight") * F.col("factor")).alias("product"))
+        .agg(F.sum(weight * F.coalesce("factor", weight)).alias("product"))
         .select("passage_id", "template_id", F.round(F.col("product") / length, 9).alias("cosine"))
         .where(~is_own)
     )
