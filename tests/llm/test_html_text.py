@@ -43,6 +43,8 @@ PAGES = {
         f"<form><div class='content-sidebar-wrap'><article class='tag-ads'>{FIRST}</article></div></form>",
         [FIRST],
     ),
+    "content named by its class": (f"{LINKS}<div class=post-body><p>Yes.<p>{KEYWORDS}</div>Print", ["Yes.", KEYWORDS]),
+    "unclosed menu": (f"<nav>{LINKS}<article class='post comments-open'>Yes.</article>", ["Yes."]),
     "teaser marked as an article": (f"<div>{FIRST}</div><article><a href=/x>Read on</a></article>", [FIRST]),
     "cut off in a tag": ('<article>Text<a href="/never', ["Text"]),
     "endless references": (f"<main>&#{'0' * 5000}65;&#{'9' * 5000};<p hidden>x<p>y", ["A\ufffd", "y"]),

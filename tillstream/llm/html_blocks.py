@@ -28,10 +28,15 @@ FURNITURE_NAMES = frozenset(
     sponsored subscribe""".split()
 )
 
-# Furniture that page layouts also wrap around everything, the article included.
-_WRAPPERS = frozenset({"form", "sidebar"})
+# Classes and ids by which pages without an article element mark their content.
+CONTENT_NAME = re.compile(r"(?i)(article|content|entry|main|post|story)([-_]*(body|content|text))?")
 
-# A class such as "has-sidebar" or "tag-cookies" describes the content, and does not name the element.
+# Furniture that a layout, or a missing end tag, can wrap around everything, the article included.
+_WRAPPERS = frozenset("form header menu nav navbar navigation sidebar".split())
+
+# A class such as "has-sidebar" or "tag-cookies" describes the content, and does not name the element. So do all
+# classes of these elements, and the compound ones of an article.
+_UNNAMED_TAGS = HEADING_TAGS | {"html", "body", "code"}
 _DESCRIBING_PREFIXES = ("has-", "with-", "no-", "is-", "tag-", "category-")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -48,10 +53,15 @@ _IMPLIED_ENDS = {
 
 
 class Place(NamedTuple):
-    """What the enclosing elements say about a piece of text. A ``wrapped`` article stands in a form or sidebar."""
+    """What the enclosing elements say about a piece of text.
+
+    It is ``content`` if an element is named so, and in an ``article`` if one is also of that kind. A ``wrapped``
+    article stands inside a form, menu or sidebar.
+    """
 
     unseen: bool = False
     furniture: frozenset[str] = frozenset()
+    content: bool = False
     article: bool = False
     wrapped: bool = False
     heading: bool = False
@@ -152,15 +162,17 @@ def _place_in(parent: Place, tag: str, attrs: dict[str, str | None]) -> Place:
     role, style = (attrs.get("role") or "").lower(), (attrs.get("style") or "").lower().replace(" ", "")
     hidden = "hidden" in attrs or attrs.get("aria-hidden") == "true" or "display:none" in style
     is_main = tag == "main" or role == "main" or attrs.get("itemprop") == "articleBody"
-    names = _name_words(attrs) if attrs and tag not in {"html", "body", "code", *HEADING_TAGS} else set()
-    furniture = parent.furniture | (FURNITURE_TAGS & {tag}) | (FURNITURE_ROLES & {role}) | (FURNITURE_NAMES & names)
-    if not parent.article:
-        furniture |= {"header"} & {tag, *names}
     is_article = is_main or "article" in (tag, role)
+    names = [] if tag in _UNNAMED_TAGS else f"{attrs.get('class') or ''} {attrs.get('id') or ''}".split()
+    words = set(names) if is_article else _words_of(names)
+    furniture = parent.furniture | (FURNITURE_TAGS & {tag}) | (FURNITURE_ROLES & {role}) | (FURNITURE_NAMES & words)
+    if not parent.article:
+        furniture |= {"header"} & {tag, *words}
     wrapped = is_article and bool(parent.furniture) and (is_main or furniture <= _WRAPPERS)
     return Place(
         unseen=parent.unseen or hidden or tag in UNSEEN_TAGS,
         furniture=frozenset() if wrapped or is_main else furniture,
+        content=parent.content or is_article or any(map(CONTENT_NAME.fullmatch, names)),
         article=parent.article or is_article,
         wrapped=parent.wrapped or (wrapped and not is_main),
         heading=tag in HEADING_TAGS or (parent.heading and tag not in BLOCK_TAGS),
@@ -168,7 +180,6 @@ def _place_in(parent: Place, tag: str, attrs: dict[str, str | None]) -> Place:
     )
 
 
-def _name_words(attrs: dict[str, str | None]) -> set[str]:
-    names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}".split()
+def _words_of(names: list[str]) -> set[str]:
     own = (name for name in names if not name.startswith(_DESCRIBING_PREFIXES))
     return {word.lower() for name in own for word in _NAME_WORD.findall(name)}

@@ -48,21 +48,23 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
-    """Look in the marked article, failing that in the whole page, and last in an article that furniture wraps."""
+    """Look in the article, failing that in what is named as content, then in the whole page, then in its wrappers."""
     blocks = blocks_of(html)
     page = [block for block in blocks if not block.place.wrapped]
-    articles = [block for block in blocks if block.place.article and not block.place.furniture]
+    content = [block for block in page if block.place.content and not block.place.furniture]
+    wrapped = [block for block in blocks if block.place.wrapped and not block.place.furniture]
     good = (
-        _good_blocks([block for block in articles if not block.place.wrapped], rules, in_article=True)
+        _good_blocks([block for block in content if block.place.article], rules, in_article=True)
+        or _good_blocks(content, rules, in_article=True)
         or _good_blocks(page, rules, in_article=False)
-        or _good_blocks(articles, rules, in_article=True)
+        or _good_blocks(wrapped, rules, in_article=True)
     )
     return "\n".join(block.text for block in good)
 
 
 def classify(block: Block, rules: BlockRules) -> str:
     """The first pass. In an article, a block without stop words may be a list or code, so it is left undecided."""
-    in_article = block.place.article
+    in_article = block.place.content
     too_linked = block.link_density > (rules.max_article_link_density if in_article else rules.max_link_density)
     if block.place.furniture or (too_linked and not (in_article and block.place.heading)):
         return BAD
