@@ -5,7 +5,7 @@ that order, each piece takes its successor: the smallest gap that holds it and t
 gaps as opening and pieces as closing brackets, that is the matching bracket, which a prefix sum finds for all pieces
 at once. Then the gaps shrink, and the pieces that found none wait for the next pass.
 
-The driver sees only how many pieces and gaps there are of each size, and opens no more sequences than those counts
+Only the numbers of pieces and gaps of each size are collected, and no more sequences are opened than those counts
 prove necessary. Any number of pieces may have the same length.
 """
 
@@ -21,6 +21,9 @@ from tillstream.llm.tables import stored
 # The kinds of row in a pass's table. Of equal sizes, gaps sort before pieces, so that an exact fit is found.
 _GAP, _WAITING, _PLACED = 0, 1, 2
 
+# A piece is small if it takes at most this share of a sequence.
+_SMALL_SHARE = 0.2
+
 
 class Census(NamedTuple):
     """The number of gaps and of waiting pieces of each size, from 0 to the capacity."""
@@ -33,11 +36,20 @@ class Census(NamedTuple):
         return int(np.flatnonzero(self.pieces)[-1])
 
     def sequences_needed(self) -> int:
-        """A lower bound on new sequences: for each size, the pieces at least that long for which no gap has room."""
+        """A lower bound on new sequences: for each size, the pieces at least that long for which no gap has room.
+
+        The bound by total length is often higher, and saves passes. It is used only once all pieces are small,
+        because it would spread large ones thinly and leave gaps that nothing fills.
+        """
         capacity = len(self.gaps) - 1
         gaps_from, pieces_from = (np.cumsum(counts[::-1])[::-1] for counts in self)
-        homeless = {size: pieces_from[size] - gaps_from[size::size].sum() for size in np.flatnonzero(self.pieces)}
-        return int(max(0, *(-(-count // (capacity // size)) for size, count in homeless.items())))
+        sizes = np.flatnonzero(self.pieces)
+        homeless = pieces_from[sizes] - [gaps_from[size::size].sum() for size in sizes]
+        needed = np.ceil(homeless / (capacity // sizes)).max()
+        if self.longest <= capacity * _SMALL_SHARE:
+            excess = ((self.pieces - self.gaps) * np.arange(capacity + 1))[::-1].cumsum().max()
+            needed = max(needed, np.ceil(excess / capacity))
+        return max(int(needed), 0)
 
     def in_slots(self, opened: int) -> "Census":
         """The census after opening sequences and repeating the large gaps, as ``_slots`` does with the rows."""
