@@ -117,6 +117,14 @@ def test_every_buyer_gets_ten_new_items_or_all_that_are_left(spark, data_dir):
     _check_recommendations(spark, data_dir)
 
 
+def test_hot_buyer_whose_ranks_fill_several_blocks_gets_what_is_left(spark, inputs, monkeypatch):
+    monkeypatch.setattr("tillstream.models.recommendations._BLOCK_RANKS", 10)
+    bought = {"walk-ins": range(3, 60), "half": range(0, 60, 2), **{f"user_{item}": [item] for item in range(60)}}
+    baskets = {user: [{"item_id": str(item), "quantity": 1} for item in items] for user, items in bought.items()}
+    inputs.add("purchase_events", *(sale(user_id=user, items=items) for user, items in baskets.items()))
+    _check_recommendations(spark, inputs.dir)
+
+
 def test_recommendations_beat_the_bestsellers(spark, recorded):
     hits, bestseller_hits = _check_recommendations(spark, str(recorded / "sf0.01"))
     assert hits >= 1.3 * bestseller_hits

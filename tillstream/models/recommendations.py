@@ -13,7 +13,7 @@ against the catalogue, yet even one who has bought nearly everything gets all th
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.columns import once
+from tillstream.functions.columns import floor_div, once
 from tillstream.models.clustering import with_cluster
 from tillstream.operators.joins import salted_join, salts_by_weight
 from tillstream.operators.ordered import Ordering, with_preceding_count
@@ -28,6 +28,8 @@ _DAMPING = 10
 # Most of a group's members are offered its first ranks, so the lookup of those is spread over tasks.
 _CROWDED_RANKS = 50
 _CROWDED_SALTS = 32
+# The ranks that a hot buyer, such as the id that all walk-ins share, has bought are gathered in blocks of this many.
+_BLOCK_RANKS = 4096
 
 
 def item_recommendations(
@@ -54,32 +56,49 @@ def recommend(purchases: DataFrame, work: Workspace, places: int = 10, groups: i
 
     The result is computed from intermediate tables in ``work``.
     """
+    buyer_salts = salts_by_weight(purchases.groupBy("user_id").count(), ["user_id"], "count")
     # Stored side by side, a buyer's purchases collapse into one vector before each of the later shuffles.
-    by_buyer = purchases.select("user_id", "item_id").distinct().repartition("user_id").sortWithinPartitions("user_id")
+    distinct = purchases.select("user_id", "item_id").distinct()
+    by_buyer = distinct.repartition("user_id", F.pmod(F.hash("item_id"), buyer_salts)).sortWithinPartitions("user_id")
     purchases = work.save("purchases", by_buyer)
     items = work.save("item_buyers", purchases.groupBy("item_id").agg(F.count("*").alias("buyers")))
     item_salts = salts_by_weight(items, ["item_id"], "buyers")
 
-    tastes = work.save("buyer_tastes", _tastes(purchases, items, item_salts, work))
+    tastes = work.save("buyer_tastes", _tastes(purchases, items, item_salts, buyer_salts, work))
     grouped = with_cluster(tastes, "taste_group", F.col("taste"), groups, max_iterations=10)
-    purchases = work.save("grouped_purchases", _join_buyers(purchases, grouped.drop("taste")))
+    purchases = work.save("grouped_purchases", _join_buyers(purchases, grouped.drop("taste"), buyer_salts))
     ranking = work.save("group_rankings", _rankings(purchases, items, groups))
 
     buyer = F.col("user_id")
-    # Purchases are distinct, so even the id that all walk-in buyers share has at most one rank per item.
-    bought = (
-        salted_join(purchases, ranking, ["taste_group", "item_id"], buyer, item_salts)
-        .groupBy("user_id", "taste_group")
-        .agg(F.collect_list("rank").alias("ranks"))
-    )
-    open_ranks = F.slice(F.array_except(F.sequence(F.lit(0), F.size("ranks") + places), "ranks"), 1, places)
-    offers = bought.select("user_id", "taste_group", F.posexplode(open_ranks).alias("earlier", "rank"))
+    bought = salted_join(purchases, ranking, ["taste_group", "item_id"], buyer, item_salts)
+    offers = _open_ranks(bought, buyer_salts > 1, places)
     rank_salts = F.when(F.col("rank") < _CROWDED_RANKS, _CROWDED_SALTS).otherwise(1)
     named = salted_join(offers, ranking, ["taste_group", "rank"], buyer, rank_salts, "inner")
     return named.select("user_id", (F.col("earlier") + 1).alias("place"), "item_id")
 
 
-def _tastes(purchases: DataFrame, items: DataFrame, item_salts: Column, work: Workspace) -> DataFrame:
+def _open_ranks(bought: DataFrame, is_hot: Column, places: int) -> DataFrame:
+    """Each buyer's first ``places`` ranks that they have not bought: ``rank``, and how many come ``earlier``."""
+    size = max(_BLOCK_RANKS, places)
+    block = F.when(is_hot, floor_div(F.col("rank"), size)).otherwise(0).alias("block")
+    start = F.col("block") * size
+    last = F.least(start + F.size("ranks") + places, F.when(is_hot, start + size - 1))
+    first_untouched = F.array_min(F.array_except(F.sequence(F.lit(0), F.size("blocks")), "blocks")) * size
+    untouched = F.when(is_hot, F.sequence(first_untouched, first_untouched + places - 1)).otherwise(F.array())
+    first_open = F.slice(F.sort_array(F.concat("open", untouched)), 1, places)
+    return (
+        bought.groupBy("user_id", "taste_group", block)
+        .agg(F.collect_list("rank").alias("ranks"))
+        .withColumn("open", F.slice(F.array_except(F.sequence(start, last), "ranks"), 1, places))
+        .groupBy("user_id", "taste_group")
+        .agg(F.collect_list("block").alias("blocks"), F.flatten(F.collect_list("open")).alias("open"))
+        .select("user_id", "taste_group", F.posexplode(first_open).alias("earlier", "rank"))
+    )
+
+
+def _tastes(
+    purchases: DataFrame, items: DataFrame, item_salts: Column, buyer_salts: Column, work: Workspace
+) -> DataFrame:
     """Each buyer's direction, as the unit vector ``taste``."""
 
     def average(neighbours: DataFrame, key: str) -> DataFrame:
@@ -94,7 +113,8 @@ def _tastes(purchases: DataFrame, items: DataFrame, item_salts: Column, work: Wo
         for bit, axis in enumerate(_AXES)
     )
     first_tastes = of_buyers(items.selectExpr("item_id", *signs))
-    tastes = of_buyers(work.save("item_tastes", average(_join_buyers(purchases, first_tastes), "item_id")))
+    item_tastes = average(_join_buyers(purchases, first_tastes, buyer_salts), "item_id")
+    tastes = of_buyers(work.save("item_tastes", item_tastes))
     length = F.sqrt(F.aggregate("vector", F.lit(1e-300), lambda total, axis: total + axis * axis))
     return (
         tastes.select("user_id", F.array(*_AXES).alias("vector"))
@@ -103,9 +123,9 @@ def _tastes(purchases: DataFrame, items: DataFrame, item_salts: Column, work: Wo
     )
 
 
-def _join_buyers(purchases: DataFrame, buyers: DataFrame) -> DataFrame:
+def _join_buyers(purchases: DataFrame, buyers: DataFrame, salts: Column) -> DataFrame:
     """Both sides grow with the sales, so neither is broadcast, however small it looks when compressed."""
-    return purchases.join(buyers.hint("merge"), "user_id")
+    return salted_join(purchases, buyers.hint("merge"), ["user_id"], F.col("item_id"), salts, "inner")
 
 
 def _rankings(purchases: DataFrame, items: DataFrame, groups: int) -> DataFrame:
