@@ -11,6 +11,7 @@ import corpus_pipeline
 from tests.llm.support import frame, prose, with_clashes
 from tests.llm.test_packing import sequence_count
 from tests.support.compare import rows_of
+from tests.support.crashes import losing_first_attempts
 from tillstream.llm.pieces import DEFAULT_TOKENIZER
 from tillstream.llm.tables import stored
 
@@ -44,6 +45,15 @@ def test_each_stage_takes_effect_and_the_sequences_hold_the_mixed_texts(spark):
     assert {doc: tokenizer.decode(each[:-1]) for doc, each in ids.items()} == {doc: clean[doc] for doc in copies}
 
 
+def test_stages_give_the_same_rows_when_their_tasks_fail_once(spark):
+    rows = [(doc, prose(doc % 12, 60 + doc % 12), "en", f"source {doc % 3}", 0) for doc in range(20)]
+    docs = stored(frame(spark, rows, DOCUMENTS).coalesce(1))
+    for _, stage in corpus_pipeline.STAGES:
+        after_failures = rows_of(stage(spark, losing_first_attempts(docs), ""))
+        docs = stored(stage(spark, docs, ""))
+        assert after_failures == rows_of(docs)
+
+
 def test_no_documents(spark, tmp_path):
     frame(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
