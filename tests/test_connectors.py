@@ -26,10 +26,10 @@ def stand_ins(spark):
         spark.dataSource.register(source)
 
 
-def _export(command: str, connection: dict, inputs, work, tmp_path) -> list[tuple[dict, dict]]:
+def _export(command: str, connection: dict, inputs, work, tmp_path, *more: str) -> list[tuple[dict, dict]]:
     file = tmp_path / "connection.json"
     file.write_text(json.dumps(connection))
-    assert main([command, str(file), "--data", inputs.dir, "--workspace", work.path]) == 0
+    assert main([command, str(file), "--data", inputs.dir, "--workspace", work.path, *more]) == 0
     return connectors.written(tmp_path)
 
 
@@ -108,6 +108,15 @@ def test_each_topic_goes_to_its_own_snowflake_table(inputs, work, tmp_path):
     assert {row["record_content"]: options["dbtable"] for options, row in rows} == names.WAREHOUSE_TABLES
 
 
+def test_connector_settings_decide_the_snowflake_table_and_its_flushes(inputs, work, tmp_path):
+    inputs.add("text_messages", *[{"topic": "lines", "msg_value": b"fine"}] * 3)
+    config, settings = {"topics": "lines", "buffer.count.records": 2, "buffer.flush.time": 0}, tmp_path / "lines.json"
+    settings.write_text(json.dumps({"name": "lines", "config": config}))
+    rows = _export("to-snowflake", {"sfURL": str(tmp_path)}, inputs, work, tmp_path, "--settings", str(settings))
+    flushes = sorted((row["offset_no"], options["dbtable"], row["flushed_by"]) for options, row in rows)
+    assert flushes == [(0, "LINES", "count"), (1, "LINES", "count"), (2, "LINES", "time")]
+
+
 def test_credentials_stay_out_of_logs():
     # The password is made up for the test.
     assert "hunter2" not in repr(snowflake_tables({"sfPassword": "hunter2"}))

@@ -22,6 +22,8 @@ def _with(key: str, spelling: str) -> str:
     return json.dumps(changed).replace('"<here>"', spelling)
 
 
+DEEP = _with("note", '[1,{"]":' * 950 + "-0.0" + ',"b":[]}]' * 950)
+
 CASES = {
     "plain": (GOOD, "accepted", []),
     "white space around": (f" \t{GOOD}\r\n", "accepted", []),
@@ -83,13 +85,14 @@ def test_rule(verdicts, case):
     assert verdicts[body] == (outcome, faults)
 
 
-def test_randomly_damaged_bodies_are_judged_like_plain_python_does(spark):
+@pytest.mark.parametrize("sound, count", [(GOOD, 5000), (DEEP, 300)], ids=["flat", "deep"])
+def test_randomly_damaged_bodies_are_judged_like_plain_python_does(spark, sound, count):
     chance = random.Random(3)
     pieces = [*'{}[],:"\\ \n0-.e', "", '"_seal":1', ',"_corrupt":null', "null", *odd_tables.ODD_JSON]
     bodies = set()
-    for _ in range(5000):
-        cut = chance.randrange(len(GOOD) + 1)
-        bodies.add(GOOD[:cut] + chance.choice(pieces) + GOOD[cut + chance.choice([0, 0, 1, 5]) :])
+    for _ in range(count):
+        cut = chance.randrange(len(sound) + 1)
+        bodies.add(sound[:cut] + chance.choice(pieces) + sound[cut + chance.choice([0, 0, 1, 5]) :])
     for body, verdict in _verdicts(spark, bodies).items():
         outcome, faults, _ = judge(body)
         assert verdict == (outcome, sorted(faults)), body
