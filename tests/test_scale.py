@@ -16,8 +16,8 @@ from tillstream.catalog import JOBS
 from tillstream.operators.item_sets import TASKS_PER_SHARD, mining_tasks
 from tillstream.operators.joins import narrow_lookup, salted_join, salts_by_weight
 from tillstream.operators.ordered import Ordering, with_preceding_count, with_preceding_max
-from tillstream.session import shared_folder
-from tillstream.sources.tables import read_table
+from tillstream.session import MAX_PARTITIONS_PER_CORE, PARTITIONS_SETTING, prepare, shared_folder
+from tillstream.sources.tables import read_table, stream_table
 
 # As on a cluster, where no side is small enough to broadcast and no partition small enough to merge.
 LARGE_DATA = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
@@ -138,6 +138,26 @@ def test_file_is_spread_only_if_it_does_not_split(spark, recorded, tmp_path, cap
     assert rows.count() == len(requests)
 
 
+def test_shuffle_partitions_grow_with_the_input_unless_the_deployment_set_them(spark, recorded, monkeypatch):
+    session, cores, data_dir = spark.newSession(), spark.sparkContext.defaultParallelism, recorded / "sf0.1"
+    session.conf.unset(PARTITIONS_SETTING)
+
+    def partitions_after(read, table: str, **options) -> int:
+        read(prepare(session), str(data_dir), table, **options)
+        return int(session.conf.get(PARTITIONS_SETTING))
+
+    assert partitions_after(read_table, "purchase_events") == cores
+    size = (data_dir / "purchase_events.parquet").stat().st_size
+    monkeypatch.setattr("tillstream.session.PARTITION_BYTES", size // (3 * cores))
+    assert partitions_after(stream_table, "purchase_events") == cores
+    assert partitions_after(stream_table, "purchase_events", whole_backlog=True) == 3 * cores
+    assert partitions_after(read_table, "schema_registry") == 3 * cores
+    monkeypatch.setattr("tillstream.session.PARTITION_BYTES", 1)
+    assert partitions_after(read_table, "purchase_events") == MAX_PARTITIONS_PER_CORE * cores
+    session.conf.set(PARTITIONS_SETTING, "5")
+    assert partitions_after(read_table, "purchase_events") == 5
+
+
 def test_cluster_must_name_its_shared_folder(spark):
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

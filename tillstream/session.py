@@ -8,7 +8,17 @@ import tempfile
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+from tillstream.folder import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
+# Holds the number of shuffle partitions that the library chose, to tell it from one that the deployment has set.
+_OWN_PARTITIONS_SETTING = "tillstream.shuffle.partitions"
+
+# Stored input bytes per shuffle partition. Beyond so many partitions per core, shuffle blocks get too small to fetch.
+PARTITION_BYTES = 128 << 20
+MAX_PARTITIONS_PER_CORE = 32
 
 # Results depend on these, so they are always set.
 REQUIRED_SETTINGS = {
@@ -56,19 +66,31 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to a session that already exists. Every job does this first."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    cores = spark.sparkContext.defaultParallelism
-    if _is_local(spark):
-        preferred = {**PREFERRED_SETTINGS, **LOCAL_SETTINGS, "spark.sql.shuffle.partitions": str(cores)}
-    else:
-        preferred = {**PREFERRED_SETTINGS, "spark.sql.shuffle.partitions": str(max(4 * cores, 200))}
+    preferred = PREFERRED_SETTINGS | LOCAL_SETTINGS if _is_local(spark) else PREFERRED_SETTINGS
     for key, value in preferred.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+    if spark.conf.get(PARTITIONS_SETTING, None) is None:
+        cores = spark.sparkContext.defaultParallelism
+        _choose_partitions(spark, cores if _is_local(spark) else max(4 * cores, 200))
     # Task-side helpers travel with their tasks, so executors need no installed copy of the package.
     cloudpickle.register_pickle_by_value(sys.modules[__package__])
     return spark
 
 
+def size_shuffles(source: Folder) -> None:
+    """Raise the session's shuffle partitions to suit a table that is about to be read whole.
+
+    A number that the deployment has set is left alone. The number never falls, since a job reads small tables beside
+    its large one, and Spark merges the partitions of a small batch shuffle by itself.
+    """
+    spark = source.spark
+    partitions = spark.conf.get(PARTITIONS_SETTING)
+    if partitions == spark.conf.get(_OWN_PARTITIONS_SETTING, None) and source.exists():
+        most = MAX_PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism
+        _choose_partitions(spark, max(int(partitions), min(source.size() // PARTITION_BYTES, most)))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. A single-machine session that names none gets one until it exits."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -82,5 +104,10 @@ def shared_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def _choose_partitions(spark: SparkSession, count: int) -> None:
+    for key in (PARTITIONS_SETTING, _OWN_PARTITIONS_SETTING):
+        spark.conf.set(key, str(count))
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] in ("local", "local-cluster")

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from tillstream import names, schemas
 from tillstream.folder import Folder
-from tillstream.session import prepare
+from tillstream.session import prepare, size_shuffles
 
 TABLES = {
     "sale_requests": schemas.REQUEST,
@@ -35,6 +35,7 @@ def table_folder(spark: SparkSession, data_dir: str, table: str) -> Folder:
 def read_table(spark: SparkSession, data_dir: str, table: str, spread: bool = False) -> DataFrame:
     """The table as it is now. Jobs that parse every row ask to ``spread`` a file that does not split."""
     folder = table_folder(prepare(spark), data_dir, table)
+    size_shuffles(folder)
     rows = spark.read.schema(TABLES[table]).parquet(folder.path, recursiveFileLookup=True)
     return _spread(rows, folder) if spread else rows
 
@@ -44,6 +45,8 @@ def stream_table(
 ) -> DataFrame:
     """The table from its start, and then every file that is added to it."""
     folder = table_folder(prepare(spark), data_dir, table)
+    if whole_backlog:
+        size_shuffles(folder)
     # A file stream refuses the path of a single file, but takes a pattern that matches only that path.
     rows = parquet_stream(spark, f"{folder.path[:-1]}[t]", TABLES[table], whole_backlog)
     return _spread(rows, folder) if spread else rows
