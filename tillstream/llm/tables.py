@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tillstream.session import prepare, shared_folder
+from tillstream.session import prepare, shared_folder, size_shuffles
+from tillstream.sources.tables import table_folder
 
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return prepare(spark).read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
+    folder = table_folder(prepare(spark), data_dir, table)
+    size_shuffles(folder)
+    return spark.read.parquet(folder.path)
 
 
 def constant_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
