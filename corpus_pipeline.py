@@ -4,10 +4,12 @@ Each stage's result is written as Parquet to the shared folder and read back as
 the last return the columns that they are given, extra ones too, whatever their names. Every stage takes texts of any
 length whole, accepts null in any column, and turns an empty table into an empty one.
 
-Run it with ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
+Run it with ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``. With ``--work-dir``, a run that was stopped goes on
+after its last finished stage.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +17,11 @@ from pyspark.sql import functions as F
 from tillstream import get_session
 from tillstream.llm.mixing import mix
 from tillstream.llm.packing import pack
-from tillstream.llm.pieces import cut_pieces
+from tillstream.llm.pieces import assemble_sequences, cut_pieces
 from tillstream.llm.pii import redact_personal_data
 from tillstream.llm.quality_rules import drop_rejected
 from tillstream.llm.simhash import drop_near_duplicates
+from tillstream.llm.stages import resume_stages
 from tillstream.llm.tables import read_corpus, stored
 
 SEQUENCE_TOKENS = 2048
@@ -72,12 +75,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def resume(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """Like ``run``, but keep each stage's result in ``work_dir``, and skip the stages whose results are there."""
+    stages = [(name, partial(stage, spark, sf_dir=sf_dir)) for name, stage in STAGES]
+    return resume_stages(read_corpus(spark, sf_dir, "documents"), stages, work_dir)
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("data_dir", help="the folder that holds documents.parquet")
     parser.add_argument("output_dir", help="a new folder for the packed pieces")
+    parser.add_argument("--work-dir", help="a shared folder that keeps finished stages for the next attempt")
+    parser.add_argument("--sequences", action="store_true", help="write one row per sequence instead of per piece")
     arguments = parser.parse_args()
-    run(get_session("corpus pipeline"), arguments.data_dir).write.parquet(arguments.output_dir)
+    spark, data_dir = get_session("corpus pipeline"), arguments.data_dir
+    pieces = resume(spark, data_dir, arguments.work_dir) if arguments.work_dir else run(spark, data_dir)
+    (assemble_sequences(pieces) if arguments.sequences else pieces).write.parquet(arguments.output_dir)
 
 
 if __name__ == "__main__":
