@@ -94,6 +94,12 @@ def test_piece_takes_the_smallest_gap_and_a_rival_the_next(spark):
     assert (sequence[19], sequence[18]) == (sequence[80], sequence[70])
 
 
+def test_repeats_that_lie_side_by_side_seldom_share_a_sequence(spark):
+    packed = pack(frame(spark, [(place // 3, 20) for place in range(900)], "doc_id long, length long"), 100)
+    assert sequence_count(packed, 100) == 180
+    assert len(set(rows_of(packed, "doc_id", "sequence_id"))) > 880
+
+
 def test_unfit_pieces_get_no_place_and_other_columns_are_carried(spark):
     pieces = with_clashes(frame(spark, zip([None, 0, 11, 4]), "length long"), "id row size offset")
     expected = [(None, "clash", None), (0, "clash", None), (4, "clash", 0), (11, "clash", None)]

@@ -62,8 +62,9 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to each piece, so that a sequence is filled from 0 without holes.
 
     ``length`` must be from 1 to ``capacity``; any other piece, null included, gets nulls. Repeated rows are each
-    given a place. Pieces of equal length are placed in the order of the input. Columns of the two names are
-    replaced and all others are carried along, but only lengths go through the passes. No rows give no rows.
+    given a place. Pieces of equal length are placed in a scrambled but repeatable order, so that the repeats of a
+    document, which a mix writes side by side, seldom share a sequence. Columns of the two names are replaced and all
+    others are carried along, but only lengths go through the passes. No rows give no rows.
     """
     rows = stored(pieces.select(F.monotonically_increasing_id().alias("id"), F.struct("*").alias("row")))
     places = _places(rows.select("id", F.col("row.length").alias("length")), capacity)
@@ -116,7 +117,7 @@ def _sweep(rows: DataFrame, census: Census) -> DataFrame:
     depth_before_piece = 2 * long_array(gaps_from)[size] - rank
     gap_before = F.lag(F.when(is_gap, F.col("id"))).over(Window.partitionBy("depth").orderBy("rank"))
     return (
-        ranked(rows, size.desc(), "kind", "id")
+        ranked(rows, size.desc(), "kind", F.xxhash64("id"), "id")
         .withColumn("depth", F.when(is_gap, depth_after_gap).otherwise(depth_before_piece))
         .select("kind", "id", "size", F.when(is_gap, F.col("id")).otherwise(gap_before).alias("sequence_id"))
     )
