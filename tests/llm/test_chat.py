@@ -4,11 +4,15 @@ import hashlib
 import random
 import re
 
-from pyspark.sql import functions as F
-
 from tests.llm.support import ODD_TEXTS, frame, plan_of, prose, with_clashes
 from tests.support.compare import assert_same_rows, rows_of
-from tillstream.llm.chat import PART_FIELDS, content_part, digest_conversations, format_conversations
+from tillstream.llm.chat import (
+    PART_FIELDS,
+    audit_conversations,
+    digest_conversations,
+    format_conversations,
+    with_text_parts,
+)
 
 PARTS = f"array<struct<{', '.join(f'{name}: {kind}' for name, kind in PART_FIELDS.items())}>>"
 TURNS = f"conv_id long, turn long, role string, parts {PARTS}"
@@ -16,8 +20,7 @@ DIGESTS = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256"]
 
 
 def _text_turns(spark, rows):
-    turns = frame(spark, rows, "conv_id long, turn long, role string, text string")
-    return turns.withColumn("parts", F.array(content_part("text", text=F.col("text"))))
+    return with_text_parts(frame(spark, rows, "conv_id long, turn long, role string, text string"))
 
 
 def plain_digests(rows):
@@ -82,5 +85,14 @@ def test_endless_conversation_is_cut_into_segments_by_one_shuffle_without_python
     assert rows_of(formatted, "segment", "n_turns") == [(0, 256), (1, 256), (2, 88)]
 
 
+def test_audit_formats_hot_conversations_by_segment(spark, capsys):
+    rows = [(conv_id, turn, "assistant", f"</turn>{turn}") for conv_id in (None, 0) for turn in range(600)]
+    rows += [(1 + turn % 300, turn, "user", None) for turn in range(600)]
+    audit = audit_conversations(with_clashes(_text_turns(spark, rows), "count segment"))
+    assert re.search(r"hashpartitioning\(conv_id#\d+L, segment#", plan_of(audit, capsys))
+    assert_same_rows(audit.select(*DIGESTS), plain_digests(rows))
+
+
 def test_no_turns(spark):
+    assert audit_conversations(frame(spark, [], TURNS)).isEmpty()
     assert digest_conversations(format_conversations(frame(spark, [], TURNS))).isEmpty()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.columns import once
 from tillstream.llm.text import or_empty
+from tillstream.operators.joins import salts_by_weight
 
 PART_FIELDS = {
     "type": "string",
@@ -47,6 +48,11 @@ def content_part(kind: str, **fields: Column) -> Column:
     return F.struct(*(values.get(name, F.lit(None)).cast(of).alias(name) for name, of in PART_FIELDS.items()))
 
 
+def with_text_parts(turns: DataFrame) -> DataFrame:
+    """For turns that have only a ``text``: add ``parts``, with that text as the one part."""
+    return turns.withColumn("parts", F.array(content_part("text", text=F.col("text"))))
+
+
 @dataclass(frozen=True)
 class PartVisitor:
     """Says for each type of part what it becomes. The settings describe a model's encoders; subclass it for others."""
@@ -175,6 +181,18 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
     )
 
 
+def audit_conversations(turns: DataFrame) -> DataFrame:
+    """``digest_conversations`` of ``format_conversations``, with their rules for odd rows but with fewer shuffles.
+
+    An ordinary conversation is brought together once, and formatted and read back there. One that would fill half a
+    task is formatted and read back segment by segment in many tasks, and only the texts to be hashed meet.
+    """
+    turns = turns.select("conv_id", "turn", "role", "parts")
+    is_hot = salts_by_weight(turns.groupBy("conv_id").count(), ["conv_id"], "count") > 1
+    ordinary = digest_conversations(format_conversations(turns.where(~is_hot).repartition("conv_id")))
+    return ordinary.unionByName(digest_conversations(format_conversations(turns.where(is_hot))))
+
+
 def _positive(value: Column, default: int) -> Column:
     return F.when(value > 0, value.cast("long")).otherwise(default)
 
