@@ -52,6 +52,12 @@ def test_counts_of_odd_long_and_borderline_texts(spark):
     assert_same_rows(measured.select("doc_id", *COUNTS), [(doc, *_counts(text)) for doc, text in enumerate(texts)])
 
 
+def test_windows_that_share_only_their_hash_are_not_repeats(spark):
+    # Of so many different windows, about fifteen pairs have the same 33-bit hash.
+    text = " ".join(map(str, [*range(500_000), 7, 8, 9]))
+    assert rows_of(with_measures(documents(spark, [text])), "n_repeat_words") == [(6,)]
+
+
 def test_each_rule_rejects_its_kind_of_junk(spark):
     clean = prose(3, 200)
     junk = {

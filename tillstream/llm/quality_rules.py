@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.columns import let, once
-from tillstream.llm.text import lines_of, or_empty, windows_of, words_of
+from tillstream.llm.text import lines_of, or_empty, words_of
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -20,6 +20,9 @@ REPEAT_WINDOW_WORDS = 3
 
 SYMBOL = r"[#*$%&|<>]"
 
+# A hashed window is one number: its start in this many low bits, and its hash above them.
+_START_BITS = 31
+
 
 class Rule(NamedTuple):
     """``rejects(text, words)`` gets a text that is not null and its words, and says whether the document must go."""
@@ -50,22 +53,40 @@ def duplicate_count(lines: Column) -> Column:
 
 
 def repeated_word_count(words: Column) -> Column:
-    """The words that lie in a three-word window which the text has more than once. Sorting finds the repeats."""
+    """The words that lie in a three-word window which the text has more than once.
 
-    def covered(windows: Column) -> Column:
-        def has_twin(window: Column, place: Column) -> Column:
-            before, after = (F.get(windows, place + step)["phrase"] for step in (-1, 1))
-            return (window["phrase"] == before) | (window["phrase"] == after)
+    Sorting finds the repeats. All windows are sorted by a short hash, which is cheap, and only those that share
+    theirs are then sorted by their words, which is exact.
+    """
 
-        def places(window: Column) -> Column:
-            return F.array(*(window["start"] + step for step in range(REPEAT_WINDOW_WORDS)))
+    def places(start: Column) -> list[Column]:
+        return [start + step for step in range(REPEAT_WINDOW_WORDS)]
 
-        return F.size(F.array_distinct(F.flatten(F.transform(F.filter(windows, has_twin), places))))
+    def hashed(_: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*(words[place] for place in places(start))), _START_BITS) + start
 
-    def window(phrase: Column, start: Column) -> Column:
+    def spelled(window: Column) -> Column:
+        start = window.bitwiseAND((1 << _START_BITS) - 1).cast("int")
+        phrase = F.concat_ws(" ", *(words[place] for place in places(start)))
         return F.struct(phrase.alias("phrase"), start.alias("start"))
 
-    return let(F.sort_array(windows_of(words, REPEAT_WINDOW_WORDS, window)), covered)
+    windows = F.transform(F.array_repeat(F.lit(0), F.size(words) - (REPEAT_WINDOW_WORDS - 1)), hashed)
+    suspects = _with_twin(windows, lambda window: F.shiftright(window, _START_BITS))
+    repeats = _with_twin(F.transform(suspects, spelled), lambda window: window["phrase"])
+    return F.size(F.array_distinct(F.flatten(F.transform(repeats["start"], lambda start: F.array(*places(start))))))
+
+
+def _with_twin(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that share their key with another one. Values must sort by their key first."""
+
+    def next_to_twin(ordered: Column) -> Column:
+        def has_twin(value: Column, place: Column) -> Column:
+            before, after = (key(F.get(ordered, place + step)) for step in (-1, 1))
+            return (key(value) == before) | (key(value) == after)
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(values), next_to_twin)
 
 
 def _too_short(n_words: Column) -> Column:
