@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import frame, load, prose, with_clashes
 from tests.support.compare import assert_same_rows, rows_of
-from tillstream.llm.license_templates import PROPRIETARY
+from tillstream.llm.license_templates import PROPRIETARY, common_templates
 from tillstream.llm.licenses import UNRECOGNISED, scan_licenses
 from tillstream.llm.tables import read_corpus
 from tillstream.llm.tfidf import template_cosines
@@ -35,6 +35,13 @@ WRAPPED_HEADER = """/* Copyright 2020 Example. All rights reserved.
 int main() {}"""
 
 
+def _licenses_of(spark, texts, templates=None) -> dict:
+    """The licence of each text, as an ordinary file in a repo without licence files."""
+    texts = list(texts)
+    files = frame(spark, [(number, "a", "a.txt", text) for number, text in enumerate(texts)], FILES)
+    return {texts[number]: name for number, name in rows_of(scan_licenses(files, templates), "doc_id", "license")}
+
+
 def test_cosines_are_those_of_dense_vectors(spark):
     templates, passages = ["a b c", "a a d", "e"], ["a b", "d a a x x x", "y", "", "a b c"]
 
@@ -89,5 +96,22 @@ def test_files_take_their_own_notice_or_that_of_the_nearest_directory(spark, no_
     assert_same_rows(found, [(*file[:2], *verdict) for file, verdict in cases])
 
 
+def test_every_template_is_found_when_it_stands_alone(spark):
+    expected = {form(text): name for name, text in common_templates(spark).collect() for form in (str, str.lower)}
+    assert _licenses_of(spark, expected) == expected
+
+
+def test_a_name_is_a_notice_but_a_version_or_an_everyday_word_is_not(spark):
+    expected = {"Distributed under the GPLv3.": "GPL-3.0", "gplv2": "GPL-2.0", "gpl-3.0": "GPL-3.0", "MIT": "MIT"}
+    expected |= dict.fromkeys(["Kommst du\nmit?", "Changes\n\nVersion 2.0"])
+    assert _licenses_of(spark, expected) == expected
+
+
+def test_own_templates_bring_their_own_cues(spark):
+    expected = {"Nur zum privaten Gebrauch": "Private", "As is": "Bare"}
+    templates = frame(spark, expected.items(), "text string, license string")
+    assert _licenses_of(spark, expected, templates) == expected
+
+
 def test_no_files_and_no_templates(spark):
     assert scan_licenses(frame(spark, [], FILES), frame(spark, [], "license string, text string")).isEmpty()

@@ -4,14 +4,12 @@ Texts are read once and never shuffled: only the passages that speak of licences
 compared with the templates once, however many files repeat it. Inheritance is resolved once per directory.
 """
 
-import operator
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.columns import let
+from tillstream.llm.license_cues import cue_test
 from tillstream.llm.license_templates import PROPRIETARY, common_templates
 from tillstream.llm.tables import stored
 from tillstream.llm.text import or_empty
@@ -22,21 +20,16 @@ UNRECOGNISED = "NOASSERTION"
 
 LICENSE_FILE_NAME = r"(?i)(?:^|/)(?:(?:un)?licen[sc]e|copying|copyright)(?:[-_][^/.]*)?(?:\.(?:txt|md|rst|lesser))?$"
 
-# A passage is compared with the templates only if, in lower case, it has one of these.
-NOTICE_CUES = ("licen", "copyright", "rights reserved", "public domain", "permission", "redistribut", "released under")
-
 # What ends a paragraph, a line without letters or digits; and what ends a line or a sentence.
 _BREAKS = r"\n[^\p{L}\p{N}\n]*+\n", r"\n|(?<=\.) ++(?=\p{Lu})"
 
 _FOLDER = ["repository", "directory"]
 
 
-def scan_licenses(
-    files: DataFrame, templates: DataFrame | None = None, min_cosine: float = 0.5, cues: Sequence[str] = NOTICE_CUES
-) -> DataFrame:
+def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_cosine: float = 0.5) -> DataFrame:
     """One row for each row of ``files`` (``doc_id``, ``repo``, ``path``, ``text``), with its ``license``.
 
-    The paragraphs and sentences with one of the ``cues``, anywhere in the text, are compared with the ``templates``
+    The paragraphs and sentences with a cue (see ``cue_test``), anywhere in the text, are compared with the ``templates``
     (``license``, ``text``); so is the whole of a licence file. The best match of at least ``min_cosine`` counts, but
     any grant outranks "all rights reserved", and ties go to the first licence by name. A file without a match takes
     the best one of the licence files in its nearest directory that has any, up to the root of its repo. A licence file
@@ -47,6 +40,8 @@ def scan_licenses(
     with a null path inherits nothing. Repeated rows stay, other columns are ignored, and no rows give no rows.
     """
     templates = common_templates(files.sparkSession) if templates is None else templates
+    wordings = templates.select("license", "text").dropna().distinct()
+    wordings = stored(wordings.select(F.struct("license", F.xxhash64("text")).alias("template_id"), "text"))
     is_license_file = F.coalesce(F.col("path").rlike(LICENSE_FILE_NAME), F.lit(False))
     names = F.filter(F.split("path", "/"), lambda name: ~name.isin("", "."))
     scanned = stored(
@@ -57,13 +52,13 @@ def scan_licenses(
             F.struct("repo").alias("repository"),
             F.slice(names, 1, F.greatest(F.size(names) - 1, F.lit(0))).alias("directory"),
             is_license_file.alias("is_license_file"),
-            _passages(or_empty("text"), is_license_file, cues).alias("passages"),
+            _passages(or_empty("text"), is_license_file, cue_test(wordings)).alias("passages"),
         )
     )
     unrecognised = F.when(F.col("is_license_file"), _match(F.lit(UNRECOGNISED), F.lit(None).cast("double")))
     matched = stored(
         scanned.drop("passages")
-        .join(_best_matches(scanned, templates, min_cosine), "file_no", "left")
+        .join(_best_matches(scanned, wordings, min_cosine), "file_no", "left")
         .withColumn("own", F.coalesce("own", unrecognised).withField("path", F.col("path")))
     )
     found, own = F.coalesce("own", "inherited"), F.col("own").isNotNull()
@@ -79,10 +74,7 @@ def scan_licenses(
     )
 
 
-def _passages(text: Column, is_license_file: Column, cues: Sequence[str]) -> Column:
-    def has_cue(passage: Column) -> Column:
-        return let(F.lower(passage), lambda lowered: reduce(operator.or_, map(lowered.contains, cues)))
-
+def _passages(text: Column, is_license_file: Column, has_cue: Callable[[Column], Column]) -> Column:
     notices = F.when(has_cue(text), F.concat(*(F.filter(F.split(text, breaks), has_cue) for breaks in _BREAKS)))
     whole = F.when(is_license_file, F.array(text))
     return F.array_distinct(F.flatten(F.array_compact(F.array(notices, whole))))
@@ -94,12 +86,10 @@ def _match(name: Column, cosine: Column) -> Column:
     return F.struct(tier.alias("tier"), (-cosine).alias("distance"), name.alias("license"), cosine.alias("cosine"))
 
 
-def _best_matches(scanned: DataFrame, templates: DataFrame, min_cosine: float) -> DataFrame:
+def _best_matches(scanned: DataFrame, wordings: DataFrame, min_cosine: float) -> DataFrame:
     """The best match of each ``file_no`` that has one, as ``own``."""
     passages = scanned.select("file_no", F.explode("passages").alias("text"))
     passages = passages.withColumn("passage_id", F.unhex(F.sha2("text", 256)))
-    wordings = templates.select("license", "text").dropna().distinct()
-    wordings = stored(wordings.select(F.struct("license", F.xxhash64("text")).alias("template_id"), "text"))
     matches = stored(
         template_cosines(passages.select("passage_id", "text").dropDuplicates(["passage_id"]), wordings)
         .where(F.col("cosine") >= min_cosine)

@@ -10,11 +10,17 @@ from tillstream.llm.tables import stored
 from tillstream.llm.text import or_empty, windows_of
 from tillstream.operators.joins import narrow_lookup
 
+TOKEN = r"[0-9]++(?:\.[0-9]++)?|\p{L}[\p{L}0-9]*+"
+
+
+def tokens_of(text: Column | str) -> Column:
+    """The words and version numbers in lower case."""
+    return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(TOKEN), 0)
+
 
 def terms_of(text: Column | str) -> Column:
-    """The words and version numbers in lower case, and each two of them in a row."""
-    words = F.regexp_extract_all(F.lower(or_empty(text)), F.lit(r"[0-9]++(?:\.[0-9]++)?|\p{L}[\p{L}0-9]*+"), 0)
-    return let(words, lambda found: F.concat(found, windows_of(found, 2, lambda pair, _: pair)))
+    """The tokens, and each two of them in a row."""
+    return let(tokens_of(text), lambda found: F.concat(found, windows_of(found, 2, lambda pair, _: pair)))
 
 
 def template_cosines(passages: DataFrame, templates: DataFrame) -> DataFrame:
