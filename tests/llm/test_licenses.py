@@ -113,5 +113,19 @@ def test_own_templates_bring_their_own_cues(spark):
     assert _licenses_of(spark, expected, templates) == expected
 
 
+def test_surrounding_words_do_not_hide_a_notice(spark):
+    expected = {
+        "Copyright (c) 2020 Jane Doe, released under the MIT License.": "MIT",
+        "This source code is licensed under the MIT license found in the LICENSE file in the root directory of this "
+        "source tree.": "MIT",
+        "Except where otherwise noted, content on this site is licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "Our photographs of wild birds are shared as CC BY-SA whenever their makers agree.": "CC-BY-SA-4.0",
+        "After ten years the prisoner was released under the\nsupervision of a court.": None,
+        "She studied at the MIT and later taught chemistry in Lyon.": None,
+    }
+    expected |= {f"{prose(1, 9)} {text} {prose(2, 200)}": name for name, text in common_templates(spark).collect()}
+    assert _licenses_of(spark, expected) == expected
+
+
 def test_no_files_and_no_templates(spark):
     assert scan_licenses(frame(spark, [], FILES), frame(spark, [], "license string, text string")).isEmpty()

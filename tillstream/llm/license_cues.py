@@ -1,4 +1,4 @@
-"""Tell which passages can be licence notices, from the words of the templates themselves."""
+"""Tell which passages, and which stretches of them, can be licence notices, from the words of the templates themselves."""
 
 import re
 from collections.abc import Callable, Iterable
@@ -7,9 +7,11 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.columns import let
+from tillstream.functions.columns import let, once
 from tillstream.llm.stop_words import STOP_WORDS
+from tillstream.llm.tables import stored
 from tillstream.llm.tfidf import TOKEN, tokens_of
+from tillstream.operators.joins import narrow_lookup
 
 # So many words of a template in a row are taken as a quotation of it, as is the whole of a shorter template.
 QUOTED_WORDS = 3
@@ -44,6 +46,47 @@ def cue_test(templates: DataFrame) -> Callable[[Column], Column]:
     return lambda text: let(tokens_of(text), among) | text.rlike(capitals)
 
 
+def quoted_windows(passages: DataFrame, templates: DataFrame) -> DataFrame:
+    """Wherever a passage (``passage_id``, ``text``) quotes a template (``template_id``, ``text``), the words around.
+
+    Each row has both ids and a ``text`` of the template's ``width`` in words, lined up with where the quotation first
+    stands in the template. At the ends of a passage it is moved inwards: cut short, "released under the" would be
+    close to many a template. A passage that is no longer than the template is its own window, and gets no row.
+    """
+    words, width = F.col("words"), F.col("width")
+    sized = templates.select("template_id", tokens_of("text").alias("words")).withColumn("width", F.size(words))
+    quotations = stored(
+        sized.where(width > 0)
+        .select("template_id", "width", F.posexplode(_runs(words, F.least(width, F.lit(QUOTED_WORDS)))))
+        .groupBy("template_id", "width", F.col("col").alias("run"))
+        .agg(F.min("pos").alias("offset"))
+    )
+    lengths = [row[0] for row in quotations.select(F.least(width, F.lit(QUOTED_WORDS))).distinct().collect()]
+    tokens = passages.select("passage_id", once(tokens_of("text")).alias("words"))
+    runs = (
+        tokens.withColumn("total", F.size(words))
+        .withColumn("length", F.explode(F.lit(lengths).cast("array<int>")))
+        .select("passage_id", "total", F.posexplode(_runs(words, F.col("length"))).alias("place", "run"))
+    )
+    start = F.least(F.greatest(F.col("place") - F.col("offset"), F.lit(0)), F.col("total") - width)
+    spans = (
+        narrow_lookup(runs, quotations, ["run"], F.col("passage_id"))
+        .where(F.col("total") > width)
+        .groupBy("passage_id")
+        .agg(F.collect_set(F.struct("template_id", "width", start.alias("start"))).alias("spans"))
+    )
+
+    def window(span: Column) -> Column:
+        return span.withField("text", F.concat_ws(" ", F.slice(words, span["start"] + 1, span["width"])))
+
+    return tokens.join(spans, "passage_id").select("passage_id", F.inline(F.transform("spans", window))).drop("start")
+
+
+def _runs(words: Column, length: Column) -> Column:
+    starts = F.array_repeat(F.lit(0), F.size(words) - length + 1)
+    return F.transform(starts, lambda _, start: F.concat_ws(" ", F.slice(words, start + 1, length)))
+
+
 def _any_of(texts: Iterable[str]) -> str:
     """A pattern for any of the texts, which never matches if there are none."""
     return f"(?:{'|'.join(map(re.escape, sorted(texts))) or '(?!)'})"

@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.license_cues import cue_test
+from tillstream.llm.license_cues import cue_test, quoted_windows
 from tillstream.llm.license_templates import PROPRIETARY, common_templates
 from tillstream.llm.tables import stored
 from tillstream.llm.text import or_empty
@@ -29,11 +29,13 @@ _FOLDER = ["repository", "directory"]
 def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_cosine: float = 0.5) -> DataFrame:
     """One row for each row of ``files`` (``doc_id``, ``repo``, ``path``, ``text``), with its ``license``.
 
-    The paragraphs and sentences with a cue (see ``cue_test``), anywhere in the text, are compared with the ``templates``
-    (``license``, ``text``); so is the whole of a licence file. The best match of at least ``min_cosine`` counts, but
-    any grant outranks "all rights reserved", and ties go to the first licence by name. A file without a match takes
-    the best one of the licence files in its nearest directory that has any, up to the root of its repo. A licence file
-    that matches nothing is ``NOASSERTION``, and hands that down: it does not let a licence from above through.
+    The paragraphs and sentences with a cue (see ``cue_test``), anywhere in the text, are compared with the
+    ``templates`` (``license``, ``text``); so is the whole of a licence file. The stretches of these passages that quote
+    a template are also compared by themselves, so that no surrounding words can hide a notice. The best match of at
+    least ``min_cosine`` counts, but any grant outranks "all rights reserved", and ties go to the longest quotation in a
+    file, then to the first licence by name. A file without a match takes the best one of the licence files in its
+    nearest directory that has any, up to the root of its repo. A licence file that matches nothing is ``NOASSERTION``,
+    and hands that down: it does not let a licence from above through.
 
     ``origin`` is ``notice``, ``license_file`` or ``inherited``; ``cosine`` is that of the match and ``license_path``
     the file that had it. All four are null without a licence. A null text is empty, a null repo is one repo, and a file
@@ -80,24 +82,46 @@ def _passages(text: Column, is_license_file: Column, has_cue: Callable[[Column],
     return F.array_distinct(F.flatten(F.array_compact(F.array(notices, whole))))
 
 
-def _match(name: Column, cosine: Column) -> Column:
+def _match(name: Column, cosine: Column, *tie_breaks: Column) -> Column:
     """A licence and its cosine, in a struct that sorts the preferred match first."""
     tier = F.when(name == UNRECOGNISED, 2).when(name == PROPRIETARY, 1).otherwise(0)
-    return F.struct(tier.alias("tier"), (-cosine).alias("distance"), name.alias("license"), cosine.alias("cosine"))
+    rank = tier.alias("tier"), (-cosine).alias("distance"), *tie_breaks
+    return F.struct(*rank, name.alias("license"), cosine.alias("cosine"))
 
 
 def _best_matches(scanned: DataFrame, wordings: DataFrame, min_cosine: float) -> DataFrame:
     """The best match of each ``file_no`` that has one, as ``own``."""
     passages = scanned.select("file_no", F.explode("passages").alias("text"))
     passages = passages.withColumn("passage_id", F.unhex(F.sha2("text", 256)))
+    distinct = stored(passages.select("passage_id", "text").dropDuplicates(["passage_id"]))
+    cosines = _window_cosines(distinct, wordings).unionByName(
+        template_cosines(distinct, wordings).withColumn("width", F.lit(0))
+    )
+    name, width = F.col("template_id.license"), F.col("width")
+    match = _match(name, F.col("cosine"), (-width).alias("brevity"))
+    # A passage that matches a grant as a whole keeps that licence, whichever others it mentions or contains.
     matches = stored(
-        template_cosines(passages.select("passage_id", "text").dropDuplicates(["passage_id"]), wordings)
-        .where(F.col("cosine") >= min_cosine)
+        cosines.where(F.col("cosine") >= min_cosine)
+        .groupBy("passage_id", name)
+        .agg(F.min(match).alias("match"), F.min(F.when((width == 0) & (name != PROPRIETARY), match)).alias("whole"))
         .groupBy("passage_id")
-        .agg(F.min(_match(F.col("template_id.license"), F.col("cosine"))).alias("match"))
+        .agg(F.min_by("match", F.struct(F.col("whole").isNull(), "whole", "match")).alias("match"))
     )
     found = balanced_lookup(passages.drop("text"), matches, ["passage_id"], F.col("file_no"))
-    return found.groupBy("file_no").agg(F.min("match").alias("own"))
+    return found.groupBy("file_no").agg(F.min("match").dropFields("brevity").alias("own"))
+
+
+def _window_cosines(passages: DataFrame, wordings: DataFrame) -> DataFrame:
+    """The ``cosine`` of each window to the template that it quotes. Equal windows are compared once."""
+    window_id = F.struct("template_id", F.unhex(F.sha2("text", 256)).alias("digest"))
+    windows = stored(quoted_windows(passages, wordings).withColumn("window_id", window_id))
+    distinct = windows.select(F.col("window_id").alias("passage_id"), "text").distinct()
+    cosines = stored(
+        template_cosines(distinct, wordings)
+        .where(F.col("passage_id.template_id") == F.col("template_id"))
+        .select(F.col("passage_id").alias("window_id"), "cosine")
+    )
+    return balanced_lookup(windows.drop("text"), cosines, ["window_id"], F.col("passage_id")).drop("window_id")
 
 
 def _inherited(matched: DataFrame) -> DataFrame:
