@@ -14,6 +14,8 @@ from tillstream.llm.queries import page_texts
 FIRST, SECOND, COMMENT = prose(1, 60), prose(2, 60), prose(3, 60)
 LINKS = "<div><a href=/a>Home</a> <a href=/b>News</a></div>"
 KEYWORDS = "cheap fast quality shoes boots sandals sneakers discount outlet brands sale online store"
+TEASER = "<article><h3><a href=/x>Other story</a></h3></article>"
+BRIEF = "The bridge over the river is closed for the rest of the week, and the ferry is free."
 
 PAGES = {
     "no semantic markup": (
@@ -46,6 +48,21 @@ PAGES = {
     "content named by its class": (f"{LINKS}<div class=post-body><p>Yes.<p>{KEYWORDS}</div>Print", ["Yes.", KEYWORDS]),
     "unclosed menu": (f"<nav>{LINKS}<article class='post comments-open'>Yes.</article>", ["Yes."]),
     "teaser marked as an article": (f"<div>{FIRST}</div><article><a href=/x>Read on</a></article>", [FIRST]),
+    "teaser with a heading beside an unmarked story": (f"<div><p>{FIRST}<p>{SECOND}</div>{TEASER}", [FIRST, SECOND]),
+    "teasers around a named story": (f"{TEASER}<div class=post-content>{FIRST}<p>Yes.</div>{TEASER}", [FIRST, "Yes."]),
+    "teaser beside a brief story": (f"<div>{BRIEF}</div>{TEASER}", [BRIEF]),
+    "teaser without a link": (f"<article><h3>Other story</h3></article><div>{FIRST}</div>", [FIRST]),
+    "teaser in the main element": (f"<main><h1>Title</h1><article>{FIRST}</article>{TEASER}</main>", ["Title", FIRST]),
+    "story that goes on after its article": (
+        f"<article>{FIRST}</article><p>Yes.<p>{SECOND}<p>{KEYWORDS}{LINKS}",
+        [FIRST, "Yes.", SECOND],
+    ),
+    "wrapped story beside a teaser": (f"<form><article>{FIRST}</article></form>{TEASER}", [FIRST]),
+    "article in a sidebar": (f"<div>{FIRST}</div><div class=sidebar><article>{BRIEF}</article></div>", [FIRST]),
+    "title above a marked body": (
+        f"<article><h1>Title</h1>{LINKS}<div itemprop=articleBody>{FIRST}</div></article>",
+        ["Title", FIRST],
+    ),
     "cut off in a tag": ('<article>Text<a href="/never', ["Text"]),
     "endless references": (f"<main>&#{'0' * 5000}65;&#{'9' * 5000};<p hidden>x<p>y", ["A\ufffd", "y"]),
     "only furniture": (f"<nav>{LINKS}</nav><footer>{FIRST}</footer>", []),

@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from itertools import count
 from typing import NamedTuple
 
 # Elements that start a new block, those without content, and those whose content is never shown as text.
@@ -56,7 +57,8 @@ class Place(NamedTuple):
     """What the enclosing elements say about a piece of text.
 
     It is ``content`` if an element is named so, and in an ``article`` if one is also of that kind. A ``wrapped``
-    article stands inside a form, menu or sidebar.
+    article stands inside a form, menu or sidebar. ``region`` numbers the innermost article, or else the outermost
+    element that is named as content; it is 0 outside both. ``main`` says that this is the page's main element.
     """
 
     unseen: bool = False
@@ -66,6 +68,8 @@ class Place(NamedTuple):
     wrapped: bool = False
     heading: bool = False
     link: bool = False
+    region: int = 0
+    main: bool = False
 
 
 class Block(NamedTuple):
@@ -91,6 +95,7 @@ class _BlockReader(HTMLParser):
         self._depths: dict[str, list[int]] = {}
         self._pieces: list[tuple[str, Place]] = []
         self._after_break = False
+        self._numbers = count(1)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         is_shown = not self._open[-1][1].unseen
@@ -104,7 +109,7 @@ class _BlockReader(HTMLParser):
             self._close_to(sibling if sibling > container else 0)
         if tag not in VOID_TAGS:
             self._depths.setdefault(tag, []).append(len(self._open))
-            self._open.append((tag, _place_in(self._open[-1][1], tag, dict(attrs))))
+            self._open.append((tag, _place_in(self._open[-1][1], tag, dict(attrs), next(self._numbers))))
 
     def handle_endtag(self, tag: str) -> None:
         self._close_to(self._depth({tag}))
@@ -158,7 +163,7 @@ class _BlockReader(HTMLParser):
         self.blocks.append(Block(" ".join(text.split()), linked, places[0]))
 
 
-def _place_in(parent: Place, tag: str, attrs: dict[str, str | None]) -> Place:
+def _place_in(parent: Place, tag: str, attrs: dict[str, str | None], number: int) -> Place:
     role, style = (attrs.get("role") or "").lower(), (attrs.get("style") or "").lower().replace(" ", "")
     hidden = "hidden" in attrs or attrs.get("aria-hidden") == "true" or "display:none" in style
     is_main = tag == "main" or role == "main" or attrs.get("itemprop") == "articleBody"
@@ -169,14 +174,19 @@ def _place_in(parent: Place, tag: str, attrs: dict[str, str | None]) -> Place:
     if not parent.article:
         furniture |= {"header"} & {tag, *words}
     wrapped = is_article and bool(parent.furniture) and (is_main or furniture <= _WRAPPERS)
+    content = parent.content or is_article or any(map(CONTENT_NAME.fullmatch, names))
+    # The marked body of an article is a part of it.
+    starts_region = (is_article and not (is_main and parent.article)) or (content and not parent.content)
     return Place(
         unseen=parent.unseen or hidden or tag in UNSEEN_TAGS,
         furniture=frozenset() if wrapped or is_main else furniture,
-        content=parent.content or is_article or any(map(CONTENT_NAME.fullmatch, names)),
+        content=content,
         article=parent.article or is_article,
         wrapped=parent.wrapped or (wrapped and not is_main),
         heading=tag in HEADING_TAGS or (parent.heading and tag not in BLOCK_TAGS),
         link=parent.link or (tag == "a" and "href" in attrs),
+        region=number if starts_region else parent.region,
+        main=is_main if starts_region else parent.main,
     )
 
 

@@ -2,10 +2,13 @@
 
 The first pass classifies each block by its length, link density and stop-word density. The second gives each block
 that is too short to tell the label of its nearest decided neighbours. Where a page marks its article or its
-furniture, the rules use that too: furniture is bad, and the edges of an article are good neighbours.
+furniture, the rules take that as a prior: furniture is bad, and the edges of an article are good neighbours. An
+article hides nothing outside it.
 """
 
 import string
+from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -48,18 +51,20 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
-    """Look in the article, failing that in what is named as content, then in the whole page, then in its wrappers."""
-    blocks = blocks_of(html)
-    page = [block for block in blocks if not block.place.wrapped]
-    content = [block for block in page if block.place.content and not block.place.furniture]
-    wrapped = [block for block in blocks if block.place.wrapped and not block.place.furniture]
-    good = (
-        _good_blocks([block for block in content if block.place.article], rules, in_article=True)
-        or _good_blocks(content, rules, in_article=True)
-        or _good_blocks(page, rules, in_article=False)
-        or _good_blocks(wrapped, rules, in_article=True)
-    )
-    return "\n".join(block.text for block in good)
+    """Run both passes over all blocks of the page, whether they stand in an article or not."""
+    blocks = _weigh_marks(blocks_of(html), rules)
+    labels = [classify(block, rules) for block in blocks]
+    # Brief prose is good enough where the page vouches for it, or has nothing better.
+    labels = [GOOD if label == NEAR_GOOD and block.place.content else label for block, label in zip(blocks, labels)]
+    if GOOD not in labels:
+        labels = [GOOD if label == NEAR_GOOD else label for label in labels]
+    headings = [block.place.heading for block in blocks]
+    for places in _regions(blocks):
+        inside = inherit_labels([labels[at] for at in places], [headings[at] for at in places], in_article=True)
+        for place, label in zip(places, inside):
+            labels[place] = label
+    labels = inherit_labels(labels, headings, in_article=False)
+    return "\n".join(block.text for block, label in zip(blocks, labels) if label == GOOD)
 
 
 def classify(block: Block, rules: BlockRules) -> str:
@@ -101,10 +106,44 @@ def inherit_labels(labels: list[str], headings: list[bool], in_article: bool) ->
     return settled
 
 
-def _good_blocks(blocks: list[Block], rules: BlockRules, in_article: bool) -> list[Block]:
-    labels = [classify(block, rules) for block in blocks]
-    if in_article or GOOD not in labels:
-        # Brief prose is good enough where the page vouches for it, or has nothing better.
-        labels = [GOOD if label == NEAR_GOOD else label for label in labels]
-    labels = inherit_labels(labels, [block.place.heading for block in blocks], in_article)
-    return [block for block, label in zip(blocks, labels) if label == GOOD]
+def _regions(blocks: list[Block]) -> list[list[int]]:
+    """For each element that is marked as content, the places of its blocks that are no furniture."""
+    regions = defaultdict(list)
+    for place, block in enumerate(blocks):
+        if block.place.content and not block.place.furniture:
+            regions[block.place.region].append(place)
+    return list(regions.values())
+
+
+def _weigh_marks(blocks: list[Block], rules: BlockRules) -> list[Block]:
+    """Take the mark from each doubtful region that the rest of the page outweighs, so that the measures judge it."""
+    regions = [[blocks[place] for place in places] for places in _regions(blocks)]
+    doubtful = {region[0].place.region: _weight(region) for region in regions if _is_doubtful(region, rules)}
+    if not doubtful:
+        return blocks
+    others = (block for block in blocks if block.place.region not in doubtful and not block.place.furniture)
+    rest = _weight(block for block in others if block.place.content or classify(block, rules) in (GOOD, NEAR_GOOD))
+    rest = max([rest, *(_weight(region) for region in regions if not region[0].place.wrapped)])
+    outweighed = {region for region, weight in doubtful.items() if weight < rest or not weight}
+
+    def weighed(block: Block) -> Block:
+        if block.place.region not in outweighed:
+            return block
+        furniture = block.place.furniture | ({"wrapper"} if block.place.wrapped else set())
+        return block._replace(place=block.place._replace(content=False, heading=False, furniture=furniture))
+
+    return list(map(weighed, blocks))
+
+
+def _is_doubtful(region: list[Block], rules: BlockRules) -> bool:
+    """Whether it stands in furniture, or is brief and looks like a teaser or is content only by its name."""
+    place = region[0].place
+    leads_away = any(block.link_density > rules.max_article_link_density for block in region)
+    is_teaser = leads_away or all(block.place.heading for block in region)
+    is_brief = not place.main and _weight(region) <= rules.long_length
+    return place.wrapped or (is_brief and (is_teaser or not place.article))
+
+
+def _weight(blocks: Iterable[Block]) -> float:
+    """The length of the text outside links."""
+    return sum(len(block.text) * (1 - block.link_density) for block in blocks)
