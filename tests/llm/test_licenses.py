@@ -7,12 +7,12 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import frame, load, prose, with_clashes
+from tests.llm.support import frame, load, plan_of, prose, with_clashes
 from tests.support.compare import assert_same_rows, rows_of
 from tillstream.llm.license_templates import PROPRIETARY, common_templates
 from tillstream.llm.licenses import UNRECOGNISED, scan_licenses
 from tillstream.llm.tables import read_corpus
-from tillstream.llm.tfidf import template_cosines
+from tillstream.llm.tfidf import paired_cosines, template_cosines
 
 FILES = "doc_id long, repo string, path string, text string"
 
@@ -65,6 +65,26 @@ def test_cosines_are_those_of_dense_vectors(spark):
     assert {row[:2]: row[2] for row in rows_of(found)} == pytest.approx({key: dot for key, dot in dots.items() if dot})
 
 
+def test_passages_are_shuffled_once_and_their_terms_and_products_never(spark, capsys):
+    passages = frame(spark, enumerate(["a b", "b c c"]), "passage_id long, text string")
+    templates = frame(spark, enumerate(["a b c", "b"]), "template_id long, text string")
+    plan = plan_of(template_cosines(passages, templates), capsys)
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.index("Exchange hashpartitioning") > plan.rindex("Generate")
+
+
+def test_a_minimum_or_a_named_template_only_selects_among_all_cosines(spark):
+    texts = ["a b c", "e x", "e e x y z", "d a a x x x", "a a d", "b c a b", "y", "", None]
+    rows = [(number, number % 3, text) for number, text in enumerate(texts)]
+    passages = frame(spark, rows, "passage_id long, template_id long, text string")
+    templates = frame(spark, enumerate(["a b c", "a a d", "e"]), "template_id long, text string")
+    every = rows_of(template_cosines(passages, templates))
+    # All that the templates know of "e x" is the template "e", so this cosine is the highest that it can have.
+    least = next(cosine for *pair, cosine in every if pair == [1, 2])
+    assert_same_rows(template_cosines(passages, templates, least), [row for row in every if row[2] >= least])
+    assert_same_rows(paired_cosines(passages, templates), [row for row in every if row[1] == row[0] % 3])
+
+
 def test_notices_in_recorded_documents(spark, corpus_dir):
     files = read_corpus(spark, corpus_dir, "documents").withColumns({"repo": F.col("source"), "path": F.lit("a.txt")})
     found = dict(rows_of(scan_licenses(files), "doc_id", "license"))

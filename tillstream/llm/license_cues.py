@@ -83,8 +83,12 @@ def quoted_windows(passages: DataFrame, templates: DataFrame) -> DataFrame:
 
 
 def _runs(words: Column, length: Column) -> Column:
-    starts = F.array_repeat(F.lit(0), F.size(words) - length + 1)
-    return F.transform(starts, lambda _, start: F.concat_ws(" ", F.slice(words, start + 1, length)))
+    """Every ``length`` words in a row, up to ``QUOTED_WORDS``. A ``slice`` would copy all the words for each run."""
+
+    def run(_: Column, start: Column) -> Column:
+        return F.concat_ws(" ", *(F.when(length > step, F.get(words, start + step)) for step in range(QUOTED_WORDS)))
+
+    return F.transform(F.array_repeat(F.lit(0), F.size(words) - length + 1), run)
 
 
 def _any_of(texts: Iterable[str]) -> str:

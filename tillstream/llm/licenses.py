@@ -13,7 +13,7 @@ from tillstream.llm.license_cues import cue_test, quoted_windows
 from tillstream.llm.license_templates import PROPRIETARY, common_templates
 from tillstream.llm.tables import stored
 from tillstream.llm.text import or_empty
-from tillstream.llm.tfidf import template_cosines
+from tillstream.llm.tfidf import paired_cosines, template_cosines
 from tillstream.operators.joins import balanced_lookup
 
 UNRECOGNISED = "NOASSERTION"
@@ -94,8 +94,8 @@ def _best_matches(scanned: DataFrame, wordings: DataFrame, min_cosine: float) ->
     passages = scanned.select("file_no", F.explode("passages").alias("text"))
     passages = passages.withColumn("passage_id", F.unhex(F.sha2("text", 256)))
     distinct = stored(passages.select("passage_id", "text").dropDuplicates(["passage_id"]))
-    cosines = _window_cosines(distinct, wordings).unionByName(
-        template_cosines(distinct, wordings).withColumn("width", F.lit(0))
+    cosines = _window_cosines(distinct, wordings, min_cosine).unionByName(
+        template_cosines(distinct, wordings, min_cosine).withColumn("width", F.lit(0))
     )
     name, width = F.col("template_id.license"), F.col("width")
     match = _match(name, F.col("cosine"), (-width).alias("brevity"))
@@ -111,16 +111,13 @@ def _best_matches(scanned: DataFrame, wordings: DataFrame, min_cosine: float) ->
     return found.groupBy("file_no").agg(F.min("match").dropFields("brevity").alias("own"))
 
 
-def _window_cosines(passages: DataFrame, wordings: DataFrame) -> DataFrame:
-    """The ``cosine`` of each window to the template that it quotes. Equal windows are compared once."""
+def _window_cosines(passages: DataFrame, wordings: DataFrame, min_cosine: float) -> DataFrame:
+    """Each window's ``cosine`` to the template it quotes; null below the minimum. Equal windows are compared once."""
     window_id = F.struct("template_id", F.unhex(F.sha2("text", 256)).alias("digest"))
     windows = stored(quoted_windows(passages, wordings).withColumn("window_id", window_id))
-    distinct = windows.select(F.col("window_id").alias("passage_id"), "text").distinct()
-    cosines = stored(
-        template_cosines(distinct, wordings)
-        .where(F.col("passage_id.template_id") == F.col("template_id"))
-        .select(F.col("passage_id").alias("window_id"), "cosine")
-    )
+    distinct = windows.select(F.col("window_id").alias("passage_id"), "template_id", "text").distinct()
+    cosines = paired_cosines(distinct, wordings, min_cosine)
+    cosines = stored(cosines.select(F.col("passage_id").alias("window_id"), "cosine"))
     return balanced_lookup(windows.drop("text"), cosines, ["window_id"], F.col("passage_id")).drop("window_id")
 
 

@@ -12,6 +12,9 @@ from tillstream.operators.joins import narrow_lookup
 
 TOKEN = r"[0-9]++(?:\.[0-9]++)?|\p{L}[\p{L}0-9]*+"
 
+# Cosines are rounded to so many digits, so that the order of summing decides no tie.
+_DIGITS = 9
+
 
 def tokens_of(text: Column | str) -> Column:
     """The words and version numbers in lower case."""
@@ -23,32 +26,65 @@ def terms_of(text: Column | str) -> Column:
     return let(tokens_of(text), lambda found: F.concat(found, windows_of(found, 2, lambda pair, _: pair)))
 
 
-def template_cosines(passages: DataFrame, templates: DataFrame) -> DataFrame:
+def template_cosines(passages: DataFrame, templates: DataFrame, min_cosine: float = 0.0) -> DataFrame:
     """The ``cosine`` of each passage (``passage_id``, ``text``) to each template (``template_id``, ``text``).
 
-    Both ids must be unique, and pairs that share no term get no row. A term weighs ``1 + ln(count)`` times its inverse
-    frequency among the templates, ``1 + ln((1 + templates) / (1 + templates with it))``. So the terms that tell
-    templates apart weigh most, and a passage's cosines do not depend on the other passages.
+    Both ids must be unique. Pairs that share no term, or stay below ``min_cosine``, get no row. A term weighs
+    ``1 + ln(count)`` times its inverse frequency among the templates, ``1 + ln((1 + templates) / (1 + templates with
+    it))``. So the terms that tell templates apart weigh most, and a passage's cosines do not depend on the other
+    passages.
     """
+    return _cosines(passages, templates, [], min_cosine)
+
+
+def paired_cosines(passages: DataFrame, templates: DataFrame, min_cosine: float = 0.0) -> DataFrame:
+    """As ``template_cosines``, but each passage is compared only with the template that its ``template_id`` names."""
+    return _cosines(passages, templates, ["template_id"], min_cosine)
+
+
+def _cosines(passages: DataFrame, templates: DataFrame, paired_by: list[str], min_cosine: float) -> DataFrame:
     unseen_idf = 1 + math.log(1 + templates.count())
-    counts = _term_counts(templates, "template_id")
-    idf = counts.groupBy("term").agg((unseen_idf - F.log(1 + F.count("*"))).alias("idf"))
+    counts = _term_counts(templates, ["template_id"])
+    idf = stored(counts.groupBy("term").agg((unseen_idf - F.log(1 + F.count("*"))).alias("idf")))
     weight = F.col("frequency") * F.coalesce("idf", F.lit(unseen_idf))
     unit_weight = weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy("template_id")))
-    postings = counts.join(idf, "term").select("term", "idf", "template_id", unit_weight.alias("factor"))
-    # Each term also meets a row without a template. There it is multiplied by itself, which gives the passage's length.
-    index = stored(postings.unionByName(idf, allowMissingColumns=True))
-    is_own = F.col("template_id").isNull()
-    length = F.sqrt(F.max(F.when(is_own, F.col("product"))).over(Window.partitionBy("passage_id")))
+    postings = stored(counts.join(idf, "term").select("term", "template_id", unit_weight.alias("factor")))
+
+    # Terms and products far outweigh their passage. Once passages are dealt by id, no grouping below has to move them.
+    passage, keys = F.col("passage_id"), ["passage_id", *paired_by]
+    terms = narrow_lookup(_term_counts(passages.repartition(passage), keys), idf, ["term"], passage)
+    # Terms that no template has add only to the passage's length, so they are summed in one row without a term.
+    known_term = F.when(F.col("idf").isNotNull(), F.col("term")).alias("term")
+    squares = terms.groupBy(*keys, known_term).agg(F.sum(weight * weight).alias("square"))
+    square, is_known, whole = F.col("square"), F.col("term").isNotNull(), Window.partitionBy(passage)
+    share = F.sqrt(square / F.sum(square).over(whole))
+    # No cosine exceeds the length of the known part of the passage's unit vector (Cauchy-Schwarz).
+    ceiling = F.sqrt(F.sum(F.when(is_known, square)).over(whole) / F.sum(square).over(whole))
+    vectors = squares.select(*keys, "term", share.alias("share"), ceiling.alias("ceiling"))
+    in_reach = vectors.where(is_known & (F.col("ceiling") >= min_cosine - 10**-_DIGITS))
     return (
-        narrow_lookup(_term_counts(passages, "passage_id"), index, ["term"], F.col("passage_id"))
+        narrow_lookup(in_reach, postings, ["term", *paired_by], passage)
+        .where(F.col("factor").isNotNull())
         .groupBy("passage_id", "template_id")
-        .agg(F.sum(weight * F.coalesce("factor", weight)).alias("product"))
-        .select("passage_id", "template_id", F.round(F.col("product") / length, 9).alias("cosine"))
-        .where(~is_own)
+        .agg(F.round(F.sum(F.col("share") * F.col("factor")), _DIGITS).alias("cosine"))
+        .where(F.col("cosine") >= min_cosine)
     )
 
 
-def _term_counts(texts: DataFrame, key: str) -> DataFrame:
-    terms = texts.select(key, F.explode(terms_of("text")).alias("term"))
-    return terms.groupBy(key, "term").agg((1 + F.log(F.count("*"))).alias("frequency"))
+def _term_counts(texts: DataFrame, keys: list[str]) -> DataFrame:
+    """Each ``term`` of a text once, with its ``frequency``. Counted within the row, as runs of the sorted terms."""
+
+    def runs(terms: Column) -> Column:
+        def end_of_run(term: Column, place: Column) -> Column:
+            return F.when(~term.eqNullSafe(F.get(terms, place + 1)), place)
+
+        def counted(ends: Column) -> Column:
+            def run(end: Column, number: Column) -> Column:
+                count = end - F.coalesce(F.get(ends, number - 1), F.lit(-1))
+                return F.struct(terms[end].alias("term"), (1 + F.log(count)).alias("frequency"))
+
+            return F.transform(ends, run)
+
+        return let(F.array_compact(F.transform(terms, end_of_run)), counted)
+
+    return texts.select(*keys, F.inline(let(F.sort_array(terms_of("text")), runs)))
