@@ -89,3 +89,25 @@ def test_refused_schema_changes_nothing_and_may_pass_later(spark, inputs, work):
         ("invalid", None, None, "not one JSON object"),
     ]
     assert rows_of(registry.read()) == [(7, "a", 3, first), (8, "a", 4, optional), (9, "a", 5, required)]
+
+
+def test_a_busy_subject_reaches_python_in_small_batches(spark, inputs, work, monkeypatch):
+    # The long descriptions are made up for the test: together they fill 12 MB.
+    texts = [json.dumps(_record(doc=f"{number:04}" * 5_000)) for number in range(300)]
+    inputs.add("schema_proposals", *({"subject": "a", "schema_text": text} for text in texts * 2))
+    proposals = read_table(spark, inputs.dir, "schema_proposals")
+    map_in_arrow = type(proposals).mapInArrow
+
+    def small(batch):
+        if batch.nbytes > 2 << 20:
+            raise ValueError(f"a batch of {batch.nbytes} bytes")
+        return batch
+
+    def map_small_batches(rows, function, schema):
+        return map_in_arrow(rows, lambda batches: function(map(small, batches)), schema)
+
+    monkeypatch.setattr(type(proposals), "mapInArrow", map_small_batches)
+    report = release(proposals, work.registry(inputs.dir), work)
+    expected = [(number, "registered" if number < 300 else "exists", number % 300 + 1) for number in range(600)]
+    assert sorted(rows_of(report, "deployment_id", "action", "version_no")) == expected
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None

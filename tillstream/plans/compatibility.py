@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.avro_resolution import ROOT, Change, changes
 from tillstream.functions.avro_types import parse_schema
 from tillstream.plans.deployment import deploy
+from tillstream.session import small_python_batches
 from tillstream.sources.tables import read_table
 from tillstream.workspace import Workspace
 
@@ -25,7 +26,7 @@ def schema_compatibility_audit(
     """
     work = Workspace.of_job(spark, "schema_compatibility_audit", work)
     registry = work.registry(data_dir)
-    with work.scratch() as steps:
+    with work.scratch() as steps, small_python_batches(spark):
         trial = registry.copy_to(steps.table("trial_registry", registry.deployed.schema))
         deploy(read_table(spark, data_dir, table, spread=True), trial, steps)
         return work.save("schema_changes", version_changes(trial.read()))

@@ -2,7 +2,7 @@
 
 Each verdict depends on those before it, so a subject's proposals must be gone through in order. Everything else is
 done in parallel first: invalid and known schemas, however often they are proposed, never reach that step. It streams
-each subject's sorted rows, and keeps only the latest schema and the fingerprints that it has registered.
+each subject's sorted rows in small batches, and keeps only the latest schema and the fingerprints it has registered.
 """
 
 from collections.abc import Iterable, Iterator
@@ -17,6 +17,7 @@ from tillstream.functions.avro_resolution import changes
 from tillstream.functions.avro_types import Type, parse_schema
 from tillstream.operators.joins import salted_join, salts_by_weight
 from tillstream.plans.deployment import ORDER, SCHEMA_KEY, add_versions, distinct_schemas, with_fingerprint
+from tillstream.session import small_python_batches
 from tillstream.sources.registry import Registry
 from tillstream.sources.tables import read_table
 from tillstream.workspace import Workspace
@@ -38,7 +39,7 @@ def release(proposals: DataFrame, registry: Registry, work: Workspace) -> DataFr
     ``action`` is 'invalid', 'exists', 'refused' or 'registered'. Invalid and refused proposals get a ``reason`` and
     change nothing, so a refused schema may pass later.
     """
-    with work.scratch() as steps:
+    with work.scratch() as steps, small_python_batches(work.spark):
         texts = steps.save("texts", with_fingerprint(proposals.unionByName(registry.read(), allowMissingColumns=True)))
         checked = distinct_schemas(texts).withColumn("fault", F.udf(_fault, "string", useArrow=True)("schema_text"))
         distinct = steps.save("distinct", checked.drop(*ORDER, "schema_text"))

@@ -4,6 +4,8 @@ import atexit
 import shutil
 import sys
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
@@ -12,6 +14,7 @@ from tillstream.folder import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Holds the number of shuffle partitions that the library chose, to tell it from one that the deployment has set.
 _OWN_PARTITIONS_SETTING = "tillstream.shuffle.partitions"
@@ -20,6 +23,9 @@ _OWN_PARTITIONS_SETTING = "tillstream.shuffle.partitions"
 PARTITION_BYTES = 128 << 20
 MAX_PARTITIONS_PER_CORE = 32
 
+# Bytes per Arrow batch for Python code that takes one row at a time, and so gains nothing from large batches.
+SMALL_BATCH_BYTES = 1 << 20
+
 # Results depend on these, so they are always set.
 REQUIRED_SETTINGS = {
     # Till clocks are UTC.
@@ -91,6 +97,23 @@ def size_shuffles(source: Folder) -> None:
         _choose_partitions(spark, max(int(partitions), min(source.size() // PARTITION_BYTES, most)))
 
 
+@contextmanager
+def small_python_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand rows to Python in small batches, in the actions that run within the block.
+
+    A worker holds a batch several times over once its rows are Python objects. With long texts in large batches, its
+    memory would grow with the task's input. A batch size that the deployment has set is left alone.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(BATCH_BYTES_SETTING, str(SMALL_BATCH_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.unset(BATCH_BYTES_SETTING)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. A single-machine session that names none gets one until it exits."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
